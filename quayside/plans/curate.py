@@ -1,5 +1,7 @@
 """The transform job: from landed feeds to the curated fact and daily revenue."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from quayside.plans.run import Run
@@ -14,18 +16,19 @@ def curate_fact(run: Run, feeds: Feeds) -> DataFrame:
     return write_parquet(curated_fact(feeds, run.time), run.path("curated", FACT_TABLE), ["region"])
 
 
-def curate(run: Run, feeds: Feeds, warehouse: Warehouse | None = None) -> dict[str, DataFrame]:
-    """Replace both curated tables and return them by name. Only prod loads ``warehouse`` as well.
+def curate(run: Run, feeds: Feeds, warehouses: Mapping[str, Warehouse] | None = None) -> dict[str, DataFrame]:
+    """Replace both curated tables and return them by name. Only prod loads ``warehouses`` too.
 
     The aggregate is computed from the stored fact, so the two always agree and the costly part
     runs once. Nothing is validated here; the daily run does that before it publishes.
     """
-    if run.environment == "prod" and warehouse is None:
+    if run.environment == "prod" and not warehouses:
         raise ValueError("a prod run needs a warehouse to load")
     fact = curate_fact(run, feeds)
     daily = write_parquet(curated_daily_revenue(fact, run.time), run.path("curated", DAILY_REVENUE_TABLE))
     tables = {FACT_TABLE: fact, DAILY_REVENUE_TABLE: daily}
     if run.environment == "prod":
-        for name, rows in tables.items():
-            warehouse.replace(rows, name)
+        for warehouse in warehouses.values():
+            for name, rows in tables.items():
+                warehouse.replace(rows, name)
     return tables

@@ -15,8 +15,18 @@ from pyspark.sql import functions as F
 from quayside.functions.dates import is_one_of, week_start
 from quayside.operators.lookup import join_groups
 from quayside.operators.star import Dimension
-from quayside.retail.model import FACT_COLUMNS, SALES, VERSION_ORDER, current_sales, sale_versions
-from quayside.retail.tables import SALE_CONTENT
+from quayside.plans.run import Run
+from quayside.retail.model import (
+    DAILY_REVENUE_TABLE,
+    FACT_COLUMNS,
+    FACT_TABLE,
+    SALES,
+    VERSION_ORDER,
+    current_sales,
+    dimensions_of,
+    sale_versions,
+)
+from quayside.retail.tables import SALE_CONTENT, TRANSACTION, Feeds
 from quayside.session import side_by_side
 from quayside.storage.scratch import materialize, materialize_and_measure
 from quayside.storage.versioned import VersionedTable, partition_name
@@ -24,13 +34,6 @@ from quayside.storage.versioned import VersionedTable, partition_name
 _KEY = ["transaction_id"]
 
 
-def pinned(dimensions: Sequence[Dimension]) -> list[Dimension]:
-    """Dimensions computed once, so that many batches can join them at their true size."""
-    writes = [partial(materialize, dimension.table, "dimension") for dimension in dimensions]
-    tables = side_by_side(dimensions[0].table.sparkSession, writes)
-    return [replace(dimension, table=table) for dimension, table in zip(dimensions, tables, strict=True)]
-
-
 class FactStore:
     """One stored fact per transaction, partitioned by the week of the sale."""
 
@@ -103,5 +106,32 @@ class DailyRevenueStore:
         return self.read().where(~is_one_of(F.col("date"), dates)).unionByName(SALES.daily_revenue(facts))
 
 
+def fact_store(run: Run, feeds: Feeds) -> FactStore:
+    """The environment's stored fact. Changes are enriched from the dimensions as they are now."""
+    return FactStore(run.spark, run.path("state", FACT_TABLE), _pinned(dimensions_of(feeds)))
+
+
+def daily_revenue_store(run: Run, feeds: Feeds) -> DailyRevenueStore:
+    """The environment's stored daily revenue."""
+    return DailyRevenueStore(fact_store(run, feeds), run.path("state", DAILY_REVENUE_TABLE))
+
+
+def refresh_daily_revenue(run: Run) -> list[date]:
+    """Apply, in order, the days of the landing zone that have not been applied yet, and return them."""
+    store = daily_revenue_store(run, Feeds.in_zone(run.landing))
+    applied = set(store.table.labels())
+    new_days = [day for day in run.landing.days("transactions") if str(day) not in applied]
+    for day in new_days:
+        store.apply(run.landing.read("transactions", [day], TRANSACTION), str(day))
+    return new_days
+
+
+def _pinned(dimensions: Sequence[Dimension]) -> list[Dimension]:
+    """Dimensions computed once, so that many batches can join them at their true size."""
+    writes = [partial(materialize, dimension.table, "dimension") for dimension in dimensions]
+    tables = side_by_side(dimensions[0].table.sparkSession, writes)
+    return [replace(dimension, table=table) for dimension, table in zip(dimensions, tables, strict=True)]
+
+
 def _places(sold_at: str) -> Column:
     return F.collect_set(F.struct(F.to_date(sold_at).alias("date"), partition_name(week_start(sold_at)).alias("week")))

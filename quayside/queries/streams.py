@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import money_total
-from quayside.plans.refresh import DailyRevenueStore, FactStore, pinned
+from quayside.plans.refresh import daily_revenue_store, fact_store
 from quayside.queries.common import landed_transactions, scratch_run
-from quayside.retail.model import DAILY_REVENUE_TABLE, FACT_TABLE, dimensions_of
 from quayside.retail.tables import TRANSACTION, Feeds, read_table
 from quayside.storage.versioned import VersionedTable
 from quayside.streaming.customers import CustomerStore
@@ -40,16 +39,15 @@ def stream_cleanse(spark: SparkSession, folder: str) -> DataFrame:
 def stream_fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The fact as a stream of transaction versions leaves it."""
     feeds = Feeds.in_folder(spark, folder)
-    store = FactStore(spark, scratch_run(spark).path("state", FACT_TABLE), pinned(dimensions_of(feeds)))
+    store = fact_store(scratch_run(spark), feeds)
     replay([feeds.transactions], partial(upsert_stream, store=store))
     return store.read()
 
 
 def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue as a stream of transaction versions leaves it."""
-    run, feeds = scratch_run(spark), Feeds.in_folder(spark, folder)
-    facts = FactStore(spark, run.path("state", FACT_TABLE), pinned(dimensions_of(feeds)))
-    store = DailyRevenueStore(facts, run.path("state", DAILY_REVENUE_TABLE))
+    feeds = Feeds.in_folder(spark, folder)
+    store = daily_revenue_store(scratch_run(spark), feeds)
     replay([feeds.transactions], partial(upsert_stream, store=store))
     return store.read()
 

@@ -106,7 +106,7 @@ def fetch_pages(
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, request in enumerate(batch.to_pylist()):
+            for row, request in enumerate(batch.to_pylist(maps_as_pydicts="strict")):
                 try:
                     status, body = transport(request, timeout)
                 except (OSError, HTTPException):

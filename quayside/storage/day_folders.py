@@ -10,7 +10,7 @@ from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from quayside.functions.columns import named
 from quayside.session import as_struct, small_table
@@ -78,13 +78,13 @@ class DayFolders:
         With a ``schema``, columns that a file lacks are null and narrower numbers are widened.
         Without one, the files must agree and there must be at least one.
         """
-        reader = self.spark.read.option("basePath", self.path)
+        reader = self.spark.read
         paths = [self.path] if days is None else self.folders_of(days)
         if schema is not None:
             stored = [field for field in as_struct(schema) if field.name != LANDED_ON]
-            reader = reader.schema(StructType(stored + as_struct("year int, month int, day int").fields))
+            reader.schema(StructType(stored + [StructField(name, IntegerType()) for name in DAY_COLUMNS]))
             paths = paths if Folder(self.spark, self.path).exists() else []
-        rows = reader.parquet(*paths)
+        rows = reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
         columns = [named(name) for name in rows.columns if name not in DAY_COLUMNS]
         return rows.select(*columns, F.make_date(*DAY_COLUMNS).alias(LANDED_ON))
 

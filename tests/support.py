@@ -10,6 +10,15 @@ from pyspark.sql import DataFrame
 _SPARK_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*_, **__):
+    """A replacement for the step at which a test kills its job."""
+    raise Stop
+
+
 def run_sql(sql: str, folder: str) -> list[tuple]:
     """The rows of a DuckDB statement over the tables in ``folder``."""
     with duckdb.connect() as connection:
