@@ -23,14 +23,14 @@ def records_of(text: Column) -> Column:
     return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
 
 
-def names_of(header: Column) -> Column:
-    """The column names in a header record."""
-    return F.transform(_raw_fields(header), _unquoted)
+def fields_of(record: Column) -> Column:
+    """The fields of a record, without their quotes."""
+    return F.when(record.contains('"'), F.transform(_raw_fields(record), _unquoted)).otherwise(F.split(record, ","))
 
 
 def values_of(record: Column) -> Column:
     """The values in a data record, with the null tokens turned into null."""
-    return F.transform(names_of(record), lambda value: F.when(~value.isin(*NULL_TOKENS), value))
+    return F.transform(fields_of(record), lambda value: F.when(~value.isin(*NULL_TOKENS), value))
 
 
 def _raw_fields(record: Column) -> Column:

@@ -45,6 +45,11 @@ def members_of(value: Column) -> Column:
     return value.try_cast("map<string,variant>")
 
 
+def is_object(value: Column) -> Column:
+    """Whether the value is a JSON object. Its members are not looked at."""
+    return value.try_cast("struct<>").isNotNull()
+
+
 def kind_of(value: Column) -> Column:
     """One of object, array, string, number, boolean and null."""
     return _by_variant_type(value, {name: kind for name, (kind, _) in _VARIANT_TYPES.items()})
@@ -60,10 +65,10 @@ def member(record: Column, path: str, data_type: T.DataType) -> Column:
 
     An integer must be a JSON integer or a string of digits: ``7.0`` and ``true`` are not ids.
     """
-    value = F.try_variant_get(record, path, "variant")
     if not isinstance(data_type, T.IntegralType):
-        return value.try_cast(data_type)
-    text, found = value.try_cast("string"), F.schema_of_variant(value)
+        return F.try_variant_get(record, path, data_type.simpleString())
+    text = F.try_variant_get(record, path, "string")
+    found = F.schema_of_variant(F.try_variant_get(record, path, "variant"))
     is_integer = (found == "BIGINT") | ((found == "STRING") & has_form(text, "[0-9]++"))
     return F.when(is_integer, text.try_cast(data_type))
 

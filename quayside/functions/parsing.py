@@ -55,7 +55,8 @@ def narrowest_type(text: Column) -> Column:
 def common_type(type_name: Column) -> Column:
     """Aggregate names from :func:`narrowest_type` into the one that fits them all."""
     return (
-        F.when(F.min(type_name) == F.max(type_name), F.min(type_name))
+        F.when(F.every(type_name == "bigint"), "bigint")
         .when(F.every(type_name.isin("bigint", "double")), "double")
+        .when(F.every(type_name == "boolean"), "boolean")
         .when(F.count(type_name) > 0, "string")
     )

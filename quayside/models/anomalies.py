@@ -5,7 +5,7 @@ costs. Each sale is measured against what is normal for its peers, in robust sta
 Medians and quartiles define normal, so the errors in the training data don't bend the model.
 """
 
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,10 +71,9 @@ class AnomalyModel:
     def score(self, sales: DataFrame, threshold: float = 6.0) -> DataFrame:
         """Add a score per signal, the greatest as ``anomaly_score``, its ``main_signal`` and ``is_anomaly``."""
         overall = self.spark.read.parquet(f"{self.path}/{_EVERYONE}").first()
-        joined = reduce(
-            lambda df, peer: lookup(df, self.spark.read.parquet(f"{self.path}/{peer}"), peer), self._peer_columns, sales
-        )
-        scores = {}
+        joined, scores = sales, {}
+        for peer in self._peer_columns:
+            joined = lookup(joined, self.spark.read.parquet(f"{self.path}/{peer}"), peer, skewed_like=sales)
         for signal in self._signals:
             fallback = F.lit(overall[f"{signal.name}_by_{_EVERYONE}"]).cast("array<double>")
             norm = F.coalesce(*[f"{signal.name}_by_{peer}" for peer in signal.peers], fallback)

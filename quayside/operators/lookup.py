@@ -1,12 +1,4 @@
-"""Left joins from facts to dimensions that hold up under hot keys.
-
-No side is forced into a broadcast. Spark broadcasts a dimension while its size is under
-``spark.sql.autoBroadcastJoinThreshold``; beyond that it shuffles, and adaptive execution splits
-the partitions of hot keys. It does so only if both sides are freshly shuffled and no later step
-relies on the join's partitioning. A plain equi-join with a dimension that was just deduplicated
-by its key breaks that condition. A null-safe join is partitioned by expressions of its own and
-always meets it, so that is the join used here.
-"""
+"""Joins from facts to dimensions that hold up under hot keys and under dimensions of any size."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -14,14 +6,24 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, VariantType
+
+from quayside.functions.columns import named, quoted
+from quayside.operators.sizing import fits_broadcast, hot_keys
 
-from quayside.functions.columns import named
+_SALTS_PER_PARTITION = 8
 
 
 def join_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "left", also: Column | None = None
 ) -> DataFrame:
-    """Join on columns of the same name, where null is a key like any other."""
+    """Join on columns of the same name, where null is a key like any other.
+
+    Adaptive execution splits the oversized partitions of a join only if both sides are freshly
+    shuffled and no later step relies on its partitioning. A plain join with a table that was just
+    grouped by the key breaks that condition. This null-safe one is partitioned by expressions of
+    its own, so its hot keys can always be split.
+    """
     aliases = {key: f"_joined_{number}" for number, key in enumerate(keys)}
     conditions = [named(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     condition = reduce(and_, conditions if also is None else [*conditions, also])
@@ -29,22 +31,50 @@ def join_groups(
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, key: str, dimension_key: str | None = None, also: Column | None = None
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    dimension_key: str | None = None,
+    also: Column | None = None,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add the dimension's other columns to the facts.
 
     A null or unknown key keeps its fact, with nulls. A repeated dimension key repeats the fact.
+
+    A dimension under the session's broadcast threshold is broadcast by Spark, and a larger one
+    is shuffled. For that case, ``skewed_like`` names the stored table that the facts came from.
+    Its key column is scanned for hot keys, and the facts of those are salted over all tasks.
     """
     keyed = dimension.withColumnRenamed(dimension_key or key, key).where(named(key).isNotNull())
-    return join_groups(facts, keyed, [key], also=also)
+    if skewed_like is None or fits_broadcast(keyed):
+        return join_groups(facts, keyed, [key], also=also)
+    is_hot = named(key).isNull() | named(key).isin([row.key_value for row in hot_keys(skewed_like, [key]).collect()])
+    salts = _SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = facts.withColumn("_salt", F.when(is_hot, F.pmod(_content_hash(facts), F.lit(salts))).otherwise(0))
+    copied = keyed.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return join_groups(salted, copied, [key, "_salt"], also=also).drop("_salt")
 
 
-def lookup_as_of(facts: DataFrame, snapshots: DataFrame, key: str, snapshot_day: str, on: Column) -> DataFrame:
+def lookup_as_of(
+    facts: DataFrame,
+    snapshots: DataFrame,
+    key: str,
+    snapshot_day: str,
+    on: Column,
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
     """Add the columns of the key's last snapshot row that is not after the day ``on``.
 
-    ``snapshots`` has one row per key and day. Each row holds until the key's next one, so
-    exactly one row can match and the facts never need to be deduplicated afterwards.
+    ``snapshots`` has one row per key and day. Each row holds until the key's next one, so at
+    most one row matches and the facts never need to be deduplicated afterwards.
     """
     until = F.lead(snapshot_day).over(Window.partitionBy(key).orderBy(snapshot_day))
     holds = (F.col(snapshot_day) <= on) & (F.col("_until").isNull() | (on < F.col("_until")))
-    return lookup(facts, snapshots.withColumn("_until", until), key, also=holds).drop("_until")
+    return lookup(facts, snapshots.withColumn("_until", until), key, also=holds, skewed_like=skewed_like).drop("_until")
+
+
+def _content_hash(df: DataFrame) -> Column:
+    """Unlike a random number, this sends a row to the same task again when a stage is retried."""
+    is_hashable = {f.name: isinstance(f.dataType, AtomicType) and f.dataType != VariantType() for f in df.schema}
+    return F.hash(*[quoted(name) for name in df.columns if is_hashable[name]])

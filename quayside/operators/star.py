@@ -38,10 +38,14 @@ class StarModel:
         """The unit amount times the quantity; null if either is."""
         return (F.col(self.unit_amount) * F.col(self.quantity)).cast(TOTAL)
 
-    def facts(self, sales: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
-        """The sales with the attributes of every dimension and their ``total_revenue``."""
+    def facts(self, sales: DataFrame, dimensions: Sequence[Dimension], source: DataFrame | None = None) -> DataFrame:
+        """The sales with the attributes of every dimension and their ``total_revenue``.
+
+        ``source`` is the stored table that the sales came from, where hot keys are cheap to find.
+        """
         for dimension in dimensions:
-            sales = lookup(sales, dimension.table, dimension.foreign_key, dimension.key)
+            skewed_like = source if source is not None and dimension.foreign_key in source.columns else None
+            sales = lookup(sales, dimension.table, dimension.foreign_key, dimension.key, skewed_like=skewed_like)
         return sales.withColumn("total_revenue", self.revenue())
 
     def daily_revenue(self, facts: DataFrame) -> DataFrame:

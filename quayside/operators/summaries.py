@@ -1,7 +1,6 @@
 """Compact, mergeable summaries that stand in for tables too large to compare or count in full."""
 
 from collections.abc import Sequence
-from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,29 +46,6 @@ def approximate_percentiles(
     return matched.groupBy(*by, "value_count", "percentile").agg(F.min("exact").alias("value"))
 
 
-def hot_keys(df: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
-    """The non-null values that hold about ``share`` of all rows or more, in one scan.
-
-    A frequent-items sketch of fixed size counts each column to within a twentieth of ``share``.
-    No value at ``share`` is missed, and none under 85% of it is reported. The columns need a
-    common type.
-    """
-    tracked, reported = ceil(100 / share), ceil(2 / share)
-    sketches = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.call_function("approx_top_k", named(name), F.lit(reported), F.lit(tracked)).alias("top"),
-        )
-        for name in columns
-    ]
-    return (
-        df.agg(F.count("*").alias("total_rows"), F.array(*sketches).alias("sketches"))
-        .select("total_rows", F.inline("sketches"))
-        .select("column_name", F.inline("top").alias("key_value", "estimated_rows"), "total_rows")
-        .where(F.col("key_value").isNotNull() & (F.col("estimated_rows") >= 0.9 * share * F.col("total_rows")))
-    )
-
-
 def unmatched_keys(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """The non-null integer keys that only one table holds, with ``direction`` and ``row_count``.
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import named
+from quayside.functions.columns import quoted
 
 
 def keep_latest(
@@ -25,10 +25,10 @@ def keep_latest(
     others = [name for name in df.columns if name not in (*keys, *order_by)]
     ranked = [*order_by, *(others if tie_breakers is None else tie_breakers)]
     carried = [name for name in others if name not in ranked]
-    rank = F.struct(*map(named, ranked))
-    latest = F.max_by(F.struct(*map(named, ranked + carried)), rank) if carried else F.max(rank)
-    columns = [named(name) if name in keys else F.col("_latest")[name].alias(name) for name in df.columns]
-    return df.groupBy(*map(named, keys)).agg(latest.alias("_latest")).select(*columns)
+    rank = F.struct(*map(quoted, ranked))
+    latest = F.max_by(F.struct(*map(quoted, ranked + carried)), rank) if carried else F.max(rank)
+    winners = df.groupBy(*map(quoted, keys)).agg(latest.alias("_latest"))
+    return winners.select("*", "_latest.*").selectExpr(*map(quoted, df.columns))
 
 
 def daily_states(df: DataFrame, key: str, version: str, day: str) -> DataFrame:

@@ -22,7 +22,7 @@ from quayside.retail.model import (
     FACT_TABLE,
     SALES,
     VERSION_ORDER,
-    current_sales,
+    current_facts,
     dimensions_of,
     sale_versions,
 )
@@ -54,18 +54,25 @@ class FactStore:
         if label in applied:
             return
         if not applied:
-            self.table.write(SALES.facts(current_sales(transactions), self.dimensions), label)
+            self.table.write(current_facts(transactions, self.dimensions), label)
             return
         places = F.array_union(_places("transaction_date"), _places("previous_date"))
         changes, touched = materialize_and_measure(self._winning_versions(transactions), "fact-changes", places)
         weeks = sorted({place.week for place in touched})
         unchanged = join_groups(self.table.read(weeks), changes.select(*_KEY), _KEY, "left_anti")
-        rows = unchanged.unionByName(SALES.facts(sale_versions(changes), self.dimensions))
+        rows = unchanged.unionByName(SALES.facts(sale_versions(changes), self.dimensions, source=changes))
         self.table.write(rows, label, weeks, {"weeks": weeks, "dates": [place.date for place in touched]})
 
     def _winning_versions(self, transactions: DataFrame) -> DataFrame:
-        incoming, version = sale_versions(transactions), F.struct(*VERSION_ORDER, *SALE_CONTENT)
-        rivals = join_groups(sale_versions(self.table.read()), incoming.select(*_KEY).distinct(), _KEY, "left_semi")
+        """The incoming versions that change the fact, each with the date that its sale had before.
+
+        Stored files outside the batch's range of ids are skipped, and a small batch is broadcast.
+        """
+        key, version = F.col("transaction_id"), F.struct(*VERSION_ORDER, *SALE_CONTENT)
+        id_range = F.struct(F.min(key), F.max(key))
+        incoming, (lowest, highest) = materialize_and_measure(sale_versions(transactions), "incoming", id_range)
+        stored = sale_versions(self.table.read()).where(key.isNull() | key.between(F.lit(lowest), F.lit(highest)))
+        rivals = join_groups(stored, incoming.select(key).distinct(), _KEY, "left_semi")
         return (
             incoming.unionByName(rivals.withColumn("stored", version), allowMissingColumns=True)
             .groupBy(*_KEY)

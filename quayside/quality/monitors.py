@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.columns import present
 from quayside.functions.dates import month_start
-from quayside.functions.json_values import elements_of, kind_of, members_of
+from quayside.functions.json_values import elements_of, is_object, kind_of, members_of
 from quayside.functions.numbers import sum_or_zero
 from quayside.operators.ordering import exact_quantiles
 from quayside.sources.json_responses import with_documents
@@ -96,8 +96,8 @@ def json_field_drift(responses: DataFrame) -> DataFrame:
     records = (
         with_documents(responses)
         .select(F.to_date("fetched_at").alias("fetch_date"), F.explode(elements_of(F.col("document"))).alias("element"))
+        .where(is_object(F.col("element")))
         .select(day, members_of(F.col("element")).alias("members"))
-        .where(F.col("members").isNotNull())
     )
     counts = (
         records.select(day, F.posexplode_outer("members").alias("position", "field_name", "value"))

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.plans.run import Run
-from quayside.retail.model import SALES, current_sales, customer_dimension, product_dimension
+from quayside.retail.model import current_facts, customer_dimension, product_dimension
 from quayside.retail.tables import Feeds, read_table
 from quayside.sources.delivery import Delivery
 from quayside.storage.scratch import scratch_path
@@ -27,13 +27,13 @@ def landed_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def facts_with_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The current sales with their customers only, for reports that need no product."""
     customers = customer_dimension(read_table(spark, folder, "landed_customers"))
-    return SALES.facts(current_sales(landed_transactions(spark, folder)), [customers])
+    return current_facts(landed_transactions(spark, folder), [customers])
 
 
 def facts_with_products(spark: SparkSession, folder: str) -> DataFrame:
     """The current sales with their products only, for reports that need no customer."""
     products = product_dimension(read_table(spark, folder, "landed_products"))
-    return SALES.facts(current_sales(landed_transactions(spark, folder)), [products])
+    return current_facts(landed_transactions(spark, folder), [products])
 
 
 def deliveries_of(feeds: Feeds) -> dict[str, Delivery]:

@@ -24,6 +24,7 @@ def dimension_lookup(spark: SparkSession, folder: str) -> DataFrame:
         feeds.transactions.select("transaction_id", "updated_at", "customer_id", "transaction_amount"),
         newest.select("customer_id", "customer_name", "region", F.lit(True).alias("is_matched")),
         "customer_id",
+        skewed_like=feeds.transactions,
     )
     return matched.fillna({"is_matched": False})
 

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators.summaries import hot_keys
+from quayside.operators.sizing import hot_keys
 from quayside.quality.monitors import arrival_lags, daily_volume, distribution_drift, json_field_drift
 from quayside.quality.profiling import explain_repeated_keys, profile_columns
 from quayside.queries.common import landed_transactions

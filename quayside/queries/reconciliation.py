@@ -80,7 +80,7 @@ def join_fanout_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How far joining the snapshots as they landed would inflate facts and revenue."""
     feeds = Feeds.in_folder(spark, folder)
     snapshots = {"customer_id": feeds.customers, "product_id": feeds.products}
-    return join_fanout(current_sales(feeds.transactions), snapshots, SALES.revenue())
+    return join_fanout(current_sales(feeds.transactions), snapshots, SALES.revenue(), feeds.transactions)
 
 
 def _source_and_target(spark: SparkSession, folder: str) -> list[DataFrame]:

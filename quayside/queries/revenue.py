@@ -69,5 +69,5 @@ def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
 def order_lines_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue by region and category of a normalized order schema."""
     tables = [read_table(spark, folder, name) for name in ("orders", "customer", "nation", "region", "part")]
-    lines = current_lines(read_table(spark, folder, "lineitem"))
-    return ORDER_LINES.daily_revenue(ORDER_LINES.facts(lines, order_dimensions(*tables)))
+    lineitem = read_table(spark, folder, "lineitem")
+    return ORDER_LINES.daily_revenue(ORDER_LINES.facts(current_lines(lineitem), order_dimensions(*tables), lineitem))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import changed_fields
-from quayside.functions.numbers import TOTAL, money_total, sum_or_zero
+from quayside.functions.numbers import TOTAL, money_total
 from quayside.operators.lookup import lookup
 
 
@@ -60,13 +60,16 @@ def totals_by_stage(
     )
 
 
-def join_fanout(facts: DataFrame, dimensions: Mapping[str, DataFrame], revenue: Column) -> DataFrame:
+def join_fanout(
+    facts: DataFrame, dimensions: Mapping[str, DataFrame], revenue: Column, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """How far left joins to ``dimensions``, given by key, would multiply rows and revenue.
 
     The factor of each fact comes from key counts, so the inflated join is never run.
     """
     for key, dimension in dimensions.items():
-        facts = lookup(facts, dimension.groupBy(key).agg(F.count("*").alias(f"_rows_of_{key}")), key)
+        counts = dimension.groupBy(key).agg(F.count("*").alias(f"_rows_of_{key}"))
+        facts = lookup(facts, counts, key, skewed_like=skewed_like)
     factor = reduce(mul, [F.coalesce(f"_rows_of_{key}", F.lit(1)) for key in dimensions])
     return (
         facts.groupBy(factor.alias("factor"))

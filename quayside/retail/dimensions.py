@@ -33,7 +33,7 @@ def sales_awaiting_dimensions(feeds: Feeds) -> DataFrame:
     sales = current_sales(feeds.transactions)
     for member, snapshots in (("customer", feeds.customers), ("product", feeds.products)):
         known = snapshots.groupBy(f"{member}_id").agg(F.min("landed_on").alias(f"{member}_known"))
-        sales = lookup(sales, known, f"{member}_id")
+        sales = lookup(sales, known, f"{member}_id", skewed_like=feeds.transactions)
     customer, product = F.col("customer_known"), F.col("product_known")
     lacks_customer, lacks_product = (day.isNull() | (day > F.col("landed_on")) for day in (customer, product))
     waiting_for = F.when(lacks_customer & lacks_product, "both").when(lacks_customer, "customer").otherwise("product")
@@ -53,9 +53,10 @@ def facts_at_time_of_sale(feeds: Feeds) -> DataFrame:
     categories = snapshot_rows(feeds.products, "product_id", ["category"])
     regions = regions.toDF("customer_id", "customer_snapshot", "region_at_sale")
     categories = categories.toDF("product_id", "product_snapshot", "category_at_sale")
-    sold_on = F.to_date("transaction_date")
-    sales = lookup_as_of(current_sales(feeds.transactions), regions, "customer_id", "customer_snapshot", sold_on)
-    return lookup_as_of(sales, categories, "product_id", "product_snapshot", sold_on).select(
+    sales, sold_on = current_sales(feeds.transactions), F.to_date("transaction_date")
+    sales = lookup_as_of(sales, regions, "customer_id", "customer_snapshot", sold_on, feeds.transactions)
+    sales = lookup_as_of(sales, categories, "product_id", "product_snapshot", sold_on, feeds.transactions)
+    return sales.select(
         "transaction_id",
         "transaction_date",
         SALES.revenue().alias("total_revenue"),

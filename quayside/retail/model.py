@@ -86,14 +86,18 @@ def dimensions_of(feeds: Feeds) -> list[Dimension]:
     return [customer_dimension(feeds.customers), product_dimension(feeds.products)]
 
 
+def current_facts(transactions: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+    """The latest version of each transaction with its revenue and the attributes of ``dimensions``."""
+    return SALES.facts(current_sales(transactions), dimensions, source=transactions)
+
+
 def sales_facts(feeds: Feeds) -> DataFrame:
     """One fact per transaction, from its trimmed latest version.
 
     Exact copies need no shuffle of their own: they share an id, so the step that keeps the
     latest version drops them too.
     """
-    sales = current_sales(trim_strings(feeds.transactions))
-    return SALES.facts(sales, dimensions_of(feeds)).select(*FACT_COLUMNS)
+    return current_facts(trim_strings(feeds.transactions), dimensions_of(feeds)).select(*FACT_COLUMNS)
 
 
 def curated_fact(feeds: Feeds, run_time: datetime) -> DataFrame:

@@ -44,19 +44,15 @@ class Manifest:
     ) -> None:
         """Measure ``days`` in ``files``. Without a ``delivery_id``, this replaces their earlier entries."""
         day = F.col(LANDED_ON)
-        per_file = (
-            files.read(days, StructType())
-            .groupBy(day, "_metadata.file_path", "_metadata.file_size")
-            .count()
-            .select(day, "count", "file_size")
-            .union(small_table(self.spark, [(each, 0, 0) for each in days], "day date, count bigint, size bigint"))
-        )
-        entries = per_file.groupBy(F.lit(self.feed).alias("feed"), day).agg(
+        size_once_per_file = F.when(F.col("_metadata.row_index") == 0, F.col("_metadata.file_size"))
+        rows = files.read(days, StructType()).select(day, F.lit(1).alias("count"), size_once_per_file.alias("size"))
+        even_if_empty = small_table(self.spark, [(each, 0, 0) for each in days], rows.schema)
+        entries = rows.union(even_if_empty).groupBy(F.lit(self.feed).alias("feed"), day).agg(
             F.lit(delivery_id).cast("string").alias("delivery_id"),
             F.lit(source).alias("source"),
             F.concat(F.lit(f"{self.target}/"), day_folder(day)).alias("target"),
             F.sum("count").alias("record_count"),
-            F.sum("file_size").alias("file_size_bytes"),
+            F.sum("size").alias("file_size_bytes"),
             time_literal(at).alias("ingestion_timestamp"),
             F.lit("SUCCESS").alias("status"),
         )

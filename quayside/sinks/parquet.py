@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from quayside.functions.columns import named, quoted
+from quayside.functions.columns import quoted
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> DataFrame:
@@ -15,7 +15,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mo
     They read back in their own type, and an empty string among them reads back as null.
     """
     df.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*map(named, df.columns))
+    return df.sparkSession.read.schema(df.schema).parquet(path).selectExpr(*map(quoted, df.columns))
 
 
 def register_table(df: DataFrame, database: str, table: str, location: str, partition_by: Sequence[str] = ()) -> str:

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.functions.csv_text import names_of, records_of, values_of
+from quayside.functions.csv_text import values_of
 from quayside.functions.parsing import common_type, narrowest_type, parse_as
 from quayside.operators.fields import spread_fields, typed_text
+from quayside.operators.sizing import use_all_cores
 from quayside.session import as_struct
+from quayside.sources.csv_records import read_records, split_records
 from quayside.sources.delivery import Delivery
 from quayside.storage.day_folders import DAY_COLUMNS, LANDED_ON
 from quayside.storage.scratch import materialize_and_measure
@@ -17,54 +19,38 @@ from quayside.storage.scratch import materialize_and_measure
 
 def store_as_files(texts: DataFrame, folder: str) -> None:
     """Write each ``csv_text`` to its own file, below ``delivered_on=DAY/file_id=ID``."""
-    body = F.regexp_replace("csv_text", r"\n\z", "")
-    files = texts.select(F.to_date("delivered_at").alias("delivered_on"), "file_id", body)
-    spread = files.repartition(texts.sparkSession.sparkContext.defaultParallelism, "file_id")
-    spread.write.partitionBy("delivered_on", "file_id").text(folder)
+    without_last_line_feed = F.regexp_replace("csv_text", r"\n\z", "")
+    files = texts.select(F.to_date("delivered_at").alias("delivered_on"), "file_id", without_last_line_feed)
+    use_all_cores(files).write.partitionBy("delivered_on", "file_id").text(folder)
 
 
 def csv_delivery(spark: SparkSession, path: str, day: date, schema: StructType | str | None = None) -> Delivery:
-    """Read the CSV files at ``path``. Those in a ``delivered_on=DAY`` folder land under that day.
+    """Read the CSV files at ``path``, to land under ``day`` or that of their ``delivered_on=DAY`` folder.
 
     Columns in ``schema`` are looked up by name in each file's header and converted strictly. All
     other columns are kept too, with inferred types. A record is rejected if it has more fields
     than its header or a declared value that cannot be converted.
     """
-    files = spark.read.text(path, wholetext=True)
-    landed_on = F.col("delivered_on").cast("date") if "delivered_on" in files.columns else F.lit(day)
-    files = files.select(F.col("_metadata.file_path").alias("file"), landed_on.alias(LANDED_ON), "value")
-    checked = _check(split_records(files, "value"), as_struct(schema or StructType()))
-    checked, days = materialize_and_measure(checked, "csv-records", F.collect_set(LANDED_ON))
-    accepted = checked.where(F.col("values").isNotNull()).select("values.*", LANDED_ON)
+    records = read_records(spark, path)
+    landed_on = F.col("delivered_on").cast("date") if "delivered_on" in records.columns else F.lit(day)
+    checked = _check(records.withColumn(LANDED_ON, landed_on), as_struct(schema or StructType()))
+    checked, days = materialize_and_measure(checked, "csv-rows", F.collect_set(LANDED_ON))
+    accepted = checked.where(F.col("row").isNotNull()).select("row.*", LANDED_ON)
     rejects = checked.where(F.col("reason").isNotNull()).select("file", "record", "reason", LANDED_ON)
     return Delivery(path, spread_fields(accepted, "_undeclared", DAY_COLUMNS), days, rejects)
 
 
-def split_records(files: DataFrame, text: str) -> DataFrame:
-    """Replace the column ``text`` with one row per ``record``, along with its file's ``header``.
-
-    A file without records keeps one row, whose record is null.
-    """
-    others = [name for name in files.columns if name != text]
-    records = F.col("_records")
-    return (
-        files.select(*others, records_of(F.col(text)).alias("_records"))
-        .withColumn("header", names_of(F.get(records, 0)))
-        .select(*others, "header", F.explode_outer(F.slice(records, 2, F.size(records))).alias("record"))
-    )
-
-
 def infer_file_schemas(files: DataFrame, file_key: str, text: str) -> DataFrame:
     """Per file and header field, the narrowest type that fits its values, and their number.
 
     Records with more fields than their header are left out, as they would be on ingestion.
     """
-    records = split_records(files.select(file_key, text), text).withColumn("values", values_of(F.col("record")))
+    records = use_all_cores(split_records(files.select(file_key, text), text))
     fits = F.col("record").isNotNull() & (F.size("values") <= F.size("header"))
-    cells = records.select(file_key, fits.alias("fits"), "values", F.posexplode("header").alias("at", "column_name"))
-    cell_type = narrowest_type(F.when(F.col("fits"), F.get("values", F.col("at"))))
     return (
-        cells.withColumn("type", cell_type)
+        records.withColumn("values", values_of(F.col("record")))
+        .select(file_key, fits.alias("fits"), "values", F.posexplode("header").alias("at", "column_name"))
+        .withColumn("type", narrowest_type(F.when(F.col("fits"), F.get("values", F.col("at")))))
         .groupBy(file_key, (F.col("at") + 1).alias("column_no"), "column_name")
         .agg(
             common_type(F.col("type")).alias("inferred_type"),
@@ -75,32 +61,34 @@ def infer_file_schemas(files: DataFrame, file_key: str, text: str) -> DataFrame:
 
 
 def _check(records: DataFrame, schema: StructType) -> DataFrame:
+    """Give each record either its typed ``row`` or the ``reason`` why it is rejected."""
     header, values = F.col("header"), F.col("values")
-
-    def text_of(name: str) -> Column:
-        return F.get(values, F.array_position(header, name).cast("int") - 1)
-
-    declared = {field.name: parse_as(text_of(field.name), field.dataType) for field in schema}
-    reason = F.when(F.size(F.array_distinct(header)) < F.size(header), "the header repeats a name")
-    reason = reason.when(F.size(values) > F.size(header), "more fields than the header")
-    for field in schema:
-        unconverted = text_of(field.name).isNotNull() & declared[field.name].isNull()
-        reason = reason.when(unconverted, f"{field.name} is not a valid {field.dataType.simpleString()}")
-    entries = F.zip_with(header, values, lambda name, value: F.struct(name.alias("name"), value.alias("value")))
-    undeclared = F.map_from_entries(F.filter(entries, lambda entry: ~entry["name"].isin(list(declared))))
-    row = F.struct(
-        *[value.alias(name) for name, value in declared.items()],
-        F.transform_values(undeclared, lambda _, text: typed_text(text, narrowest_type(text))).alias("_undeclared"),
+    texts = {field.name: F.get(values, F.array_position(header, field.name).cast("int") - 1) for field in schema}
+    declared = [parse_as(texts[field.name], field.dataType).alias(field.name) for field in schema]
+    malformed = F.when(F.size(F.array_distinct(header)) < F.size(header), "the header repeats a name").when(
+        F.size(values) > F.size(header), "more fields than the header"
     )
+    unconverted = [
+        F.when(
+            texts[field.name].isNotNull() & F.col("row")[field.name].isNull(),
+            f"{field.name} is not a valid {field.dataType.simpleString()}",
+        )
+        for field in schema
+    ]
     is_record, is_rejected = F.col("record").isNotNull(), F.col("reason").isNotNull()
+    row = F.struct(*declared, _undeclared(header, values, schema.names).alias("_undeclared"))
     return (
         records.withColumn("values", values_of(F.col("record")))
-        .withColumn("reason", F.when(is_record, reason))
-        .select(
-            "file",
-            LANDED_ON,
-            "reason",
-            F.when(is_rejected, F.col("record")).alias("record"),
-            F.when(is_record & ~is_rejected, row).alias("values"),
-        )
+        .withColumn("reason", F.when(is_record, malformed))
+        .withColumn("row", F.when(is_record & ~is_rejected, row))
+        .withColumn("reason", F.coalesce("reason", *unconverted))
+        .withColumns({"record": F.when(is_rejected, F.col("record")), "row": F.when(~is_rejected, F.col("row"))})
+        .select("file", LANDED_ON, "reason", "record", "row")
     )
+
+
+def _undeclared(header: Column, values: Column, declared: list[str]) -> Column:
+    padded = F.concat(values, F.array_repeat(F.lit(None).cast("string"), F.size(header) - F.size(values)))
+    others = F.map_filter(F.map_from_arrays(header, padded), lambda name, _: ~name.isin(declared))
+    has_others = F.exists(header, lambda name: ~name.isin(declared))
+    return F.when(has_others, F.transform_values(others, lambda _, text: typed_text(text, narrowest_type(text))))

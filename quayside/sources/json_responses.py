@@ -11,8 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
-from quayside.functions.json_values import column_type_of, elements_of, kind_of, member, members_of, parse_document
+from quayside.functions.json_values import (
+    column_type_of,
+    elements_of,
+    is_object,
+    kind_of,
+    member,
+    members_of,
+    parse_document,
+)
 from quayside.operators.fields import spread_fields, typed_text
+from quayside.operators.sizing import use_all_cores
 from quayside.sources.delivery import Delivery
 from quayside.storage.day_folders import DAY_COLUMNS, LANDED_ON
 from quayside.storage.scratch import materialize, materialize_and_measure
@@ -41,7 +50,7 @@ def with_documents(responses: DataFrame) -> DataFrame:
     """Add the parsed ``document``, null if the request failed or the payload is not valid JSON."""
     document = F.when(succeeded(F.col("http_status")), parse_document(F.col("payload")))
     # Spark copies a plain column's expression into every filter on it, but not a generator's.
-    return responses.withColumn("document", F.explode(F.array(document)))
+    return use_all_cores(responses).withColumn("document", F.explode(F.array(document)))
 
 
 def split_records(responses: DataFrame) -> DataFrame:
@@ -58,14 +67,14 @@ def split_records(responses: DataFrame) -> DataFrame:
         .when(document.isNull(), "not valid JSON")
         .when(F.col("elements").isNull(), "neither an array nor an object")
     )
-    elements = F.coalesce(elements_of(document), F.when(members_of(document).isNotNull(), F.array(document)))
+    elements = F.coalesce(elements_of(document), F.when(is_object(document), F.array(document)))
     return (
         with_documents(responses)
         .withColumn("elements", elements)
         .withColumn("reason", reason)
         .withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
         .select("*", F.posexplode_outer("elements").alias("position", "element"))
-        .withColumn("record", F.when(members_of(F.col("element")).isNotNull(), F.col("element")))
+        .withColumn("record", F.when(is_object(F.col("element")), F.col("element")))
         .drop("document", "elements", "element")
     )
 
@@ -106,7 +115,7 @@ def flatten_objects(responses: DataFrame) -> DataFrame:
     value, kind = F.col("value"), F.col("kind")
     no_path = F.lit(None).cast("string").alias("path")
     nodes = with_documents(responses).select("response_id", no_path, F.col("document").alias("value"))
-    nodes, passes, deeper = nodes.where(members_of(value).isNotNull()), [], True
+    nodes, passes, deeper = nodes.where(is_object(value)), [], True
     while deeper:
         for _ in range(_LEVELS_PER_PASS):
             nodes = _open_objects(nodes)

@@ -9,10 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quayside.functions.csv_text import names_of, records_of
+from quayside.functions.csv_text import fields_of, records_of
 from quayside.plans.ingest import ingest_csv
 from quayside.queries import ingestion
-from quayside.session import small_table
+from quayside.session import session_settings, small_table
+from quayside.sources.csv_records import read_records
 from tests.brute_force import csv_records, delivered_products, is_bigint
 from tests.support import assert_rows, run_sql
 
@@ -28,7 +29,17 @@ def test_whatever_a_csv_writer_writes_is_read_back(spark, files):
         return (text.getvalue(),)
 
     texts = small_table(spark, map(written, files), "text string")
-    assert [row[0] for row in texts.select(F.transform(records_of(F.col("text")), names_of)).collect()] == files
+    assert [row[0] for row in texts.select(F.transform(records_of(F.col("text")), fields_of)).collect()] == files
+
+
+def test_large_files_read_in_blocks_give_the_same_records_as_read_whole(spark, tmp_path):
+    records = [f'{n},"a\r\n\r\n{"b" * n}\n""c"""' if n % 3 else f'{n},"d,e"' for n in range(60)]
+    (tmp_path / "one.csv").write_bytes("\r\n".join(["\N{ZERO WIDTH NO-BREAK SPACE}", 'id,"no\nte"', *records]).encode())
+    (tmp_path / "two.csv").write_text("header,only\n")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        in_blocks, whole = (read_records(spark, str(tmp_path), limit).collect() for limit in (0, 10_000))
+    assert_rows([row for row in in_blocks if row.record], [row for row in whole if row.record])
+    assert {row.record for row in in_blocks} == {None, *records} and len({row.file for row in in_blocks}) == 2
 
 
 def test_landed_products_match_a_plain_csv_reader(spark, folder):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quayside.models.anomalies import AnomalyModel
 from quayside.models.outliers import clipped_ranges
 from quayside.models.text_labels import TextLabelModel
-from quayside.operators.summaries import hot_keys
+from quayside.operators.sizing import hot_keys
 from quayside.queries import learning, monitoring, revenue
 from quayside.queries.common import facts_with_products
 from quayside.queries.statements import with_shared_views

@@ -1,19 +1,22 @@
 """The properties of physical plans that the jobs rely on at scale."""
 
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.operators.lookup import lookup
 from quayside.operators.ordering import exact_quantiles, running_totals
 from quayside.quality.rules import InRange, Matches, NotNull
 from quayside.quality.validation import validate
 from quayside.queries import cleansing, dimensions, revenue
 from quayside.queries.common import landed_transactions
+from quayside.queries.statements import statement
 from quayside.session import session_settings
-from tests.support import assert_rows, plan_of
+from tests.support import assert_matches_sql, assert_rows, plan_of
 
 # Settings under which the small test tables are treated as large ones would be.
 AS_IF_LARGE = {
@@ -34,6 +37,24 @@ def test_large_dimensions_are_not_broadcast_and_hot_keys_are_split(spark, folder
     assert joins and set(joins) == {"SortMergeJoin(skew=true)"}
 
 
+def test_hot_and_null_keys_are_salted_over_all_tasks(spark):
+    facts = spark.range(9000).selectExpr("id", "CASE WHEN id < 3000 THEN -1 WHEN id >= 6000 THEN id END AS key")
+    dimension = spark.range(-1, 8000).selectExpr("id AS key", "explode(array('a', 'b')) AS name")
+    with session_settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        salted = lookup(facts, dimension, "key", skewed_like=facts).withColumn("task", F.spark_partition_id()).collect()
+    assert_rows([row[:3] for row in salted], facts.join(dimension, "key", "left").select("id", "key", "name").collect())
+    assert max(Counter(row.task for row in salted).values()) < len(salted) / 5
+
+
+@pytest.mark.parametrize(
+    ("query", "sql_name"),
+    [(revenue.star_fact, "sales_facts"), (dimensions.point_in_time_fact, "attributes_at_time_of_sale")],
+)
+def test_results_are_the_same_with_large_dimensions(spark, folder, query, sql_name):
+    with session_settings(spark, AS_IF_LARGE):
+        assert_matches_sql(query(spark, folder), statement(sql_name), folder)
+
+
 def test_versions_are_reduced_before_their_only_shuffle(spark, folder):
     above, below = plan_of(cleansing.dedup_latest(spark, folder)).split("Exchange")
     assert "partial_max" in below and "Window" not in above
