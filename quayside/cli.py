@@ -33,6 +33,7 @@ from quayside.sources.extracts import database_delivery
 from quayside.sources.http_pages import FetchError, Transport, http_transport, with_retries
 from quayside.storage.database import Database
 from quayside.storage.files import to_json
+from quayside.streaming.jobs import STREAMING_JOBS, start_job
 
 
 class Outcome(NamedTuple):
@@ -125,6 +126,13 @@ def _compact(run: Run, options: Namespace) -> Outcome:
     return Outcome({"compacted_days": run.landing.compaction(options.target_key).run()})
 
 
+def _stream(run: Run, options: Namespace) -> Outcome:
+    """Run a streaming job on the files that arrive in INBOX/TABLE. Repeat it to resume."""
+    query = start_job(run, options.name, options.inbox, options.every)
+    query.awaitTermination()
+    return Outcome({"recent_batches": [step["batchId"] for step in query.recentProgress if step["numInputRows"]]})
+
+
 def _query(run: Run, options: Namespace) -> Outcome:
     """Store the result of a ready-made query, such as revenue.revenue_cube."""
     module, _, name = options.name.partition(".")
@@ -178,6 +186,10 @@ def _parser() -> ArgumentParser:
     job.add_argument("--warehouse", metavar="NAME=LOCATION", help="a JDBC URL or a folder", **pairs)
     job.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
 
+    job = command("stream", _stream, "--inbox")
+    job.add_argument("--name", required=True, choices=STREAMING_JOBS)
+    job.add_argument("--every", help="such as '5 minutes'; by default it takes in what has arrived and stops")
+
     command("refresh", _refresh)
     command("compact", _compact, "--target-key")
     command("query", _query, "--name", "--tables")

@@ -14,12 +14,16 @@ NULL_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "No
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _BARE = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = rf"(?:{_QUOTED})?+{_BARE}"
-_BYTE_ORDER_MARK = r"\x{FEFF}"
-_RECORD = rf"(?:\A{_BYTE_ORDER_MARK})?+(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_RECORD = rf"(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+
+
+def without_byte_order_mark(text: Column) -> Column:
+    """A file's text without the mark that some programs put before it."""
+    return F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def records_of(text: Column) -> Column:
-    """The records of a file, without empty lines or a byte-order mark."""
+    """The records in ``text``, without empty lines."""
     return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
 
 

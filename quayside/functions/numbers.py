@@ -37,8 +37,8 @@ def pass_rate(failed: Column, total: Column) -> Column:
 def percentage(part: Column, whole: Column) -> Column:
     """``100 * part / whole`` of non-negative numbers, rounded half up to four places.
 
-    It is 0 if ``part`` is 0 and otherwise null if ``whole`` is. Dividing wide decimals would
-    already round at the sixth place, so the remainder is taken off before the division.
+    It is 0 if ``part`` is 0 and otherwise null if ``whole`` is. Dividing wide decimals keeps
+    only six places, so the remainder is taken off before the division.
     """
     numerator, denominator = part * 2_000_000 + whole, whole * 2
     steps = F.try_divide(numerator - F.try_mod(numerator, denominator), denominator)

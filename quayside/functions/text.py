@@ -20,8 +20,8 @@ def digits_of(text: Column) -> Column:
 
 
 def words_of(text: Column) -> Column:
-    """The lower-cased runs of letters and digits in ``text``, in any script."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    """The runs of letters and digits in ``text``, in any script, with differences of case removed."""
+    return F.regexp_extract_all(F.upper(F.lower(text)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
 def anchored(pattern: str) -> str:

@@ -13,32 +13,20 @@ def fit_volume(counts: DataFrame, by: str, first: date, last: date) -> DataFrame
     """Least-squares coefficients per group, from a ``count`` per ``date``. Absent days count as 0.
 
     Gives each ``weekday`` its ``level`` on the day ``origin``, with the group's ``slope`` per day
-    and ``rmse``. The slope is that of the counts centred within each weekday, so the fit needs
-    only aggregates and all groups are fitted at once.
+    and ``rmse``. The slope is that of the counts centred within each weekday, so all groups are
+    fitted at once, in windows no longer than the training period.
     """
-    x, y = F.datediff("date", F.lit(first)), F.col("count")
-    days = F.count("*")
-    per_weekday = (
+    group, weekday = Window.partitionBy(by), Window.partitionBy(by, "weekday")
+    day_number, count = F.datediff("date", F.lit(first)), F.col("count")
+    x, y, slope = F.col("x"), F.col("y"), F.col("slope")
+    return (
         _every_day(counts, by, first, last)
-        .groupBy(by, F.weekday("date").alias("weekday"))
-        .agg(
-            days.alias("days"),
-            F.avg(x).alias("mean_x"),
-            F.avg(y).alias("mean_y"),
-            (F.var_pop(x) * days).alias("xx"),
-            (F.covar_pop(x, y) * days).alias("xy"),
-            (F.var_pop(y) * days).alias("yy"),
-        )
-    )
-    xx, xy, yy, day_count = (F.sum(name).over(Window.partitionBy(by)) for name in ("xx", "xy", "yy", "days"))
-    slope = F.coalesce(F.try_divide(xy, xx), F.lit(0.0))
-    return per_weekday.select(
-        by,
-        "weekday",
-        F.lit(first).alias("origin"),
-        (F.col("mean_y") - slope * F.col("mean_x")).alias("level"),
-        slope.alias("slope"),
-        F.sqrt(F.greatest(yy - slope * xy, F.lit(0.0)) / day_count).alias("rmse"),
+        .repartition(by)
+        .withColumns({"x": day_number - F.avg(day_number).over(weekday), "y": count - F.avg(count).over(weekday)})
+        .withColumn("slope", F.zeroifnull(F.try_divide(F.sum(x * y).over(group), F.sum(x * x).over(group))))
+        .withColumn("rmse", F.sqrt(F.avg((y - slope * x) ** 2).over(group)))
+        .groupBy(by, "weekday", F.lit(first).alias("origin"), "slope", "rmse")
+        .agg(F.avg(count - slope * day_number).alias("level"))
     )
 
 
@@ -46,10 +34,9 @@ def flag_unusual_days(
     counts: DataFrame, coefficients: DataFrame, by: str, first: date, last: date, errors: float = 3
 ) -> DataFrame:
     """Each group's days from ``first`` to ``last``; ``unusual`` if over ``errors`` times rmse off."""
-    days = _every_day(counts, by, first, last).withColumn("weekday", F.weekday("date"))
     expected = F.round(F.col("level") + F.col("slope") * F.datediff("date", "origin"), 6)
     rmse = F.round("rmse", 6)
-    return join_groups(days, coefficients, [by, "weekday"]).select(
+    return join_groups(_every_day(counts, by, first, last), coefficients, [by, "weekday"]).select(
         by,
         "date",
         F.col("count").alias("actual_count"),
@@ -63,4 +50,4 @@ def _every_day(counts: DataFrame, by: str, first: date, last: date) -> DataFrame
     calendar = counts.select(by).distinct().withColumn("date", F.explode(F.sequence(F.lit(first), F.lit(last))))
     in_period = counts.where(F.col("date").between(first, last))
     filled = in_period.unionByName(calendar, allowMissingColumns=True)
-    return filled.groupBy(by, "date").agg(sum_or_zero("count").alias("count"))
+    return filled.groupBy(by, "date", F.weekday("date").alias("weekday")).agg(sum_or_zero("count").alias("count"))

@@ -43,8 +43,9 @@ class TextLabelModel:
         """
         words, labels = (self.spark.read.parquet(f"{self.path}/{name}") for name in ("words", "labels"))
         most_common = labels.orderBy(F.desc("prior"), "label").select("label").limit(1).scalar()
-        keyed = rows.withColumn("_words", _distinct_words(text)).withColumn("_text_id", F.md5(F.concat_ws(" ", "_words")))
-        occurrences = keyed.select("_text_id", "_words").distinct().select("_text_id", F.explode("_words").alias("word"))
+        text_id = F.md5(F.concat_ws(" ", "_words"))
+        keyed = rows.withColumn("_words", _distinct_words(text)).withColumn("_text_id", text_id)
+        occurrences = keyed.select("_text_id", "_words").distinct().withColumn("word", F.explode("_words"))
         known = join_groups(occurrences, words.select("word").distinct(), ["word"], "left_semi")
         known_words = known.groupBy("_text_id").agg(F.count("*").alias("known_words"))
         evidence = join_groups(occurrences, words, ["word"], "inner").groupBy("_text_id", "label")

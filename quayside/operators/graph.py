@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.lookup import lookup
-from quayside.storage.scratch import materialize, materialize_and_count, materialize_and_measure
+from quayside.storage.scratch import materialize, materialize_and_measure
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -44,17 +44,17 @@ def follow_pointers(nodes: DataFrame, key: str, pointer: str) -> DataFrame:
     is_open = outcome == "open"
     nodes = materialize(nodes.select(key, pointer), "pointers")
     kinds = nodes.select(key, F.when(is_root, "leads_to_root").otherwise("open").alias("outcome"))
-    paths = nodes.where(~is_root).select(key, F.col(pointer).alias("root"), F.lit(1).cast("bigint").alias("hops"))
-    paths = lookup(paths, kinds, "root", key).fillna({"outcome": "dangling"})
-    paths, open_count = materialize_and_count(paths, "pointers", is_open)
-    open_before = None
-    while open_count not in (0, open_before):
+    steps = nodes.where(~is_root).select(key, F.col(pointer).alias("root"), F.lit(1).cast("bigint").alias("hops"))
+    paths = lookup(steps, kinds, "root", key, skewed_like=steps).fillna({"outcome": "dangling"})
+    is_unfinished = F.bool_or(is_open) & F.bool_or(F.col("advanced") & ~is_open)
+    paths, unfinished = materialize_and_measure(paths.withColumn("advanced", F.lit(True)), "pointers", is_unfinished)
+    while unfinished:
         onward = paths.select(key, F.struct("root", "hops", "outcome").alias("onward"))
-        advanced = lookup(paths.where(is_open), onward, "root", key).select(
-            key, "onward.root", (F.col("hops") + F.col("onward.hops")).alias("hops"), "onward.outcome"
+        advanced = lookup(paths.where(is_open), onward, "root", key, skewed_like=paths).select(
+            key, "onward.root", F.col("hops") + F.col("onward.hops"), "onward.outcome", F.lit(True)
         )
-        open_before = open_count
-        paths, open_count = materialize_and_count(paths.where(~is_open).unionByName(advanced), "pointers", is_open)
+        settled = paths.where(~is_open).withColumn("advanced", F.lit(False))
+        paths, unfinished = materialize_and_measure(settled.union(advanced), "pointers", is_unfinished)
     roots = nodes.where(is_root).select(key, key, F.lit(0), F.lit("root"))
     ends = outcome == "leads_to_root"
     return paths.select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
 from quayside.functions.columns import named, quoted
-from quayside.operators.sizing import fits_broadcast, hot_keys
+from quayside.operators.sizing import broadcast_limit, estimated_bytes, hot_keys
 
 _SALTS_PER_PARTITION = 8
 
@@ -47,13 +47,9 @@ def lookup(
     Its key column is scanned for hot keys, and the facts of those are salted over all tasks.
     """
     keyed = dimension.withColumnRenamed(dimension_key or key, key).where(named(key).isNotNull())
-    if skewed_like is None or fits_broadcast(keyed):
+    if skewed_like is None or estimated_bytes(keyed) <= broadcast_limit(keyed):
         return join_groups(facts, keyed, [key], also=also)
-    is_hot = named(key).isNull() | named(key).isin([row.key_value for row in hot_keys(skewed_like, [key]).collect()])
-    salts = _SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = facts.withColumn("_salt", F.when(is_hot, F.pmod(_content_hash(facts), F.lit(salts))).otherwise(0))
-    copied = keyed.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return join_groups(salted, copied, [key, "_salt"], also=also).drop("_salt")
+    return _salted_join(facts, keyed, key, [row.key_value for row in hot_keys(skewed_like, [key]).collect()], also)
 
 
 def lookup_as_of(
@@ -74,6 +70,17 @@ def lookup_as_of(
     return lookup(facts, snapshots.withColumn("_until", until), key, also=holds, skewed_like=skewed_like).drop("_until")
 
 
+def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, hot: list, also: Column | None) -> DataFrame:
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(named(key).isNull() | named(key).isin(hot), _SALTS_PER_PARTITION * partitions).otherwise(1)
+    salted = facts.withColumn("_salt", F.pmod(_content_hash(facts), salts))
+    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    if estimated_bytes(dimension) <= broadcast_limit(dimension) * partitions:
+        # Each task's share of the dimension fits in memory, so the facts need no sorting.
+        copied = copied.hint("shuffle_hash")
+    return join_groups(salted, copied, [key, "_salt"], also=also).drop("_salt")
+
+
 def _content_hash(df: DataFrame) -> Column:
     """Unlike a random number, this sends a row to the same task again when a stage is retried."""
     is_hashable = {f.name: isinstance(f.dataType, AtomicType) and f.dataType != VariantType() for f in df.schema}

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.operators.lookup import join_groups
+from quayside.operators.lookup import join_groups, lookup
 from quayside.storage.scratch import materialize
 
 
@@ -26,7 +26,7 @@ def pairs_within_one_edit(records: DataFrame, key: str, text: str, block_size: i
     matches = _verified(_candidates(texts), texts).unionByName(shared)
 
     blocks = F.ceil(F.col("holders") / block_size)
-    members = join_groups(records, texts, ["text"], "inner")
+    members = lookup(records, texts, "text", skewed_like=records)
     ones = members.select(F.col("text_id").alias("one"), F.col("key").alias("one_key"))
     others = members.select(
         F.col("text_id").alias("other"),

@@ -14,9 +14,9 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the table is under ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(df) <= _sql_settings(df).autoBroadcastJoinThreshold()
+def broadcast_limit(df: DataFrame) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
+    return _sql_settings(df).autoBroadcastJoinThreshold()
 
 
 def use_all_cores(df: DataFrame) -> DataFrame:

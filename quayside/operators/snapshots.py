@@ -1,6 +1,6 @@
 """History derived from repeated full snapshots of a dimension.
 
-Rows are first reduced to one per key and day, so no window is longer than the calendar.
+Rows are first reduced to one per key and day, so no window or broadcast is longer than the calendar.
 """
 
 from collections.abc import Sequence
@@ -14,15 +14,13 @@ from quayside.operators.versions import keep_changes, keep_latest
 
 def snapshot_diff(snapshots: DataFrame, key: str, day: str, tracked: Sequence[str]) -> DataFrame:
     """The keys that each snapshot added, removed or changed, compared with the one before it."""
-    calendar = (
-        snapshots.select(day).distinct().withColumn("_next_snapshot", F.lead(day).over(Window.orderBy(day)))
-    )
+    calendar = snapshots.select(day).distinct().withColumn("_next_snapshot", F.lead(day).over(Window.orderBy(day)))
     by_day = Window.partitionBy(key).orderBy(day)
     values, before, following = F.struct(*tracked), F.col("_before"), F.col("_next_snapshot")
     in_previous_snapshot = F.lag(following).over(by_day) == F.col(day)
     compared = (
         _one_per_day(snapshots, key, day, tracked)
-        .join(calendar, day)
+        .join(F.broadcast(calendar), day)
         .withColumn("_before", F.when(in_previous_snapshot, F.lag(values).over(by_day)))
         .withColumn("_vanishes", ~following.eqNullSafe(F.lead(day).over(by_day)))
     )

@@ -43,9 +43,11 @@ class StarModel:
 
         ``source`` is the stored table that the sales came from, where hot keys are cheap to find.
         """
+        origin_of = {} if source is None else dict.fromkeys(source.columns, source)
         for dimension in dimensions:
-            skewed_like = source if source is not None and dimension.foreign_key in source.columns else None
-            sales = lookup(sales, dimension.table, dimension.foreign_key, dimension.key, skewed_like=skewed_like)
+            origin = origin_of.get(dimension.foreign_key)
+            sales = lookup(sales, dimension.table, dimension.foreign_key, dimension.key, skewed_like=origin)
+            origin_of = dict.fromkeys(dimension.table.columns, dimension.table) | origin_of
         return sales.withColumn("total_revenue", self.revenue())
 
     def daily_revenue(self, facts: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ from quayside.retail.model import (
 )
 from quayside.retail.tables import SALE_CONTENT, TRANSACTION, Feeds
 from quayside.session import side_by_side
-from quayside.storage.scratch import materialize, materialize_and_measure
+from quayside.storage.commits import CommitLog
+from quayside.storage.scratch import materialize, materialize_and_measure, scratch_scope
 from quayside.storage.versioned import VersionedTable, partition_name
 
 _KEY = ["transaction_id"]
@@ -51,11 +52,13 @@ class FactStore:
         The commit notes the dates and weeks that a change entered or left.
         """
         applied = self.table.labels()
-        if label in applied:
-            return
         if not applied:
             self.table.write(current_facts(transactions, self.dimensions), label)
-            return
+        elif label not in applied:
+            with scratch_scope(self.table.spark):
+                self._update(transactions, label)
+
+    def _update(self, transactions: DataFrame, label: str) -> None:
         places = F.array_union(_places("transaction_date"), _places("previous_date"))
         changes, touched = materialize_and_measure(self._winning_versions(transactions), "fact-changes", places)
         weeks = sorted({place.week for place in touched})
@@ -124,12 +127,15 @@ def daily_revenue_store(run: Run, feeds: Feeds) -> DailyRevenueStore:
 
 
 def refresh_daily_revenue(run: Run) -> list[date]:
-    """Apply, in order, the days of the landing zone that have not been applied yet, and return them."""
-    store = daily_revenue_store(run, Feeds.in_zone(run.landing))
-    applied = set(store.table.labels())
+    """Apply the days of the landing zone that have not been applied yet as one batch, and return them."""
+    log = CommitLog(run.spark, run.path("state", "applied_days"))
+    applied = (log.latest() or {"days": []})["days"]
     new_days = [day for day in run.landing.days("transactions") if str(day) not in applied]
-    for day in new_days:
-        store.apply(run.landing.read("transactions", [day], TRANSACTION), str(day))
+    if new_days:
+        label = f"{len(new_days)}-days-from-{new_days[0]}-to-{new_days[-1]}"
+        store = daily_revenue_store(run, Feeds.in_zone(run.landing))
+        store.apply(run.landing.read("transactions", new_days, TRANSACTION), label)
+        log.append(label, {"days": [*applied, *new_days]})
     return new_days
 
 

@@ -23,9 +23,9 @@ def cleanse_uploads(uploads: DataFrame, path: str) -> DataFrame:
     """
     typed = cast_to_schema(uploads.withColumn("original", F.struct(*SALE_COLUMNS)), SALE)
     filled = fill_defaults(typed, {"quantity": 1, "updated_at": F.col("transaction_date")})
-    flagged = with_failed_rules(filled, UPLOAD_RULES)
     is_rejected = F.col("failed_rules") != ""
-    screened = write_screened(flagged.withColumn("original", F.when(is_rejected, F.col("original"))), f"{path}/screened")
+    flagged = with_failed_rules(filled, UPLOAD_RULES).withColumn("original", F.when(is_rejected, F.col("original")))
+    screened = write_screened(flagged, f"{path}/screened")
     valid = Screened.of(screened).valid.select(*SALE_COLUMNS, "row_id")
     clean = write_parquet(keep_latest(valid, ["transaction_id"], ["updated_at", "row_id"]), f"{path}/clean")
     read, rejected = screened.agg(F.count("*"), F.count_if(is_rejected)).first()

@@ -1,4 +1,4 @@
-"""Watching a feed from day to day: its volume, its lateness, its values and its shape.
+"""Watching a feed from day to day: its volume, its lateness and its values.
 
 Each monitor first reduces the feed to a few rows per day. Its windows then run over the
 calendar, which does not grow with the amount of data.
@@ -13,11 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.columns import present
 from quayside.functions.dates import month_start
-from quayside.functions.json_values import elements_of, is_object, kind_of, members_of
-from quayside.functions.numbers import sum_or_zero
 from quayside.operators.ordering import exact_quantiles
-from quayside.sources.json_responses import with_documents
-from quayside.storage.scratch import materialize
 
 _SMALLEST_SHARE = 0.0001
 
@@ -88,38 +84,3 @@ def distribution_drift(
         .agg(size.alias("value_count"), psi.alias("psi"))
         .withColumn("drifted", F.col("psi") > threshold)
     )
-
-
-def json_field_drift(responses: DataFrame) -> DataFrame:
-    """The top-level keys of paged API records, by JSON kind, that each day adds, keeps or removes."""
-    day, name, kind, count = F.col("fetch_date"), F.col("field_name"), F.col("kind"), F.col("record_count")
-    records = (
-        with_documents(responses)
-        .select(F.to_date("fetched_at").alias("fetch_date"), F.explode(elements_of(F.col("document"))).alias("element"))
-        .where(is_object(F.col("element")))
-        .select(day, members_of(F.col("element")).alias("members"))
-    )
-    counts = (
-        records.select(day, F.posexplode_outer("members").alias("position", "field_name", "value"))
-        .groupBy(day, name, kind_of(F.col("value")).alias("kind"))
-        .agg(F.count("*").alias("record_count"), F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("firsts"))
-    )
-    counts = materialize(counts, "json-fields")
-    in_order = Window.orderBy(day)
-    days = (
-        counts.groupBy(day)
-        .agg(F.sum("firsts").alias("total_records"))
-        .withColumns({"next_day": F.lead(day).over(in_order), "is_first": F.lag(day).over(in_order).isNull()})
-    )
-    seen = counts.where(kind != "null").select(day, name, kind, count)
-    expected = seen.join(days, "fetch_date").select(F.col("next_day").alias("fetch_date"), name, kind)
-    change = (
-        F.when(F.col("is_first"), "baseline").when(count == 0, "removed").when(F.col("was_seen"), "kept").otherwise("added")
-    )
-    return (
-        seen.unionByName(expected, allowMissingColumns=True)
-        .groupBy(day, name, kind)
-        .agg(sum_or_zero(count).alias("record_count"), F.bool_or(count.isNull()).alias("was_seen"))
-        .join(days, "fetch_date")
-        .select(day, name, kind, count, "total_records", change.alias("change"))
-    )

@@ -25,6 +25,7 @@ RULE_TABLE = (
     " severity string"
 )
 
+MAX_RULES = 10_000
 _COMPARABLE = (T.NumericType, T.StringType, (T.DateType, T.TimestampType, T.TimestampNTZType))
 
 
@@ -38,8 +39,11 @@ def run_stored_rules(rule_table: DataFrame, datasets: Mapping[str, DataFrame]) -
     For a skipped rule, ``details`` gives the reason and the counts are null. The rule table is
     configuration and is read whole; each dataset is then validated as one suite.
     """
+    rows = rule_table.take(MAX_RULES + 1)
+    if len(rows) > MAX_RULES:
+        raise ValueError(f"over {MAX_RULES} rules are too many for one job; run them dataset by dataset")
     suites, skipped = defaultdict(dict), []
-    for stored in rule_table.collect():
+    for stored in rows:
         severity = ERROR if stored.severity is None else stored.severity
         try:
             rule = parse_rule(stored, datasets, severity)

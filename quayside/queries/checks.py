@@ -98,8 +98,9 @@ def validate_fact_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Store the current sales, run the gate's rules on them, and return each result with the verdict."""
     run = scratch_run(spark)
     stored = write_parquet(current_sales(landed_transactions(spark, folder)), run.path("curated", "transactions"))
-    summary = validate_dataset(run, "transactions", stored, GATE_RULES).withColumnRenamed("pass_rate", "suite_pass_rate")
-    return summary.select(F.inline("results"), "critical_errors", "suite_pass_rate", "halt").drop("rule_no", "details")
+    summary = validate_dataset(run, "transactions", stored, GATE_RULES)
+    verdict = "critical_errors", F.col("pass_rate").alias("suite_pass_rate"), "halt"
+    return summary.select(F.inline("results"), *verdict).drop("rule_no", "details")
 
 
 def quality_by_landing_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.retail.customers import duplicate_clusters, similar_names, standardize, surviving_accounts
+from quayside.retail.customers import duplicate_clusters, golden_records, similar_names, standardize, surviving_accounts
 from quayside.retail.model import current_rows
 from quayside.retail.tables import read_table
 
@@ -22,6 +22,11 @@ def customer_duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return duplicate_clusters(_current(spark, folder, "email", "phone"))
 
 
+def golden_customer_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per person, put together from the freshest details of their duplicate accounts."""
+    return golden_records(_current(spark, folder, "customer_name", "region", "email", "phone", "landed_on"))
+
+
 def resolve_merged_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's surviving account after all merges, or why there is none."""
     return surviving_accounts(_current(spark, folder, "merged_into"))

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators.sizing import hot_keys
-from quayside.quality.monitors import arrival_lags, daily_volume, distribution_drift, json_field_drift
+from quayside.quality.api_health import field_drift, missing_pages
+from quayside.quality.monitors import arrival_lags, daily_volume, distribution_drift
 from quayside.quality.profiling import explain_repeated_keys, profile_columns
 from quayside.queries.common import landed_transactions
 from quayside.retail.tables import SALE_CONTENT, read_table
@@ -44,4 +45,9 @@ def amount_drift(spark: SparkSession, folder: str, baseline_end: date = date(202
 
 def api_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The keys of the customer API that appear, vanish or change type from day to day."""
-    return json_field_drift(read_table(spark, folder, "customer_api_responses"))
+    return field_drift(read_table(spark, folder, "customer_api_responses"))
+
+
+def api_page_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages and lookups that a day's fetch never obtained, whose customers are therefore missing."""
+    return missing_pages(read_table(spark, folder, "customer_api_responses"))

@@ -9,8 +9,9 @@ from quayside.operators.summaries import unmatched_keys
 from quayside.plans.verify import reconcile
 from quayside.quality.screening import with_failed_rules
 from quayside.queries.common import landed_transactions, scratch_run
-from quayside.reconcile.rows import compare_rows, join_fanout, totals_by_stage
+from quayside.reconcile.rows import audit_loads, compare_rows, join_fanout, totals_by_stage
 from quayside.reconcile.totals import compare_checksums, compare_totals
+from quayside.retail.dimensions import sales_far_from_list_price
 from quayside.retail.model import QUARANTINE_RULES, SALES, current_sales
 from quayside.retail.tables import SALE_CONTENT, Feeds, read_table
 
@@ -19,8 +20,8 @@ def reconcile_report(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts and sums of source and warehouse, with the overall verdict."""
     source, target = _source_and_target(spark, folder)
     report = reconcile(scratch_run(spark), "transactions", source, target, ["transaction_amount", "quantity"])
-    checks = report.select(F.inline("checks"), "overall_status")
-    return checks.withColumns({name: F.col(name).cast(TOTAL) for name in ("source_value", "target_value", "difference")})
+    as_money = {name: F.col(name).cast(TOTAL) for name in ("source_value", "target_value", "difference")}
+    return report.select(F.inline("checks"), "overall_status").withColumns(as_money)
 
 
 def reconcile_by_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,6 +48,17 @@ def reconcile_row_diff(spark: SparkSession, folder: str) -> DataFrame:
     return compare_rows(*_source_and_target(spark, folder), "transaction_id", [*SALE_CONTENT, "updated_at"])
 
 
+def warehouse_load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each load day's rows as faithful, repeated, altered or unknown, to find the loads to redo."""
+    landed, loaded = landed_transactions(spark, folder), read_table(spark, folder, "warehouse_transactions")
+    return audit_loads(landed, loaded, "transaction_id", [*SALE_CONTENT, "updated_at"], "loaded_at")
+
+
+def list_price_deviations(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales whose price is over ten times, or under a tenth of, the list price of their day."""
+    return sales_far_from_list_price(landed_transactions(spark, folder), read_table(spark, folder, "landed_products"))
+
+
 def approx_referential_screen(spark: SparkSession, folder: str) -> DataFrame:
     """The transaction ids that only the feed or only the warehouse holds, found by key bitmaps."""
     loaded = read_table(spark, folder, "warehouse_transactions")

@@ -53,7 +53,7 @@ def approx_unique_customers(spark: SparkSession, folder: str) -> DataFrame:
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated median, 90th and 99th percentile of order value in each category."""
     found = approximate_percentiles(facts_with_products(spark, folder), "total_revenue", ["category"], [50, 90, 99])
-    return found.withColumnRenamed("value", "order_value").select("category", "percentile", "value_count", "order_value")
+    return found.select("category", "percentile", "value_count", found["value"].alias("order_value"))
 
 
 def customer_revenue_ranking(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH lags AS (
-    SELECT date_trunc('month', updated_at)::DATE AS month_start, (min(landed_on) - updated_at::DATE)::INTEGER AS lag_days
+    SELECT date_trunc('month', updated_at)::DATE AS month_start,
+           (min(landed_on) - updated_at::DATE)::INTEGER AS lag_days
     FROM landed_transactions
     WHERE transaction_id IS NOT NULL AND updated_at IS NOT NULL
     GROUP BY transaction_id, updated_at

@@ -6,7 +6,8 @@ WITH counts(rule_name, severity, total_count, good) AS (
            count(*) FILTER (transaction_amount::DECIMAL(38, 2) * quantity <= 1000000)
     FROM landed_transactions
     UNION ALL
-    SELECT 'negative_only_if_refunded', 'WARNING', count(*), count(*) FILTER (transaction_amount >= 0 OR status = 'refunded')
+    SELECT 'negative_only_if_refunded', 'WARNING', count(*),
+           count(*) FILTER (transaction_amount >= 0 OR status = 'refunded')
     FROM landed_transactions
 )
 SELECT rule_name, good = total_count AS passed, total_count - good AS failed_count, total_count,

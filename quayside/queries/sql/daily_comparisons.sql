@@ -7,6 +7,7 @@ WITH totals AS (
     FROM both_sides GROUP BY 1
 )
 SELECT * EXCLUDE (part, whole),
-       CASE WHEN part = 0 THEN 0 WHEN whole > 0 THEN (2000000 * part + whole) // (2 * whole) / 10000 END AS difference_pct,
+       CASE WHEN part = 0 THEN 0 WHEN whole > 0 THEN (2000000 * part + whole) // (2 * whole) / 10000 END
+           AS difference_pct,
        if(source_count = target_count AND (part = 0 OR 1000 * part < whole), 'PASS', 'FAIL') AS status
 FROM totals

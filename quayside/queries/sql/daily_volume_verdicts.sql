@@ -14,6 +14,7 @@ baselines AS (
 )
 SELECT landed_on, row_count, baseline,
        CASE WHEN row_count = 0 THEN 'missing' WHEN baseline IS NULL THEN 'unknown'
-            WHEN row_count > 1.75 * baseline THEN 'spike' WHEN row_count < baseline / 2 THEN 'drop' ELSE 'ok' END AS verdict,
+            WHEN row_count > 1.75 * baseline THEN 'spike' WHEN row_count < baseline / 2 THEN 'drop' ELSE 'ok' END
+                AS verdict,
        max(newest) OVER (ORDER BY landed_on) AS newest_update
 FROM baselines

@@ -1,7 +1,8 @@
 WITH counts(dataset, name, total_count, good) AS (
     SELECT 'landed_transactions', 'transaction_id', count(*), count(DISTINCT transaction_id) FROM landed_transactions
     UNION ALL
-    SELECT 'warehouse_transactions', 'transaction_id', count(*), count(DISTINCT transaction_id) FROM warehouse_transactions
+    SELECT 'warehouse_transactions', 'transaction_id', count(*), count(DISTINCT transaction_id)
+    FROM warehouse_transactions
     UNION ALL
     SELECT 'landed_customers', 'email', count(*), count(DISTINCT email) FROM landed_customers
     UNION ALL

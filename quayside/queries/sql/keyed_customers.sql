@@ -1,6 +1,7 @@
 WITH seen AS (
     SELECT customer_id, min(landed_on) AS first_seen
-    FROM (SELECT customer_id, landed_on FROM landed_transactions UNION SELECT customer_id, landed_on FROM landed_customers)
+    FROM (SELECT customer_id, landed_on FROM landed_transactions
+        UNION SELECT customer_id, landed_on FROM landed_customers)
     WHERE customer_id IS NOT NULL
     GROUP BY customer_id
 )

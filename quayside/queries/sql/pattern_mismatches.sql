@@ -7,7 +7,8 @@ WITH counts(dataset, name, pattern, total_count, good) AS (
            count(*) FILTER (regexp_matches(status, '^(completed|pending|cancelled|refunded)'))
     FROM landed_transactions
     UNION ALL
-    SELECT 'landed_transactions', 'transaction_id', '[0-9]{10,}$', count(*), count(*) FILTER (transaction_id >= 1000000000)
+    SELECT 'landed_transactions', 'transaction_id', '[0-9]{10,}$', count(*),
+           count(*) FILTER (transaction_id >= 1000000000)
     FROM landed_transactions
 )
 SELECT dataset, 'regex_' || name AS rule_name, good = total_count AS passed, total_count - good AS failed_count,

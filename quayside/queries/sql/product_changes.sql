@@ -11,7 +11,8 @@ carried AS (
     FROM snapshots s
 )
 SELECT landed_on, product_id,
-       CASE WHEN o.product_id IS NULL THEN 'added' WHEN n.product_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       CASE WHEN o.product_id IS NULL THEN 'added' WHEN n.product_id IS NULL THEN 'removed' ELSE 'changed' END
+           AS change,
        n.product_name, n.category, n.list_price,
        CASE WHEN change = 'changed' THEN concat_ws(',',
            CASE WHEN n.product_name IS DISTINCT FROM o.product_name THEN 'product_name' END,

@@ -1,5 +1,6 @@
 WITH periods AS (
-    SELECT *, transaction_date::DATE AS date, lead(as_of) OVER (PARTITION BY transaction_id ORDER BY as_of) AS replaced_on
+    SELECT *, transaction_date::DATE AS date,
+           lead(as_of) OVER (PARTITION BY transaction_id ORDER BY as_of) AS replaced_on
     FROM daily_states
 ),
 known AS (

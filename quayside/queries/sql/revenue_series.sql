@@ -3,7 +3,8 @@ WITH daily AS (
     FROM facts WHERE transaction_date IS NOT NULL GROUP BY ALL
 ),
 calendar AS (
-    SELECT DISTINCT unnest(generate_series(date_trunc('month', day), last_day(day), INTERVAL 1 DAY))::DATE AS date FROM daily
+    SELECT DISTINCT unnest(generate_series(date_trunc('month', day), last_day(day), INTERVAL 1 DAY))::DATE AS date
+    FROM daily
 )
 SELECT region, date, coalesce(sum(amount) FILTER (day = date), 0) AS revenue,
        coalesce(sum(amount) FILTER (date - day BETWEEN 0 AND 6), 0) AS revenue_7d,

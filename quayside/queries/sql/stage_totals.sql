@@ -1,5 +1,6 @@
 WITH distinct_rows AS (
-    SELECT * REPLACE (trim(status, ' ') AS status, trim(channel, ' ') AS channel, trim(note, ' ') AS note), count(*) AS copies
+    SELECT * REPLACE (trim(status, ' ') AS status, trim(channel, ' ') AS channel, trim(note, ' ') AS note),
+           count(*) AS copies
     FROM landed_transactions GROUP BY ALL
 ),
 fates AS (

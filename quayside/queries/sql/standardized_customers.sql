@@ -1,6 +1 @@
-SELECT customer_id,
-       nullif(trim(regexp_replace(customer_name, '[ \t\r\n\xA0]+', ' ', 'g'), ' '), '') AS customer_name,
-       nullif(upper(trim(regexp_replace(region, '[ \t\r\n\xA0]+', ' ', 'g'), ' ')), '') AS region,
-       nullif(lower(trim(regexp_replace(email, '[ \t\r\n\xA0]+', ' ', 'g'), ' ')), '') AS email,
-       nullif(regexp_replace(phone, '[^0-9]', '', 'g'), '') AS phone
-FROM current_customers
+SELECT * EXCLUDE (landed_on) FROM standard_customers

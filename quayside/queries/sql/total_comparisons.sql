@@ -6,7 +6,8 @@ WITH measures AS (
 ),
 totals AS (
     SELECT check_name, coalesce(sum(amount) FILTER (is_source), 0) AS source_value,
-           coalesce(sum(amount) FILTER (NOT is_source), 0) AS target_value, abs(source_value - target_value) AS difference,
+           coalesce(sum(amount) FILTER (NOT is_source), 0) AS target_value,
+           abs(source_value - target_value) AS difference,
            (100 * difference)::HUGEINT AS part, (100 * abs(source_value))::HUGEINT AS whole
     FROM measures GROUP BY check_name
 ),

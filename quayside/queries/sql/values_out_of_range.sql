@@ -10,7 +10,8 @@ WITH counts(dataset, name, low, high, total_count, failed_count) AS (
            count(*) FILTER (list_price NOT BETWEEN 0 AND 9999 AND NOT isnan(list_price))
     FROM landed_products
 )
-SELECT dataset, concat_ws('_', 'range', name, low, high) AS rule_name, failed_count = 0 AS passed, failed_count, total_count,
+SELECT dataset, concat_ws('_', 'range', name, low, high) AS rule_name, failed_count = 0 AS passed, failed_count,
+       total_count,
        if(total_count = 0, 1, (20001 * total_count - 20000 * failed_count) // (2 * total_count) / 10000) AS pass_rate,
        'ERROR' AS severity, format('{} values outside [{}, {}] in ''{}''', failed_count, low, high, name) AS details
 FROM counts

@@ -1,7 +1,8 @@
 -- The JSON objects that successful API responses hold.
 SELECT response_id, fetched_at, is_page, position, record,
        CASE WHEN json_type(record, '$.customer_id') IN ('BIGINT', 'UBIGINT')
-              OR (json_type(record, '$.customer_id') = 'VARCHAR' AND regexp_full_match(record ->> 'customer_id', '[0-9]+'))
+              OR (json_type(record, '$.customer_id') = 'VARCHAR'
+                  AND regexp_full_match(record ->> 'customer_id', '[0-9]+'))
             THEN try_cast(record ->> 'customer_id' AS BIGINT) END AS customer_id
 FROM (
     SELECT *, unnest(elements) AS record, generate_subscripts(elements, 1) AS position

@@ -7,6 +7,8 @@ from importlib.resources import files
 _SHARED_VIEWS = (
     "current_sales",
     "current_customers",
+    "standard_customers",
+    "clusters",
     "current_products",
     "facts",
     "daily_totals",

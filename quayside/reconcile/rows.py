@@ -4,12 +4,12 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import mul
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import changed_fields
 from quayside.functions.numbers import TOTAL, money_total
-from quayside.operators.lookup import lookup
+from quayside.operators.lookup import join_groups, lookup
 
 
 def compare_rows(source: DataFrame, target: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -45,6 +45,29 @@ def compare_rows(source: DataFrame, target: DataFrame, key: str, columns: Sequen
     )
 
 
+def audit_loads(versions: DataFrame, target: DataFrame, key: str, columns: Sequence[str], loaded_at: str) -> DataFrame:
+    """Judge what each day's load appended to ``target`` against all ``versions`` that the source sent.
+
+    A row is repeated if an equal one was loaded before it. Otherwise it is faithful if it equals
+    some version, altered if only its key is known, and else unknown.
+    """
+    content = [key, *columns]
+    is_first = F.col("load_date") == F.min("load_date").over(Window.partitionBy(*content))
+    loads = target.groupBy(*content, F.to_date(loaded_at).alias("load_date")).count().withColumn("is_first", is_first)
+    sent = versions.select(*content).distinct().withColumn("as_sent", F.lit("faithful"))
+    keys = versions.select(key).distinct().withColumn("as_known", F.lit("altered"))
+    verdict = F.when(F.col("is_first"), F.coalesce("as_sent", "as_known", F.lit("unknown")))
+    return (
+        lookup(join_groups(loads, sent, content), keys, key, skewed_like=target)
+        .groupBy("load_date")
+        .agg(
+            F.sum("count").alias("loaded_rows"),
+            (F.sum("count") - F.count_if("is_first")).alias("repeated_rows"),
+            *[F.count_if(verdict == name).alias(f"{name}_rows") for name in ("faithful", "altered", "unknown")],
+        )
+    )
+
+
 def totals_by_stage(
     stages: Sequence[tuple[DataFrame, Column]], names: Sequence[str], by: str, amount: str
 ) -> DataFrame:

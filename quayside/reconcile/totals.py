@@ -54,7 +54,9 @@ def compare_totals(
     return totals.select(*by, F.array(*checks).alias("checks")).withColumn("overall_status", status)
 
 
-def compare_checksums(source: DataFrame, target: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def compare_checksums(
+    source: DataFrame, target: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
     """Compare content by the exact sum of 60-bit row hashes.
 
     A sum ignores the order of rows and, unlike an exclusive or, notices a row loaded twice.
@@ -101,4 +103,5 @@ def _totals(
         for side, df in (("source", source), ("target", target))
     ]
     stacked = sides[0].unionByName(sides[1], allowMissingColumns=True)
-    return stacked.groupBy(*by).agg(*[sum_or_zero(named(name)).alias(name) for name in stacked.columns if name not in by])
+    sums = [sum_or_zero(named(name)).alias(name) for name in stacked.columns if name not in by]
+    return stacked.groupBy(*by).agg(*sums)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import digits_of, null_if_empty, squeeze_white_space
 from quayside.operators.graph import connected_components, follow_pointers
-from quayside.operators.lookup import join_groups, lookup
+from quayside.operators.lookup import lookup
 from quayside.operators.similarity import pairs_within_one_edit
 from quayside.storage.scratch import materialize
 
@@ -45,7 +45,7 @@ def duplicate_clusters(customers: DataFrame, max_holders: int = 20, min_phone_di
         .agg(F.count("*").alias("holders"), F.min("customer_id").alias("first_holder"))
         .where(F.col("holders").between(2, max_holders))
     )
-    links = join_groups(contacts, shared, ["contact"], "inner").select("customer_id", "first_holder")
+    links = lookup(contacts, shared, "contact", skewed_like=contacts).select("customer_id", "first_holder")
     members = connected_components(links)
     sized = lookup(members, members.groupBy("component").count(), "component")
     return lookup(accounts, sized, "customer_id", "node").select(
@@ -55,6 +55,21 @@ def duplicate_clusters(customers: DataFrame, max_holders: int = 20, min_phone_di
     )
 
 
+def golden_records(customers: DataFrame) -> DataFrame:
+    """One standardized record per cluster of duplicate accounts.
+
+    Each detail comes from the most recently landed account that has it, and among those from the
+    one with the greatest id.
+    """
+    members = standardize(customers).join(duplicate_clusters(customers), "customer_id")
+    recency = F.struct("landed_on", "customer_id")
+    details = [
+        F.max_by(name, F.when(F.col(name).isNotNull(), recency)).alias(name)
+        for name in ("customer_name", "region", "email", "phone")
+    ]
+    return members.groupBy("cluster_id", "cluster_size").agg(*details)
+
+
 def surviving_accounts(customers: DataFrame) -> DataFrame:
     """Where ``merged_into`` leads each customer: active, merged, dangling or into a cycle."""
     paths = follow_pointers(customers, "customer_id", "merged_into")

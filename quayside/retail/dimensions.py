@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.numbers import finite
 from quayside.operators.lookup import lookup, lookup_as_of
 from quayside.operators.ordering import running_totals
 from quayside.retail.model import SALES, current_rows, current_sales, snapshot_rows
@@ -14,7 +15,7 @@ def keyed_customers(transactions: DataFrame, customers: DataFrame) -> DataFrame:
 
     Keys follow the day on which an id was first seen, so later landings never change them.
     """
-    sightings = transactions.select("customer_id", "landed_on").unionByName(customers.select("customer_id", "landed_on"))
+    sightings = transactions.select("customer_id", "landed_on").union(customers.select("customer_id", "landed_on"))
     first_seen = sightings.dropna().groupBy("customer_id").agg(F.min("landed_on").alias("first_seen"))
     listed = current_rows(customers, "customer_id", ["customer_name", "region"]).withColumn("is_listed", F.lit(True))
     members = first_seen.join(listed, "customer_id", "left")
@@ -63,3 +64,18 @@ def facts_at_time_of_sale(feeds: Feeds) -> DataFrame:
         *regions.columns[1:],
         *categories.columns[1:],
     )
+
+
+def sales_far_from_list_price(transactions: DataFrame, products: DataFrame, factor: int = 10) -> DataFrame:
+    """The sales priced over ``factor`` times above or below their product's list price on that day.
+
+    Either the sale or the catalog is wrong. Only positive, finite prices are compared.
+    """
+    prices = snapshot_rows(products, "product_id", ["list_price"]).withColumnRenamed("landed_on", "listed_on")
+    sales = current_sales(transactions).where(F.col("transaction_amount") > 0)
+    ratio = F.try_divide("transaction_amount", F.when(F.col("list_price") > 0, finite(F.col("list_price"))))
+    return (
+        lookup_as_of(sales, prices, "product_id", "listed_on", F.to_date("transaction_date"), transactions)
+        .where((ratio > factor) | (ratio < 1 / factor))
+        .select("transaction_id", "product_id", "transaction_amount", "list_price", "listed_on", ratio.alias("ratio"))
+    )

@@ -113,5 +113,5 @@ def curated_daily_revenue(facts: DataFrame, run_time: datetime) -> DataFrame:
 def _up_to(snapshots: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Ties are broken in table order, so the columns after the last wanted one need not be read."""
     attributes = [name for name in snapshots.columns if name not in (key, "landed_on")]
-    needed = attributes[: max(map(attributes.index, columns)) + 1]
+    needed = attributes[: max(place for place, name in enumerate(attributes, start=1) if name in columns)]
     return snapshots.where(F.col(key).isNotNull()).select(key, *needed, "landed_on")

@@ -46,7 +46,7 @@ class Compaction:
         per_day = zip(files_needed, first_files, files_needed.values(), strict=True)
         plan = small_table(spark, per_day, f"{LANDED_ON} date, _first_file int, _files int")
         rows = (
-            self.dataset.read(files_needed, merged_schema(spark, *self.dataset.folders_of(files_needed)))
+            self.dataset.read(merged_schema(spark, *self.dataset.folders_of(files_needed)), files_needed)
             .withColumn("_position", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
             .join(F.broadcast(plan), LANDED_ON)
             .withColumn("_file", (F.col("_first_file") + F.pmod("_position", "_files")).cast("int"))

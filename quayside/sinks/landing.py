@@ -57,7 +57,9 @@ class LandingZone:
         """The days on which ``feed`` has landed, from ``first`` to ``last``."""
         return self._data(feed).days(first, last)
 
-    def read(self, feed: str, days: Collection[date] | None = None, schema: StructType | str | None = None) -> DataFrame:
+    def read(
+        self, feed: str, days: Collection[date] | None = None, schema: StructType | str | None = None
+    ) -> DataFrame:
         """The rows of all days or of ``days``, with ``landed_on``. Other days' files are not opened.
 
         Without a ``schema``, that of the files is used, merged where they have drifted apart.
@@ -65,7 +67,7 @@ class LandingZone:
         data = self._data(feed)
         if schema is None:
             schema = merged_schema(self.spark, *([data.path] if days is None else data.folders_of(days)))
-        return data.read(days, schema)
+        return data.read(schema, days)
 
     def read_range(self, feed: str, first: date, last: date, schema: StructType | str | None = None) -> DataFrame:
         """The rows landed from ``first`` to ``last``, both included. Absent days are no error."""
@@ -73,7 +75,8 @@ class LandingZone:
 
     def read_rejects(self, feed: str) -> DataFrame:
         """What the feed's deliveries could not read, with the reasons."""
-        return self._rejects(feed).read()
+        rejects = self._rejects(feed)
+        return rejects.read(merged_schema(self.spark, rejects.path))
 
     def manifest(self, feed: str) -> Manifest:
         """The audit trail of ``feed``."""

@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,7 +45,7 @@ class Manifest:
         """Measure ``days`` in ``files``. Without a ``delivery_id``, this replaces their earlier entries."""
         day = F.col(LANDED_ON)
         size_once_per_file = F.when(F.col("_metadata.row_index") == 0, F.col("_metadata.file_size"))
-        rows = files.read(days, StructType()).select(day, F.lit(1).alias("count"), size_once_per_file.alias("size"))
+        rows = files.read(StructType(), days).select(day, F.lit(1).alias("count"), size_once_per_file.alias("size"))
         even_if_empty = small_table(self.spark, [(each, 0, 0) for each in days], rows.schema)
         entries = rows.union(even_if_empty).groupBy(F.lit(self.feed).alias("feed"), day).agg(
             F.lit(delivery_id).cast("string").alias("delivery_id"),

@@ -7,7 +7,7 @@ only small files are read whole. Large ones are read in parallel blocks and stit
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.csv_text import fields_of, records_of
+from quayside.functions.csv_text import fields_of, records_of, without_byte_order_mark
 from quayside.operators.lookup import join_groups
 from quayside.operators.sizing import estimated_bytes
 from quayside.storage.scratch import materialize
@@ -39,44 +39,29 @@ def split_records(files: DataFrame, text: str) -> DataFrame:
     others = [name for name in files.columns if name != text]
     records = F.col("_records")
     return (
-        files.select(*others, records_of(F.col(text)).alias("_records"))
+        files.select(*others, records_of(without_byte_order_mark(F.col(text))).alias("_records"))
         .withColumn("header", fields_of(F.get(records, 0)))
         .select(*others, "header", F.explode_outer(F.slice(records, 2, F.size(records))).alias("record"))
     )
 
 
 def _stitch(lines: DataFrame) -> DataFrame:
-    """Records from lines. A line continues a record if an odd number of quotes precedes it."""
+    """Records from lines. A line continues a record if an odd number of quotes precedes it in its file."""
     file_columns = [name for name in lines.columns if name not in ("value", "block")]
-    lines = _with_quotes_before(lines)
-    continues = F.col("quotes_before") % 2 == 1
-    is_whole = ~continues & (F.col("quotes") % 2 == 0)
-    place, start = F.col("place"), F.col("start")
-
-    in_file = Window.partitionBy("file").orderBy(place)
-    runs_away = F.row_number().over(Window.partitionBy("file", start).orderBy(place)) > _MOST_LINES_IN_A_RECORD
-    never_closed = F.raise_error(F.concat(F.lit("a quote is never closed in "), "file"))
-    joined = (
-        lines.where(~is_whole)
-        .withColumn("start", F.max(F.when(~continues, place)).over(in_file))
-        .withColumn("value", F.when(runs_away, never_closed).otherwise(F.col("value")))
-        .groupBy(*file_columns, start.alias("place"))
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct(place, "value")))["value"], "\n").alias("value"))
-    )
-    records = (
-        lines.where(is_whole)
-        .select(*joined.columns)
-        .unionByName(joined)
-        .select(*file_columns, place, F.explode(records_of(F.concat("value", F.lit("\n")))).alias("record"))
-    )
-    records = materialize(records, "csv-records")
-    headers = records.groupBy("file").agg(F.min(place).alias("first"), fields_of(F.min_by("record", place)).alias("header"))
-    return join_groups(records, materialize(headers, "csv-headers"), ["file"]).select(
+    lines, place = _mark_continuations(lines), F.col("place")
+    is_whole = ~F.col("continues") & (F.col("quotes") % 2 == 0)
+    joined = _join_lines(lines.where(~is_whole), file_columns)
+    texts = lines.where(is_whole).select(*joined.columns).union(joined)
+    record = F.explode(records_of(F.concat("value", F.lit("\n"))))
+    records = materialize(texts.select(*file_columns, place, record.alias("record")), "csv-records")
+    header = fields_of(F.min_by("record", place))
+    headers = materialize(records.groupBy("file").agg(F.min(place).alias("first"), header.alias("header")), "headers")
+    return join_groups(records, headers, ["file"]).select(
         *file_columns, "header", F.when(place != F.col("first"), F.col("record")).alias("record")
     )
 
 
-def _with_quotes_before(lines: DataFrame) -> DataFrame:
+def _mark_continuations(lines: DataFrame) -> DataFrame:
     """Count quotes within each block, then add those of the file's earlier blocks."""
     before = Window.unboundedPreceding, -1
     in_block = Window.partitionBy("file", "block").orderBy("line").rowsBetween(*before)
@@ -85,6 +70,21 @@ def _with_quotes_before(lines: DataFrame) -> DataFrame:
     counted = lines.withColumns({"line": F.monotonically_increasing_id(), "quotes": quotes})
     counted = materialize(counted.withColumn("in_block", F.sum("quotes").over(in_block)), "csv-lines")
     blocks = counted.groupBy("file", "block").agg(F.sum(F.sum("quotes")).over(in_file).alias("in_earlier_blocks"))
+    continues = (F.zeroifnull("in_block") + F.zeroifnull("in_earlier_blocks")) % 2 == 1
     return join_groups(counted, materialize(blocks, "csv-blocks"), ["file", "block"]).withColumns(
-        {"place": F.struct("block", "line"), "quotes_before": F.zeroifnull("in_block") + F.zeroifnull("in_earlier_blocks")}
+        {"place": F.struct("block", "line"), "continues": continues}
+    )
+
+
+def _join_lines(parts: DataFrame, file_columns: list[str]) -> DataFrame:
+    """Put records of several lines together. An unclosed quote fails the job before it exhausts a task."""
+    place = F.col("place")
+    start = F.max(F.when(~F.col("continues"), place)).over(Window.partitionBy("file").orderBy(place))
+    runs_away = F.row_number().over(Window.partitionBy("file", "start").orderBy(place)) > _MOST_LINES_IN_A_RECORD
+    never_closed = F.raise_error(F.concat(F.lit("a quote is never closed in "), "file"))
+    return (
+        parts.withColumn("start", start)
+        .withColumn("value", F.when(runs_away, never_closed).otherwise(F.col("value")))
+        .groupBy(*file_columns, F.col("start").alias("place"))
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct(place, "value")))["value"], "\n").alias("value"))
     )

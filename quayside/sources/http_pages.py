@@ -117,7 +117,9 @@ def fetch_pages(
 
     attempt = f"attempt-{len(VersionedTable(requests.sparkSession, path).labels()) + 1}"
     has_succeeded = succeeded(F.col("http_status"))
-    store = VersionedTable(requests.sparkSession, path, F.when(has_succeeded, attempt).otherwise("failed"))
+    partition = F.when(has_succeeded, attempt).otherwise("failed")
+    # A repeated request may be answered differently, so no shuffle may lie between fetch and write.
+    store = VersionedTable(requests.sparkSession, path, partition, rebalance=False)
     if store.labels():
         done = store.read().where(has_succeeded).select(F.col("response_id").alias("request_id"))
         requests = requests.join(done, "request_id", "left_anti")

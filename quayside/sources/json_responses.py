@@ -47,10 +47,17 @@ def succeeded(status: Column) -> Column:
 
 
 def with_documents(responses: DataFrame) -> DataFrame:
-    """Add the parsed ``document``, null if the request failed or the payload is not valid JSON."""
-    document = F.when(succeeded(F.col("http_status")), parse_document(F.col("payload")))
+    """Add the parsed ``document`` of each successful response, and the ``reason`` if it is unusable."""
+    document, status = F.col("document"), F.col("http_status")
+    reason = (
+        F.when(status.isNull(), "no answer")
+        .when(~succeeded(status), F.concat(F.lit("refused with status "), status.cast("string")))
+        .when(document.isNull(), "not valid JSON")
+        .when(~F.col("payload").rlike(r"\A\s*[\[{]"), "neither an array nor an object")
+    )
     # Spark copies a plain column's expression into every filter on it, but not a generator's.
-    return use_all_cores(responses).withColumn("document", F.explode(F.array(document)))
+    parsed_once = F.explode(F.array(F.when(succeeded(status), parse_document(F.col("payload")))))
+    return use_all_cores(responses).withColumn("document", parsed_once).withColumn("reason", reason)
 
 
 def split_records(responses: DataFrame) -> DataFrame:
@@ -60,22 +67,14 @@ def split_records(responses: DataFrame) -> DataFrame:
     Rows with neither record nor reason stand for empty pages and for elements of other kinds.
     Only rows with a reason keep their ``payload``.
     """
-    document, status = F.col("document"), F.col("http_status")
-    reason = (
-        F.when(status.isNull(), "no answer")
-        .when(~succeeded(status), F.concat(F.lit("refused with status "), status.cast("string")))
-        .when(document.isNull(), "not valid JSON")
-        .when(F.col("elements").isNull(), "neither an array nor an object")
-    )
-    elements = F.coalesce(elements_of(document), F.when(is_object(document), F.array(document)))
+    document = F.col("document")
+    elements = F.when(is_object(document), F.array(document)).otherwise(elements_of(document))
     return (
         with_documents(responses)
-        .withColumn("elements", elements)
-        .withColumn("reason", reason)
         .withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
-        .select("*", F.posexplode_outer("elements").alias("position", "element"))
+        .select("*", F.posexplode_outer(elements).alias("position", "element"))
         .withColumn("record", F.when(is_object(F.col("element")), F.col("element")))
-        .drop("document", "elements", "element")
+        .drop("document", "element")
     )
 
 

@@ -2,7 +2,8 @@
 
 import json
 from collections.abc import Iterable, Iterator
-from urllib.parse import urlsplit
+from functools import cache
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 import pyarrow.fs
@@ -42,12 +43,13 @@ def merged_schema(spark: SparkSession, *roots: str) -> T.StructType:
     """
 
     def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system_at = cache(pyarrow.fs.FileSystem.from_uri)
         for batch in batches:
             schemas = []
             for uri in map(urlsplit, batch["path"].to_pylist()):
-                uri = uri._replace(scheme="s3") if uri.scheme in ("s3a", "s3n") else uri
-                file_system, path = pyarrow.fs.FileSystem.from_uri(uri.geturl())
-                footer = pyarrow.parquet.read_schema(path, filesystem=file_system)
+                scheme = "s3" if uri.scheme in ("s3a", "s3n") else uri.scheme
+                file_system, top = file_system_at(f"{scheme}://{uri.netloc}/")
+                footer = pyarrow.parquet.read_schema(top.rstrip("/") + unquote(uri.path), filesystem=file_system)
                 declared = (footer.metadata or {}).get(b"org.apache.spark.sql.parquet.row.metadata")
                 schemas.append(declared or from_arrow_schema(footer, prefer_timestamp_ntz=True).json())
             yield batch.append_column("schema", pa.array(schemas, pa.string()))

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from quayside.functions.columns import named
-from quayside.session import as_struct, small_table
+from quayside.session import as_struct
 from quayside.storage.files import Folder
 
 LANDED_ON = "landed_on"
@@ -72,21 +71,18 @@ class DayFolders:
                     found += [date(year, month, day) for day in _numbered(root, f"year={year:04d}/month={month:02d}")]
         return [day for day in found if first <= day <= last]
 
-    def read(self, days: Collection[date] | None = None, schema: StructType | str | None = None) -> DataFrame:
+    def read(self, schema: StructType | str, days: Collection[date] | None = None) -> DataFrame:
         """The rows of all days, or of the existing ``days``; no other day's files are opened.
 
-        With a ``schema``, columns that a file lacks are null and narrower numbers are widened.
-        Without one, the files must agree and there must be at least one.
+        Columns that a file lacks are null, and narrower numbers are widened.
         """
-        reader = self.spark.read
-        paths = [self.path] if days is None else self.folders_of(days)
-        if schema is not None:
-            stored = [field for field in as_struct(schema) if field.name != LANDED_ON]
-            reader.schema(StructType(stored + [StructField(name, IntegerType()) for name in DAY_COLUMNS]))
-            paths = paths if Folder(self.spark, self.path).exists() else []
-        rows = reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
-        columns = [named(name) for name in rows.columns if name not in DAY_COLUMNS]
-        return rows.select(*columns, F.make_date(*DAY_COLUMNS).alias(LANDED_ON))
+        stored = [field for field in as_struct(schema) if field.name != LANDED_ON]
+        reader = self.spark.read.schema(StructType(stored + [StructField(name, IntegerType()) for name in DAY_COLUMNS]))
+        paths = []
+        if Folder(self.spark, self.path).exists():
+            reader.option("basePath", self.path)
+            paths = [self.path] if days is None else self.folders_of(days)
+        return reader.parquet(*paths).withColumn(LANDED_ON, F.make_date(*DAY_COLUMNS)).drop(*DAY_COLUMNS)
 
     def replace(self, rows: DataFrame, days: Collection[date] = ()) -> list[date]:
         """Replace the days that ``rows`` fall on, empty the other ``days``, and return them all.
@@ -99,8 +95,9 @@ class DayFolders:
         observed = arranged.observe(observation, F.collect_set(LANDED_ON).alias("days"))
         by_day(observed).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
         filled = set(observation.get["days"])
-        for day in set(days) - filled:
-            small_table(self.spark, [], rows.drop(LANDED_ON).schema).write.parquet(self.folder_of(day), "overwrite")
+        for folder in map(self.folder_of, set(days) - filled):
+            if Folder(self.spark, folder).exists():
+                rows.drop(LANDED_ON).limit(0).write.parquet(folder, "overwrite")
         return sorted(filled | set(days))
 
 

@@ -5,22 +5,34 @@ size, so that a join broadcasts it only if it really is small.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from quayside.storage.files import working_folder
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path below ``spark.checkpoint.dir``. Only a local session may leave that unset."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = _local_root().name
-    return f"{root.rstrip('/')}/{purpose}-{uuid4().hex[:16]}"
+    return f"{_scope.get() or _shared_root(spark)}/{purpose}-{uuid4().hex[:16]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that a block makes once it has succeeded, as a stream must per batch."""
+    with working_folder(spark, _shared_root(spark)) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
@@ -40,10 +52,13 @@ def materialize_and_measure(df: DataFrame, purpose: str, measure: Column) -> tup
     return table, observation.get["measure"]
 
 
-def materialize_and_count(df: DataFrame, purpose: str, condition: Column) -> tuple[DataFrame, int]:
-    """As :func:`materialize`, also returning the exact number of rows that meet ``condition``."""
-    table = materialize(df, purpose)
-    return table, table.where(condition).count()
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return root.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return _local_root().name
 
 
 @cache

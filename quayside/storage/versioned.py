@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from quayside.storage.commits import CommitLog
 from quayside.storage.files import Folder
-from quayside.storage.scratch import materialize_and_measure
+from quayside.storage.scratch import materialize_and_measure, scratch_scope
 
 _PARTITION = "table_partition"
 
@@ -24,12 +24,14 @@ class VersionedTable:
 
     ``partition`` maps a row to one of a bounded set of names, such as its week. An update then
     rewrites only the partitions it touches and shares the others with the previous version.
+    With ``rebalance``, rows are shuffled by partition so that the files are few and of even size.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None, rebalance: bool = True):
         self.spark = spark
         self.path = path
         self._partition = partition
+        self._rebalance = rebalance
         self._folder = Folder(spark, path)
         self._log = CommitLog(spark, f"{path}/_commits")
 
@@ -82,14 +84,17 @@ class VersionedTable:
             self.write(combine(updates), label)
             return
         touched = F.collect_set(partition_name(self._partition))
-        updates, partitions = materialize_and_measure(combine(updates), "updates", touched)
-        self.write(combine(self.read(partitions).unionByName(updates)), label, partitions)
+        with scratch_scope(self.spark):
+            updates, partitions = materialize_and_measure(combine(updates), "updates", touched)
+            self.write(combine(self.read(partitions).unionByName(updates)), label, partitions)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version no longer uses, for a retention policy to expire."""
-        commit = self._log.latest() or {"folders": {}}
-        in_use = {folder.partition("/")[0] for folder in commit["folders"].values()}
-        return [f"{self.path}/{name}" for name in self._folder.names() if name not in in_use]
+        in_use = set((self._log.latest() or {"folders": {}})["folders"].values())
+        partly_used = {folder.partition("/")[0] for folder in in_use} - in_use
+        folders = [f"{version}/{name}" for version in partly_used for name in self._folder.names(version)]
+        folders += [version for version in self._folder.names() if version not in partly_used]
+        return sorted(f"{self.path}/{folder}" for folder in folders if folder not in in_use)
 
     def _write_files(self, rows: DataFrame) -> dict[str, str]:
         version = f"version-{uuid4().hex[:16]}"
@@ -97,7 +102,8 @@ class VersionedTable:
             rows.write.parquet(f"{self.path}/{version}")
             return {"none": version}
         labelled = rows.withColumn(_PARTITION, partition_name(self._partition))
-        labelled.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(f"{self.path}/{version}")
+        arranged = labelled.hint("rebalance", _PARTITION) if self._rebalance else labelled
+        arranged.write.partitionBy(_PARTITION).parquet(f"{self.path}/{version}")
         return {unquote(name.partition("=")[2]): f"{version}/{name}" for name in self._folder.names(version)}
 
 

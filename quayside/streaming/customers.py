@@ -8,7 +8,7 @@ from quayside.operators.versions import keep_latest
 from quayside.retail.tables import CUSTOMER_API_FIELDS
 from quayside.sinks.parquet import write_parquet
 from quayside.sources.json_responses import split_records
-from quayside.storage.scratch import materialize
+from quayside.storage.scratch import materialize, scratch_scope
 from quayside.storage.versioned import VersionedTable
 from quayside.streaming.runner import Progress
 
@@ -36,11 +36,12 @@ class CustomerStore:
         """Take in one batch. Its unusable responses get a folder of their own, which a replay replaces."""
         fields = [field.of(F.col("record")) for field in CUSTOMER_API_FIELDS]
         evidence = ["http_status", "payload", "reason"]
-        parsed = materialize(split_records(responses).select(*fields, *_RECENCY, *evidence), "api-records")
-        rejects = parsed.where(F.col("reason").isNotNull()).select("response_id", "fetched_at", *evidence)
-        write_parquet(rejects, f"{self.path}/rejected/batch={label}")
-        records = parsed.dropna(subset="customer_id").drop(*evidence)
-        self._table.merge(records, lambda rows: keep_latest(rows, ["customer_id"], _RECENCY), label)
+        with scratch_scope(self.spark):
+            parsed = materialize(split_records(responses).select(*fields, *_RECENCY, *evidence), "api-records")
+            rejects = parsed.where(F.col("reason").isNotNull()).select("response_id", "fetched_at", *evidence)
+            write_parquet(rejects, f"{self.path}/rejected/batch={label}")
+            records = parsed.dropna(subset="customer_id").drop(*evidence)
+            self._table.merge(records, lambda rows: keep_latest(rows, ["customer_id"], _RECENCY), label)
 
     def read(self) -> DataFrame:
         """The current customers, each with the response that it came from."""

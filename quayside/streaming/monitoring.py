@@ -71,7 +71,9 @@ class LoadConfirmation:
     def _judge(self, events: DataFrame) -> DataFrame:
         landed, loaded = F.min("first_landed_on"), F.min("first_loaded_at")
         deadline = landed.cast("timestamp_ntz") + hours(self.deadline_hours)
-        outcome = F.when(loaded.isNull(), "not_loaded").when(loaded < deadline, "on_time").when(loaded >= deadline, "late")
+        outcome = (
+            F.when(loaded.isNull(), "not_loaded").when(loaded < deadline, "on_time").when(loaded >= deadline, "late")
+        )
         return events.groupBy(*_VERSION).agg(
             landed.alias("first_landed_on"), loaded.alias("first_loaded_at"), outcome.alias("outcome")
         )

@@ -10,7 +10,9 @@ from pyspark.sql.types import StructType
 from quayside.storage.files import Folder
 
 
-def stream_files(spark: SparkSession, inbox: str, schema: StructType | str, max_files_per_batch: int = 10_000) -> DataFrame:
+def stream_files(
+    spark: SparkSession, inbox: str, schema: StructType | str, max_files_per_batch: int = 10_000
+) -> DataFrame:
     """The rows of the Parquet files that arrive anywhere below ``inbox``."""
     reader = spark.readStream.schema(schema)
     return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch).parquet(inbox)

@@ -13,7 +13,7 @@ from tests.support import run_sql
 
 def csv_records(text: str) -> tuple[list[str], list[dict]]:
     """The header, and the records that are not too long, with nulls for the null tokens."""
-    lines = io.StringIO(text.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"), newline="")
+    lines = io.StringIO(text.removeprefix("\N{BYTE ORDER MARK}"), newline="")
     header, *records = [record for record in csv.reader(lines) if record] or [[]]
     return header, [
         {name: value for name, value in zip(header, record, strict=False) if value not in NULL_TOKENS}
@@ -84,4 +84,5 @@ def clipped(amounts: list) -> tuple:
         if len(inside) == len(kept):
             break
         kept, passes = inside, passes + 1
-    return passes, len(kept), len(amounts) - len(kept), min(kept), max(kept), float(sum(map(Fraction, kept)) / len(kept))
+    mean = sum(map(Fraction, kept)) / len(kept)
+    return passes, len(kept), len(amounts) - len(kept), min(kept), max(kept), float(mean)

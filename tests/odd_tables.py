@@ -15,14 +15,35 @@ SKIPPED, REPEATED = datetime(2024, 3, 10, 2, 30), datetime(2023, 11, 5, 1, 30, 0
 BEFORE_1970 = datetime(1969, 12, 31, 23, 59, 59, 999999)
 JANUARY, MARCH, APRIL = date(2024, 1, 1), date(2024, 3, 1), date(2024, 4, 1)
 FETCHED = datetime(2024, 4, 3, 23, 59, 59)
-ONE = Decimal("1.00")
+ONE, DEAREST = Decimal("1.00"), Decimal("9999999999999999.99")
+
+ANSWERS = [
+    (200, '[{"customer_id": 1}] trailing'),
+    (200, '{"customer_id": 1},{"customer_id": 2}'),
+    (200, '"[{}]"'),
+    (199, '{"customer_id": 1}'),
+    (399, ' [{}, 3, [{"customer_id": 1}], {"customer_id": 7.0}, {"customer_id": "-7"}, {"customer_id": -7}] '),
+    (200, '[{"customer_id": "0090", "Region": "x", "day": 1}, {"customer_id": 90, "region": "\\u00e9\\n"}]'),
+    (200, '[{"customer_id": 9223372036854775808, "address": "none", "response_id": 5, "": true}]'),
+    (200, '[{"_metadata": 1, "landed_on": 2, "address_city": 3, "a b,;{}()=`": 4, "customer_id": true}]'),
+    (200, '{"a.b": 1, "a": {"b": "two", "empty": {}}, "A": null, "": {"": [1, [2, 3]]}, "response_id": 1e3}'),
+    (200, '{"l": ' * 11 + "false" + "}" * 11),
+    (200, "{}"),
+]
+
+CSV_TEXTS = [
+    "",
+    '\N{BYTE ORDER MARK}\r\n\nproduct_id\r\n\r\n+5\n \n7.0\n""\n9223372036854775808',
+    'list_price,Product_ID,a.b,product_name\n-4.95,x,1e3,"two\r\n\r\nlines, ""quoted"""\n1e3\n"NA",,.5\n,,,,\n',
+    "product_id,product_name,category,day,\n90," + "long " * 20_000 + ", Home ,TRUE\n",
+]
 
 ODD_ROWS = {
     "landed_transactions": [
         (None, None, None, None, None, None, None, None, None, None, MARCH),
         (0, 0, 0, ONE, 1, SKIPPED, SKIPPED, "", " ", "\t", date(2024, 3, 10)),
         (-1, -1, -1, Decimal("-0.01"), -3, BEFORE_1970, REPEATED, "refunded", "web", "\N{GRINNING FACE} ", JANUARY),
-        (BIGGEST, BIGGEST, 90, Decimal("9999999999999999.99"), 2**31 - 1, SKIPPED, None, "pending\n", None, None, MARCH),
+        (BIGGEST, BIGGEST, 90, DEAREST, 2**31 - 1, SKIPPED, None, "pending\n", None, None, MARCH),
         (SMALLEST, 90, 91, ONE, 2, REPEATED, None, None, None, None, JANUARY),
         (SMALLEST, 91, 91, ONE, 2, None, None, None, None, None, date(2024, 3, 30)),
         (7, 92, 92, ONE, 5, None, REPEATED, None, None, None, JANUARY),
@@ -64,35 +85,9 @@ ODD_ROWS = {
         (-4, "+07", None, None, "1000000.004", None, "2024-03-10 02:30:00", "2024-03-10 23:59:60", MARCH),
     ],
     "customer_api_responses": [
-        (-number, "https://api.test/customers", None, FETCHED, status, payload)
-        for number, (status, payload) in enumerate(
-            [
-                (200, '[{"customer_id": 1}] trailing'),
-                (200, '{"customer_id": 1},{"customer_id": 2}'),
-                (200, '"[{}]"'),
-                (199, '{"customer_id": 1}'),
-                (399, ' [{}, 3, [{"customer_id": 1}], {"customer_id": 7.0}, {"customer_id": "-7"}, {"customer_id": -7}] '),
-                (200, '[{"customer_id": "0090", "Region": "x", "day": 1}, {"customer_id": 90, "region": "\\u00e9\\n"}]'),
-                (200, '[{"customer_id": 9223372036854775808, "address": "none", "response_id": 5, "": true}]'),
-                (200, '{"a.b": 1, "a": {"b": "two", "empty": {}}, "A": null, "": {"": [1, [2, 3]]}, "response_id": 1e3}'),
-                (200, '{"l": ' * 11 + "false" + "}" * 11),
-                (200, "{}"),
-            ],
-            start=1,
-        )
-    ],
-    "product_csv_files": [
-        (-number, "../same/path.csv", FETCHED, text)
-        for number, text in enumerate(
-            [
-                "",
-                "\N{ZERO WIDTH NO-BREAK SPACE}\r\n\nproduct_id\r\n\r\n+5\n \n7.0\n\"\"\n9223372036854775808",
-                'list_price,Product_ID,a.b,product_name\n-4.95,x,1e3,"two\r\n\r\nlines, ""quoted"""\n1e3\n"NA",,.5\n,,,,\n',
-                "product_id,product_name,category,day\n90," + "long " * 20_000 + ", Home ,TRUE\n",
-            ],
-            start=1,
-        )
+        (-number, "https://api.test/customers", None, FETCHED, *answer) for number, answer in enumerate(ANSWERS, 1)
     ],
+    "product_csv_files": [(-number, "../same/path.csv", FETCHED, text) for number, text in enumerate(CSV_TEXTS, 1)],
 }
 
 

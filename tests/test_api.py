@@ -51,10 +51,8 @@ def test_all_keys_are_landed_and_unusable_responses_reported(table, run):
     responses = table(RESPONSES, *[(number, run.time, *answer) for number, answer in enumerate(answers)])
     assert ingest_responses(run, responses, "crm", "people").first().record_count == 1
     assert_rows(run.landing.read("people").select("response_id", "id", "geo"), [(0, 1, '{"lat":2}')])
-    assert_rows(
-        run.landing.read_rejects("people").select("response_id", "reason"),
-        [(1, "refused with status 503"), (2, "no answer"), (3, "not valid JSON"), (4, "neither an array nor an object")],
-    )
+    reasons = ["refused with status 503", "no answer", "not valid JSON", "neither an array nor an object"]
+    assert_rows(run.landing.read_rejects("people").select("response_id", "reason"), enumerate(reasons, start=1))
 
 
 def test_a_failed_fetch_raises_and_a_retry_asks_only_for_what_failed(spark, run, tmp_path):

@@ -1,12 +1,15 @@
 """The command line, from files and a database through to a loaded warehouse."""
 
 import json
+from datetime import datetime
 from uuid import uuid4
 
 import pytest
 
 from quayside.cli import main
+from quayside.retail.tables import SCHEMAS
 from quayside.storage.database import Database
+from quayside.streaming.jobs import STREAMING_JOBS
 from tests.shop import feeds_with, sale
 from tests.support import assert_rows
 
@@ -57,5 +60,20 @@ def test_validation_takes_stored_rules(quayside, folder):
 def test_reconciliation_fails_when_the_datasets_differ(quayside, folder):
     landed, loaded = f"{folder}/landed_transactions.parquet", f"{folder}/warehouse_transactions.parquet"
     for target, expected in ((landed, (0, "PASS")), (loaded, (1, "FAIL"))):
-        status, report = quayside("reconcile", "--name", "x", "--source", landed, "--target", target, "--sum", "quantity")
+        sides = ["--source", landed, "--target", target]
+        status, report = quayside("reconcile", "--name", "sales", *sides, "--sum", "quantity")
         assert (status, report["overall_status"]) == expected and len(report["checks"]) == 2
+
+
+@pytest.mark.parametrize("name", STREAMING_JOBS)
+def test_a_streaming_job_takes_in_each_file_once(quayside, table, tmp_path, name):
+    inbox = tmp_path / "inbox"
+    arrivals = {
+        "landed_transactions": sale(1),
+        "warehouse_transactions": (*sale(1)[:7], datetime(2024, 2, 1)),
+        "customer_api_responses": (1, "made-up", None, datetime(2024, 2, 1), 200, '{"customer_id": 1}'),
+    }
+    for table_name, row in arrivals.items():
+        table(SCHEMAS[table_name], row).write.parquet(str(inbox / table_name))
+    assert quayside("stream", "--name", name, "--inbox", inbox) == (0, {"recent_batches": [0]})
+    assert quayside("stream", "--name", name, "--inbox", inbox) == (0, {"recent_batches": []})

@@ -4,6 +4,7 @@ import csv
 import io
 import re
 from datetime import date
+from pathlib import Path
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -34,7 +35,7 @@ def test_whatever_a_csv_writer_writes_is_read_back(spark, files):
 
 def test_large_files_read_in_blocks_give_the_same_records_as_read_whole(spark, tmp_path):
     records = [f'{n},"a\r\n\r\n{"b" * n}\n""c"""' if n % 3 else f'{n},"d,e"' for n in range(60)]
-    (tmp_path / "one.csv").write_bytes("\r\n".join(["\N{ZERO WIDTH NO-BREAK SPACE}", 'id,"no\nte"', *records]).encode())
+    (tmp_path / "one.csv").write_bytes("\r\n".join(["\N{BYTE ORDER MARK}", 'id,"no\nte"', *records]).encode())
     (tmp_path / "two.csv").write_text("header,only\n")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
         in_blocks, whole = (read_records(spark, str(tmp_path), limit).collect() for limit in (0, 10_000))
@@ -69,8 +70,9 @@ def test_ingestion_keeps_all_columns_and_rejects_and_a_rerun_replaces_them(run,
     (inbox / "one.csv").write_text("id,weight\n1,2\nx,3\n4,5,6\n")
     (inbox / "two.csv").write_text("in_stock,id,weight,Day\nTRUE,7,0.5,Mon\n")
     entry = ingest_csv(run, str(inbox), "items", "id bigint").first()
-    assert (entry.source, entry.target, entry.record_count) == (str(inbox), "landing/items/year=2024/month=04/day=05", 2)
-    assert (entry.status, entry.ingestion_timestamp) == ("SUCCESS", run.time) and entry.file_size_bytes > 0
+    assert (entry.source, entry.target) == (str(inbox), "landing/items/year=2024/month=04/day=05")
+    assert (entry.record_count, entry.status, entry.ingestion_timestamp) == (2, "SUCCESS", run.time)
+    assert entry.file_size_bytes == sum(file.stat().st_size for file in Path(run.path(entry.target)).glob("part-*"))
     assert_rows(
         run.landing.read("items").select("id", "weight", "in_stock", "Day_2", "landed_on"),
         [(1, 2.0, None, None, date(2024, 4, 5)), (7, 0.5, True, "Mon", date(2024, 4, 5))],

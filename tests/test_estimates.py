@@ -42,7 +42,7 @@ def test_distinct_customers_are_estimated_within_five_percent(spark, data_dir):
 
 
 def test_percentiles_are_real_values_of_nearly_the_right_rank(spark, folder):
-    sql = "SELECT category, list(total_revenue ORDER BY total_revenue) FROM facts WHERE total_revenue NOTNULL GROUP BY 1"
+    sql = "SELECT category, list_sort(list(total_revenue)) FROM facts WHERE total_revenue IS NOT NULL GROUP BY 1"
     values = dict(of_facts(sql, folder))
     found = revenue.approx_order_value_quantiles(spark, folder).collect()
     assert_rows([row[:3] for row in found], [(name, p, len(values[name])) for name in values for p in (50, 90, 99)])
@@ -85,7 +85,8 @@ def test_clipping_keeps_values_on_the_limit_and_stops_after_ten_passes(table):
 
 
 def test_the_volume_model_is_the_least_squares_fit(spark, folder):
-    counts = {row[:2]: row[2] for row in of_facts("SELECT region, transaction_date::DATE, count(*) FROM facts GROUP BY ALL", folder)}
+    daily = of_facts("SELECT region, transaction_date::DATE, count(*) FROM facts GROUP BY ALL", folder)
+    counts = {row[:2]: row[2] for row in daily}
     days = [date(2023, 12, 1) + timedelta(number) for number in range(122)]
     design = np.array([[number, *np.eye(7)[day.weekday()]] for number, day in enumerate(days)])
     found = {row[:2]: row[2:] for row in learning.daily_volume_model(spark, folder).collect()}

@@ -119,5 +119,6 @@ def test_every_uploaded_row_is_accounted_for(spark, table, tmp_path):
     clean = cleanse_uploads(table(SCHEMAS["transaction_text_rows"], *rows).drop("landed_on"), str(tmp_path))
     assert_rows(clean.select("transaction_id", "transaction_amount", "quantity"), [(7, Decimal("2.5"), 1)])
     quarantine = spark.read.parquet(str(tmp_path / "screened/screening=quarantine"))
-    assert_rows(quarantine.select("original.transaction_amount", "failed_rules"), [("$3", "not_null_transaction_amount")])
+    (rejected,) = quarantine.collect()
+    assert (rejected.original.transaction_amount, rejected.failed_rules) == ("$3", "not_null_transaction_amount")
     assert json.loads((tmp_path / "report.json").read_text()) == {"read": 3, "rejected": 1, "superseded": 1, "kept": 1}

@@ -99,7 +99,7 @@ def test_compaction_survives_a_stop_and_leaves_compact_days_alone(run, table, de
 
 
 def test_a_large_day_is_compacted_into_several_files(run):
-    rows = run.spark.range(0, 60_000, numPartitions=12).selectExpr("xxhash64(id) AS id", "DATE '2024-01-01' AS landed_on")
+    rows = run.spark.range(60_000, numPartitions=12).selectExpr("xxhash64(id) AS id", "DATE '2024-01-01' AS landed_on")
     DayFolders(run.spark, run.path("landing/feed")).replace(rows, [FIRST])
     assert run.landing.compaction("feed").run(target_bytes=200_000) == [FIRST]
     assert len(files_below(run.path("landing/feed"))) == 3

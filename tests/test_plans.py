@@ -28,7 +28,9 @@ AS_IF_LARGE = {
 }
 
 
-@pytest.mark.parametrize("query", [revenue.daily_revenue, revenue.rolling_unique_customers, dimensions.point_in_time_fact])
+@pytest.mark.parametrize(
+    "query", [revenue.daily_revenue, revenue.rolling_unique_customers, dimensions.point_in_time_fact]
+)
 def test_large_dimensions_are_not_broadcast_and_hot_keys_are_split(spark, folder, query):
     with session_settings(spark, AS_IF_LARGE):
         result = query(spark, folder)
@@ -82,5 +84,6 @@ def test_running_totals_and_quantiles_carry_across_ranges(spark):
         quantiles = exact_quantiles(numbers, "id", [Fraction(1, 200), Fraction(1, 3), Fraction(1)])
     descending = range(999, -1, -1)
     assert len(totals.inputFiles()) == 8
-    assert_rows(totals.select("id", "rank", "total"), zip(descending, range(1, 1001), accumulate(descending), strict=True))
+    expected = zip(descending, range(1, 1001), accumulate(descending), strict=True)
+    assert_rows(totals.select("id", "rank", "total"), expected)
     assert quantiles == [(4, 5, 1000), (333, 334, 1000), (999, 1000, 1000)]

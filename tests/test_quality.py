@@ -144,13 +144,9 @@ def test_stored_suites_and_their_gate_match_brute_force(spark, folder):
         expected.append((number, dataset, severity or "ERROR", outcome, failed))
         tally.update({(dataset, outcome): 1, (dataset, "critical"): outcome == "FAIL" and severity != "WARNING"})
     assert_rows(checks.rule_suite(spark, folder).drop("total_count", "pass_rate"), expected)
-    assert_rows(
-        checks.quality_gate(spark, folder).drop("total_rules", "pass_rate"),
-        [
-            (name, *[tally[name, what] for what in ("PASS", "FAIL", "SKIPPED", "critical")], tally[name, "critical"] > 0)
-            for name in {dataset for dataset, _ in tally}
-        ],
-    )
+    counts = {name: [tally[name, what] for what in ("PASS", "FAIL", "SKIPPED", "critical")] for name, _ in tally}
+    summaries = [(name, *numbers, numbers[-1] > 0) for name, numbers in counts.items()]
+    assert_rows(checks.quality_gate(spark, folder).drop("total_rules", "pass_rate"), summaries)
 
 
 def test_screening_loses_no_rows_and_a_rerun_replaces_both_halves(table, tmp_path):

@@ -52,13 +52,16 @@ STATED_QUERIES = [
     (monitoring.late_arrival_curve, "arrival_lags"),
     (monitoring.amount_drift, "amount_stability"),
     (monitoring.api_schema_drift, "api_field_changes"),
+    (monitoring.api_page_gaps, "unanswered_pages"),
     (reconciliation.reconcile_report, "total_comparisons"),
     (reconciliation.reconcile_by_day, "daily_comparisons"),
     (reconciliation.reconcile_checksum, "daily_checksums"),
     (reconciliation.reconcile_row_diff, "row_differences"),
+    (reconciliation.warehouse_load_audit, "load_verdicts"),
     (reconciliation.reconcile_stage_totals, "stage_totals"),
     (reconciliation.approx_referential_screen, "unmatched_ids"),
     (reconciliation.join_fanout_audit, "join_fanout"),
+    (reconciliation.list_price_deviations, "sales_far_from_list_price"),
     (dimensions.dimension_lookup, "transactions_with_newest_customers"),
     (dimensions.late_dimension_release, "sales_awaiting_dimensions"),
     (dimensions.point_in_time_fact, "attributes_at_time_of_sale"),
@@ -68,6 +71,7 @@ STATED_QUERIES = [
     (dimensions.transaction_change_feed, "transaction_changes"),
     (customers.standardize_customers, "standardized_customers"),
     (customers.customer_duplicate_clusters, "contact_clusters"),
+    (customers.golden_customer_records, "golden_records"),
     (customers.resolve_merged_customers, "surviving_accounts"),
     (revenue.star_fact, "sales_facts"),
     (revenue.daily_revenue, "daily_revenue"),

@@ -27,7 +27,7 @@ def test_sums_match_strictly_within_a_thousandth_of_the_source(table):
         ("20000.01", "20000.02"): (0.0, True),
     }
     source, target = (
-        table("example int, amount decimal(18,2)", *[(number, Decimal(sums[side])) for number, sums in enumerate(cases)])
+        table("example int, amount decimal(18,2)", *[(n, Decimal(sums[side])) for n, sums in enumerate(cases)])
         for side in (0, 1)
     )
     check = F.col("checks")[1]

@@ -18,7 +18,8 @@ from quayside.sinks.warehouse import ConnectorWarehouse
 from quayside.sources.extracts import IncrementalExtract
 from quayside.storage.commits import CommitLog
 from quayside.storage.database import Database
-from quayside.storage.scratch import scratch_path
+from quayside.storage.files import Folder
+from quayside.storage.scratch import materialize, scratch_path, scratch_scope
 from quayside.storage.versioned import VersionedTable
 from tests.odd_tables import BEFORE_1970, BIGGEST, REPEATED, SKIPPED, SMALLEST
 from tests.support import Stop, assert_rows, plan_of, stop
@@ -34,7 +35,8 @@ def test_a_merge_rewrites_only_its_partitions_and_only_once(spark, table, tmp_pa
     stored = VersionedTable(spark, str(tmp_path), F.col("shop"))
 
     def add(label, *rows):
-        stored.merge(table("shop string, n bigint", *rows), lambda df: df.groupBy("shop").agg(F.sum("n").alias("n")), label)
+        updates = table("shop string, n bigint", *rows)
+        stored.merge(updates, lambda df: df.groupBy("shop").agg(F.sum("n").alias("n")), label)
 
     add("first", ("a/b", 1), ("c", 1), (None, 1))
     untouched = stored.read(["c"]).inputFiles()
@@ -61,6 +63,13 @@ def test_scratch_space_is_the_shared_checkpoint_folder(spark):
         scratch_path(cluster, "x")
 
 
+def test_a_scratch_scope_removes_only_its_own_tables(spark):
+    kept = materialize(spark.range(3), "kept")
+    with scratch_scope(spark):
+        (file,) = materialize(kept.coalesce(1), "passing").inputFiles()
+    assert kept.count() == 3 and not Folder(spark, file).exists()
+
+
 def test_save_modes_hold_whatever_the_sessions_overwrite_mode(spark, table, tmp_path):
     def write(mode, region):
         return write_parquet(table("region string, n int", (region, 1)), str(tmp_path / "out"), ["region"], mode)
