@@ -18,8 +18,9 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
-        # Recording the Python line behind every expression triples the time to build a plan.
+        # Both cost time on every plan: noting each expression's Python line, and a class loader per session.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     return SparkSession.builder.appName(name).config(map=defaults | dict(settings or {})).getOrCreate()
 

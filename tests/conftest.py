@@ -9,6 +9,9 @@ from quayside.queries.common import RUN_TIME
 from quayside.session import build_session, small_table
 from tests.odd_tables import write_odd_tables
 
+# On tiny tables, the optimizing compiler costs more time than it saves.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +20,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Duser.timezone=America/New_York -Dderby.system.home={home}",
+        "spark.driver.extraJavaOptions": f"-Duser.timezone=America/New_York -Dderby.system.home={home} {QUICK_JVM}",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(home / "warehouse"),
