@@ -32,7 +32,7 @@ def spread_fields(
         .take(max_columns + 1)
     )
     kept = [name for name in df.columns if name != fields]
-    taken = {name.lower() for name in (*kept, *reserved, OTHER_FIELDS, "")}
+    taken = {name.lower() for name in (*kept, *reserved, OTHER_FIELDS, "_metadata", "")}
     columns = [
         F.col(fields)[field.key]["text"].try_cast(field.type or "string").alias(_claim(field.key, taken))
         for field in found[:max_columns]

@@ -40,29 +40,38 @@ def follow_pointers(nodes: DataFrame, key: str, pointer: str) -> DataFrame:
     Each pass replaces a node's target with its target's target, doubling the distance covered.
     Once a pass settles no further node, all that remain lead into loops.
     """
-    outcome, is_root = F.col("outcome"), F.col(pointer).isNull()
-    is_open = outcome == "open"
     nodes = materialize(nodes.select(key, pointer), "pointers")
-    kinds = nodes.select(key, F.when(is_root, "leads_to_root").otherwise("open").alias("outcome"))
-    steps = nodes.where(~is_root).select(key, F.col(pointer).alias("root"), F.lit(1).cast("bigint").alias("hops"))
-    paths = lookup(steps, kinds, "root", key, skewed_like=steps).fillna({"outcome": "dangling"})
-    is_unfinished = F.bool_or(is_open) & F.bool_or(F.col("advanced") & ~is_open)
-    paths, unfinished = materialize_and_measure(paths.withColumn("advanced", F.lit(True)), "pointers", is_unfinished)
+    outcome = F.col("outcome")
+    is_unfinished = F.bool_or(outcome == "open") & F.bool_or(F.col("has_advanced") & (outcome != "open"))
+    paths, unfinished = materialize_and_measure(_first_steps(nodes, key, pointer), "paths", is_unfinished)
     while unfinished:
-        onward = paths.select(key, F.struct("root", "hops", "outcome").alias("onward"))
-        advanced = lookup(paths.where(is_open), onward, "root", key, skewed_like=paths).select(
-            key, "onward.root", F.col("hops") + F.col("onward.hops"), "onward.outcome", F.lit(True)
-        )
-        settled = paths.where(~is_open).withColumn("advanced", F.lit(False))
-        paths, unfinished = materialize_and_measure(settled.union(advanced), "pointers", is_unfinished)
-    roots = nodes.where(is_root).select(key, key, F.lit(0), F.lit("root"))
+        paths, unfinished = materialize_and_measure(_doubled(paths, key), "paths", is_unfinished)
     ends = outcome == "leads_to_root"
-    return paths.select(
+    followed = paths.select(
         key,
-        F.when(ends, F.col("root")).alias("root"),
+        F.when(ends, F.col("target")).alias("root"),
         F.when(ends, F.col("hops")).alias("hops"),
-        F.when(is_open, "cycle").otherwise(outcome).alias("outcome"),
-    ).union(roots)
+        F.when(outcome == "open", "cycle").otherwise(outcome).alias("outcome"),
+    )
+    roots = nodes.where(F.col(pointer).isNull()).select(key)
+    return followed.unionByName(roots.withColumns({"root": F.col(key), "hops": F.lit(0), "outcome": F.lit("root")}))
+
+
+def _first_steps(nodes: DataFrame, key: str, pointer: str) -> DataFrame:
+    has_pointer = F.col(pointer).isNotNull()
+    steps = nodes.where(has_pointer).withColumnRenamed(pointer, "target")
+    arrivals = nodes.select(key, F.when(has_pointer, "open").otherwise("leads_to_root").alias("outcome"))
+    paths = lookup(steps, arrivals, "target", key, skewed_like=steps).fillna({"outcome": "dangling"})
+    return paths.withColumns({"hops": F.lit(1).cast("bigint"), "has_advanced": F.lit(True)})
+
+
+def _doubled(paths: DataFrame, key: str) -> DataFrame:
+    is_open = F.col("outcome") == "open"
+    onward = paths.select(key, F.struct("target", "hops", "outcome").alias("onward"))
+    advanced = lookup(paths.where(is_open), onward, "target", key, skewed_like=paths).select(
+        key, "onward.target", "onward.outcome", (F.col("hops") + F.col("onward.hops")).alias("hops"), "has_advanced"
+    )
+    return advanced.unionByName(paths.where(~is_open).withColumn("has_advanced", F.lit(False)))
 
 
 def _with_lowest(links: DataFrame) -> DataFrame:
