@@ -1,15 +1,18 @@
 """The command line. Each job prints a JSON report and exits with 1 if the data must not be used.
 
-Credentials come from the environment, never from arguments: QUAYSIDE_NAME_USER and
-QUAYSIDE_NAME_PASSWORD for the database called NAME, which is SOURCE for the source system, and
-QUAYSIDE_API_AUTHORIZATION for an API's Authorization header.
+Arguments may be kept in a file per environment and given as @FILE. Credentials come from
+environment variables: QUAYSIDE_NAME_USER and QUAYSIDE_NAME_PASSWORD for the database called NAME,
+which is SOURCE for the source system, and QUAYSIDE_API_AUTHORIZATION for an API.
 """
 
+import logging
 import os
+import shlex
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 from importlib import import_module
 from typing import Any, NamedTuple
 
@@ -43,9 +46,17 @@ class Outcome(NamedTuple):
     is_good: bool = True
 
 
+type Job = Callable[[Run, Namespace], Outcome]
+type Option = tuple[str, dict[str, Any]]
+
+_COMMANDS: dict[str, tuple[Job, Sequence[Option]]] = {}
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run the job that ``arguments`` name, and return the exit status."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("quayside").setLevel(logging.INFO)
     spark = spark or build_session(f"quayside-{options.command}")
     try:
         outcome = options.job(Run(spark, options.root, options.env, options.run_time or utc_now()), options)
@@ -56,23 +67,96 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return 0 if outcome.is_good else 1
 
 
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="quayside", description=__doc__, fromfile_prefix_chars="@")
+    parser.convert_arg_line_to_args = partial(shlex.split, comments=True)
+    commands = parser.add_subparsers(dest="command", required=True)
+    for name, (job, options) in _COMMANDS.items():
+        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        command.set_defaults(job=job)
+        command.add_argument("--root", required=True, help="the lake; data lies below ROOT/ENV")
+        command.add_argument("--env", choices=ENVIRONMENTS, default="dev")
+        command.add_argument("--run-time", type=datetime.fromisoformat, help="an ISO time in UTC; by default now")
+        for flag, settings in options:
+            command.add_argument(flag, **settings)
+    return parser
+
+
+def _command(name: str, *options: Option) -> Callable[[Job], Job]:
+    def register(job: Job) -> Job:
+        _COMMANDS[name] = job, options
+        return job
+
+    return register
+
+
+def _required(flag: str, meaning: str, **settings: Any) -> Option:
+    return _optional(flag, meaning, required=True, **settings)
+
+
+def _optional(flag: str, meaning: str, **settings: Any) -> Option:
+    return flag, {"help": meaning, **settings}
+
+
+def _pairs(flag: str, form: str, meaning: str) -> Option:
+    def split(text: str) -> list[str]:
+        if "=" not in text:
+            raise ArgumentTypeError(f"expected {form}")
+        return text.split("=", 1)
+
+    return _optional(flag, f"{meaning}; may be repeated", metavar=form, type=split, action="append", default=[])
+
+
+_TARGET_KEY = _required("--target-key", "the feed's folder in the landing zone")
+_PAGES = _optional("--pages", "fetch page=1 to page=PAGES", type=int)
+_WAREHOUSES = _pairs("--warehouse", "NAME=LOCATION", "a JDBC URL or a folder")
+
+
+@_command(
+    "ingest-csv",
+    _required("--source", "a file, a folder or a pattern"),
+    _TARGET_KEY,
+    _optional("--schema", "columns to convert strictly, such as 'id bigint'; those of products are known"),
+)
 def _ingest_csv(run: Run, options: Namespace) -> Outcome:
     """Land CSV files."""
-    return _manifest(ingest_csv(run, options.source, options.target_key, options.schema))
+    schema = options.schema or (PRODUCT if options.target_key == "products" else None)
+    return _manifest(ingest_csv(run, options.source, options.target_key, schema))
 
 
+@_command(
+    "ingest-api",
+    _required("--source", "the endpoint's URL"),
+    _TARGET_KEY,
+    _PAGES,
+    _pairs("--param", "NAME=VALUE", "a query parameter"),
+)
 def _ingest_api(run: Run, options: Namespace) -> Outcome:
     """Fetch a JSON API and land its records."""
-    source = ApiSource(options.source, dict(options.param), options.pages, transport=_transport())
+    fields = CUSTOMER_API_FIELDS if options.target_key == "customers" else ()
+    source = ApiSource(options.source, dict(options.param), options.pages, fields, _transport())
     return _manifest(ingest_api(run, source, options.target_key))
 
 
+@_command(
+    "ingest-db",
+    _required("--connection", "a JDBC URL"),
+    _required("--query", "the SQL to run"),
+    _TARGET_KEY,
+    _optional("--split-by", "an integer column whose range parallel readers share"),
+    _optional("--readers", "the number of parallel readers", type=int, default=8),
+)
 def _ingest_db(run: Run, options: Namespace) -> Outcome:
     """Land the result of a SQL query."""
-    database = Database(options.connection, _credentials("source"))
-    return _manifest(ingest_database(run, options.query, database, options.target_key, options.split_by))
+    source = Database(options.connection, _credentials("source"))
+    return _manifest(ingest_database(run, options.query, source, options.target_key, options.split_by, options.readers))
 
 
+@_command(
+    "curate",
+    _optional("--tables", "a folder of landed_FEED.parquet tables to read instead of the landing zone"),
+    _WAREHOUSES,
+)
 def _curate(run: Run, options: Namespace) -> Outcome:
     """Rebuild the curated fact and daily revenue. In prod, load them too."""
     feeds = Feeds.in_folder(run.spark, options.tables) if options.tables else Feeds.in_zone(run.landing)
@@ -80,6 +164,13 @@ def _curate(run: Run, options: Namespace) -> Outcome:
     return Outcome({name: {"path": run.path("curated", name), "rows": rows.count()} for name, rows in tables.items()})
 
 
+@_command(
+    "validate",
+    _required("--dataset", "the dataset's name"),
+    _required("--path", "where it is stored"),
+    _optional("--rules", "a Parquet table of rules; by default the rules of the sales fact"),
+    _pairs("--parent", "DATASET=PATH", "a dataset that referential rules name"),
+)
 def _validate(run: Run, options: Namespace) -> Outcome:
     """Validate a Parquet dataset, and fail if a critical rule does."""
     rows = run.spark.read.parquet(options.path)
@@ -93,6 +184,13 @@ def _validate(run: Run, options: Namespace) -> Outcome:
     return Outcome(report.as_document(), not report.halt)
 
 
+@_command(
+    "reconcile",
+    _required("--name", "the name to file the report under"),
+    _required("--source", "the path of the source"),
+    _required("--target", "the path of its copy"),
+    _optional("--sum", "the columns to add up", nargs="*", default=[]),
+)
 def _reconcile(run: Run, options: Namespace) -> Outcome:
     """Compare the counts and sums of two Parquet datasets, and fail if they differ."""
     source, target = run.spark.read.parquet(options.source), run.spark.read.parquet(options.target)
@@ -100,6 +198,17 @@ def _reconcile(run: Run, options: Namespace) -> Outcome:
     return Outcome(report.asDict(recursive=True), report.overall_status == "PASS")
 
 
+@_command(
+    "daily",
+    _optional("--run-id", "by default the run's day; a new id starts afresh"),
+    _optional("--transactions-db", "the JDBC URL of the source system"),
+    _optional("--transactions-query", "the SQL that extracts transactions", default="SELECT * FROM transactions"),
+    _optional("--customers-api", "the URL of the customer list"),
+    _PAGES,
+    _optional("--products-csv", "a file, a folder or a pattern"),
+    _WAREHOUSES,
+    _optional("--stop-after", "the last stage to do", choices=STAGES, default=STAGES[-1]),
+)
 def _daily(run: Run, options: Namespace) -> Outcome:
     """Land the given feeds, then curate, validate, publish and load. Repeat it to resume."""
     sources = {}
@@ -116,93 +225,43 @@ def _daily(run: Run, options: Namespace) -> Outcome:
     return Outcome({"release": release.path, "stages": release.ledger.outcomes()})
 
 
+@_command("refresh")
 def _refresh(run: Run, options: Namespace) -> Outcome:
     """Apply new landing days to the stored fact and daily revenue."""
     return Outcome({"applied_days": refresh_daily_revenue(run)})
 
 
+@_command("compact", _TARGET_KEY)
 def _compact(run: Run, options: Namespace) -> Outcome:
     """Merge the small files of a landed feed."""
     return Outcome({"compacted_days": run.landing.compaction(options.target_key).run()})
 
 
+@_command(
+    "stream",
+    _required("--name", "the job", choices=STREAMING_JOBS),
+    _required("--inbox", "where files arrive, in a folder per raw table such as landed_transactions"),
+    _optional("--every", "such as '5 minutes'; by default it takes in what has arrived and stops"),
+)
 def _stream(run: Run, options: Namespace) -> Outcome:
-    """Run a streaming job on the files that arrive in INBOX/TABLE. Repeat it to resume."""
+    """Run a streaming job on arriving Parquet files. Repeat it to resume."""
     query = start_job(run, options.name, options.inbox, options.every)
     query.awaitTermination()
     return Outcome({"recent_batches": [step["batchId"] for step in query.recentProgress if step["numInputRows"]]})
 
 
+@_command(
+    "query",
+    _required("--name", "its module and function, such as revenue.revenue_cube"),
+    _required("--tables", "the folder of raw tables"),
+)
 def _query(run: Run, options: Namespace) -> Outcome:
-    """Store the result of a ready-made query, such as revenue.revenue_cube."""
+    """Store the result of a ready-made query."""
     module, _, name = options.name.partition(".")
     query, path = getattr(import_module(f"quayside.queries.{module}"), name), run.path("results", name)
     return Outcome({"path": path, "rows": write_parquet(query(run.spark, options.tables), path).count()})
 
 
-def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="quayside", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    pairs = {"type": _pair, "action": "append", "default": []}
-
-    def command(name: str, job: Callable[[Run, Namespace], Outcome], *required: str) -> ArgumentParser:
-        added = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        added.set_defaults(job=job)
-        added.add_argument("--root", required=True, help="the lake; data lies below ROOT/ENV")
-        added.add_argument("--env", choices=ENVIRONMENTS, default="dev")
-        added.add_argument("--run-time", type=datetime.fromisoformat, help="an ISO time in UTC; by default now")
-        for option in required:
-            added.add_argument(option, required=True)
-        return added
-
-    job = command("ingest-csv", _ingest_csv, "--source", "--target-key")
-    job.add_argument("--schema", help="columns to convert strictly, such as 'id bigint, price double'")
-
-    job = command("ingest-api", _ingest_api, "--source", "--target-key")
-    job.add_argument("--param", metavar="NAME=VALUE", help="a query parameter", **pairs)
-    job.add_argument("--pages", type=int, help="fetch page=1 to page=PAGES")
-
-    job = command("ingest-db", _ingest_db, "--connection", "--query", "--target-key")
-    job.add_argument("--split-by", help="an integer column whose range parallel readers share")
-
-    job = command("curate", _curate)
-    job.add_argument("--tables", help="a folder of landed_FEED.parquet tables to read instead of the landing zone")
-    job.add_argument("--warehouse", metavar="NAME=LOCATION", help="a JDBC URL or a folder", **pairs)
-
-    job = command("validate", _validate, "--dataset", "--path")
-    job.add_argument("--rules", help="a Parquet table of rules; by default the rules of the sales fact")
-    job.add_argument("--parent", metavar="DATASET=PATH", help="a dataset that referential rules name", **pairs)
-
-    job = command("reconcile", _reconcile, "--name", "--source", "--target")
-    job.add_argument("--sum", nargs="*", default=[], metavar="COLUMN")
-
-    job = command("daily", _daily)
-    job.add_argument("--run-id", help="by default the run's day")
-    job.add_argument("--transactions-db", metavar="JDBC_URL")
-    job.add_argument("--transactions-query", default="SELECT * FROM transactions")
-    job.add_argument("--customers-api", metavar="URL")
-    job.add_argument("--pages", type=int, help="fetch page=1 to page=PAGES")
-    job.add_argument("--products-csv", metavar="PATH")
-    job.add_argument("--warehouse", metavar="NAME=LOCATION", help="a JDBC URL or a folder", **pairs)
-    job.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
-
-    job = command("stream", _stream, "--inbox")
-    job.add_argument("--name", required=True, choices=STREAMING_JOBS)
-    job.add_argument("--every", help="such as '5 minutes'; by default it takes in what has arrived and stops")
-
-    command("refresh", _refresh)
-    command("compact", _compact, "--target-key")
-    command("query", _query, "--name", "--tables")
-    return parser
-
-
-def _pair(text: str) -> tuple[str, str]:
-    name, separator, value = text.partition("=")
-    if not separator:
-        raise ArgumentTypeError("expected NAME=VALUE")
-    return name, value
-
-
 def _manifest(entries: DataFrame) -> Outcome:
     return Outcome([entry.asDict() for entry in sorted(entries.collect())])
 

@@ -1,5 +1,6 @@
 """Remembering which stages of a run have finished, so that a restart skips them."""
 
+import logging
 from collections.abc import Callable
 from typing import Any
 
@@ -7,6 +8,8 @@ from pyspark.sql import SparkSession
 
 from quayside.storage.files import Folder
 
+log = logging.getLogger(__name__)
+
 
 class StageLedger:
     """One small file per stage, written only after the stage's output is complete."""
@@ -18,7 +21,10 @@ class StageLedger:
     def once(self, stage: str, action: Callable[[], Any]) -> Any:
         """Run ``action`` unless it has finished before, and return its stored JSON result."""
         finished = f"{stage}.finished"
-        if not self._folder.exists(finished):
+        if self._folder.exists(finished):
+            log.info("%s has finished before and is skipped", stage)
+        else:
+            log.info("%s starts", stage)
             try:
                 result = action()
             except Exception as error:

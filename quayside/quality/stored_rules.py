@@ -4,6 +4,7 @@ Hand-kept rules go stale. One that cannot run is reported as skipped, with the r
 stops the others.
 """
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Mapping
@@ -14,11 +15,13 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.functions.text import anchored
+from quayside.functions.text import anchored, java_pattern
 from quayside.quality.rules import ERROR, Bound, HasParent, InRange, Matches, NotNull, Rule, Unique
 from quayside.quality.validation import validate
 from quayside.session import small_table
 
+log = logging.getLogger(__name__)
+
 RULE_TABLE = (
     "rule_id bigint, dataset string, rule_name string, column_name string, rule_type string,"
     " params struct<min_val: double, max_val: double, regex_pattern: string, ref_dataset: string, ref_column: string>,"
@@ -48,6 +51,7 @@ def run_stored_rules(rule_table: DataFrame, datasets: Mapping[str, DataFrame]) -
         try:
             rule = parse_rule(stored, datasets, severity)
         except UnusableRuleError as problem:
+            log.warning("rule %s is skipped: %s", stored.rule_id, problem)
             skipped.append((stored.rule_id, stored.dataset, stored.rule_name, severity, str(problem)))
         else:
             suites[stored.dataset][stored.rule_id] = rule
@@ -113,7 +117,7 @@ def _pattern(dataset: DataFrame, pattern: str | None) -> str:
         raise UnusableRuleError("the pattern is missing")
     compile_pattern = getattr(dataset.sparkSession._jvm, "java.util.regex.Pattern").compile
     try:
-        compile_pattern(pattern)
+        compile_pattern(java_pattern(pattern))
         compile_pattern(anchored(pattern))
     except IllegalArgumentException:
         raise UnusableRuleError(f"'{pattern}' is not a valid pattern") from None

@@ -68,5 +68,7 @@ class Feeds(NamedTuple):
 
     @classmethod
     def in_zone(cls, zone: LandingZone) -> "Feeds":
-        """The feeds as they are in a landing zone."""
+        """The feeds in a landing zone. A missing one is an error, lest an empty fact be published."""
+        if missing := [feed for feed in cls._fields if not zone.has_landed(feed)]:
+            raise FileNotFoundError(f"nothing has landed in {zone.root} for {', '.join(missing)}")
         return cls(*(zone.read(feed, schema=SCHEMAS[f"landed_{feed}"]) for feed in cls._fields))

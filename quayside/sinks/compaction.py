@@ -58,6 +58,10 @@ class Compaction:
             self.recover()
         return sorted(files_needed)
 
+    def is_unfinished(self) -> bool:
+        """Whether a replacement has begun and not ended, so that days may be incomplete."""
+        return bool(self._journal.latest())
+
     def recover(self) -> None:
         """Finish a replacement that was begun, if there is one."""
         pending = self._journal.latest()

@@ -1,5 +1,6 @@
 """The landing zone: raw feeds as Parquet, one folder per day, with manifests and rejects."""
 
+import logging
 from collections.abc import Collection
 from datetime import date, datetime
 from urllib.parse import quote
@@ -16,6 +17,8 @@ from quayside.sources.parquet_files import list_files, merged_schema
 from quayside.storage.day_folders import LANDED_ON, DayFolders, by_day, day_of_path
 from quayside.storage.files import Folder
 
+log = logging.getLogger(__name__)
+
 
 class LandingZone:
     """Feeds below ``ROOT/landing/FEED``. Each feed has one writer at a time.
@@ -36,6 +39,7 @@ class LandingZone:
             self._rejects(feed).replace(delivery.rejects, days)
         manifest = self.manifest(feed)
         manifest.record(self._data(feed), days, delivery.source, run_time)
+        log.info("landed %d day(s) of %s from %s", len(days), feed, delivery.source)
         return manifest.read(days)
 
     def append(self, feed: str, delivery: Delivery, delivery_id: str, run_time: datetime) -> None:
@@ -53,6 +57,10 @@ class LandingZone:
             manifest.record(staged, staged.days(), delivery.source, run_time, delivery_id)
         Folder(self.spark, staged.path).move_contents(data.path)
 
+    def has_landed(self, feed: str) -> bool:
+        """Whether ``feed`` has ever been delivered, even without rows."""
+        return Folder(self.spark, self._data(feed).path).exists()
+
     def days(self, feed: str, first: date = date.min, last: date = date.max) -> list[date]:
         """The days on which ``feed`` has landed, from ``first`` to ``last``."""
         return self._data(feed).days(first, last)
@@ -64,6 +72,8 @@ class LandingZone:
 
         Without a ``schema``, that of the files is used, merged where they have drifted apart.
         """
+        if self.compaction(feed).is_unfinished():
+            raise RuntimeError(f"{feed} is being compacted or its compaction was stopped; finish that first")
         data = self._data(feed)
         if schema is None:
             schema = merged_schema(self.spark, *([data.path] if days is None else data.folders_of(days)))

@@ -82,7 +82,8 @@ def api_delivery(responses: DataFrame, source: str, fields: Sequence[JsonField]
     """The records of ``responses``, each under the day it was fetched and with its ``response_id``.
 
     Besides the declared ``fields``, every top-level key becomes a column. Nested objects and
-    arrays are kept as JSON text. Unusable responses are the delivery's rejects.
+    arrays are kept as JSON text. Unusable responses are the delivery's rejects, and a day with
+    nothing else leaves what was landed for it earlier in place.
     """
     record = F.col("record")
     declared_keys = [field.name for field in fields if field.path is None]
@@ -99,7 +100,8 @@ def api_delivery(responses: DataFrame, source: str, fields: Sequence[JsonField]
         F.when(record.isNotNull(), values).alias("values"),
         F.to_date("fetched_at").alias(LANDED_ON),
     )
-    parsed, days = materialize_and_measure(parsed, "api-records", F.collect_set(LANDED_ON))
+    answered_days = F.collect_set(F.when(F.col("reason").isNull(), F.col(LANDED_ON)))
+    parsed, days = materialize_and_measure(parsed, "api-records", answered_days)
     records = parsed.where(F.col("values").isNotNull()).select("response_id", "values.*", LANDED_ON)
     rejects = parsed.where(F.col("reason").isNotNull()).drop("values")
     return Delivery(source, spread_fields(records, "_undeclared", DAY_COLUMNS), days, rejects)

@@ -54,6 +54,9 @@ def test_all_keys_are_landed_and_unusable_responses_reported(table, run):
     reasons = ["refused with status 503", "no answer", "not valid JSON", "neither an array nor an object"]
     assert_rows(run.landing.read_rejects("people").select("response_id", "reason"), enumerate(reasons, start=1))
 
+    ingest_responses(run, responses.where("http_status = 503"), "crm", "people")
+    assert (run.landing.read("people").count(), run.landing.read_rejects("people").count()) == (1, 1)
+
 
 def test_a_failed_fetch_raises_and_a_retry_asks_only_for_what_failed(spark, run, tmp_path):
     calls = tmp_path / "calls.log"

@@ -7,7 +7,10 @@ from uuid import uuid4
 import pytest
 
 from quayside.cli import main
+from quayside.plans.ingest import land_all
+from quayside.plans.run import Run
 from quayside.retail.tables import SCHEMAS
+from quayside.sources.delivery import Delivery
 from quayside.storage.database import Database
 from quayside.streaming.jobs import STREAMING_JOBS
 from tests.shop import feeds_with, sale
@@ -16,14 +19,29 @@ from tests.support import assert_rows
 
 @pytest.fixture
 def quayside(spark, tmp_path, capsys):
+    settings = tmp_path / "staging.args"
+    settings.write_text(f"--root '{tmp_path}' --env staging  # a comment\n--run-time 2024-04-05T06:00")
+
     def call(command, *arguments):
-        common = ["--root", str(tmp_path), "--env", "staging", "--run-time", "2024-04-05T06:00"]
-        status = main([command, *common, *map(str, arguments)], spark)
+        status = main([command, f"@{settings}", *map(str, arguments)], spark)
         return status, json.loads(capsys.readouterr().out)
 
     return call
 
 
+@pytest.fixture
+def landed_shop(spark, tmp_path):
+    deliveries = {feed: Delivery("test", rows) for feed, rows in feeds_with(spark)._asdict().items()}
+    land_all(Run(spark, str(tmp_path), "staging"), deliveries)
+
+
+def test_a_daily_run_without_its_feeds_publishes_nothing(quayside, tmp_path):
+    with pytest.raises(FileNotFoundError, match="transactions, customers, products"):
+        quayside("daily")
+    assert not (tmp_path / "staging/published").exists()
+
+
+@pytest.mark.usefixtures("landed_shop")
 def test_a_daily_run_from_a_database_and_a_file_into_a_database(spark, quayside, tmp_path):
     url = f"jdbc:derby:memory:{uuid4().hex};create=true"
     Database(url).append(feeds_with(spark, sale(1), sale(2, "-5")).transactions.drop("landed_on"), "transactions")
@@ -66,7 +84,9 @@ def test_reconciliation_fails_when_the_datasets_differ(quayside, folder):
 
 
 @pytest.mark.parametrize("name", STREAMING_JOBS)
-def test_a_streaming_job_takes_in_each_file_once(quayside, table, tmp_path, name):
+def test_a_streaming_job_takes_in_each_file_once(quayside, table, tmp_path, request, name):
+    if name == "revenue":
+        request.getfixturevalue("landed_shop")
     inbox = tmp_path / "inbox"
     arrivals = {
         "landed_transactions": sale(1),

@@ -50,6 +50,8 @@ def test_a_blocked_run_publishes_and_loads_nothing(spark, run):
         with pytest.raises(QualityGateError):
             replace(job, quarantine_rules=()).execute(run, "bad")
     assert Release.published(run).release_id == "good"
+    (commit,) = Path(run.path("published")).glob("*.json")
+    assert spark.read.parquet(json.loads(commit.read_text())["tables"][FACT_TABLE]).count() == 1
     assert_rows(warehouse.read(spark, FACT_TABLE).select("transaction_id"), [(1,)])
     assert json.loads(Path(run.path("releases/bad/validation/summary.json")).read_text())["critical_errors"] == 1
 

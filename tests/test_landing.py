@@ -92,6 +92,8 @@ def test_compaction_survives_a_stop_and_leaves_compact_days_alone(run, table, de
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(compaction, "by_day", lose_the_day_and_stop)
         zone.compaction("feed").run()
+    with pytest.raises(RuntimeError, match="compaction was stopped"):
+        zone.read("feed")
     assert zone.compaction("feed").run() == []
     assert_rows(zone.read("feed"), [(1, None, FIRST), (1, "x", FIRST), (2, None, SECOND)])
     assert len(files_below(folders.folder_of(FIRST))) == 1

@@ -57,7 +57,7 @@ def test_nan_is_missing_and_missing_values_pass_only_the_range_rule(table):
 
 def test_patterns_match_from_the_start_in_any_script(table):
     rows = table("t string", ("abx",), ("xab",), ("xcd",), ("\N{GREEK SMALL LETTER PI}",), ("ab\n",), ("ab\r",))
-    assert failures(rows, Matches("t", "ab|cd"), Matches("t", r"\w+$"), Matches("t", "ab$")) == [3, 1, 5]
+    assert failures(rows, Matches("t", "ab|cd"), Matches("t", r"\w+$"), Matches("t", "(?P<a_b>ab)$")) == [3, 1, 5]
 
 
 def test_an_unknown_condition_fails_and_an_open_bound_does_not_apply(table):
