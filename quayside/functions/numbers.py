@@ -1,5 +1,7 @@
 """Money and rates, in decimal arithmetic so that no result depends on the order of rows."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,6 +42,6 @@ def percentage(part: Column, whole: Column) -> Column:
     It is 0 if ``part`` is 0 and otherwise null if ``whole`` is. Dividing wide decimals keeps
     only six places, so the remainder is taken off before the division.
     """
-    numerator, denominator = part * 2_000_000 + whole, whole * 2
+    numerator, denominator = part * F.lit(Decimal(2_000_000)) + whole, whole * 2
     steps = F.try_divide(numerator - F.try_mod(numerator, denominator), denominator)
     return F.when(part == 0, 0.0).otherwise(F.round(steps).cast("double") / 10_000)

@@ -22,17 +22,18 @@ def clipped_ranges(df: DataFrame, column: str, by: str, deviations: int = 3, max
     counts = df.dropna(subset=column).groupBy(by, F.col(column).alias("value")).count()
     counts = materialize(counts.withColumn("units", (F.col("value") * 10**scale).cast(_WHOLE)), "value-counts")
     value, kept, is_active = F.col("value"), F.col("kept_count"), F.col("is_active")
-    start = counts.groupBy(by).agg(*_moments())
-    ranges = start.withColumns({"value_count": kept, "passes": F.lit(0), "is_active": F.lit(True)})
+    moments = _moments()
+    stays = value.between(F.col("min_val"), F.col("max_val")) & ~_is_outlier(deviations)
+    ranges = counts.groupBy(by).agg(*moments)
+    ranges = ranges.withColumns({"value_count": kept, "passes": F.lit(0), "is_active": F.lit(True)})
     for _ in range(max_passes):
         ranges, any_active = materialize_and_measure(ranges, "ranges", F.bool_or(is_active))
         if not any_active:
             break
         narrowed = (
-            join_groups(counts, ranges.where(is_active), [by], "inner")
-            .where(value.between(F.col("min_val"), F.col("max_val")) & ~_is_outlier(deviations))
+            join_groups(counts, ranges.where(is_active), [by], "inner", also=stays)
             .groupBy(by, "value_count", "passes", kept.alias("kept_before"))
-            .agg(*_moments())
+            .agg(*moments)
             .withColumn("is_active", kept < F.col("kept_before"))
             .withColumn("passes", F.col("passes") + is_active.cast("int"))
         )

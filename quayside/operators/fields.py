@@ -1,5 +1,7 @@
 """Turning fields that are only known from the data into columns."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ def typed_text(text: Column, type_name: Column) -> Column:
 
 
 def spread_fields(
-    df: DataFrame, fields: str, reserved: tuple[str, ...] = (), max_columns: int = MAX_COLUMNS
+    df: DataFrame, fields: str, reserved: Sequence[str] = (), max_columns: int = MAX_COLUMNS
 ) -> DataFrame:
     """Replace a map of :func:`typed_text` values with one column per key, typed to fit all rows.
 

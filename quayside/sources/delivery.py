@@ -1,7 +1,7 @@
 """What a source hands to the landing zone."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -23,4 +23,4 @@ class Delivery:
 
     def with_rows(self, more: DataFrame) -> "Delivery":
         """This delivery plus further rows. Columns are matched by name."""
-        return Delivery(self.source, self.rows.unionByName(more, allowMissingColumns=True), self.days, self.rejects)
+        return replace(self, rows=self.rows.unionByName(more, allowMissingColumns=True))

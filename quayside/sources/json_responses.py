@@ -21,6 +21,7 @@ from quayside.functions.json_values import (
     parse_document,
 )
 from quayside.operators.fields import spread_fields, typed_text
+from quayside.operators.lookup import lookup
 from quayside.operators.sizing import use_all_cores
 from quayside.sources.delivery import Delivery
 from quayside.storage.day_folders import DAY_COLUMNS, LANDED_ON
@@ -133,7 +134,7 @@ def flatten_objects(responses: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, passes)
 
 
-def widen_leaves(leaves: DataFrame) -> DataFrame:
+def widen_leaves(leaves: DataFrame, reserved: Sequence[str] = ()) -> DataFrame:
     """The leaves of :func:`flatten_objects` as one row per response and one column per path.
 
     Where the paths of two leaves of a response coincide, the greater text fills the column.
@@ -146,7 +147,13 @@ def widen_leaves(leaves: DataFrame) -> DataFrame:
         .groupBy("response_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("path", "leaf"))).alias("leaves"))
     )
-    return spread_fields(materialize(maps, "json-objects"), "leaves")
+    return spread_fields(materialize(maps, "json-objects"), "leaves", reserved)
+
+
+def with_dotted_columns(records: DataFrame, responses: DataFrame) -> DataFrame:
+    """Give the records of single-object responses a column for each nested leaf, such as ``geo.lat``."""
+    nested = flatten_objects(responses).where(F.col("path").contains("."))
+    return lookup(records, widen_leaves(nested, records.columns), "response_id")
 
 
 def _open_objects(nodes: DataFrame) -> DataFrame:

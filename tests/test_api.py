@@ -82,14 +82,17 @@ def test_a_failed_fetch_raises_and_a_retry_asks_only_for_what_failed(spark, run,
 
 def test_api_ingestion_lands_all_pages_or_nothing(run):
     def get(request, timeout):
-        page = int(request["params"]["page"])
-        return (200, json.dumps([{"id": page}])) if page < 3 else (404, "{}")
+        pages = {"1": [{"id": 1, "geo": {"lat": 5}}], "2": {"id": 2, "geo": {"lat": 6}}}
+        page = request["params"]["page"]
+        return (200, json.dumps(pages[page])) if page in pages else (404, "{}")
 
     with pytest.raises(FetchError):
         ingest_api(run, ApiSource("https://api.test/people?key=made-up", pages=3, transport=get), "people")
     assert not Path(run.path("landing")).exists()
     entry = ingest_api(run, ApiSource("https://api.test/people?key=made-up", pages=2, transport=get), "people").first()
     assert (entry.source, entry.record_count) == ("https://api.test/people", 2)
+    landed = run.landing.read("people").select("id", "geo", "`geo.lat`")
+    assert_rows(landed, [(1, '{"lat":5}', None), (2, '{"lat":6}', 6)])
 
 
 @pytest.mark.parametrize(
