@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.columns import changed_fields
 from quayside.functions.numbers import TOTAL, money_total
-from quayside.operators.lookup import join_groups, lookup
+from quayside.operators.lookup import lookup
 
 
 def compare_rows(source: DataFrame, target: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -51,14 +51,22 @@ def audit_loads(versions: DataFrame, target: DataFrame, key: str, columns: Seque
     A row is repeated if an equal one was loaded before it. Otherwise it is faithful if it equals
     some version, altered if only its key is known, and else unknown.
     """
-    content = [key, *columns]
-    is_first = F.col("load_date") == F.min("load_date").over(Window.partitionBy(*content))
-    loads = target.groupBy(*content, F.to_date(loaded_at).alias("load_date")).count().withColumn("is_first", is_first)
-    sent = versions.select(*content).distinct().withColumn("as_sent", F.lit("faithful"))
-    keys = versions.select(key).distinct().withColumn("as_known", F.lit("altered"))
-    verdict = F.when(F.col("is_first"), F.coalesce("as_sent", "as_known", F.lit("unknown")))
+    content, day = [key, *columns], F.col("load_date")
+    equal_rows = Window.partitionBy(*content)
+    loads = (
+        target.select(*content, F.to_date(loaded_at).alias("load_date"))
+        .unionByName(versions.select(*content), allowMissingColumns=True)
+        .groupBy(*content, day)
+        .count()
+        .withColumn("was_sent", F.bool_or(day.isNull()).over(equal_rows))
+        .withColumn("is_first", day == F.min(day).over(equal_rows))
+        .where(day.isNotNull())
+    )
+    keys = versions.select(key).distinct().withColumn("is_known", F.lit(True))
+    origin = F.when(F.col("was_sent"), "faithful").when(F.col("is_known"), "altered").otherwise("unknown")
+    verdict = F.when(F.col("is_first"), origin)
     return (
-        lookup(join_groups(loads, sent, content), keys, key, skewed_like=target)
+        lookup(loads, keys, key, skewed_like=target)
         .groupBy("load_date")
         .agg(
             F.sum("count").alias("loaded_rows"),

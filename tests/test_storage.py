@@ -116,17 +116,31 @@ def test_values_survive_a_database_however_many_readers_share_it(run, table, dat
 
 
 def test_a_database_load_is_all_or_nothing(spark, table, database):
-    database.execute(spark, 'CREATE TABLE stock ("n" INTEGER CHECK ("n" > 0))')
+    database.execute(spark, "CREATE TABLE stock (N INTEGER CHECK (N > 0))")
     database.replace(table("n int", (1,)), "stock")
     database.replace(table("n int", (2,)), "stock")
     with pytest.raises(Py4JJavaError, match="check constraint"):
         database.replace(table("n int", (3,), (-1,)), "stock")
-    stored = database.read(spark, "stock")
+    stored = database.read(spark, "stock", split_by="n")
     assert_rows(stored, [(2,)])
+    assert database.greatest(spark, "stock", "n") == 2
     assert_rows(database.query(spark, "SELECT tablename FROM sys.systables WHERE tabletype = 'T'"), [("STOCK",)])
     assert "made-up-secret" not in repr(database) + plan_of(stored)
 
 
+def test_rows_that_a_repeated_task_wrote_twice_are_loaded_once(spark, table, database, monkeypatch):
+    write, repeats = Database._write, iter([True])
+
+    def write_twice_at_first(self, rows, name):
+        write(self, rows, name)
+        if not rows.isEmpty() and next(repeats, False):
+            write(self, rows, name)
+
+    monkeypatch.setattr(Database, "_write", write_twice_at_first)
+    database.append(table("n int", (1,), (1,)), "stock")
+    assert_rows(database.read(spark, "stock"), [(1,), (1,)])
+
+
 def test_a_stopped_extract_keeps_its_mark_and_a_retry_doubles_nothing(spark, table, tmp_path, monkeypatch):
     def extract(run_id, *times):
         rows = table("updated_at timestamp_ntz", *[(time,) for time in times])
