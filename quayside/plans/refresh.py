@@ -1,4 +1,4 @@
-"""Keeping the fact and daily revenue current from new transactions alone.
+"""Keeping the fact and daily revenue current without rebuilding them.
 
 A landing day and a streaming batch are applied in the same way. Each carries a label, and a
 label that has been applied changes nothing. Batches may come in any order.
@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from quayside.retail.model import (
     dimensions_of,
     sale_versions,
 )
-from quayside.retail.tables import SALE_CONTENT, TRANSACTION, Feeds
+from quayside.retail.tables import SALE_COLUMNS, SALE_CONTENT, TRANSACTION, Feeds
 from quayside.session import side_by_side
 from quayside.storage.commits import CommitLog
 from quayside.storage.scratch import materialize, materialize_and_measure, scratch_scope
@@ -47,20 +48,24 @@ class FactStore:
         return self.table.read().select(*FACT_COLUMNS)
 
     def apply(self, transactions: DataFrame, label: str) -> None:
-        """Take in the versions that beat the stored ones, rewriting only the weeks they touch.
-
-        The commit notes the dates and weeks that a change entered or left.
-        """
+        """Take in the versions among ``transactions`` that beat the stored ones."""
         applied = self.table.labels()
         if not applied:
             self.table.write(current_facts(transactions, self.dimensions), label)
         elif label not in applied:
             with scratch_scope(self.table.spark):
-                self._update(transactions, label)
+                self._rewrite(self._winning_versions(transactions), label)
 
-    def _update(self, transactions: DataFrame, label: str) -> None:
+    def apply_dimensions(self, label: str) -> None:
+        """Correct the facts whose customer or product has changed, or has arrived since they did."""
+        if label not in self.table.labels():
+            with scratch_scope(self.table.spark):
+                self._rewrite(self._outdated_facts(), label)
+
+    def _rewrite(self, changes: DataFrame, label: str) -> None:
+        """Rewrite only the weeks that a change enters or leaves, and note them and its dates."""
         places = F.array_union(_places("transaction_date"), _places("previous_date"))
-        changes, touched = materialize_and_measure(self._winning_versions(transactions), "fact-changes", places)
+        changes, touched = materialize_and_measure(changes, "fact-changes", places)
         weeks = sorted({place.week for place in touched})
         unchanged = join_groups(self.table.read(weeks), changes.select(*_KEY), _KEY, "left_anti")
         rows = unchanged.unionByName(SALES.facts(sale_versions(changes), self.dimensions, source=changes))
@@ -84,6 +89,13 @@ class FactStore:
             .select(*_KEY, "latest.*", F.coalesce("stored", "latest")["transaction_date"].alias("previous_date"))
         )
 
+    def _outdated_facts(self) -> DataFrame:
+        stored = self.table.read()
+        derived = [name for name in FACT_COLUMNS if name not in SALE_COLUMNS]
+        sales = stored.withColumn("before", F.struct(*derived)).drop(*derived)
+        outdated = SALES.facts(sales, self.dimensions, source=stored).where(F.struct(*derived) != F.col("before"))
+        return sale_versions(outdated).withColumn("previous_date", F.col("transaction_date"))
+
 
 class DailyRevenueStore:
     """The stored daily aggregate of a :class:`FactStore`. It always equals a full recomputation."""
@@ -97,12 +109,21 @@ class DailyRevenueStore:
         return self.table.read()
 
     def apply(self, transactions: DataFrame, label: str) -> None:
-        """Update the fact, then recompute the dates of every update that the aggregate still lacks.
+        """Take in new transactions."""
+        self.facts.apply(transactions, label)
+        self._catch_up()
+
+    def apply_dimensions(self, label: str) -> None:
+        """Take in changed customers and products."""
+        self.facts.apply_dimensions(label)
+        self._catch_up()
+
+    def _catch_up(self) -> None:
+        """Recompute the dates of every update to the fact that the aggregate still lacks.
 
         Distinct counts and maxima cannot be adjusted by differences, so those dates are
         aggregated afresh. A stop between the two tables is made good by the next call.
         """
-        self.facts.apply(transactions, label)
         aggregated = set(self.table.labels())
         for pending in self.facts.table.labels():
             if pending not in aggregated:
@@ -126,17 +147,19 @@ def daily_revenue_store(run: Run, feeds: Feeds) -> DailyRevenueStore:
     return DailyRevenueStore(fact_store(run, feeds), run.path("state", DAILY_REVENUE_TABLE))
 
 
-def refresh_daily_revenue(run: Run) -> list[date]:
-    """Apply the days of the landing zone that have not been applied yet as one batch, and return them."""
+def refresh_daily_revenue(run: Run) -> dict[str, list[date]]:
+    """Apply the days of the landing zone that have not been applied yet, and return them per feed."""
     log = CommitLog(run.spark, run.path("state", "applied_days"))
-    applied = (log.latest() or {"days": []})["days"]
-    new_days = [day for day in run.landing.days("transactions") if str(day) not in applied]
-    if new_days:
-        label = f"{len(new_days)}-days-from-{new_days[0]}-to-{new_days[-1]}"
-        store = daily_revenue_store(run, Feeds.in_zone(run.landing))
-        store.apply(run.landing.read("transactions", new_days, TRANSACTION), label)
-        log.append(label, {"days": [*applied, *new_days]})
-    return new_days
+    applied = log.latest() or {}
+    landed = {feed: run.landing.days(feed) for feed in Feeds._fields}
+    new = {feed: [day for day in days if str(day) not in applied.get(feed, ())] for feed, days in landed.items()}
+    if any(new.values()):
+        store, attempt = daily_revenue_store(run, Feeds.in_zone(run.landing)), uuid4().hex
+        store.apply(run.landing.read("transactions", new["transactions"], TRANSACTION), f"transactions-{attempt}")
+        if applied and (new["customers"] or new["products"]):
+            store.apply_dimensions(f"dimensions-{attempt}")
+        log.append(attempt, landed)
+    return new
 
 
 def _pinned(dimensions: Sequence[Dimension]) -> list[Dimension]:

@@ -116,7 +116,8 @@ def flatten_objects(responses: DataFrame) -> DataFrame:
     """
     value, kind = F.col("value"), F.col("kind")
     no_path = F.lit(None).cast("string").alias("path")
-    nodes = with_documents(responses).select("response_id", no_path, F.col("document").alias("value"))
+    objects = with_documents(responses.where(F.col("payload").rlike(r"\A\s*\{")))
+    nodes = objects.select("response_id", no_path, F.col("document").alias("value"))
     nodes, passes, deeper = nodes.where(is_object(value)), [], True
     while deeper:
         for _ in range(_LEVELS_PER_PASS):

@@ -12,6 +12,7 @@ from quayside.plans.run import Run
 from quayside.retail.tables import SCHEMAS
 from quayside.sources.delivery import Delivery
 from quayside.storage.database import Database
+from quayside.storage.versioned import VersionedTable
 from quayside.streaming.jobs import STREAMING_JOBS
 from tests.shop import feeds_with, sale
 from tests.support import assert_rows
@@ -50,8 +51,30 @@ def test_a_daily_run_from_a_database_and_a_file_into_a_database(spark, quayside,
     status, report = quayside("daily", *sources, "--warehouse", f"bi={url}")
     assert status == 0 and set(report["stages"].values()) == {"finished"}
     assert_rows(Database(url).read(spark, "agg_daily_revenue").select("category", "daily_revenue"), [("Garden", 20)])
-    assert quayside("refresh") == (0, {"applied_days": ["2024-04-05"]})
-    assert quayside("refresh") == (0, {"applied_days": []})
+
+
+@pytest.mark.usefixtures("landed_shop")
+def test_refreshes_take_in_new_sales_and_products_once(spark, quayside, tmp_path):
+    def refresh():
+        new_days = quayside("refresh")[1]["applied_days"]
+        stored = VersionedTable(spark, str(tmp_path / "staging/state/agg_daily_revenue")).read()
+        return [feed for feed in new_days if new_days[feed]], stored.select("category", "daily_revenue").collect()
+
+    url = f"jdbc:derby:memory:{uuid4().hex};create=true"
+    Database(url).append(feeds_with(spark, sale(1)).transactions.drop("landed_on"), "sales")
+    quayside("ingest-db", "--connection", url, "--query", "SELECT * FROM sales", "--target-key", "transactions")
+    assert refresh() == (["transactions", "customers", "products"], [("Home", 20)])
+    (tmp_path / "products.csv").write_text("product_id,category\n1,Garden\n")
+    quayside("ingest-csv", "--source", tmp_path / "products.csv", "--target-key", "products")
+    assert refresh() == (["products"], [("Garden", 20)])
+    assert refresh() == ([], [("Garden", 20)])
+    assert quayside("compact", "--target-key", "products") == (0, {"compacted_days": []})
+
+
+def test_the_transform_and_a_ready_made_query_agree(quayside, folder):
+    _, curated = quayside("curate", "--tables", folder)
+    _, queried = quayside("query", "--name", "revenue.daily_revenue", "--tables", folder)
+    assert curated["agg_daily_revenue"]["rows"] == queried["rows"] > 0
 
 
 def test_ingestion_prints_its_manifest(quayside, tmp_path):

@@ -38,6 +38,7 @@ STATED_QUERIES = [
     (curation.daily_run_resume, "published_totals_by_region"),
     (curation.upsert_warehouse, "merged_warehouse"),
     (curation.incremental_daily_revenue, "daily_revenue"),
+    (curation.refresh_changed_dimensions, "daily_revenue"),
     (checks.check_not_null, "missing_values"),
     (checks.check_unique, "duplicate_values"),
     (checks.check_range, "values_out_of_range"),
