@@ -10,6 +10,8 @@ from quayside.functions.parsing import common_type
 
 MAX_COLUMNS = 1000
 OTHER_FIELDS = "_other_fields"
+_ALWAYS_PROMOTED = 100
+_COMMON_SHARE = 0.01
 
 
 def typed_text(text: Column, type_name: Column) -> Column:
@@ -22,9 +24,10 @@ def spread_fields(
 ) -> DataFrame:
     """Replace a map of :func:`typed_text` values with one column per key, typed to fit all rows.
 
-    Spark's column names ignore case, so a name that is taken gets a numbered suffix. If there
-    are over ``max_columns`` keys, the rarest stay together in the map ``_other_fields``: nothing
-    is lost and the schema stays bounded. ``df`` is read twice and should be a stored table.
+    Spark's column names ignore case, so a name that is taken gets a numbered suffix. The schema
+    is bounded, since every column costs in every row: after the hundred commonest keys come only
+    those a hundredth as common as the first, up to ``max_columns``. The rest stay together in the
+    map ``_other_fields``, so nothing is lost. ``df`` is read twice and should be a stored table.
     """
     found = (
         df.select(F.posexplode(fields))
@@ -33,15 +36,19 @@ def spread_fields(
         .orderBy(F.desc("rows"), "pos", "key")
         .take(max_columns + 1)
     )
+    promoted = [
+        field
+        for rank, field in enumerate(found[:max_columns])
+        if rank < _ALWAYS_PROMOTED or field.rows >= _COMMON_SHARE * found[0].rows
+    ]
     kept = [name for name in df.columns if name != fields]
     taken = {name.lower() for name in (*kept, *reserved, OTHER_FIELDS, "_metadata", "")}
     columns = [
         F.col(fields)[field.key]["text"].try_cast(field.type or "string").alias(_claim(field.key, taken))
-        for field in found[:max_columns]
+        for field in promoted
     ]
-    if len(found) > max_columns:
-        promoted = [field.key for field in found[:max_columns]]
-        rest = F.map_filter(fields, lambda key, _: ~key.isin(promoted))
+    if len(promoted) < len(found):
+        rest = F.map_filter(fields, lambda key, _: ~key.isin([field.key for field in promoted]))
         columns.append(F.transform_values(rest, lambda _, value: value["text"]).alias(OTHER_FIELDS))
     return df.select(*map(named, kept), *columns)
 

@@ -23,7 +23,7 @@ def pairs_within_one_edit(records: DataFrame, key: str, text: str, block_size: i
     shared = texts.where(F.col("holders") > 1).select(
         F.col("text_id").alias("one"), F.col("text_id").alias("other"), F.lit(0).alias("distance"), "holders"
     )
-    matches = _verified(_candidates(texts), texts).unionByName(shared)
+    matches = _verified(_candidates(materialize(_signatures(texts), "signatures")), texts).unionByName(shared)
 
     blocks = F.ceil(F.col("holders") / block_size)
     members = lookup(records, texts, "text", skewed_like=records)
@@ -47,12 +47,11 @@ def pairs_within_one_edit(records: DataFrame, key: str, text: str, block_size: i
     )
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs of text ids that share a signature: true matches, apart from hash collisions.
+def _signatures(texts: DataFrame) -> DataFrame:
+    """Hashes of each text ``whole``, and with the letter ``at`` each position ``blanked`` or ``deleted``.
 
-    A text's hash is the exclusive or of one hash per position and letter. That gives the hash of
-    the text with one letter blanked, or deleted, in constant time, so long texts stay cheap.
-    Equal blanked hashes mean a replacement; a deleted hash equal to a whole one an insertion.
+    A text's hash is the exclusive or of one hash per position and letter. Each variant then
+    follows in constant time, so long texts stay cheap.
     """
     letters = texts.repartition("text_id").select("text_id", F.posexplode(F.split("text", "")).alias("at", "letter"))
     in_place, moved_left = F.xxhash64("at", "letter"), F.xxhash64(F.col("at") - 1, "letter")
@@ -65,28 +64,41 @@ def _candidates(texts: DataFrame) -> DataFrame:
         return F.bit_xor(hashes).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
 
     before, after = so_far(in_place).bitwiseXOR(in_place), overall(moved_left).bitwiseXOR(so_far(moved_left))
-    signatures = letters.select(
+    return letters.select(
         "text_id",
+        "at",
         F.when(F.col("at") == 0, overall(in_place)).alias("whole"),
         overall(in_place).bitwiseXOR(in_place).alias("blanked"),
         before.bitwiseXOR(after).alias("deleted"),
     )
-    signatures = materialize(signatures, "signatures")
 
-    def side(signature: str, name: str) -> DataFrame:
-        return signatures.select(F.col(signature).alias("signature"), F.col("text_id").alias(name))
 
-    replaced = side("blanked", "one").join(side("blanked", "other"), "signature").where(F.col("one") < F.col("other"))
-    inserted = side("deleted", "one").join(side("whole", "other"), "signature")
-    return replaced.unionByName(inserted).select("one", "other").distinct()
+def _candidates(signatures: DataFrame) -> DataFrame:
+    """Pairs of text ids that share a signature: true matches, apart from hash collisions.
+
+    Equal blanked hashes mean a replacement, and a deleted hash equal to a whole one an insertion.
+    """
+
+    def sharing(one: str, other: str) -> DataFrame:
+        ones = signatures.select(F.col(one).alias("signature"), F.col("text_id").alias("one"), "at")
+        others = signatures.select(F.col(other).alias("signature"), F.col("text_id").alias("other"))
+        return ones.join(others, "signature")
+
+    replaced = sharing("blanked", "blanked").where(F.col("one") < F.col("other"))
+    return replaced.unionByName(sharing("deleted", "whole")).groupBy("one", "other").agg(F.min("at").alias("at"))
 
 
 def _verified(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    """Check each edit at its known position, which unlike an edit distance takes linear time."""
+
+    def without_letter(text: str) -> Column:
+        return F.overlay(text, F.lit(""), F.col("at") + 1, 1)
+
     ones = texts.select(F.col("text_id").alias("one"), F.col("text").alias("one_text"))
     others = texts.select(F.col("text_id").alias("other"), F.col("text").alias("other_text"), "holders")
     return (
         candidates.join(ones, "one")
         .join(others, "other")
-        .select("one", "other", F.levenshtein("one_text", "other_text", 1).alias("distance"), "holders")
-        .where(F.col("distance") == 1)
+        .where(without_letter("one_text").isin(F.col("other_text"), without_letter("other_text")))
+        .select("one", "other", F.lit(1).alias("distance"), "holders")
     )

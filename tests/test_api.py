@@ -46,6 +46,13 @@ def test_fields_beyond_the_column_limit_stay_in_a_map(table):
     ]
 
 
+def test_one_record_with_very_many_keys_does_not_widen_all_the_others(table):
+    one = {"text": "1", "type": "bigint"}
+    maps = [({"common": one},)] * 200 + [({f"rare{number}": one for number in range(150)},)]
+    spread = spread_fields(table("fields map<string, struct<text: string, type: string>>", *maps), "fields")
+    assert len(spread.columns) == 101 and len(spread.where("common IS NULL").first()["_other_fields"]) == 51
+
+
 def test_all_keys_are_landed_and_unusable_responses_reported(table, run):
     answers = [(200, '[{"id": 1, "geo": {"lat": 2}}, 5]'), (503, "[{}]"), (None, None), (200, '[{"id"'), (200, "null")]
     responses = table(RESPONSES, *[(number, run.time, *answer) for number, answer in enumerate(answers)])
