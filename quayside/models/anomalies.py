@@ -36,19 +36,19 @@ def _signed_log(value: Column) -> Column:
 
 
 def _signals() -> list[Signal]:
-    days_until_update = F.datediff(F.to_date("updated_at"), F.to_date("transaction_date"))
+    days_until_recorded = F.datediff(F.coalesce(F.to_date("updated_at"), "landed_on"), F.to_date("transaction_date"))
     return [
         Signal("amount", _signed_log(F.col("transaction_amount")), ("product_id", "category"), 0.25),
         Signal("quantity", _signed_log(F.col("quantity")), ("product_id", "category"), 0.4),
         Signal("spend", _signed_log(F.col("total_revenue")), ("customer_id",), 1.0),
-        Signal("timing", days_until_update.cast("double"), (), 15.0),
+        Signal("timing", days_until_recorded.cast("double"), (), 15.0),
     ]
 
 
 class AnomalyModel:
     """Norms per product, category and customer, stored at ``path``.
 
-    Sales need their ``category``, ``total_revenue`` and ``updated_at``.
+    Sales need their ``category``, ``total_revenue``, ``updated_at`` and ``landed_on``.
     """
 
     def __init__(self, spark: SparkSession, path: str):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
 from quayside.functions.columns import named, quoted
-from quayside.operators.sizing import broadcast_limit, estimated_bytes, hot_keys
+from quayside.operators.sizing import broadcast_limit, estimated_bytes, hot_keys, shuffle_partitions
 
 _SALTS_PER_PARTITION = 8
 
@@ -71,7 +71,7 @@ def lookup_as_of(
 
 
 def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, hot: list, also: Column | None) -> DataFrame:
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(facts)
     salts = F.when(named(key).isNull() | named(key).isin(hot), _SALTS_PER_PARTITION * partitions).otherwise(1)
     salted = facts.withColumn("_salt", F.pmod(_content_hash(facts), salts))
     copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.lookup import join_groups, lookup
+from quayside.operators.sizing import shuffle_partitions
 from quayside.storage.scratch import materialize
 
 
-def pairs_within_one_edit(records: DataFrame, key: str, text: str, block_size: int = 1000) -> DataFrame:
+def pairs_within_one_edit(records: DataFrame, key: str, text: str, block_size: int = 100) -> DataFrame:
     """Every pair of records whose texts are equal or differ by one code point.
 
     Returns ``key_a``, the greater ``key_b`` and their ``distance``. Keys must be unique, and
@@ -36,8 +37,11 @@ def pairs_within_one_edit(records: DataFrame, key: str, text: str, block_size: i
     by_block = join_groups(matches, ones, ["one"], "inner").withColumn(
         "block", F.explode(F.sequence(F.lit(0), blocks - 1))
     )
+    # The output is far larger than the input, so Spark must not merge these tasks by input size.
+    tasks = shuffle_partitions(records)
     return (
-        join_groups(by_block.hint("rebalance"), others, ["other", "block"], "inner")
+        by_block.repartition(tasks, "other", "block")
+        .join(others, ["other", "block"])
         .where((F.col("distance") == 1) | (F.col("one_key") < F.col("other_key")))
         .select(
             F.least("one_key", "other_key").alias("key_a"),

@@ -19,6 +19,11 @@ def broadcast_limit(df: DataFrame) -> int:
     return _sql_settings(df).autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """The number of partitions that a shuffle starts with in this session."""
+    return _sql_settings(df).numShufflePartitions()
+
+
 def use_all_cores(df: DataFrame) -> DataFrame:
     """Spread a table over the cluster ahead of costly work per row, unless its size does that already."""
     cores = df.sparkSession.sparkContext.defaultParallelism

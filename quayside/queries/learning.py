@@ -74,7 +74,7 @@ def daily_volume_model(
 
 def transaction_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every current sale by how far it lies from the norms of its product and customer."""
-    sales = materialize(facts_with_products(spark, folder).drop("product_name", "landed_on"), "sales")
+    sales = materialize(facts_with_products(spark, folder).drop("product_name"), "sales")
     model = AnomalyModel(spark, scratch_run(spark).path("models", "sale_norms"))
     model.train(sales)
     return model.score(sales)

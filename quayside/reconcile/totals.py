@@ -31,26 +31,10 @@ def compare_totals(
     The first check is ``record_count``, which must be equal. Then comes ``aggregate_sum_COLUMN``
     for each of ``sum_columns``. A source sum of zero matches only zero.
     """
-    measures = {"record_count": lambda _: F.lit(1)} | {
-        f"aggregate_sum_{name}": partial(_summable, name=name) for name in sum_columns
-    }
-    checks = []
-    for name in measures:
-        source_value, target_value = named(f"source_{name}"), named(f"target_{name}")
-        difference, scale = F.abs(source_value - target_value), F.abs(source_value)
-        is_sum = F.lit(name != "record_count")
-        checks.append(
-            F.struct(
-                F.lit(name).alias("check_name"),
-                source_value.alias("source_value"),
-                target_value.alias("target_value"),
-                difference.alias("difference"),
-                F.when(is_sum, percentage(difference, scale)).alias("difference_pct"),
-                ((difference == 0) | (is_sum & (difference < scale * F.lit(tolerance)))).alias("is_match"),
-            )
-        )
+    sums = {f"aggregate_sum_{name}": partial(_summable, name=name) for name in sum_columns}
+    totals = _totals(source, target, {"record_count": lambda _: F.lit(1)} | sums, by)
+    checks = [_check("record_count"), *[_check(name, tolerance) for name in sums]]
     status = F.when(F.forall("checks", lambda check: check["is_match"]), "PASS").otherwise("FAIL")
-    totals = _totals(source, target, measures, by)
     return totals.select(*by, F.array(*checks).alias("checks")).withColumn("overall_status", status)
 
 
@@ -75,6 +59,23 @@ def row_hash(df: DataFrame, columns: Sequence[str]) -> Column:
     return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("decimal(28,0)")
 
 
+def _check(name: str, tolerance: Decimal | None = None) -> Column:
+    """Compare one pair of totals. Without a tolerance they must be equal and get no percentage."""
+    source_value, target_value = named(f"source_{name}"), named(f"target_{name}")
+    difference, size = F.abs(source_value - target_value), F.abs(source_value)
+    is_match, difference_pct = difference == 0, F.lit(None).cast("double")
+    if tolerance is not None:
+        is_match, difference_pct = is_match | (difference < size * F.lit(tolerance)), percentage(difference, size)
+    return F.struct(
+        F.lit(name).alias("check_name"),
+        source_value.alias("source_value"),
+        target_value.alias("target_value"),
+        difference.alias("difference"),
+        difference_pct.alias("difference_pct"),
+        is_match.alias("is_match"),
+    )
+
+
 def _portable_text(df: DataFrame, name: str) -> Column:
     value = present(df, name)
     match df.schema[name].dataType:

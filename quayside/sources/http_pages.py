@@ -36,11 +36,17 @@ class FetchError(RuntimeError):
 
 
 def http_transport(headers: Mapping[str, str] | None = None) -> Transport:
-    """HTTP GET with fixed headers. Pass credentials here, since URLs are stored with the answers."""
+    """HTTP GET with fixed headers, which are not passed on to the target of a redirect.
+
+    Put credentials into the headers, since URLs are stored with the answers.
+    """
 
     def get(request: Mapping[str, Any], timeout: float) -> tuple[int, str]:
+        message = Request(request["url"])
+        for name, value in (headers or {}).items():
+            message.add_unredirected_header(name, value)
         try:
-            response = urlopen(Request(request["url"], headers=dict(headers or {})), timeout=timeout)
+            response = urlopen(message, timeout=timeout)
         except HTTPError as refusal:
             response = refusal
         with response:

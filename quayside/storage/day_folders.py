@@ -34,7 +34,8 @@ def day_of_path(path: Column) -> Column:
 
 def by_day(rows: DataFrame) -> DataFrameWriter:
     """A Parquet writer that files ``rows`` under their ``landed_on``."""
-    year, month, day = (part(LANDED_ON).cast("string") for part in (F.year, F.month, F.dayofmonth))
+    landed_on = F.coalesce(LANDED_ON, F.raise_error(f"a row has no {LANDED_ON}"))
+    year, month, day = (part(landed_on).cast("string") for part in (F.year, F.month, F.dayofmonth))
     labels = {"year": F.lpad(year, 4, "0"), "month": F.lpad(month, 2, "0"), "day": F.lpad(day, 2, "0")}
     if clashes := [name for name in rows.columns if name.lower() in labels]:
         raise ValueError(f"rename the columns {clashes}: the day folders use those names")
@@ -64,12 +65,16 @@ class DayFolders:
 
     def days(self, first: date = date.min, last: date = date.max) -> list[date]:
         """The days from ``first`` to ``last`` that have a folder. Other months are not listed."""
-        root, found = Folder(self.spark, self.path), []
-        for year in _numbered(root, ""):
-            for month in _numbered(root, f"year={year:04d}") if first.year <= year <= last.year else ():
-                if (first.year, first.month) <= (year, month) <= (last.year, last.month):
-                    found += [date(year, month, day) for day in _numbered(root, f"year={year:04d}/month={month:02d}")]
-        return [day for day in found if first <= day <= last]
+        root = Folder(self.spark, self.path)
+        years = [year for year in _numbered(root, "") if first.year <= year <= last.year]
+        months = [date(year, month, 1) for year in years for month in _numbered(root, f"year={year:04d}")]
+        days = [
+            month.replace(day=day)
+            for month in months
+            if first.replace(day=1) <= month <= last
+            for day in _numbered(root, f"year={month.year:04d}/month={month.month:02d}")
+        ]
+        return [day for day in days if first <= day <= last]
 
     def read(self, schema: StructType | str, days: Collection[date] | None = None) -> DataFrame:
         """The rows of all days, or of the existing ``days``; no other day's files are opened.

@@ -119,6 +119,7 @@ def test_only_passing_faults_are_retried(outcomes, expected):
 
 def test_the_http_transport_sends_headers_and_returns_error_bodies(monkeypatch):
     def urlopen(request, timeout):
+        assert not request.headers, "these would follow a redirect to another host"
         body = io.BytesIO(f"{request.get_header('Accept')} {timeout} \N{SNOWMAN}".encode())
         if request.full_url.endswith("missing"):
             raise HTTPError(request.full_url, 404, "Not Found", Message(), body)

@@ -74,6 +74,12 @@ def test_drifted_schemas_are_widened_and_a_conflict_names_its_column(run, table)
         run.landing.read("feed")
 
 
+def test_rows_without_a_day_are_refused(run, delivery):
+    with pytest.raises(Exception, match="a row has no landed_on"):
+        run.landing.land("feed", delivery((1, FIRST), (2, None)), run.time)
+    assert run.landing.days("feed") == []
+
+
 def test_columns_named_like_the_day_folders_are_refused(run, table):
     with pytest.raises(ValueError, match="Month"):
         run.landing.land("feed", Delivery("test", table("Month int, landed_on date")), run.time)

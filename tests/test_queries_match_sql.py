@@ -1,5 +1,8 @@
 """Every query that has a SQL statement returns exactly its rows, columns and types."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from quayside.queries import (
@@ -16,7 +19,7 @@ from quayside.queries import (
     streams,
 )
 from quayside.queries.statements import statement
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 STATED_QUERIES = [
     (ingestion.ingest_customers_api, "landed_api_customers"),
@@ -94,6 +97,20 @@ STATED_QUERIES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, folder, request):
+    """The selected comparisons, run several at a time because each alone leaves most cores idle."""
+
+    def compare(query, sql_name):
+        result = query(spark, folder)
+        assert_matches_sql(result, statement(sql_name), folder)
+        assert not re.search("Cartesian|NestedLoop|EvalPython", plan_of(result))
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {case["query"]: pool.submit(compare, **case) for case in selected}
+
+
 @pytest.mark.parametrize(("query", "sql_name"), STATED_QUERIES, ids=[query.__name__ for query, _ in STATED_QUERIES])
-def test_query_returns_what_its_sql_states(spark, folder, query, sql_name):
-    assert_matches_sql(query(spark, folder), statement(sql_name), folder)
+def test_query_returns_what_its_sql_states(comparisons, query, sql_name):
+    comparisons[query].result()
