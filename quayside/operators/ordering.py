@@ -1,13 +1,17 @@
 """Ranks, running totals and exact quantiles of tables too large to sort in one task."""
 
 from collections.abc import Mapping, Sequence
+from decimal import localcontext
 from fractions import Fraction
+from itertools import accumulate
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from quayside.functions.columns import named, present
+from quayside.session import small_table
 from quayside.storage.scratch import materialize
 
 
@@ -27,21 +31,14 @@ def running_totals(df: DataFrame, order_by: Sequence[Column | str], totals: Mapp
 
     Rows are cut into ranges, which are written out so that they cannot shift under a retry.
     Each range is summed on its own and offset by the totals of the ranges before it. Only those
-    totals, one row per shuffle partition, meet in one place.
+    totals, one row per shuffle partition, are collected and broadcast.
     """
     ranges = df.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id())
     ranges = materialize(ranges, "ranges")
     sums = ranges.groupBy("_range").agg(*[F.sum(value).alias(name) for name, value in totals.items()])
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    every = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = sums.select(
-        "_range",
-        *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in totals],
-        *[F.sum(name).over(every).alias(f"{name}_overall") for name in totals],
-    )
     within = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        ranges.join(F.broadcast(offsets), "_range")
+        ranges.join(F.broadcast(_offsets(sums)), "_range")
         .withColumns({name: F.col(name) + F.sum(value).over(within) for name, value in totals.items()})
         .drop("_range")
     )
@@ -70,3 +67,17 @@ def top_per_group(df: DataFrame, groups: Sequence[str], order_by: Sequence[Colum
     """
     rank = F.row_number().over(Window.partitionBy(*map(named, groups)).orderBy(*order_by))
     return df.withColumn("rank_no", rank).where(F.col("rank_no") <= count)
+
+
+def _offsets(sums: DataFrame) -> DataFrame:
+    """Turn the sums of each range into the sums of all earlier ranges and of all ranges."""
+    rows = sorted(sums.collect())
+    range_field, *fields = sums.schema
+    with localcontext(prec=38):
+        running = [list(accumulate((row[field.name] for row in rows), initial=0)) for field in fields]
+    offsets = [
+        (row[0], *(totals[place] for totals in running), *(totals[-1] for totals in running))
+        for place, row in enumerate(rows)
+    ]
+    overall = [StructField(f"{field.name}_overall", field.dataType) for field in fields]
+    return small_table(sums.sparkSession, offsets, StructType([range_field, *fields, *overall]))

@@ -8,12 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.dates import hours, week_start
 from quayside.retail.model import AMOUNT_ALLOWED
+from quayside.session import session_settings
 from quayside.storage.versioned import VersionedTable
 from quayside.streaming.runner import Progress
 
 _SLIDE_HOURS = 6
 _PERIOD_HOURS = 24
 _VERSION = ["transaction_id", "updated_at"]
+# Rows are counted before the shuffle, so state per time slot stays small at any volume.
+_FEW_STATE_STORES = {"spark.sql.shuffle.partitions": "4"}
 
 
 def watch_quality(
@@ -43,7 +46,8 @@ def watch_quality(
         alert = F.col("failed_count") * alert_share.denominator > F.col("total_count") * alert_share.numerator
         table.write(periods.withColumn("alert", alert), label)
 
-    return progress.for_each_batch(slots, store_periods, "complete")
+    with session_settings(transactions.sparkSession, _FEW_STATE_STORES):
+        return progress.for_each_batch(slots, store_periods, "complete")
 
 
 class LoadConfirmation:
