@@ -16,7 +16,7 @@ from quayside.plans.refresh import daily_revenue_store
 from quayside.plans.release import Release
 from quayside.plans.text_feed import cleanse_uploads
 from quayside.quality.gate import QualityGateError
-from quayside.queries import curation
+from quayside.queries import curation, revenue, streams
 from quayside.queries.statements import statement, with_shared_views
 from quayside.retail.model import DAILY_REVENUE_TABLE, FACT_TABLE
 from quayside.retail.tables import SCHEMAS
@@ -41,6 +41,16 @@ def test_the_daily_run_loads_what_all_feeds_together_imply(spark, folder, tmp_pa
     assert_rows(curation.daily_run_end_to_end(spark, folder), run_sql(expected, str(tmp_path)))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [curation.daily_run_end_to_end, streams.stream_fact_upsert, revenue.customer_revenue_ranking],
+)
+def test_empty_feeds_give_empty_results(spark, folder, tmp_path, query):
+    for name in SCHEMAS:
+        pq.write_table(pq.read_schema(f"{folder}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
+    assert query(spark, str(tmp_path)).collect() == []
+
+
 def test_a_blocked_run_publishes_and_loads_nothing(spark, run):
     warehouse = ParquetWarehouse(run.path("warehouse"))
     job = DailyRun(feeds=feeds_with(spark, sale(1), sale(2, amount="-5")), warehouses={"bi": warehouse})
