@@ -36,15 +36,19 @@ def field_drift(responses: DataFrame) -> DataFrame:
     )
 
 
-def missing_pages(responses: DataFrame) -> DataFrame:
-    """Each ``endpoint`` and ``page_no`` that was asked for on a day without one usable answer."""
-    last_reason = F.max_by("reason", F.struct("fetched_at", "response_id"))
+def troubled_pages(responses: DataFrame) -> DataFrame:
+    """Each day's ``endpoint`` and ``page_no`` with a failed attempt; ``is_missing`` if none succeeded."""
+    failed_at = F.when(F.col("reason").isNotNull(), F.struct("fetched_at", "response_id"))
     return (
         with_documents(responses)
         .groupBy(F.to_date("fetched_at").alias("fetch_date"), "endpoint", "page_no")
-        .agg(F.count("*").alias("attempts"), F.count("reason").alias("failures"), last_reason.alias("last_reason"))
-        .where(F.col("failures") == F.col("attempts"))
-        .drop("failures")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count("reason").alias("failures"),
+            F.max_by("reason", failed_at).alias("last_reason"),
+        )
+        .where(F.col("failures") > 0)
+        .withColumn("is_missing", F.col("failures") == F.col("attempts"))
     )
 
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators.sizing import hot_keys
-from quayside.quality.api_health import field_drift, missing_pages
+from quayside.quality.api_health import field_drift, troubled_pages
 from quayside.quality.monitors import arrival_lags, daily_volume, distribution_drift
 from quayside.quality.profiling import explain_repeated_keys, profile_columns
 from quayside.queries.common import landed_transactions
@@ -49,5 +49,5 @@ def api_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def api_page_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """The pages and lookups that a day's fetch never obtained, whose customers are therefore missing."""
-    return missing_pages(read_table(spark, folder, "customer_api_responses"))
+    """The pages and lookups that failed in a day's fetch, and whether a retry made up for it."""
+    return troubled_pages(read_table(spark, folder, "customer_api_responses"))

@@ -7,7 +7,8 @@ WITH judged AS (
     FROM customer_api_responses
 )
 SELECT fetched_at::DATE AS fetch_date, endpoint, page_no, count(*) AS attempts,
-       last(reason ORDER BY fetched_at, response_id) AS last_reason
+       count(reason) AS failures, any_value(reason ORDER BY fetched_at DESC, response_id DESC) AS last_reason,
+       bool_and(reason IS NOT NULL) AS is_missing
 FROM judged
 GROUP BY 1, 2, 3
-HAVING bool_and(reason IS NOT NULL)
+HAVING failures > 0

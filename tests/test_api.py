@@ -11,7 +11,9 @@ import pytest
 
 from quayside.operators.fields import spread_fields
 from quayside.plans.ingest import ApiSource, ingest_api, ingest_responses
+from quayside.quality.api_health import troubled_pages
 from quayside.queries import ingestion
+from quayside.retail.tables import SCHEMAS
 from quayside.sources import http_pages
 from quayside.sources.http_pages import FetchError, fetch_pages, page_requests, with_retries
 from quayside.sources.json_responses import flatten_objects, widen_leaves
@@ -65,6 +67,15 @@ def test_all_keys_are_landed_and_unusable_responses_reported(table, run):
     assert (run.landing.read("people").count(), run.landing.read_rejects("people").count()) == (1, 1)
 
 
+def test_a_page_is_missing_only_if_every_attempt_failed(table, run):
+    attempts = [(1, 429, "{}"), (1, 200, "[]"), (2, None, None), (2, 200, "[{"), (3, 200, "[]")]
+    rows = [(number, "crm", page, run.time, *answer) for number, (page, *answer) in enumerate(attempts)]
+    assert_rows(
+        troubled_pages(table(SCHEMAS["customer_api_responses"], *rows)).drop("fetch_date", "endpoint"),
+        [(1, 2, 1, "refused with status 429", False), (2, 2, 2, "not valid JSON", True)],
+    )
+
+
 def test_a_failed_fetch_raises_and_a_retry_asks_only_for_what_failed(spark, run, tmp_path):
     calls = tmp_path / "calls.log"
 
