@@ -27,6 +27,10 @@ class Folder:
         """Whether the folder, or the entry ``name`` in it, exists."""
         return self._file_system.exists(self._at(name))
 
+    def address(self, name: str = "") -> str:
+        """The full address of the folder or of an entry, with its file system's scheme."""
+        return self._file_system.makeQualified(self._at(name)).toString()
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted entries of the folder, except those that start with a dot or an underscore."""
         if not self.exists(subfolder):
@@ -52,9 +56,13 @@ class Folder:
 
     def write_json(self, name: str, document: Any) -> None:
         """Store a JSON document, replacing an earlier one of that name."""
+        self.write_bytes(name, to_json(document).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Store a small file, replacing an earlier one of that name."""
         stream = self._file_system.create(self._at(name), True)
         try:
-            stream.write(to_json(document).encode())
+            stream.write(content)
         finally:
             stream.close()
 

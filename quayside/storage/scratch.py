@@ -24,6 +24,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_scope.get() or _shared_root(spark)}/{purpose}-{uuid4().hex[:16]}"
 
 
+def lasting_path(spark: SparkSession, purpose: str) -> str:
+    """As :func:`scratch_path`, for something that must outlive the current :func:`scratch_scope`."""
+    return f"{_shared_root(spark)}/{purpose}-{uuid4().hex[:16]}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables that a block makes once it has succeeded, as a stream must per batch."""
