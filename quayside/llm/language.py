@@ -71,7 +71,8 @@ def fit_language_model(
     kernels with the landmarks, and only those numbers are collected.
     """
     labelled = examples.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
-    chosen = balanced_sample(labelled.select("doc_id", F.col(label).cast("string").alias("label")), "label", max_examples)
+    labels = labelled.select("doc_id", F.col(label).cast("string").alias("label"))
+    chosen = balanced_sample(labels, "label", max_examples)
     with scratch_scope(examples.sparkSession):
         sample = materialize(texts_of(labelled, chosen).where(F.col("text").rlike(r"\p{L}")), "language-examples")
         strings = _landmark_strings(sample, landmarks)

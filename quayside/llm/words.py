@@ -64,7 +64,7 @@ def blocks(parts: Iterable[Window], max_windows: int = 4096) -> Iterator["Block"
 
 
 class Block:
-    """Windows laid end to end, each after four spaces, with one space after the last."""
+    """Windows laid end to end, each after four spaces, with three after the last."""
 
     def __init__(self, parts: Sequence[Window]):
         self.windows = parts
@@ -72,7 +72,7 @@ class Block:
         self.owners = np.array(owners)
         self.lengths = np.fromiter(map(len, texts), np.int64, len(texts))
         self.bounds = np.concatenate([[0], np.cumsum(self.lengths + len(_PADDING))])
-        self.codes = np.frombuffer(f"{_PADDING}{_PADDING.join(texts)} ".encode("utf-32-le"), np.uint32)
+        self.codes = np.frombuffer(_PADDING.join(["", *texts, ""])[:-1].encode("utf-32-le"), np.uint32)
 
     def __len__(self) -> int:
         return len(self.windows)
@@ -89,12 +89,12 @@ class Block:
 
     @cached_property
     def character_rows(self) -> np.ndarray:
-        """The window of each character. The space that follows a window counts as its own."""
-        return np.concatenate([[0], np.repeat(np.arange(len(self)), np.diff(self.bounds))])
+        """The window of each character. The three spaces that follow a window count as its own."""
+        return np.concatenate([[0, 0, 0], np.repeat(np.arange(len(self)), np.diff(self.bounds))])
 
     def kind_counts(self) -> np.ndarray:
         """How many characters of each kind each window has."""
-        cells = self.character_rows[1:] * len(Kind) + self.kinds[1:]
+        cells = (self.character_rows * len(Kind) + self.kinds)[len(_PADDING) - 1 :]
         counts = np.bincount(cells, minlength=len(self) * len(Kind)).reshape(len(self), len(Kind))
         counts[:, Kind.SPACE] -= len(_PADDING)
         return counts

@@ -1,11 +1,14 @@
 """Slow, plain versions of the corpus operators."""
 
+import os
 import re
 from collections.abc import Iterable, Mapping
+from functools import cache
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import xxhash
+from tokenizers import Tokenizer
 
 
 def simhash(weighted_terms: Iterable[tuple[str, int]]) -> int:
@@ -85,3 +88,19 @@ def best_fit_loads(lengths: Iterable[int], capacity: int) -> list[int]:
         else:
             loads.append(length)
     return sorted(loads)
+
+
+@cache
+def library_tokenizer() -> Tokenizer:
+    """The default vocabulary in the tokenizers library."""
+    return Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+
+
+def library_ids(texts: Iterable[str | None]) -> list[list[int]]:
+    """The ids that the library gives each text."""
+    return [library_tokenizer().encode(text or "", add_special_tokens=False).ids for text in texts]
+
+
+def packed(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return np.array(ids, "<u4").tobytes()
