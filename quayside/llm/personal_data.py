@@ -22,8 +22,6 @@ from quayside.storage.scratch import materialize, scratch_scope
 
 _FEATURE_BUCKETS = 1 << 15
 _FEATURES_PER_SPAN = 5
-# What is believed of a labeler before any vote is seen. One that names a harmless form is the more specific.
-_PRIOR_RELIABILITY = {"for": 0.85, "against": 0.92}
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 _EVIDENCE = pa.list_(pa.struct([("votes", pa.list_(pa.int8())), ("features", pa.list_(pa.int32()))]))
 
@@ -82,7 +80,8 @@ def fit_span_classifier(docs: DataFrame, max_examples: int = 50_000) -> SpanClas
         patterns = sorted(counted.groupBy("votes").sum("count").collect())
         examples = balanced_sample(counted.drop("count"), "votes", max_examples).toArrow()
     votes = np.array([pattern for pattern, _ in patterns]).reshape(len(patterns), len(LABELERS))
-    reliabilities = estimate_reliabilities(votes, np.array([count for _, count in patterns]))
+    priors = np.array([labeler.prior for labeler in LABELERS.values()])
+    reliabilities = estimate_reliabilities(votes, np.array([count for _, count in patterns]), priors)
     example_votes = as_matrix(examples["votes"], len(LABELERS)).astype(float)
     weights = _train(example_votes, as_matrix(examples["features"], _FEATURES_PER_SPAN), _log_odds(reliabilities))
     return SpanClassifier(dict(zip(LABELERS, reliabilities.tolist(), strict=True)), *weights)
@@ -98,14 +97,13 @@ def redact(docs: DataFrame, classifier: SpanClassifier) -> DataFrame:
     return docs.withColumns(changes)
 
 
-def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
     """How often each labeler is right when it votes, from patterns of votes of 1, 0 and -1 and their counts.
 
     The prior weighs as ten votes and a twentieth of the labeler's own. Without it, a labeler that
     mostly votes alone would be pinned down by its few meetings with others, however many votes it cast.
     """
     cast = counts @ np.abs(votes)
-    prior = np.where(counts @ votes < 0, _PRIOR_RELIABILITY["against"], _PRIOR_RELIABILITY["for"])
     prior_votes, reliabilities = 10 + cast / 20, prior
     for _ in range(200):
         personal = sigmoid(votes @ _log_odds(reliabilities))
@@ -129,7 +127,7 @@ def _train(votes: np.ndarray, features: np.ndarray, label_weights: np.ndarray) -
 
 
 def _votes(found: Candidate) -> list[int]:
-    return [labeler(found) for labeler in LABELERS.values()]
+    return [labeler.vote * labeler.applies(found) for labeler in LABELERS.values()]
 
 
 def _features(found: Candidate) -> list[int]:

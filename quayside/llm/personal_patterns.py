@@ -12,7 +12,7 @@ import regex
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "number", "secret", "name")
 
-PERSONAL, ABSTAIN, HARMLESS = 1, 0, -1
+PERSONAL, HARMLESS = 1, -1
 
 _MAILBOX_BACKWARDS = regex.compile(r"(?r)[A-Za-z0-9._%+-]+")
 _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -30,20 +30,21 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 # Gazetteers: frequent given and family names, words that end names of places and bodies, and key prefixes.
 _GIVEN_NAMES = frozenset(
-    "ahmed alice ana andreas anna antonio barbara carlos carmen catherine charles claire daniel david elena elizabeth "
-    "emily emma fatima francisco hans isabel james jane javier jean jennifer john jose josé juan julia jürgen klaus "
-    "laura linda luis manuel maria marie maría mary michael michel mohammed monika nathalie olivia patricia paul peter "
-    "pierre priya richard robert sabine sarah sophie stefan susan thomas ursula wei william wolfgang".split()
+    "ahmed alice ana andreas anna antonio barbara carlos carmen catherine charles claire daniel david elena "
+    "elizabeth emily emma fatima francisco hans isabel james jane javier jean jennifer john jose josé juan julia "
+    "jürgen klaus laura linda luis manuel maria marie maría mary michael michel mohammed monika nathalie olivia "
+    "patricia paul peter pierre priya richard robert sabine sarah sophie stefan susan thomas ursula wei william "
+    "wolfgang".split()
 )
 _FAMILY_NAMES = frozenset(
-    "anderson becker bernard brown chen davis dubois durand fernández fischer garcia garcía gonzález johnson jones khan "
-    "kim kumar lee leroy lópez martin martínez meyer miller moreau müller nguyen patel petit pérez rodríguez schmidt "
-    "schneider singh smith sánchez taylor wagner wang weber williams wilson zhang".split()
+    "anderson becker bernard brown chen davis dubois durand fernández fischer garcia garcía gonzález johnson "
+    "jones khan kim kumar lee leroy lópez martin martínez meyer miller moreau müller nguyen patel petit pérez "
+    "rodríguez schmidt schneider singh smith sánchez taylor wagner wang weber williams wilson zhang".split()
 )
 _PLACES_AND_BODIES = frozenset(
-    "agency association avenue bank city college commons company corporation council county court department foundation "
-    "group institute island kingdom lake licence license ministry museum office park republic river road school society "
-    "software states street union university".split()
+    "agency association avenue bank city college commons company corporation council county court department "
+    "foundation group institute island kingdom lake licence license ministry museum office park republic river "
+    "road school society software states street union university".split()
 )
 _KEY_PREFIXES = ("AKIA", "AIza", "ghp_", "gho_", "glpat-", "sk-", "sk_live_", "xoxb-", "xoxp-")
 
@@ -62,6 +63,7 @@ _COUNTER_CUES = frozenset(
     "build checksum commit digest doi ean hash invoice isbn issn order revision section serial sha sku timestamp "
     "tracking version".split()
 )
+_BEFORE_PLACES = frozenset(("at", "in", "near", "the"))
 
 
 class Span(NamedTuple):
@@ -81,6 +83,17 @@ class Candidate(NamedTuple):
     after: list[str]
 
 
+class Labeler(NamedTuple):
+    """Casts its ``vote`` on the candidates to which it ``applies``, and abstains on the others.
+
+    ``prior`` is how often it is believed to be right before any votes are seen.
+    """
+
+    applies: Callable[[Candidate], bool]
+    vote: int
+    prior: float
+
+
 def base_spans(text: str) -> list[Span]:
     """The leftmost non-overlapping matches of each base kind that pass its test, by kind and start."""
     spans = list(_emails(text))
@@ -105,75 +118,74 @@ def candidates(text: str) -> Iterator[Candidate]:
         yield Candidate(span, text[span.start : span.end], before[-3:], after[:1])
 
 
-def _matches_base_pattern(found: Candidate) -> int:
-    return PERSONAL if found.span.kind in BASE_KINDS else ABSTAIN
+def _matches_base_pattern(found: Candidate) -> bool:
+    return found.span.kind in BASE_KINDS
 
 
-def _has_known_grouping(found: Candidate) -> int:
+def _has_known_grouping(found: Candidate) -> bool:
     fits = _GROUPED_LIKE_AN_ID.fullmatch(found.value) or _GROUPED_LIKE_A_CARD.fullmatch(found.value)
-    return PERSONAL if fits else ABSTAIN
+    return bool(fits) and not _follows_counter_cue(found)
 
 
-def _has_check_digit(found: Candidate) -> int:
+def _has_check_digit(found: Candidate) -> bool:
     digits = _digits(found.value) if found.span.kind in ("card", "number") else []
-    return PERSONAL if 13 <= len(digits) <= 19 and _passes_luhn(digits) else ABSTAIN
+    return 13 <= len(digits) <= 19 and _passes_luhn(digits)
 
 
-def _is_date_or_quantity(found: Candidate) -> int:
-    return HARMLESS if found.span.kind == "number" and _DATE_OR_QUANTITY.fullmatch(found.value) else ABSTAIN
+def _is_date_or_quantity(found: Candidate) -> bool:
+    return found.span.kind == "number" and bool(_DATE_OR_QUANTITY.fullmatch(found.value))
 
 
-def _is_monotonous(found: Candidate) -> int:
+def _is_monotonous(found: Candidate) -> bool:
     words = found.value.split()
-    repeats = len(set(words)) < len(words) if found.span.kind == "name" else len(set(found.value) - set(" .-")) <= 2
-    return HARMLESS if repeats else ABSTAIN
+    return len(set(words)) < len(words) if found.span.kind == "name" else len(set(found.value) - set(" .-")) <= 2
 
 
-def _has_given_name(found: Candidate) -> int:
-    return PERSONAL if _GIVEN_NAMES.intersection(_WORD.findall(found.value.lower())[:-1]) else ABSTAIN
+def _has_given_name(found: Candidate) -> bool:
+    return not _GIVEN_NAMES.isdisjoint(_WORD.findall(found.value.lower())[:-1])
 
 
-def _has_family_name(found: Candidate) -> int:
-    return PERSONAL if _FAMILY_NAMES.intersection(_WORD.findall(found.value.lower())[1:]) else ABSTAIN
+def _has_family_name(found: Candidate) -> bool:
+    return not _FAMILY_NAMES.isdisjoint(_WORD.findall(found.value.lower())[1:])
 
 
-def _names_place_or_body(found: Candidate) -> int:
-    return HARMLESS if _PLACES_AND_BODIES.intersection(found.value.lower().split()) else ABSTAIN
+def _names_place_or_body(found: Candidate) -> bool:
+    return not _PLACES_AND_BODIES.isdisjoint(found.value.lower().split())
 
 
-def _has_key_prefix(found: Candidate) -> int:
-    return PERSONAL if found.value.startswith(_KEY_PREFIXES) else ABSTAIN
+def _has_key_prefix(found: Candidate) -> bool:
+    return found.value.startswith(_KEY_PREFIXES)
 
 
-def _follows_cue(found: Candidate) -> int:
-    nearby = found.before
-    if found.span.kind == "name":
-        nearby = [*found.before[-1:], found.value.split()[0].lower()]
-    return PERSONAL if _CUE_WORDS[found.span.kind].intersection(nearby) else ABSTAIN
+def _follows_cue(found: Candidate) -> bool:
+    nearby = [*found.before[-1:], found.value.split()[0].lower()] if found.span.kind == "name" else found.before
+    return not _CUE_WORDS[found.span.kind].isdisjoint(nearby)
 
 
-def _follows_counter_cue(found: Candidate) -> int:
-    return HARMLESS if _COUNTER_CUES.intersection(found.before[-2:]) else ABSTAIN
+def _follows_counter_cue(found: Candidate) -> bool:
+    if found.span.kind == "name":
+        return not _BEFORE_PLACES.isdisjoint(found.before[-1:])
+    return not _COUNTER_CUES.isdisjoint(found.before[-2:])
 
 
-def _stands_in_plain_prose(found: Candidate) -> int:
+def _stands_in_plain_prose(found: Candidate) -> bool:
     marks = (_matches_base_pattern, _has_known_grouping, _has_given_name, _has_key_prefix, _follows_cue)
-    return ABSTAIN if any(mark(found) for mark in marks) else HARMLESS
-
-
-LABELERS: dict[str, Callable[[Candidate], int]] = {
-    "base pattern": _matches_base_pattern,
-    "known grouping": _has_known_grouping,
-    "check digit": _has_check_digit,
-    "date or quantity": _is_date_or_quantity,
-    "monotonous": _is_monotonous,
-    "given name": _has_given_name,
-    "family name": _has_family_name,
-    "place or body": _names_place_or_body,
-    "key prefix": _has_key_prefix,
-    "cue": _follows_cue,
-    "counter-cue": _follows_counter_cue,
-    "plain prose": _stands_in_plain_prose,
+    return not any(mark(found) for mark in marks)
+
+
+LABELERS = {
+    "base pattern": Labeler(_matches_base_pattern, PERSONAL, 0.95),
+    "known grouping": Labeler(_has_known_grouping, PERSONAL, 0.85),
+    "check digit": Labeler(_has_check_digit, PERSONAL, 0.85),
+    "date or quantity": Labeler(_is_date_or_quantity, HARMLESS, 0.95),
+    "monotonous": Labeler(_is_monotonous, HARMLESS, 0.99),
+    "given name": Labeler(_has_given_name, PERSONAL, 0.85),
+    "family name": Labeler(_has_family_name, PERSONAL, 0.8),
+    "place or body": Labeler(_names_place_or_body, HARMLESS, 0.97),
+    "key prefix": Labeler(_has_key_prefix, PERSONAL, 0.95),
+    "cue": Labeler(_follows_cue, PERSONAL, 0.85),
+    "counter-cue": Labeler(_follows_counter_cue, HARMLESS, 0.9),
+    "plain prose": Labeler(_stands_in_plain_prose, HARMLESS, 0.9),
 }
 
 
