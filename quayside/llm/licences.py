@@ -59,8 +59,8 @@ class LicenceClassifier:
         """An array with a struct for each paragraph that more likely than not states a licence.
 
         It has the paragraph's ``start`` and ``end`` in code points, the likeliest ``family`` and its
-        ``probability``. ``template_overlap`` is the share of the best template's words and word pairs that
-        the paragraph holds, and ``licence`` names that template's licence if the share is 0.8 or more.
+        ``probability``. ``template_overlap`` is the share of the best template's word pairs that the
+        paragraph holds, and ``licence`` names that template's licence if the share is 0.8 or more.
         """
         fields = "start: int, end: int, family: string, probability: double, licence: string, template_overlap: double"
         return batched(self._scan_batch, text, f"array<struct<{fields}>>")
@@ -143,7 +143,9 @@ def _wordings(licence: Licence) -> list[str]:
 
 @cache
 def _templates(licence: Licence) -> list[set]:
-    return [_terms(wording) for wording in (*licence.names, *_fixed_wordings(licence))]
+    """The word pairs of each wording, or its only word."""
+    wordings = (_WORD.findall(wording.lower()) for wording in (*licence.names, *_fixed_wordings(licence)))
+    return [set(pairwise(words)) or set(words) for words in wordings]
 
 
 def _terms(text: str) -> set:
