@@ -15,7 +15,7 @@ from quayside.llm.words import Block, blocks, buckets, mixed, windows
 
 _BUCKET_BITS = 19
 _DIMENSIONS = 8
-_STEMS = (3, 4, 5, 7)
+_STEMS = (3, 5, 7)
 _WIDTHS = (1, 2, 3)
 _FILTERS_PER_WIDTH = 8
 _REACH = max(_WIDTHS)
@@ -74,10 +74,10 @@ class TextCnn:
         return np.ascontiguousarray(patches), np.cumsum(counts + gap) - counts - gap, places
 
 
-def train_text_cnn(texts: Sequence[str], targets: np.ndarray, steps: int = 300, batch_size: int = 32) -> TextCnn:
+def train_text_cnn(texts: Sequence[str], targets: np.ndarray, steps: int = 250, batch_size: int = 32) -> TextCnn:
     """Train on texts with targets of both 0 and 1. The same input gives the same network."""
     random = np.random.default_rng(0)
-    encoded = _encoded(texts)
+    encoded = encode_words(texts)
     network = _initial_network(encoded, targets, random)
     dense = ("filters", "filter_bias", "output", "output_bias")
     optimizers = {name: Adam(getattr(network, name), _DENSE_RATE) for name in dense}
@@ -93,6 +93,15 @@ def train_text_cnn(texts: Sequence[str], targets: np.ndarray, steps: int = 300,
     return network
 
 
+def encode_words(texts: Sequence[str]) -> list[np.ndarray]:
+    """For each text, a row of embedding buckets for each of its words."""
+    words, counts = [], np.zeros(len(texts), np.int64)
+    for block in blocks(windows(texts, _WINDOW)):
+        words.append(_word_buckets(block).astype(np.int32))
+        np.add.at(counts, block.owners, block.word_counts)
+    return np.split(np.concatenate(words), np.cumsum(counts)[:-1])
+
+
 def _initial_network(encoded: Sequence[np.ndarray], targets: np.ndarray, random: np.random.Generator) -> TextCnn:
     """Start one embedding dimension at each bucket's log-count ratio (Wang and Manning, 2012).
 
@@ -108,7 +117,7 @@ def _initial_network(encoded: Sequence[np.ndarray], targets: np.ndarray, random:
     embeddings[:, 0] = np.log(positive / negative).clip(0) / 2
     filters = random.normal(0, 0.1, _live_taps().shape).astype(np.float32) * _live_taps()
     filters[:, 0] += 0.5
-    return TextCnn(embeddings, filters, np.zeros(len(filters)), np.full(len(filters), 0.1), np.array([-2.0]))
+    return TextCnn(embeddings, filters, np.full(len(filters), 0.1), np.full(len(filters), 0.1), np.array([-2.0]))
 
 
 def _live_taps() -> np.ndarray:
@@ -116,14 +125,6 @@ def _live_taps() -> np.ndarray:
     return np.arange(_REACH * _DIMENSIONS) < widths[:, None] * _DIMENSIONS
 
 
-def _encoded(texts: Sequence[str]) -> list[np.ndarray]:
-    words, counts = [], np.zeros(len(texts), np.int64)
-    for block in blocks(windows(texts, _WINDOW)):
-        words.append(_word_buckets(block).astype(np.int32))
-        np.add.at(counts, block.owners, block.word_counts)
-    return np.split(np.concatenate(words), np.cumsum(counts)[:-1])
-
-
 def _word_buckets(block: Block) -> np.ndarray:
     """A row of buckets for each word. The whole word has two, so that one collision cannot pass for it."""
     whole = block.word_hashes()

@@ -36,7 +36,7 @@ class ToxicityModel:
     prior: float
 
     def score(self, text: Column | str) -> Column:
-        """The chance that each whole text is toxic. Null counts as empty, and equal texts score alike."""
+        """From 0 to 1, how likely each whole text is toxic. Null counts as empty, and equal texts score alike."""
 
         def score_batch(values: pa.Array) -> pa.Array:
             if self.network is None:
@@ -55,12 +55,13 @@ def fit_toxicity_model(
     label: str = "toxic",
     max_examples: int = 6000,
     max_characters: int = 20_000_000,
+    miss_cost: float = 3.0,
 ) -> ToxicityModel:
     """Learn from labels of 0 and 1; null labels and those of unknown documents are ignored.
 
     The sample holds at most ``max_examples`` whole texts of ``max_characters`` in all, and copies
     of a text count once. Thresholds come from a quarter of it that a first network has not seen.
-    The final network then learns from all of it.
+    They weigh a missed toxic text as ``miss_cost`` false alarms. The final network learns from all of it.
     """
     chosen = balanced_sample(binary_labels(docs, labels, label), "label", max_examples)
     texts, targets, populations = _examples(texts_of(docs, chosen), max_characters)
@@ -74,7 +75,8 @@ def fit_toxicity_model(
     if len(set(targets[unseen])) == 2:
         logits = train_text_cnn(texts[~unseen], targets[~unseen]).logits(texts[unseen])
         spoken = np.eye(len(neutral))[languages.predict(texts[unseen])[0]]
-        thresholds, slope = calibrate_thresholds(logits, spoken, targets[unseen], prior)
+        costed = miss_cost * prior / (miss_cost * prior + 1 - prior)
+        thresholds, slope = calibrate_thresholds(logits, spoken, targets[unseen], costed)
     return ToxicityModel(train_text_cnn(texts, targets), languages, thresholds, slope, prior)
 
 
@@ -83,12 +85,12 @@ def calibrate_thresholds(
 ) -> tuple[np.ndarray, float]:
     """Platt scaling with one slope, and an intercept for each column of the indicator matrix ``spoken``.
 
-    Examples are weighted back to the share ``prior`` of toxic texts. A language with few examples
-    stays near the common threshold.
+    Examples are weighted so that toxic texts have the share ``prior``. A language with few
+    examples stays near the common threshold.
     """
     weights = (np.array([1 - prior, prior]) * len(targets) / np.bincount(targets))[targets]
     inputs = np.column_stack([logits, np.ones(len(logits)), spoken])
-    penalty = np.concatenate([[1, 1e-6], np.full(spoken.shape[1], 0.5)])
+    penalty = np.concatenate([[1, 1e-6], np.full(spoken.shape[1], 0.2)])
     slope, common, *offsets = fit_logistic(inputs, targets, penalty, weights)
     slope = max(float(slope), 1e-3)
     return -(common + np.array(offsets)) / slope, slope
