@@ -132,8 +132,8 @@ class _ArrayMemory:
         entries = self._entries.take(slots, axis=0)
         if len(missed := np.flatnonzero(entries[:, 0] != keys)):
             unknown, places = np.unique(keys[missed], return_inverse=True)
-            entries[missed] = np.array([(key, self._function(*divmod(key, 1 << 32))) for key in unknown.tolist()])[places]
-            self._entries[slots[missed]] = entries[missed]
+            computed = np.array([(key, self._function(*divmod(key, 1 << 32))) for key in unknown.tolist()])
+            entries[missed] = self._entries[slots[missed]] = computed[places]
         return entries[:, 1]
 
 

@@ -173,8 +173,8 @@ def _exhaustive(
         if len(batch) >= k:
             to_beat = np.maximum(to_beat, np.partition(scores, -k, axis=1)[:, [-k]])
         rows, columns = np.nonzero((scores >= to_beat) & (scores > -np.inf))
-        vec_ids, list_ids = batch["vec_id"].take(columns), batch["list_id"].take(columns)
-        yield pa.record_batch({"query_id": rows, "vec_id": vec_ids, "score": scores[rows, columns], "list_id": list_ids})
+        found, lists = batch["vec_id"].take(columns), batch["list_id"].take(columns)
+        yield pa.record_batch({"query_id": rows, "vec_id": found, "score": scores[rows, columns], "list_id": lists})
 
 
 def _in_small_batches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
