@@ -1,6 +1,4 @@
-"""Standardizing and matching text."""
-
-import re
+"""Standardizing text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,16 +22,3 @@ def digits_of(text: Column) -> Column:
 def words_of(text: Column) -> Column:
     """The runs of letters and digits in ``text``, in any script, with differences of case removed."""
     return F.regexp_extract_all(F.upper(F.lower(text)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-
-
-def java_pattern(pattern: str) -> str:
-    """``pattern`` without Python's group names, which Java does not accept."""
-    return re.sub(r"(?<!\\)\(\?P<\w+>", "(", pattern)
-
-
-def anchored(pattern: str) -> str:
-    """A Java pattern that must match from the first character but need not reach the last.
-
-    Classes such as ``\\w`` cover all scripts, and only a line feed ends a line.
-    """
-    return rf"(?Ud)\A(?:{java_pattern(pattern)})"

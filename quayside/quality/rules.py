@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import is_missing, present
-from quayside.functions.text import anchored
+from quayside.functions.patterns import matches_from_start
 
 ERROR = "ERROR"
 WARNING = "WARNING"
@@ -88,7 +88,7 @@ class Matches(RowRule):
     severity: str = field(default=WARNING, kw_only=True)
 
     def broken(self, df: DataFrame) -> Column:
-        return ~F.coalesce(present(df, self.column).cast("string").rlike(anchored(self.pattern)), F.lit(False))
+        return ~F.coalesce(matches_from_start(present(df, self.column).cast("string"), self.pattern), F.lit(False))
 
     def finding(self) -> str:
         return f"values in '{self.column}' don't match pattern '{self.pattern}'"

@@ -7,18 +7,21 @@ stops the others.
 import logging
 import math
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import batched
 
+import regex
 from pyspark.errors import IllegalArgumentException
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.functions.text import anchored, java_pattern
+from quayside.functions.patterns import anchored, heap_matcher, java_pattern, may_recurse
 from quayside.quality.rules import ERROR, Bound, HasParent, InRange, Matches, NotNull, Rule, Unique
 from quayside.quality.validation import validate
 from quayside.session import small_table
+from quayside.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +31,6 @@ RULE_TABLE = (
     " severity string"
 )
 
-MAX_RULES = 10_000
 _COMPARABLE = (T.NumericType, T.StringType, (T.DateType, T.TimestampType, T.TimestampNTZType))
 
 
@@ -36,15 +38,20 @@ class UnusableRuleError(ValueError):
     """A stored rule does not fit the datasets."""
 
 
-def run_stored_rules(rule_table: DataFrame, datasets: Mapping[str, DataFrame]) -> DataFrame:
+def run_stored_rules(rule_table: DataFrame, datasets: Mapping[str, DataFrame], chunk_size: int = 400) -> DataFrame:
     """One result per stored rule, with an ``outcome`` of PASS, FAIL or SKIPPED.
 
-    For a skipped rule, ``details`` gives the reason and the counts are null. The rule table is
-    configuration and is read whole; each dataset is then validated as one suite.
+    For a skipped rule, ``details`` gives the reason and the counts are null. Any number of rules
+    is read and evaluated ``chunk_size`` at a time, and those of one dataset in a chunk share its scan.
     """
-    rows = rule_table.take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"over {MAX_RULES} rules are too many for one job; run them dataset by dataset")
+    spark = rule_table.sparkSession
+    chunks = batched(rule_table.sortWithinPartitions("dataset", "column_name").toLocalIterator(), chunk_size)
+    first = _run_chunk(spark, next(chunks, ()), datasets)
+    others = (materialize(_run_chunk(spark, chunk, datasets), "rule-results") for chunk in chunks)
+    return reduce(DataFrame.unionByName, others, first)
+
+
+def _run_chunk(spark: SparkSession, rows: Sequence[Row], datasets: Mapping[str, DataFrame]) -> DataFrame:
     suites, skipped = defaultdict(dict), []
     for stored in rows:
         severity = ERROR if stored.severity is None else stored.severity
@@ -57,7 +64,7 @@ def run_stored_rules(rule_table: DataFrame, datasets: Mapping[str, DataFrame]) -
             suites[stored.dataset][stored.rule_id] = rule
     columns = "rule_id bigint, dataset string, rule_name string, severity string, details string"
     counts = {"passed": "boolean", "failed_count": "bigint", "total_count": "bigint", "pass_rate": "double"}
-    not_run = small_table(rule_table.sparkSession, skipped, columns)
+    not_run = small_table(spark, skipped, columns)
     not_run = not_run.withColumns({name: F.lit(None).cast(data_type) for name, data_type in counts.items()})
     parts = [
         validate(datasets[name], list(rules.values()))
@@ -119,6 +126,8 @@ def _pattern(dataset: DataFrame, pattern: str | None) -> str:
     try:
         compile_pattern(java_pattern(pattern))
         compile_pattern(anchored(pattern))
-    except IllegalArgumentException:
+        if may_recurse(pattern):
+            heap_matcher(pattern)
+    except (IllegalArgumentException, regex.error):
         raise UnusableRuleError(f"'{pattern}' is not a valid pattern") from None
     return pattern

@@ -8,13 +8,14 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.functions.patterns import may_recurse
 from quayside.quality.gate import QualityGateError, QualityReport, summarize
 from quayside.quality.history import QualityHistory
 from quayside.quality.rules import WARNING, HasParent, InRange, Matches, NotNull, Satisfies, Unique
 from quayside.quality.screening import Screened, with_failed_rules, write_screened
 from quayside.quality.stored_rules import RULE_TABLE, run_stored_rules
 from quayside.quality.suggestions import as_rule_table, suggest_rules
-from quayside.quality.validation import validate
+from quayside.quality.validation import validate, validate_sample
 from quayside.queries import checks
 from quayside.queries.common import RUN_TIME
 from quayside.session import session_settings
@@ -194,3 +195,32 @@ def test_a_sample_is_fair_to_copies_and_does_not_depend_on_file_splits(spark, fo
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
         assert sorted(checks.sampled_validation(spark, folder).collect()) == results
     assert sorted(checks.sampled_validation(spark, folder, seed=1).collect()) != results
+
+
+def test_a_sample_depends_on_neither_file_names_nor_row_order(spark, tmp_path):
+    rows = spark.range(5000).selectExpr("id", "if(id % 3 = 0, NULL, id) AS customer")
+    rows.write.parquet(str(tmp_path / "one"))
+    rows.orderBy(F.desc("id")).write.parquet(str(tmp_path / "other"))
+    tables = [spark.read.parquet(str(tmp_path / name)) for name in ("one", "other")]
+    first, second = (validate_sample(stored, [NotNull("customer")], 0.1).first() for stored in tables)
+    assert first == second and abs(first.sample_count - 500) < 70
+
+
+def test_a_pattern_with_a_repeated_group_is_counted_on_long_text_and_stops_no_other_rule(table):
+    patterns = [r"(.|\n)*$", r"(?:a|\Q.\E|\n)+\z", r"(\p{Lower}|[\s&&[^ ]])*!", "a"]
+    rules = [(n, "sales", None, "note", "regex", {"regex_pattern": text}, None) for n, text in enumerate(patterns)]
+    notes = table("note string", ("a\n" * 200_000,), ("a\n" * 200_000 + "!",), ("",), (None,))
+    results = run_stored_rules(table(RULE_TABLE, *rules), {"sales": notes})
+    assert_rows(results.select("rule_id", "failed_count"), enumerate([1, 3, 3, 2]))
+
+
+def test_only_patterns_that_may_recurse_leave_the_jvm():
+    assert all(map(may_recurse, ["(a|b)*", "(a|b)+?", "(ab?){2,}", "(a|b){1,5000}", "((a|b){9}){9}", r"\R+", r"(\\)*"]))
+    assert not any(map(may_recurse, [r"^[\w.-]+@\w+\.\w+$", "(a|b)?", "(a|b)*+", r"(\d+\.){3}", r"\)*", "web|app"]))
+
+
+def test_a_suite_that_spans_several_chunks_gives_one_row_per_rule(table):
+    rules = [(n, "sales", None, "id", "range", {"max_val": float(n)}, None) for n in range(7)]
+    rules.append((7, "unknown", None, "id", "unique", None, None))
+    results = run_stored_rules(table(RULE_TABLE, *rules), {"sales": table("id int", (2,), (5,))}, chunk_size=3)
+    assert_rows(results.select("rule_id", "failed_count"), enumerate([2, 2, 1, 1, 1, 0, 0, None]))
