@@ -40,15 +40,16 @@ def _signals() -> list[Signal]:
     return [
         Signal("amount", _signed_log(F.col("transaction_amount")), ("product_id", "category"), 0.25),
         Signal("quantity", _signed_log(F.col("quantity")), ("product_id", "category"), 0.4),
-        Signal("spend", _signed_log(F.col("total_revenue")), ("customer_id",), 1.0),
+        Signal("spend", _signed_log(F.col("total_revenue")), ("customer_id", "region"), 1.0),
+        Signal("hour", F.hour("transaction_date") + F.minute("transaction_date") / 60, ("customer_id", "region"), 2.0),
         Signal("timing", days_until_recorded.cast("double"), (), 15.0),
     ]
 
 
 class AnomalyModel:
-    """Norms per product, category and customer, stored at ``path``.
+    """Norms per product, category, customer and region, stored at ``path``.
 
-    Sales need their ``category``, ``total_revenue``, ``updated_at`` and ``landed_on``.
+    Sales need their ``category``, ``region``, ``total_revenue``, ``updated_at`` and ``landed_on``.
     """
 
     def __init__(self, spark: SparkSession, path: str):

@@ -4,7 +4,7 @@ The model is two tables, of labels and of word weights. Training is a count and
 join, so neither the vocabulary nor the set of labels has to fit on one machine.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.text import words_of
@@ -19,18 +19,12 @@ class TextLabelModel:
         self.spark = spark
         self.path = path
 
-    def train(self, examples: DataFrame, text: str, label: str, smoothing: float = 0.1, noise: float = 0.005) -> None:
-        """Learn from labelled ``examples``, replacing the stored model.
-
-        A word is evidence only for the labels that account for over ``noise`` of its uses. So a
-        word that all labels use does not tie every text to every label.
-        """
+    def train(self, examples: DataFrame, text: str, label: str, smoothing: float = 0.1) -> None:
+        """Learn from labelled ``examples``, replacing the stored model. Every count of a word is kept."""
         counts = examples.select(F.col(label).alias("label"), F.explode(_distinct_words(text)).alias("word"))
         weighted = (
             counts.groupBy("label", "word")
             .count()
-            .withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("word")))
-            .where(F.col("share") > noise)
             .select("word", "label", _exact(F.log1p(F.col("count") / smoothing)).alias("weight"))
         )
         words = write_parquet(weighted, f"{self.path}/words")

@@ -13,8 +13,8 @@ from quayside.models.outliers import clipped_ranges
 from quayside.models.text_labels import TextLabelModel
 from quayside.quality.suggestions import as_rule_table, suggest_rules
 from quayside.queries.common import facts_with_customers, facts_with_products, landed_transactions, scratch_run
-from quayside.retail.model import current_rows
-from quayside.retail.tables import read_table
+from quayside.retail.model import current_facts, current_rows, dimensions_of
+from quayside.retail.tables import Feeds, read_table
 from quayside.sinks.parquet import write_parquet
 from quayside.storage.files import Folder
 from quayside.storage.scratch import materialize
@@ -73,8 +73,10 @@ def daily_volume_model(
 
 
 def transaction_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every current sale by how far it lies from the norms of its product and customer."""
-    sales = materialize(facts_with_products(spark, folder).drop("product_name"), "sales")
+    """Score every current sale by how far it lies from the norms of its product, customer and region."""
+    feeds = Feeds.in_folder(spark, folder)
+    facts = current_facts(feeds.transactions, dimensions_of(feeds))
+    sales = materialize(facts.drop("product_name", "customer_name"), "sales")
     model = AnomalyModel(spark, scratch_run(spark).path("models", "sale_norms"))
     model.train(sales)
     return model.score(sales)

@@ -1,7 +1,7 @@
 """Sketches stay within their error bounds, and models agree with brute force or held-out truth."""
 
 import math
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from functools import reduce
 
@@ -15,8 +15,9 @@ from quayside.models.outliers import clipped_ranges
 from quayside.models.text_labels import TextLabelModel
 from quayside.operators.sizing import hot_keys
 from quayside.queries import learning, monitoring, revenue
-from quayside.queries.common import facts_with_products
 from quayside.queries.statements import with_shared_views
+from quayside.retail.model import current_facts, dimensions_of
+from quayside.retail.tables import Feeds
 from quayside.storage.scratch import materialize
 from tests.brute_force import clipped
 from tests.support import assert_rows, run_sql
@@ -117,8 +118,33 @@ def test_unknown_texts_get_the_commonest_label_and_no_examples_give_none(spark,
     assert_rows(model.predict(texts, "name").select("predicted_label"), [(None,)] * 3)
 
 
+def test_a_word_that_hundreds_of_labels_share_still_counts(spark, table, tmp_path):
+    examples = [("lamp", f"light-{number}") for number in range(250)] + [("kite", "toys")] * 2
+    model = TextLabelModel(spark, str(tmp_path))
+    model.train(table("name string, label string", *examples), "name", "label")
+    assert model.predict(table("name string", ("lamp",)), "name").first().predicted_label == "light-0"
+
+
+def test_a_new_customer_is_judged_by_the_spend_and_hours_of_the_region(spark, table, tmp_path):
+    def sale(customer, region, revenue, hour):
+        sold_at = datetime(2024, 1, 1, hour)
+        return customer, region, None, None, None, None, revenue, sold_at, sold_at, sold_at.date()
+
+    schema = (
+        "customer_id long, region string, product_id long, category string, transaction_amount double, quantity int,"
+        " total_revenue double, transaction_date timestamp_ntz, updated_at timestamp_ntz, landed_on date"
+    )
+    usual = [sale(n, "Village", 5.0, 20) for n in range(10)] + [sale(n, "Port", 90_000.0, 3) for n in range(10, 20)]
+    model = AnomalyModel(spark, str(tmp_path))
+    model.train(table(schema, *usual))
+    new = table(schema, sale(21, "Port", 90_000.0, 3), sale(22, "Village", 90_000.0, 20), sale(23, "Village", 5.0, 3))
+    flagged = model.score(new).where("is_anomaly")
+    assert_rows(flagged.select("customer_id", "main_signal"), [(22, "spend"), (23, "hour")])
+
+
 def test_errors_planted_in_held_out_sales_are_caught_with_few_false_alarms(spark, data_dir, tmp_path):
-    sales = materialize(facts_with_products(spark, f"{data_dir}/sf0.01"), "sales")
+    feeds = Feeds.in_folder(spark, f"{data_dir}/sf0.01")
+    sales = materialize(current_facts(feeds.transactions, dimensions_of(feeds)), "sales")
     model = AnomalyModel(spark, str(tmp_path))
     model.train(sales.where("landed_on < DATE '2024-02-01'"))
     held_out = sales.where("month(landed_on) = 2 AND transaction_amount > 0 AND quantity > 0").dropna()
