@@ -8,4 +8,6 @@ WITH priced AS (
 )
 SELECT *, transaction_amount::DOUBLE / nullif(list_price, 0) AS ratio
 FROM priced
-WHERE transaction_amount > 0 AND list_price > 0 AND isfinite(list_price) AND ratio NOT BETWEEN 0.1 AND 10
+WHERE transaction_amount > 0 AND list_price > 0 AND isfinite(list_price)
+  AND coalesce(transaction_amount::DECIMAL(30, 10) * 10 NOT BETWEEN try_cast(list_price AS DECIMAL(30, 10))
+                                                                AND try_cast(list_price AS DECIMAL(30, 10)) * 100, true)

@@ -69,13 +69,16 @@ def facts_at_time_of_sale(feeds: Feeds) -> DataFrame:
 def sales_far_from_list_price(transactions: DataFrame, products: DataFrame, factor: int = 10) -> DataFrame:
     """The sales priced over ``factor`` times above or below their product's list price on that day.
 
-    Either the sale or the catalog is wrong. Only positive, finite prices are compared.
+    Either the sale or the catalog is wrong. Only positive, finite prices are compared, and as
+    decimals, so that a sale at exactly ``factor`` times or a ``factor``-th is not reported.
     """
     prices = snapshot_rows(products, "product_id", ["list_price"]).withColumnRenamed("landed_on", "listed_on")
     sales = current_sales(transactions).where(F.col("transaction_amount") > 0)
     ratio = F.try_divide("transaction_amount", F.when(F.col("list_price") > 0, finite(F.col("list_price"))))
+    amount, price = F.col("transaction_amount"), F.col("list_price").try_cast("decimal(30,10)")
+    is_far = F.coalesce((amount > price * factor) | (amount * factor < price), F.lit(True))
     return (
         lookup_as_of(sales, prices, "product_id", "listed_on", F.to_date("transaction_date"), transactions)
-        .where((ratio > factor) | (ratio < 1 / factor))
+        .where(ratio.isNotNull() & is_far)
         .select("transaction_id", "product_id", "transaction_amount", "list_price", "listed_on", ratio.alias("ratio"))
     )
