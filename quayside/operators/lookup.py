@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
 from quayside.functions.columns import named, quoted
-from quayside.operators.sizing import broadcast_limit, estimated_bytes, hot_keys, shuffle_partitions
+from quayside.operators.sizing import broadcast_limit, estimated_bytes, hot_values, is_broadcastable, shuffle_partitions
 
 _SALTS_PER_PARTITION = 8
 
@@ -37,6 +37,7 @@ def lookup(
     dimension_key: str | None = None,
     also: Column | None = None,
     skewed_like: DataFrame | None = None,
+    hot: list | None = None,
 ) -> DataFrame:
     """Add the dimension's other columns to the facts.
 
@@ -45,11 +46,12 @@ def lookup(
     A dimension under the session's broadcast threshold is broadcast by Spark, and a larger one
     is shuffled. For that case, ``skewed_like`` names the stored table that the facts came from.
     Its key column is scanned for hot keys, and the facts of those are salted over all tasks.
+    A caller that knows the ``hot`` keys already passes those instead.
     """
     keyed = dimension.withColumnRenamed(dimension_key or key, key).where(named(key).isNotNull())
-    if skewed_like is None or estimated_bytes(keyed) <= broadcast_limit(keyed):
-        return join_groups(facts, keyed, [key], also=also)
-    return _salted_join(facts, keyed, key, [row.key_value for row in hot_keys(skewed_like, [key]).collect()], also)
+    if skewed_like is not None and not is_broadcastable(keyed):
+        hot = hot_values(skewed_like, [key])[key]
+    return join_groups(facts, keyed, [key], also=also) if hot is None else _salted_join(facts, keyed, key, hot, also)
 
 
 def lookup_as_of(

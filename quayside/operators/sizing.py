@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import named
@@ -19,6 +19,11 @@ def broadcast_limit(df: DataFrame) -> int:
     return _sql_settings(df).autoBroadcastJoinThreshold()
 
 
+def is_broadcastable(df: DataFrame) -> bool:
+    """Whether Spark would broadcast the table in a join."""
+    return estimated_bytes(df) <= broadcast_limit(df)
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     """The number of partitions that a shuffle starts with in this session."""
     return _sql_settings(df).numShufflePartitions()
@@ -37,14 +42,7 @@ def hot_keys(df: DataFrame, columns: Sequence[str], share: float = 0.01) -> Data
     No value at ``share`` is missed, and none under 85% of it is reported. The columns need a
     common type.
     """
-    tracked, reported = ceil(100 / share), ceil(2 / share)
-    sketches = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.call_function("approx_top_k", named(name), F.lit(reported), F.lit(tracked)).alias("top"),
-        )
-        for name in columns
-    ]
+    sketches = [F.struct(F.lit(name).alias("column_name"), _commonest(name, share).alias("top")) for name in columns]
     return (
         df.agg(F.count("*").alias("total_rows"), F.array(*sketches).alias("sketches"))
         .select("total_rows", F.inline("sketches"))
@@ -53,5 +51,18 @@ def hot_keys(df: DataFrame, columns: Sequence[str], share: float = 0.01) -> Data
     )
 
 
+def hot_values(df: DataFrame, columns: Sequence[str], share: float = 0.01) -> dict[str, list]:
+    """The :func:`hot_keys` of columns of any types, as lists. They hold at most ``1.2 / share`` values each."""
+    total, *tops = df.agg(F.count("*"), *[_commonest(name, share) for name in columns]).first()
+    return {
+        name: [value for value, rows in top if value is not None and rows >= 0.9 * share * total]
+        for name, top in zip(columns, tops, strict=True)
+    }
+
+
+def _commonest(column: str, share: float) -> Column:
+    return F.call_function("approx_top_k", named(column), F.lit(ceil(2 / share)), F.lit(ceil(100 / share)))
+
+
 def _sql_settings(df: DataFrame):
     return df.sparkSession._jsparkSession.sessionState().conf()

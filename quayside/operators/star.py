@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from quayside.functions.numbers import TOTAL, mean_of
 from quayside.operators.lookup import lookup
+from quayside.operators.sizing import hot_values, is_broadcastable
 
 
 @dataclass(frozen=True)
 class Dimension:
     """A table of attributes, reached from the column ``foreign_key``.
 
-    That column may come from the sales or from an earlier dimension, which allows chains such
-    as order, customer, nation. ``key`` is the table's own name for it, if that differs.
+    ``key`` is the table's own name for that column, if it differs.
     """
 
     table: DataFrame
@@ -42,12 +42,12 @@ class StarModel:
         """The sales with the attributes of every dimension and their ``total_revenue``.
 
         ``source`` is the stored table that the sales came from, where hot keys are cheap to find.
+        It is scanned once for all dimensions that are too large to broadcast, and otherwise not at all.
         """
-        origin_of = {} if source is None else dict.fromkeys(source.columns, source)
-        for dimension in dimensions:
-            origin = origin_of.get(dimension.foreign_key)
-            sales = lookup(sales, dimension.table, dimension.foreign_key, dimension.key, skewed_like=origin)
-            origin_of = dict.fromkeys(dimension.table.columns, dimension.table) | origin_of
+        shuffled = [dimension.foreign_key for dimension in dimensions if not is_broadcastable(dimension.table)]
+        hot = hot_values(source, shuffled) if shuffled and source is not None else {}
+        for one in dimensions:
+            sales = lookup(sales, one.table, one.foreign_key, one.key, hot=hot.get(one.foreign_key))
         return sales.withColumn("total_revenue", self.revenue())
 
     def daily_revenue(self, facts: DataFrame) -> DataFrame:

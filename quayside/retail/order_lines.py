@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import AMOUNT, finite
+from quayside.operators.lookup import lookup
 from quayside.operators.star import Dimension, StarModel
 from quayside.operators.versions import keep_latest
 
@@ -27,11 +28,16 @@ def current_lines(lineitem: DataFrame) -> DataFrame:
 def order_dimensions(
     orders: DataFrame, customer: DataFrame, nation: DataFrame, region: DataFrame, part: DataFrame
 ) -> list[Dimension]:
-    """The chain from a line to its order's customer, nation and region, and the line's part."""
+    """A line's order with its customer's region, and its part.
+
+    The chain is joined from its small end, so the many lines are shuffled for two joins at most.
+    """
+    regions = region.select("r_regionkey", F.col("r_name").alias("region"))
+    nations = lookup(nation.select("n_nationkey", "n_regionkey"), regions, "n_regionkey", "r_regionkey")
+    buyers = lookup(customer.select("c_custkey", "c_nationkey"), nations, "c_nationkey", "n_nationkey")
+    placed = orders.select("o_orderkey", "o_custkey", "o_orderdate")
+    placed = lookup(placed, buyers.select("c_custkey", "region"), "o_custkey", "c_custkey")
     return [
-        Dimension(orders.select("o_orderkey", "o_custkey", "o_orderdate"), "l_orderkey", "o_orderkey"),
-        Dimension(customer.select("c_custkey", "c_nationkey"), "o_custkey", "c_custkey"),
-        Dimension(nation.select("n_nationkey", "n_regionkey"), "c_nationkey", "n_nationkey"),
-        Dimension(region.select("r_regionkey", F.col("r_name").alias("region")), "n_regionkey", "r_regionkey"),
+        Dimension(placed, "l_orderkey", "o_orderkey"),
         Dimension(part.select("p_partkey", F.col("p_type").alias("category")), "l_partkey", "p_partkey"),
     ]

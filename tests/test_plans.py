@@ -57,6 +57,16 @@ def test_results_are_the_same_with_large_dimensions(spark, folder, query, sql_na
         assert_matches_sql(query(spark, folder), statement(sql_name), folder)
 
 
+@pytest.mark.parametrize("query", [revenue.star_fact, revenue.order_lines_daily_revenue])
+def test_one_scan_finds_the_hot_keys_for_all_large_dimensions(spark, folder, query, monkeypatch):
+    scans, frame = [], type(spark.range(0))
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda df: scans.append(plan_of(df).count("FileScan")) or collect(df))
+    with session_settings(spark, AS_IF_LARGE):
+        query(spark, folder)
+    assert scans == [1]
+
+
 def test_versions_are_reduced_before_their_only_shuffle(spark, folder):
     above, below = plan_of(cleansing.dedup_latest(spark, folder)).split("Exchange")
     assert "partial_max" in below and "Window" not in above
