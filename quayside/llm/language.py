@@ -93,7 +93,7 @@ def keep_identified(
 ) -> DataFrame:
     """The documents that score ``min_score`` or more for one of ``languages``, by default any learned one.
 
-    Null, empty and letterless texts go. Each row is judged on its own and keeps all its columns.
+    Undetermined texts go. Each row is judged on its own and keeps all its columns.
     """
     found = model.identify("text")
     wanted = list(model.languages if languages is None else languages)

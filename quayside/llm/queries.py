@@ -19,7 +19,7 @@ from quayside.llm.personal_data import fit_span_classifier
 from quayside.llm.personal_patterns import BASE_KINDS
 from quayside.llm.quality import PASS_SCORE, QualityRanker, fit_ranker_to_labels, score_quality
 from quayside.llm.simhash import as_hex
-from quayside.llm.toxicity import TOXIC_SCORE, fit_toxicity_model
+from quayside.llm.toxicity import TOXIC_SCORE, fit_and_score
 from quayside.operators.sizing import use_all_cores
 
 
@@ -87,10 +87,10 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity score of every document, and whether it counts as toxic. A fifth are held out."""
-    examples = read_documents(spark, folder).where(~_held_out(5, 0))
-    model = fit_toxicity_model(examples, _labels(spark, folder), fit_language_model(examples))
-    scored = _all_documents(spark, folder).select("doc_id", _held_out(5, 0), model.score("text").alias("score"))
-    return scored.select("*", _predicted(TOXIC_SCORE))
+    trainable = ~_held_out(5, 0)
+    languages = fit_language_model(read_documents(spark, folder).where(trainable))
+    _, scored = fit_and_score(_all_documents(spark, folder), _labels(spark, folder).where(trainable), languages)
+    return scored.select("doc_id", _held_out(5, 0), "score", _predicted(TOXIC_SCORE))
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

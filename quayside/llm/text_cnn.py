@@ -75,13 +75,13 @@ class TextCnn:
 
 
 def train_text_cnn(texts: Sequence[str], targets: np.ndarray, steps: int = 250, batch_size: int = 32) -> TextCnn:
-    """Train on texts with targets of both 0 and 1. The same input gives the same network."""
+    """Train on texts with targets of 0 and 1, repeatably. Without any text, all logits are negative."""
     random = np.random.default_rng(0)
     encoded = encode_words(texts)
     network = _initial_network(encoded, targets, random)
     dense = ("filters", "filter_bias", "output", "output_bias")
     optimizers = {name: Adam(getattr(network, name), _DENSE_RATE) for name in dense}
-    for _ in range(steps):
+    for _ in range(steps if encoded else 0):
         batch = random.integers(len(encoded), size=batch_size)
         touched, gradient = network.gradients([encoded[row] for row in batch], targets[batch])
         np.subtract.at(network.embeddings, touched, (_EMBEDDING_RATE * gradient.embeddings).astype(np.float32))
@@ -95,11 +95,11 @@ def train_text_cnn(texts: Sequence[str], targets: np.ndarray, steps: int = 250,
 
 def encode_words(texts: Sequence[str]) -> list[np.ndarray]:
     """For each text, a row of embedding buckets for each of its words."""
-    words, counts = [], np.zeros(len(texts), np.int64)
+    words, counts = [np.empty((0, 2 + len(_STEMS)), np.int32)], np.zeros(len(texts), np.int64)
     for block in blocks(windows(texts, _WINDOW)):
         words.append(_word_buckets(block).astype(np.int32))
         np.add.at(counts, block.owners, block.word_counts)
-    return np.split(np.concatenate(words), np.cumsum(counts)[:-1])
+    return np.split(np.concatenate(words), np.cumsum(counts))[:-1]
 
 
 def _initial_network(encoded: Sequence[np.ndarray], targets: np.ndarray, random: np.random.Generator) -> TextCnn:
@@ -110,7 +110,7 @@ def _initial_network(encoded: Sequence[np.ndarray], targets: np.ndarray, random:
     counts = np.zeros((2, 1 << _BUCKET_BITS), np.float32)
     for words, target in zip(encoded, targets, strict=True):
         counts[target, words.ravel()] += 1
-    share = targets.mean()
+    share = (targets.sum() + 1) / (len(targets) + 2)
     positive = np.maximum(counts[1] - 1, 0) / share + _SMOOTHING / share
     negative = counts[0] / (1 - share) + _SMOOTHING / share
     embeddings = np.zeros((1 << _BUCKET_BITS, _DIMENSIONS), np.float32)

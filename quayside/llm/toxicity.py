@@ -4,51 +4,57 @@ The network sees far more examples of some languages than of others, so the same
 mean the same in each. The language is identified from the text; a score depends on nothing else.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import as_texts, batched
+from quayside.llm.batches import as_structs, as_texts, batched
 from quayside.llm.language import LanguageModel
 from quayside.llm.text_cnn import TextCnn, train_text_cnn
 from quayside.llm.training import balanced_sample, binary_labels, fit_logistic, sigmoid, texts_of
+from quayside.session import small_table
 from quayside.storage.scratch import materialize, scratch_scope
 
 TOXIC_SCORE = 0.5
 
-_CALIBRATION_EVERY = 4
+# One label in so many is never trained on, so that even a small corpus has some to calibrate with.
+_RESERVED_EVERY = 5
+# Logits are counted on this grid, so their histogram has at most 1,025 rows per language and label.
+_LOGIT_LIMIT, _LOGIT_STEP = 32, 1 / 16
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A ``network`` and, for each of the ``languages`` and for none, the logit that scores one half.
+    """A ``network`` and, for each of the ``languages`` and then for none, the logit that scores one half."""
 
-    ``network`` is None if the examples had only one label or none. Every text then gets ``prior``.
-    """
-
-    network: TextCnn | None
+    network: TextCnn
     languages: LanguageModel
-    thresholds: np.ndarray
-    slope: float
-    prior: float
+    thresholds: tuple[float, ...]
+    slope: float = 1.0
 
     def score(self, text: Column | str) -> Column:
         """From 0 to 1, how likely each whole text is toxic. Null counts as empty, and equal texts score alike."""
+        return self.calibrated(self.response(text))
 
-        def score_batch(values: pa.Array) -> pa.Array:
-            if self.network is None:
-                return pa.array(np.full(len(values), self.prior))
+    def response(self, text: Column | str) -> Column:
+        """A struct of the network's ``logit`` and the number of the text's ``language``."""
+
+        def respond(values: pa.Array) -> pa.Array:
             texts = as_texts(values)
-            margins = self.network.logits(texts) - self.thresholds[self.languages.predict(texts)[0]]
-            return pa.array(sigmoid(self.slope * margins))
+            return as_structs(logit=self.network.logits(texts), language=self.languages.predict(texts)[0])
+
+        return batched(respond, text, "logit double, language long")
 
-        return batched(score_batch, text, "double")
+    def calibrated(self, response: Column) -> Column:
+        """The score of a :meth:`response`."""
+        margin = response["logit"] - F.lit(list(self.thresholds))[response["language"]]
+        return 1 / (1 + F.exp(-self.slope * margin))
 
 
-def fit_toxicity_model(
+def fit_and_score(
     docs: DataFrame,
     labels: DataFrame,
     languages: LanguageModel,
@@ -56,59 +62,64 @@ def fit_toxicity_model(
     max_examples: int = 6000,
     max_characters: int = 20_000_000,
     miss_cost: float = 3.0,
-) -> ToxicityModel:
-    """Learn from labels of 0 and 1; null labels and those of unknown documents are ignored.
+) -> tuple[ToxicityModel, DataFrame]:
+    """A model learned from labels of 0 and 1, and the ``doc_id`` and ``score`` of every row of ``docs``.
 
-    The sample holds at most ``max_examples`` whole texts of ``max_characters`` in all, and copies
-    of a text count once. Thresholds come from a quarter of it that a first network has not seen.
-    They weigh a missed toxic text as ``miss_cost`` false alarms. The final network learns from all of it.
+    The network is trained on at most ``max_examples`` whole texts of ``max_characters`` in all. It
+    then reads the corpus once. Thresholds come from all labelled documents that it was not trained
+    on, and weigh a missed toxic text as ``miss_cost`` false alarms.
+
+    Null labels and those of unknown documents are ignored; without any label, nothing is toxic.
+    Repeated rows stay repeated, other columns are left out and no rows give no rows.
     """
-    chosen = balanced_sample(binary_labels(docs, labels, label), "label", max_examples)
-    texts, targets, populations = _examples(texts_of(docs, chosen), max_characters)
-    prior = float((populations[1] + 0.1) / (populations.sum() + 1))
-    neutral = np.zeros(len(languages.languages) + 1)
-    if len(set(targets)) < 2:
-        return ToxicityModel(None, languages, neutral, 1.0, prior)
-    place_in_class = np.where(targets == 1, np.cumsum(targets), np.cumsum(1 - targets))
-    unseen = place_in_class % _CALIBRATION_EVERY == 0
-    thresholds, slope = neutral, 1.0
-    if len(set(targets[unseen])) == 2:
-        logits = train_text_cnn(texts[~unseen], targets[~unseen]).logits(texts[unseen])
-        spoken = np.eye(len(neutral))[languages.predict(texts[unseen])[0]]
-        costed = miss_cost * prior / (miss_cost * prior + 1 - prior)
-        thresholds, slope = calibrate_thresholds(logits, spoken, targets[unseen], costed)
-    return ToxicityModel(train_text_cnn(texts, targets), languages, thresholds, slope, prior)
+    labels = binary_labels(docs, labels, label)
+    trainable = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(_RESERVED_EVERY)) != 0)
+    network, seen = _trained(texts_of(docs, balanced_sample(trainable, "label", max_examples)), max_characters)
+    model = ToxicityModel(network, languages, (0.0,) * (len(languages.languages) + 1))
+    responses = materialize(docs.select("doc_id", model.response("text").alias("response")), "toxicity-logits")
+    unseen = responses.distinct().join(labels.join(F.broadcast(seen), "doc_id", "left_anti"), "doc_id")
+    totals = dict(labels.groupBy("label").count().collect())
+    model = _with_thresholds(model, unseen, np.array([totals.get(0, 0), miss_cost * totals.get(1, 0)]))
+    return model, responses.select("doc_id", model.calibrated(F.col("response")).alias("score"))
 
 
 def calibrate_thresholds(
-    logits: np.ndarray, spoken: np.ndarray, targets: np.ndarray, prior: float
-) -> tuple[np.ndarray, float]:
-    """Platt scaling with one slope, and an intercept for each column of the indicator matrix ``spoken``.
+    logits: np.ndarray, spoken: np.ndarray, targets: np.ndarray, weights: np.ndarray
+) -> tuple[tuple[float, ...], float]:
+    """Weighted Platt scaling with one slope, and an intercept for each column of the indicator matrix ``spoken``.
 
-    Examples are weighted so that toxic texts have the share ``prior``. A language with few
-    examples stays near the common threshold.
+    A language with few examples stays near the common threshold. A few imagined examples that
+    agree with the network keep that near the network's own when all languages have few.
     """
-    weights = (np.array([1 - prior, prior]) * len(targets) / np.bincount(targets))[targets]
-    inputs = np.column_stack([logits, np.ones(len(logits)), spoken])
-    penalty = np.concatenate([[1, 1e-6], np.full(spoken.shape[1], 0.2)])
-    slope, common, *offsets = fit_logistic(inputs, targets, penalty, weights)
-    slope = max(float(slope), 1e-3)
-    return -(common + np.array(offsets)) / slope, slope
-
-
-def _examples(sample: DataFrame, max_characters: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct texts that fit the bound, their labels, and how many of all labels are 0 and 1."""
-    populations, fitting = np.zeros(2), []
+    anchors = np.array([-4.0, -1.0, 1.0, 4.0])
+    inputs = np.column_stack([[*logits, *anchors], np.ones(len(logits) + 4), np.pad(spoken, ((0, 4), (0, 0)))])
+    penalty = np.concatenate([[1e-3, 1e-3], np.full(spoken.shape[1], 0.5)])
+    fitted = fit_logistic(inputs, np.append(targets, sigmoid(anchors)), penalty, np.append(weights, np.full(4, 2)))
+    slope = max(float(fitted[0]), 1e-3)
+    return tuple((-(fitted[1] + fitted[2:]) / slope).tolist()), slope
+
+
+def _with_thresholds(model: ToxicityModel, unseen: DataFrame, stakes: np.ndarray) -> ToxicityModel:
+    """Calibrate on the histogram of labelled responses, with the two labels weighing as their ``stakes``."""
+    limited = F.greatest(F.least("response.logit", F.lit(_LOGIT_LIMIT)), F.lit(-_LOGIT_LIMIT))
+    counted = unseen.groupBy(F.rint(limited / _LOGIT_STEP).cast("int"), "response.language", "label").count()
+    steps, languages, targets, counts = np.array(sorted(counted.collect()), int).reshape(-1, 4).T
+    weights = counts * counts.sum() * stakes[targets] / (stakes.sum() * np.bincount(targets, counts)[targets])
+    spoken = np.eye(len(model.thresholds))[languages]
+    thresholds, slope = calibrate_thresholds(steps * _LOGIT_STEP, spoken, targets, weights)
+    return replace(model, thresholds=thresholds, slope=slope)
+
+
+def _trained(sample: DataFrame, max_characters: int) -> tuple[TextCnn, DataFrame]:
+    """A network trained on the distinct texts that fit the bound, and the ids of their documents."""
+    fitting = []
     with scratch_scope(sample.sparkSession):
         sample = materialize(sample.fillna({"text": ""}), "toxicity-examples")
-        for turn, label, population, length in sorted(
-            sample.select("turn", "label", "population", F.length("text")).collect()
-        ):
-            populations[label] = population
+        for _, doc_id, length in sorted(sample.select("turn", "doc_id", F.length("text")).collect()):
             if length <= max_characters:
-                fitting.append(turn)
+                fitting.append((doc_id,))
                 max_characters -= length
-        turns = sample.sparkSession.createDataFrame(pa.table({"turn": pa.array(fitting, pa.float64())}))
-        rows = sample.join(F.broadcast(turns), "turn", "left_semi").toArrow().sort_by("turn")
-    distinct = dict.fromkeys(zip(as_texts(rows["text"]), rows["label"].to_pylist(), strict=True))
-    return np.array([text for text, _ in distinct], object), np.array([label for _, label in distinct]), populations
+        seen = small_table(sample.sparkSession, fitting, "doc_id long")
+        rows = sample.join(F.broadcast(seen), "doc_id", "left_semi").toArrow().sort_by("turn")
+    examples = dict.fromkeys(zip(as_texts(rows["text"]), rows["label"].to_pylist(), strict=True))
+    return train_text_cnn([text for text, _ in examples], np.array([label for _, label in examples], int)), seen

@@ -9,8 +9,9 @@ import pytest
 from quayside.llm import queries
 from quayside.llm.language import fit_language_model
 from quayside.llm.text_cnn import encode_words, train_text_cnn
-from quayside.llm.toxicity import calibrate_thresholds, fit_toxicity_model
-from tests.llm.corpus import ODD_ROWS, PROSE, VERY_LONG
+from quayside.llm.toxicity import calibrate_thresholds, fit_and_score
+from tests.llm.corpus import PROSE, VERY_LONG
+from tests.support import assert_rows
 
 
 @pytest.fixture(scope="module")
@@ -52,16 +53,22 @@ def test_gradients_match_finite_differences(network, name):
 def test_a_language_whose_logits_run_low_gets_a_lower_threshold():
     targets, language = np.arange(800) % 2, np.arange(800) // 400
     logits = 6 * targets - 4 * language + np.random.default_rng(0).normal(size=800)
-    thresholds, _ = calibrate_thresholds(logits, np.eye(3)[language], targets, 0.5)
+    thresholds, _ = calibrate_thresholds(logits, np.eye(3)[language], targets, np.ones(800))
     assert thresholds == pytest.approx([3, -1, 1], abs=0.7)
 
 
-def test_odd_rows_can_be_learned_from_and_scored(odd, table):
-    languages = fit_language_model(odd)
-    for labelled in ([(5, 1), (5, 1), (1, 0), (2, None), (7, 0), (99, 1), (None, 1)], [(5, 0)], []):
-        model = fit_toxicity_model(odd, table("doc_id long, toxic int", *labelled), languages, max_characters=1000)
-        scores = odd.select("doc_id", model.score("text")).collect()
-        score_of = dict(scores)
-        assert len(scores) == len(ODD_ROWS) and all(0 <= score <= 1 for _, score in scores)
-        assert score_of[1] == score_of[2] < 0.5 and (score_of[6] >= 0.5) == ((5, 1) in labelled)
-    assert odd.limit(0).select(model.score("text")).collect() == []
+@pytest.mark.parametrize(
+    "labelled", [[(5, 1), (5, 1), (6, 1), (1, 0), (3, 0), (4, 0), (2, None), (7, 0), (99, 1), (None, 1)], [(5, 0)], []]
+)
+def test_odd_rows_can_be_learned_from_and_scored(odd, table, labelled):
+    labels = table("doc_id long, toxic int", *labelled)
+    model, scores = fit_and_score(odd, labels, fit_language_model(odd), max_characters=1000)
+    score_of = dict(scores.collect())
+    assert all(0 <= score <= 1 for score in score_of.values())
+    assert score_of[1] == score_of[2] < 0.5 and (score_of[6] >= 0.5) == ((5, 1) in labelled)
+    assert_rows(scores, odd.select("doc_id", model.score("text")).collect())
+
+
+def test_no_documents_give_no_scores(odd, table):
+    nothing = odd.limit(0)
+    assert fit_and_score(nothing, table("doc_id long, toxic int", (1, 1)), fit_language_model(nothing))[1].isEmpty()
