@@ -4,14 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ByteType
 
 from quayside.functions.columns import named
 from quayside.functions.parsing import common_type
 
-MAX_COLUMNS = 1000
-OTHER_FIELDS = "_other_fields"
-_ALWAYS_PROMOTED = 100
-_COMMON_SHARE = 0.01
+# The metadata key that marks a column whose type was inferred, and may differ in the next delivery.
+INFERRED = "inferred"
+# Parquet has no type for a column without values. This one is never inferred for anything else.
+NO_VALUES = ByteType()
 
 
 def typed_text(text: Column, type_name: Column) -> Column:
@@ -19,37 +20,26 @@ def typed_text(text: Column, type_name: Column) -> Column:
     return F.struct(text.alias("text"), type_name.alias("type"))
 
 
-def spread_fields(
-    df: DataFrame, fields: str, reserved: Sequence[str] = (), max_columns: int = MAX_COLUMNS
-) -> DataFrame:
-    """Replace a map of :func:`typed_text` values with one column per key, typed to fit all rows.
+def spread_fields(df: DataFrame, fields: str, reserved: Sequence[str] = ()) -> DataFrame:
+    """Replace a map of :func:`typed_text` values with a column for every key, typed to fit all rows.
 
-    Spark's column names ignore case, so a name that is taken gets a numbered suffix. The schema
-    is bounded, since every column costs in every row: after the hundred commonest keys come only
-    those a hundredth as common as the first, up to ``max_columns``. The rest stay together in the
-    map ``_other_fields``, so nothing is lost. ``df`` is read twice and should be a stored table.
+    Commoner keys come first. Spark's column names ignore case, so a name that is taken gets a
+    numbered suffix. ``df`` is read twice and should be a stored table.
     """
     found = (
         df.select(F.posexplode(fields))
         .groupBy("key")
         .agg(F.count("*").alias("rows"), F.min("pos").alias("pos"), common_type(F.col("value.type")).alias("type"))
-        .orderBy(F.desc("rows"), "pos", "key")
-        .take(max_columns + 1)
+        .collect()
     )
-    promoted = [
-        field
-        for rank, field in enumerate(found[:max_columns])
-        if rank < _ALWAYS_PROMOTED or field.rows >= _COMMON_SHARE * found[0].rows
-    ]
     kept = [name for name in df.columns if name != fields]
-    taken = {name.lower() for name in (*kept, *reserved, OTHER_FIELDS, "_metadata", "")}
+    taken = {name.lower() for name in (*kept, *reserved, "_metadata", "")}
     columns = [
-        F.col(fields)[field.key]["text"].try_cast(field.type or "string").alias(_claim(field.key, taken))
-        for field in promoted
+        F.col(fields)[field.key]["text"]
+        .try_cast(field.type or NO_VALUES)
+        .alias(_claim(field.key, taken), metadata={INFERRED: True})
+        for field in sorted(found, key=lambda field: (-field.rows, field.pos, field.key))
     ]
-    if len(promoted) < len(found):
-        rest = F.map_filter(fields, lambda key, _: ~key.isin([field.key for field in promoted]))
-        columns.append(F.transform_values(rest, lambda _, value: value["text"]).alias(OTHER_FIELDS))
     return df.select(*map(named, kept), *columns)
 
 

@@ -4,7 +4,7 @@ A landing day and a streaming batch are applied in the same way. Each carries a
 label that has been applied changes nothing. Batches may come in any order.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quayside.functions.dates import is_one_of, week_start
 from quayside.operators.lookup import join_groups
 from quayside.operators.star import Dimension
+from quayside.operators.versions import keep_latest
 from quayside.plans.run import Run
 from quayside.retail.model import (
     DAILY_REVENUE_TABLE,
@@ -27,74 +28,107 @@ from quayside.retail.model import (
     dimensions_of,
     sale_versions,
 )
-from quayside.retail.tables import SALE_COLUMNS, SALE_CONTENT, TRANSACTION, Feeds
+from quayside.retail.tables import SALE_COLUMNS, SALE_CONTENT, Feeds
 from quayside.session import side_by_side
 from quayside.storage.commits import CommitLog
 from quayside.storage.scratch import materialize, materialize_and_measure, scratch_scope
-from quayside.storage.versioned import VersionedTable, partition_name
+from quayside.storage.versioned import FOLD, LayeredTable, VersionedTable, partition_name
 
 _KEY = ["transaction_id"]
 
 
 class FactStore:
-    """One stored fact per transaction, partitioned by the week of the sale."""
+    """One stored fact per transaction, partitioned by the week of the sale.
 
-    def __init__(self, spark: SparkSession, path: str, dimensions: Sequence[Dimension]):
+    An update writes only the facts that it changes, as a new layer with a higher ``update_no``.
+    A sale that leaves a date leaves a row there that ``is_gone``. So the facts of any date, or of
+    any id, can be resolved from its own rows alone.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, dimensions: Sequence[Dimension] = ()):
         self.dimensions = dimensions
-        self.table = VersionedTable(spark, path, week_start("transaction_date"))
+        self.table = LayeredTable(spark, path, week_start("transaction_date"), _resolved)
 
     def read(self) -> DataFrame:
         """The current facts."""
-        return self.table.read().select(*FACT_COLUMNS)
+        return self.table.current().select(*FACT_COLUMNS)
+
+    def read_dates(self, dates: Collection[date | None], weeks: Collection[str]) -> DataFrame:
+        """The current facts of ``dates``, which lie in the partitions ``weeks``."""
+        return _resolved(self.table.read(weeks).where(is_one_of(F.to_date("transaction_date"), dates)))
 
     def apply(self, transactions: DataFrame, label: str) -> None:
         """Take in the versions among ``transactions`` that beat the stored ones."""
-        applied = self.table.labels()
-        if not applied:
-            self.table.write(current_facts(transactions, self.dimensions), label)
-        elif label not in applied:
-            with scratch_scope(self.table.spark):
-                self._rewrite(self._winning_versions(transactions), label)
+        self._update(label, lambda: self._winners(_offered(transactions)), transactions)
+
+    def apply_days(self, landed: DataFrame, days: Collection[date], label: str) -> None:
+        """Take in landing ``days`` that are new or have changed; ``landed`` is all that is landed now.
+
+        Where a stored version is no longer landed, the other days are searched for the one it displaced.
+        """
+        self._update(label, lambda: self._winners_after_relanding(landed, days), landed)
 
     def apply_dimensions(self, label: str) -> None:
         """Correct the facts whose customer or product has changed, or has arrived since they did."""
-        if label not in self.table.labels():
-            with scratch_scope(self.table.spark):
-                self._rewrite(self._outdated_facts(), label)
-
-    def _rewrite(self, changes: DataFrame, label: str) -> None:
-        """Rewrite only the weeks that a change enters or leaves, and note them and its dates."""
-        places = F.array_union(_places("transaction_date"), _places("previous_date"))
-        changes, touched = materialize_and_measure(changes, "fact-changes", places)
-        weeks = sorted({place.week for place in touched})
-        unchanged = join_groups(self.table.read(weeks), changes.select(*_KEY), _KEY, "left_anti")
-        rows = unchanged.unionByName(SALES.facts(sale_versions(changes), self.dimensions, source=changes))
-        self.table.write(rows, label, weeks, {"weeks": weeks, "dates": [place.date for place in touched]})
-
-    def _winning_versions(self, transactions: DataFrame) -> DataFrame:
-        """The incoming versions that change the fact, each with the date that its sale had before.
+        self._update(label, self._outdated_facts)
+
+    def _update(self, label: str, find_changes: Callable[[], DataFrame], first_load: DataFrame | None = None) -> None:
+        with self.table.as_writer(), scratch_scope(self.table.spark):
+            applied = self.table.labels()
+            if not applied and first_load is not None:
+                self.table.write(_marked(current_facts(first_load, self.dimensions), 0, is_gone=False), label)
+            elif label not in applied:
+                self._append(find_changes(), len(applied), label)
+
+    def _append(self, changes: DataFrame, number: int, label: str) -> None:
+        """Store changes from a ``stored`` version to the ``latest``, and note the dates they enter or leave."""
+        touched = F.array_union(_places("latest"), _places("stored"))
+        changes, places = materialize_and_measure(changes, "fact-changes", touched)
+        latest, stored = F.col("latest"), F.col("stored")
+        sales = changes.where(latest.isNotNull()).select(*_KEY, "latest.*")
+        old_time, new_time = (version["transaction_date"] for version in (stored, latest))
+        stays = latest.isNotNull() & F.to_date(new_time).eqNullSafe(F.to_date(old_time))
+        gone = changes.where(stored.isNotNull() & ~stays).select(*_KEY, old_time.alias("transaction_date"))
+        facts = _marked(SALES.facts(sales, self.dimensions, source=sales), number, is_gone=False)
+        rows = facts.unionByName(_marked(gone, number, is_gone=True), allowMissingColumns=True)
+        notes = {"weeks": sorted({place.week for place in places}), "dates": [place.date for place in places]}
+        self.table.append(rows, label, notes)
+
+    def _winners(self, offers: DataFrame, relanded: Collection[date] = ()) -> DataFrame:
+        """The changes that the offered versions make. Stored versions from ``relanded`` days no longer compete.
 
         Stored files outside the batch's range of ids are skipped, and a small batch is broadcast.
         """
-        key, version = F.col("transaction_id"), F.struct(*VERSION_ORDER, *SALE_CONTENT)
-        id_range = F.struct(F.min(key), F.max(key))
-        incoming, (lowest, highest) = materialize_and_measure(sale_versions(transactions), "incoming", id_range)
-        stored = sale_versions(self.table.read()).where(key.isNull() | key.between(F.lit(lowest), F.lit(highest)))
-        rivals = join_groups(stored, incoming.select(key).distinct(), _KEY, "left_semi")
+        key = F.col("transaction_id")
+        offers, (lowest, highest) = materialize_and_measure(offers, "incoming", F.struct(F.min(key), F.max(key)))
+        in_range = self.table.read().where(key.isNull() | key.between(F.lit(lowest), F.lit(highest)))
+        versions = in_range.select(*sale_versions(in_range).columns, "update_no", "is_gone")
+        rivals = _resolved(join_groups(versions, offers.select(key).distinct(), _KEY, "left_semi"))
+        still_offered = F.when(~is_one_of(F.col("landed_on"), relanded), _version())
         return (
-            incoming.unionByName(rivals.withColumn("stored", version), allowMissingColumns=True)
-            .groupBy(*_KEY)
-            .agg(F.max(version).alias("latest"), F.max("stored").alias("stored"))
+            rivals.select(key, still_offered.alias("offered"), _version().alias("stored"))
+            .unionByName(offers, allowMissingColumns=True)
+            .groupBy(key)
+            .agg(F.max("offered").alias("latest"), F.max("stored").alias("stored"))
             .where(~F.col("latest").eqNullSafe(F.col("stored")))
-            .select(*_KEY, "latest.*", F.coalesce("stored", "latest")["transaction_date"].alias("previous_date"))
         )
 
+    def _winners_after_relanding(self, landed: DataFrame, days: Collection[date]) -> DataFrame:
+        in_days = is_one_of(F.col("landed_on"), days)
+        offers = _offered(landed.where(in_days))
+        lost = _offered(self.table.read().where(in_days)).subtract(offers).select(*_KEY).distinct()
+        lost, any_lost = materialize_and_measure(lost, "withdrawn-ids", F.count("*") > 0)
+        if any_lost:
+            displaced = _offered(join_groups(landed.where(~in_days), lost, _KEY, "left_semi"))
+            offers = offers.union(displaced).unionByName(lost, allowMissingColumns=True)
+        return self._winners(offers, days)
+
     def _outdated_facts(self) -> DataFrame:
-        stored = self.table.read()
         derived = [name for name in FACT_COLUMNS if name not in SALE_COLUMNS]
-        sales = stored.withColumn("before", F.struct(*derived)).drop(*derived)
-        outdated = SALES.facts(sales, self.dimensions, source=stored).where(F.struct(*derived) != F.col("before"))
-        return sale_versions(outdated).withColumn("previous_date", F.col("transaction_date"))
+        sales = self.table.current().withColumn("before", F.struct(*derived)).drop(*derived)
+        facts = SALES.facts(sales, self.dimensions, source=self.table.read())
+        outdated = facts.where(F.struct(*derived) != F.col("before"))
+        return outdated.select(*_KEY, _version().alias("latest"), _version().alias("stored"))
 
 
 class DailyRevenueStore:
@@ -110,56 +144,68 @@ class DailyRevenueStore:
 
     def apply(self, transactions: DataFrame, label: str) -> None:
         """Take in new transactions."""
-        self.facts.apply(transactions, label)
-        self._catch_up()
+        self._follow(partial(self.facts.apply, transactions, label))
+
+    def apply_days(self, landed: DataFrame, days: Collection[date], label: str) -> None:
+        """Take in new, completed, replaced and withdrawn landing days."""
+        self._follow(partial(self.facts.apply_days, landed, days, label))
 
     def apply_dimensions(self, label: str) -> None:
         """Take in changed customers and products."""
-        self.facts.apply_dimensions(label)
-        self._catch_up()
+        self._follow(partial(self.facts.apply_dimensions, label))
 
-    def _catch_up(self) -> None:
-        """Recompute the dates of every update to the fact that the aggregate still lacks.
+    def _follow(self, update_facts: Callable[[], None]) -> None:
+        """Update the fact, then recompute the dates of every update that the aggregate still lacks.
 
         Distinct counts and maxima cannot be adjusted by differences, so those dates are
         aggregated afresh. A stop between the two tables is made good by the next call.
         """
-        aggregated = set(self.table.labels())
-        for pending in self.facts.table.labels():
-            if pending not in aggregated:
-                self.table.write(self._refreshed(self.facts.table.notes(pending)), pending)
+        with self.facts.table.as_writer(), self.table.as_writer():
+            update_facts()
+            settled = {FOLD, *self.table.labels()}
+            for pending in self.facts.table.labels():
+                if pending not in settled:
+                    self.table.write(self._refreshed(self.facts.table.notes(pending)), pending)
 
     def _refreshed(self, touched: dict) -> DataFrame:
         if not touched:
             return SALES.daily_revenue(self.facts.read())
         dates = [day and date.fromisoformat(day) for day in touched["dates"]]
-        facts = self.facts.table.read(touched["weeks"]).where(is_one_of(F.to_date("transaction_date"), dates))
-        return self.read().where(~is_one_of(F.col("date"), dates)).unionByName(SALES.daily_revenue(facts))
+        afresh = SALES.daily_revenue(self.facts.read_dates(dates, touched["weeks"]))
+        return self.read().where(~is_one_of(F.col("date"), dates)).unionByName(afresh)
 
 
-def fact_store(run: Run, feeds: Feeds) -> FactStore:
-    """The environment's stored fact. Changes are enriched from the dimensions as they are now."""
-    return FactStore(run.spark, run.path("state", FACT_TABLE), _pinned(dimensions_of(feeds)))
+def fact_store(run: Run, feeds: Feeds | None = None) -> FactStore:
+    """The environment's stored fact. To update it, give the ``feeds`` whose dimensions enrich the changes."""
+    return FactStore(run.spark, run.path("state", FACT_TABLE), _pinned(dimensions_of(feeds)) if feeds else ())
 
 
-def daily_revenue_store(run: Run, feeds: Feeds) -> DailyRevenueStore:
+def daily_revenue_store(run: Run, feeds: Feeds | None = None) -> DailyRevenueStore:
     """The environment's stored daily revenue."""
     return DailyRevenueStore(fact_store(run, feeds), run.path("state", DAILY_REVENUE_TABLE))
 
 
 def refresh_daily_revenue(run: Run) -> dict[str, list[date]]:
-    """Apply the days of the landing zone that have not been applied yet, and return them per feed."""
-    log = CommitLog(run.spark, run.path("state", "applied_days"))
+    """Apply the landing days whose manifest entries have changed since the last refresh; return them per feed."""
+    log = CommitLog(run.spark, run.path("state", "applied_manifests"))
     applied = log.latest() or {}
-    landed = {feed: run.landing.days(feed) for feed in Feeds._fields}
-    new = {feed: [day for day in days if str(day) not in applied.get(feed, ())] for feed, days in landed.items()}
-    if any(new.values()):
-        store, attempt = daily_revenue_store(run, Feeds.in_zone(run.landing)), uuid4().hex
-        store.apply(run.landing.read("transactions", new["transactions"], TRANSACTION), f"transactions-{attempt}")
-        if applied and (new["customers"] or new["products"]):
+    landed = {feed: run.landing.manifest(feed).day_versions() for feed in Feeds._fields}
+    changed = {
+        feed: sorted(day for day, version in days.items() if applied.get(feed, {}).get(str(day)) != version)
+        for feed, days in landed.items()
+    }
+    if not any(changed.values()):
+        return changed
+    with scratch_scope(run.spark):
+        feeds, attempt = Feeds.in_zone(run.landing), uuid4().hex
+        store = daily_revenue_store(run, feeds)
+        has_facts = bool(store.facts.table.labels())
+        if changed["transactions"] or not has_facts:
+            store.apply_days(feeds.transactions, changed["transactions"], f"transactions-{attempt}")
+        if has_facts and (changed["customers"] or changed["products"]):
             store.apply_dimensions(f"dimensions-{attempt}")
-        log.append(attempt, landed)
-    return new
+    log.append(attempt, {feed: {str(day): version for day, version in days.items()} for feed, days in landed.items()})
+    return changed
 
 
 def _pinned(dimensions: Sequence[Dimension]) -> list[Dimension]:
@@ -169,5 +215,24 @@ def _pinned(dimensions: Sequence[Dimension]) -> list[Dimension]:
     return [replace(dimension, table=table) for dimension, table in zip(dimensions, tables, strict=True)]
 
 
-def _places(sold_at: str) -> Column:
-    return F.collect_set(F.struct(F.to_date(sold_at).alias("date"), partition_name(week_start(sold_at)).alias("week")))
+def _resolved(layers: DataFrame) -> DataFrame:
+    dated = layers.withColumn("_date", F.to_date("transaction_date"))
+    return keep_latest(dated, [*_KEY, "_date"], ["update_no"], ()).where(~F.col("is_gone")).drop("_date")
+
+
+def _marked(rows: DataFrame, update_no: int, is_gone: bool) -> DataFrame:
+    return rows.withColumns({"update_no": F.lit(update_no), "is_gone": F.lit(is_gone)})
+
+
+def _version() -> Column:
+    return F.struct(*VERSION_ORDER, *SALE_CONTENT)
+
+
+def _offered(transactions: DataFrame) -> DataFrame:
+    return transactions.select(*_KEY, _version().alias("offered"))
+
+
+def _places(version: str) -> Column:
+    sold_at = F.col(version)["transaction_date"]
+    place = F.struct(F.to_date(sold_at).alias("date"), partition_name(week_start(sold_at)).alias("week"))
+    return F.collect_set(F.when(F.col(version).isNotNull(), place))

@@ -12,7 +12,7 @@ from quayside.operators.cleansing import trim_strings
 from quayside.operators.star import Dimension, StarModel
 from quayside.operators.versions import keep_latest
 from quayside.quality.rules import InRange, NotNull, Unique
-from quayside.retail.tables import SALE_COLUMNS, Feeds
+from quayside.retail.tables import SALE_COLUMNS, SALE_CONTENT, Feeds
 
 FACT_TABLE = "fact_transactions"
 DAILY_REVENUE_TABLE = "agg_daily_revenue"
@@ -110,6 +110,22 @@ def curated_daily_revenue(facts: DataFrame, run_time: datetime) -> DataFrame:
     return SALES.daily_revenue(facts).withColumn("_processed_ts", time_literal(run_time))
 
 
+def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each id in either state of the fact, with its later columns and an ``action``.
+
+    That is inserted, deleted, updated if the sale's content differs, and otherwise kept.
+    """
+    old, new = F.col("old"), F.col("new")
+    olds = before.select(F.col("transaction_id").alias("old_id"), F.struct(*SALE_CONTENT).alias("old"))
+    news = after.withColumn("new", F.struct(*SALE_CONTENT))
+    action = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").when(old != new, "updated")
+    return (
+        news.join(olds, F.col("transaction_id").eqNullSafe(F.col("old_id")), "full")
+        .withColumns({"transaction_id": F.coalesce("transaction_id", "old_id"), "action": action.otherwise("kept")})
+        .drop("old_id", "old", "new")
+    )
+
+
 def _up_to(snapshots: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Ties are broken in table order, so the columns after the last wanted one need not be read."""
     attributes = [name for name in snapshots.columns if name not in (key, "landed_on")]

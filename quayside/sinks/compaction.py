@@ -5,69 +5,58 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.session import small_table
-from quayside.sources.parquet_files import list_files, merged_schema
-from quayside.storage.commits import CommitLog
-from quayside.storage.day_folders import LANDED_ON, DayFolders, by_day, day_of_path
-from quayside.storage.files import working_folder
+from quayside.sources.parquet_files import list_files, read_merged, stored_schemas
+from quayside.storage.day_folders import LANDED_ON, DayFolders, day_of_path, with_day_labels
+from quayside.storage.rewrites import FILE_NUMBER, PartitionRewrite
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 class Compaction:
-    """Compacts the days of one dataset without putting a row at risk.
+    """Compacts the days of one dataset. A stop loses no rows, and the next run completes the work."""
 
-    Replacing a folder is not atomic. So the rows are first copied aside, and the copy is entered
-    in a journal. If the job stops during the replacement, :meth:`recover` repeats it from there.
-    """
-
-    def __init__(self, dataset: DayFolders, work_path: str):
+    def __init__(self, dataset: DayFolders, rewrite: PartitionRewrite):
         self.dataset = dataset
-        self.work_path = work_path
-        self._journal = CommitLog(dataset.spark, f"{work_path}/journal")
+        self.rewrite = rewrite
+
+    def files_per_day(self, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+        """The ``file_count`` and ``total_bytes`` of each day as listed now, and whether it ``is_compact``.
 
-    def files_per_day(self) -> DataFrame:
-        """The ``file_count`` and ``total_bytes`` of each day, as listed now."""
+        A day is not compact if its files would fit into one, if two of them are under half the
+        target size, or if one is over twice that size.
+        """
+        size, count, total = F.col("size"), F.count("*"), F.sum("size")
+        fragmented = ((count > 1) & (total <= target_bytes)) | (F.count_if(size < target_bytes / 2) > 1)
+        is_compact = ~fragmented & (F.max(size) <= 2 * target_bytes)
         files = list_files(self.dataset.spark, self.dataset.path)
         return files.groupBy(day_of_path(F.col("path")).alias(LANDED_ON)).agg(
-            F.count("*").alias("file_count"), F.sum("size").alias("total_bytes")
+            count.alias("file_count"), total.alias("total_bytes"), is_compact.alias("is_compact")
         )
 
     def run(self, target_bytes: int = TARGET_FILE_BYTES) -> list[date]:
-        """Compact the days that have at least twice the files they need, and return them."""
-        self.recover()
-        spark, needed = self.dataset.spark, F.ceil(F.col("total_bytes") / target_bytes)
-        fragmented = self.files_per_day().where(F.col(LANDED_ON).isNotNull() & (F.col("file_count") >= 2 * needed))
-        files_needed = dict(fragmented.select(LANDED_ON, needed).collect())
+        """Rewrite the days that are not compact into files of about ``target_bytes``, and return them."""
+        self.rewrite.recover()
+        spark = self.dataset.spark
+        due = self.files_per_day(target_bytes).where(F.col(LANDED_ON).isNotNull() & ~F.col("is_compact"))
+        files_needed = dict(due.select(LANDED_ON, F.ceil(F.col("total_bytes") / target_bytes)).collect())
         if not files_needed:
             return []
+
+        def read(schema: StructType) -> DataFrame:
+            position = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+            return self.dataset.read(schema, files_needed).withColumn("_position", position)
+
         *first_files, file_count = accumulate(files_needed.values(), initial=0)
         per_day = zip(files_needed, first_files, files_needed.values(), strict=True)
         plan = small_table(spark, per_day, f"{LANDED_ON} date, _first_file int, _files int")
         rows = (
-            self.dataset.read(merged_schema(spark, *self.dataset.folders_of(files_needed)), files_needed)
-            .withColumn("_position", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+            read_merged(read, stored_schemas(spark, *self.dataset.folders_of(files_needed)))
             .join(F.broadcast(plan), LANDED_ON)
-            .withColumn("_file", (F.col("_first_file") + F.pmod("_position", "_files")).cast("int"))
+            .withColumn(FILE_NUMBER, (F.col("_first_file") + F.pmod("_position", "_files")).cast("int"))
             .drop("_position", "_first_file", "_files")
         )
-        with working_folder(spark, self.work_path) as copy:
-            rows.write.parquet(copy)
-            self._journal.append("copied", {"copy": copy, "file_count": file_count})
-            self.recover()
+        self.rewrite.replace(with_day_labels(rows), file_count)
         return sorted(files_needed)
-
-    def is_unfinished(self) -> bool:
-        """Whether a replacement has begun and not ended, so that days may be incomplete."""
-        return bool(self._journal.latest())
-
-    def recover(self) -> None:
-        """Finish a replacement that was begun, if there is one."""
-        pending = self._journal.latest()
-        if not pending:
-            return
-        rows = self.dataset.spark.read.parquet(pending["copy"])
-        arranged = rows.repartitionById(pending["file_count"], "_file").drop("_file")
-        by_day(arranged).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.dataset.path)
-        self._journal.append("replaced", {})

@@ -12,10 +12,11 @@ from pyspark.sql.types import StructType
 from quayside.functions.dates import month_start
 from quayside.sinks.compaction import Compaction
 from quayside.sinks.manifest import Manifest
-from quayside.sources.delivery import Delivery
-from quayside.sources.parquet_files import list_files, merged_schema
-from quayside.storage.day_folders import LANDED_ON, DayFolders, by_day, day_of_path
+from quayside.sources.delivery import SOURCE_FILE, Delivery
+from quayside.sources.parquet_files import list_files, read_merged, stored_schemas
+from quayside.storage.day_folders import DAY_COLUMNS, LANDED_ON, DayFolders, day_of_path
 from quayside.storage.files import Folder
+from quayside.storage.rewrites import PartitionRewrite
 
 log = logging.getLogger(__name__)
 
@@ -33,10 +34,11 @@ class LandingZone:
 
     def land(self, feed: str, delivery: Delivery, run_time: datetime) -> DataFrame:
         """Replace the days that ``delivery`` covers, and no others. Returns their manifest entries."""
-        self.compaction(feed).recover()
+        self.rewrite(feed).recover()
         days = self._data(feed).replace(delivery.rows, delivery.days)
-        if delivery.rejects is not None:
-            self._rejects(feed).replace(delivery.rejects, days)
+        for report, rows in ((self._rejects(feed), delivery.rejects), (self._source_files(feed), delivery.files)):
+            if rows is not None:
+                report.replace(rows, days)
         manifest = self.manifest(feed)
         manifest.record(self._data(feed), days, delivery.source, run_time)
         log.info("landed %d day(s) of %s from %s", len(days), feed, delivery.source)
@@ -48,13 +50,13 @@ class LandingZone:
         The files are staged, entered in the manifest and then moved into place. A repeated call
         finds the entry and moves only what a stop left behind.
         """
-        self.compaction(feed).recover()
+        self.rewrite(feed).recover()
         data, manifest = self._data(feed), self.manifest(feed)
         staged = DayFolders(self.spark, f"{self.root}/incoming/{feed}/{quote(delivery_id, safe='')}")
-        if not manifest.has_delivery(delivery_id):
-            writer = by_day(delivery.rows.hint("rebalance", LANDED_ON)).option("partitionOverwriteMode", "static")
-            writer.mode("overwrite").save(staged.path)
-            manifest.record(staged, staged.days(), delivery.source, run_time, delivery_id)
+        with manifest.table.as_writer():
+            if not manifest.has_delivery(delivery_id):
+                counts = staged.replace(delivery.rows, keep_others=False)
+                manifest.record(staged, counts, delivery.source, run_time, delivery_id)
         Folder(self.spark, staged.path).move_contents(data.path)
 
     def has_landed(self, feed: str) -> bool:
@@ -72,12 +74,9 @@ class LandingZone:
 
         Without a ``schema``, that of the files is used, merged where they have drifted apart.
         """
-        if self.compaction(feed).is_unfinished():
-            raise RuntimeError(f"{feed} is being compacted or its compaction was stopped; finish that first")
-        data = self._data(feed)
-        if schema is None:
-            schema = merged_schema(self.spark, *([data.path] if days is None else data.folders_of(days)))
-        return data.read(schema, days)
+        if self.rewrite(feed).is_unfinished():
+            raise RuntimeError(f"{feed} is being rewritten, or its erasure or compaction was stopped; finish it first")
+        return self._read_merged(self._data(feed), days) if schema is None else self._data(feed).read(schema, days)
 
     def read_range(self, feed: str, first: date, last: date, schema: StructType | str | None = None) -> DataFrame:
         """The rows landed from ``first`` to ``last``, both included. Absent days are no error."""
@@ -85,8 +84,11 @@ class LandingZone:
 
     def read_rejects(self, feed: str) -> DataFrame:
         """What the feed's deliveries could not read, with the reasons."""
-        rejects = self._rejects(feed)
-        return rejects.read(merged_schema(self.spark, rejects.path))
+        return self._read_merged(self._rejects(feed))
+
+    def read_source_files(self, feed: str) -> DataFrame:
+        """The bytes and records of each file that was downloaded for the feed."""
+        return self._source_files(feed).read(SOURCE_FILE)
 
     def manifest(self, feed: str) -> Manifest:
         """The audit trail of ``feed``."""
@@ -94,7 +96,11 @@ class LandingZone:
 
     def compaction(self, feed: str) -> Compaction:
         """The job that merges the small files of ``feed``."""
-        return Compaction(self._data(feed), f"{self.root}/compaction/{feed}")
+        return Compaction(self._data(feed), self.rewrite(feed))
+
+    def rewrite(self, feed: str) -> PartitionRewrite:
+        """The way to change landed days of ``feed`` in place. The feed cannot be read until it has ended."""
+        return PartitionRewrite(self.spark, self._data(feed).path, DAY_COLUMNS, f"{self.root}/rewrites/landed/{feed}")
 
     def inventory(self) -> DataFrame:
         """Days, files and bytes per feed and month, from a listing of the files alone."""
@@ -114,6 +120,13 @@ class LandingZone:
             )
         )
 
+    def _read_merged(self, data: DayFolders, days: Collection[date] | None = None) -> DataFrame:
+        schemas = stored_schemas(self.spark, *([data.path] if days is None else data.folders_of(days)))
+        return read_merged(lambda schema: data.read(schema, days), schemas)
+
+    def _source_files(self, feed: str) -> DayFolders:
+        return DayFolders(self.spark, f"{self.root}/source_files/{feed}")
+
     def _data(self, feed: str) -> DayFolders:
         return DayFolders(self.spark, f"{self.root}/{self.prefix}/{feed}")
 

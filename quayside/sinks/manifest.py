@@ -1,16 +1,16 @@
 """The audit trail of a feed: what was landed on which day, from where and when."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from quayside.functions.dates import is_one_of, time_literal
 from quayside.session import small_table
 from quayside.storage.day_folders import LANDED_ON, DayFolders, day_folder
-from quayside.storage.versioned import VersionedTable
+from quayside.storage.versioned import LayeredTable
 
 ENTRY = (
     "feed string, landed_on date, delivery_id string, source string, target string, record_count bigint,"
@@ -19,7 +19,7 @@ ENTRY = (
 
 
 class Manifest:
-    """One entry per day and delivery of a feed, measured on the files after they were written.
+    """One entry per day and delivery of a feed, with the rows that were written and the size of their files.
 
     A failed write raises an error and gets no entry, so every status is SUCCESS.
     """
@@ -28,7 +28,7 @@ class Manifest:
         self.spark = spark
         self.feed = feed
         self.target = target
-        self._table = VersionedTable(spark, path, F.year(LANDED_ON))
+        self.table = LayeredTable(spark, path, F.year(LANDED_ON), combine=lambda entries: entries)
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """All entries, or those of ``days``."""
@@ -37,30 +37,36 @@ class Manifest:
 
     def has_delivery(self, delivery_id: str) -> bool:
         """Whether that appended delivery has been recorded."""
-        return delivery_id in self._table.labels()
+        return delivery_id in self.table.labels()
+
+    def day_versions(self) -> dict[date, int]:
+        """For each day, a number that changes whenever the day is appended to, replaced or emptied."""
+        return dict(self.read().groupBy(LANDED_ON).agg(F.bit_xor(F.xxhash64("delivery_id"))).collect())
 
     def record(
-        self, files: DayFolders, days: Collection[date], source: str, at: datetime, delivery_id: str | None = None
+        self, files: DayFolders, counts: Mapping[date, int], source: str, at: datetime, delivery_id: str | None = None
     ) -> None:
-        """Measure ``days`` in ``files``. Without a ``delivery_id``, this replaces their earlier entries."""
-        day = F.col(LANDED_ON)
-        size_once_per_file = F.when(F.col("_metadata.row_index") == 0, F.col("_metadata.file_size"))
-        rows = files.read(StructType(), days).select(day, F.lit(1).alias("count"), size_once_per_file.alias("size"))
-        even_if_empty = small_table(self.spark, [(each, 0, 0) for each in days], rows.schema)
-        entries = rows.union(even_if_empty).groupBy(F.lit(self.feed).alias("feed"), day).agg(
-            F.lit(delivery_id).cast("string").alias("delivery_id"),
+        """Enter the rows written per day. Without a ``delivery_id``, they replace the days' earlier entries."""
+        day, sizes = F.col(LANDED_ON), files.sizes_of(counts)
+        measures = [(each, count, sizes[each]) for each, count in counts.items()]
+        measured = small_table(self.spark, measures, f"{LANDED_ON} date, record_count bigint, file_size_bytes bigint")
+        entries = measured.select(
+            F.lit(self.feed).alias("feed"),
+            day,
+            F.lit(delivery_id or uuid4().hex).alias("delivery_id"),
             F.lit(source).alias("source"),
             F.concat(F.lit(f"{self.target}/"), day_folder(day)).alias("target"),
-            F.sum("count").alias("record_count"),
-            F.sum("size").alias("file_size_bytes"),
+            "record_count",
+            "file_size_bytes",
             time_literal(at).alias("ingestion_timestamp"),
             F.lit("SUCCESS").alias("status"),
         )
-        years = {str(each.year) for each in days}
-        earlier = self._entries_of_years(years)
-        if delivery_id is None:
-            earlier = earlier.where(~is_one_of(F.col(LANDED_ON), days))
-        self._table.write(earlier.unionByName(entries), delivery_id or "replacement", years)
+        if delivery_id is not None:
+            self.table.append(entries, delivery_id)
+            return
+        years = {str(each.year) for each in counts}
+        other_days = self._entries_of_years(years).where(~is_one_of(day, counts))
+        self.table.write(other_days.unionByName(entries), "replacement", years)
 
     def _entries_of_years(self, years: Collection[str] | None) -> DataFrame:
-        return self._table.read(years) if self._table.labels() else small_table(self.spark, [], ENTRY)
+        return self.table.read(years) if self.table.labels() else small_table(self.spark, [], ENTRY)

@@ -7,14 +7,19 @@ from pyspark.sql import DataFrame
 from quayside.functions.columns import quoted
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> DataFrame:
+def write_parquet(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite", rebalance: bool = False
+) -> DataFrame:
     """Write ``df`` in one of the modes overwrite, append, ignore and error; return the dataset.
 
     An overwrite replaces the whole dataset, whatever the session's default. Partition columns
     should have few values: rows are not shuffled, so a dominant value is written by all tasks.
     They read back in their own type, and an empty string among them reads back as null.
+
+    ``rebalance`` spends a shuffle on getting few files of even size; it still splits a dominant value.
     """
-    df.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    arranged = df.hint("rebalance", *partition_by) if rebalance else df
+    arranged.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).selectExpr(*map(quoted, df.columns))
 
 

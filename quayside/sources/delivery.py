@@ -6,6 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+SOURCE_FILE = "file_id bigint, source string, downloaded_bytes bigint, record_count bigint, rejected_count bigint"
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -13,13 +15,14 @@ class Delivery:
 
     ``source`` goes into the manifest and must hold no secret. ``days`` are days that the
     delivery replaces even if it has no rows for them. ``rejects`` is what could not be read,
-    with ``landed_on`` and a ``reason``.
+    with ``landed_on`` and a ``reason``. ``files`` has a ``SOURCE_FILE`` row for each file, by ``landed_on``.
     """
 
     source: str
     rows: DataFrame
     days: Collection[date] = ()
     rejects: DataFrame | None = None
+    files: DataFrame | None = None
 
     def with_rows(self, more: DataFrame) -> "Delivery":
         """This delivery plus further rows. Columns are matched by name."""

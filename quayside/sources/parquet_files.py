@@ -1,17 +1,17 @@
-"""What can be learned about stored Parquet files without reading their rows."""
+"""Listing stored Parquet files, and reading files whose schemas have drifted apart."""
 
-import json
-from collections.abc import Iterable, Iterator
-from functools import cache
-from urllib.parse import unquote, urlsplit
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial, reduce
+from urllib.parse import unquote
 
-import pyarrow as pa
-import pyarrow.fs
-import pyarrow.parquet
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import from_arrow_schema
+
+from quayside.functions.columns import named
+from quayside.operators.fields import INFERRED, NO_VALUES
+from quayside.session import side_by_side
 
 # Within each list, Spark's Parquet reader widens a type to any later one without loss.
 _WIDENINGS = (
@@ -35,38 +35,72 @@ def list_files(spark: SparkSession, *roots: str) -> DataFrame:
     return files.select(F.col("_metadata.file_path").alias("path"), F.col("length").alias("size"))
 
 
-def merged_schema(spark: SparkSession, *roots: str) -> T.StructType:
-    """The one schema that can read all Parquet files below ``roots``.
+def stored_schemas(spark: SparkSession, *roots: str) -> dict[str, T.StructType]:
+    """The schema of each write that left files below ``roots``, in the order of their paths.
 
-    Spark's own schema merging refuses to widen numbers. Here the executors read the footers, and
-    only the distinct schemas come back. Columns are ordered by the first file that has them.
+    The files of one Spark write share an id in their names, so one footer speaks for them all.
+    Spark reads it, with the session's storage settings.
     """
 
-    def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system_at = cache(pyarrow.fs.FileSystem.from_uri)
-        for batch in batches:
-            schemas = []
-            for uri in map(urlsplit, batch["path"].to_pylist()):
-                scheme = "s3" if uri.scheme in ("s3a", "s3n") else uri.scheme
-                file_system, top = file_system_at(f"{scheme}://{uri.netloc}/")
-                footer = pyarrow.parquet.read_schema(top.rstrip("/") + unquote(uri.path), filesystem=file_system)
-                declared = (footer.metadata or {}).get(b"org.apache.spark.sql.parquet.row.metadata")
-                schemas.append(declared or from_arrow_schema(footer, prefer_timestamp_ntz=True).json())
-            yield batch.append_column("schema", pa.array(schemas, pa.string()))
+    def schema_of(path: str) -> T.StructType:
+        return spark.read.parquet(unquote(path)).schema
+
+    firsts = list_files(spark, *roots).groupBy(_write_id("path").alias("write")).agg(F.min("path").alias("path"))
+    writes = sorted(firsts.collect(), key=lambda row: row.path)
+    schemas = side_by_side(spark, [partial(schema_of, row.path) for row in writes])
+    return {row.write: schema for row, schema in zip(writes, schemas, strict=True)}
+
+
+def read_merged(read: Callable[[T.StructType], DataFrame], schemas: Mapping[str, T.StructType]) -> DataFrame:
+    """The rows that ``read`` finds for a schema, in the merger of the :func:`stored_schemas`.
 
-    footers = list_files(spark, *roots).select("path").mapInArrow(read_footers, "path string, schema string")
-    distinct = footers.groupBy("schema").agg(F.min("path").alias("first_path")).collect()
-    in_order = sorted(distinct, key=lambda row: row.first_path)
-    return merge_schemas(T.StructType.fromJson(json.loads(row.schema)) for row in in_order)
+    Spark's own merging refuses to widen numbers. Here the reader widens what it can, and the
+    writes with other types are read apart and cast.
+    """
+    merged, writes_by_types = merge_schemas(schemas.values()), defaultdict(list)
+    for write, schema in schemas.items():
+        stored = {field.name.lower(): field.dataType for field in schema}
+        writes_by_types[tuple(_readable(stored.get(one.name.lower()), one.dataType) for one in merged)].append(write)
+    parts = []
+    for types, writes in writes_by_types.items():
+        apart = {one.name: kind for one, kind in zip(merged, types, strict=True) if kind != one.dataType}
+        fields = [T.StructField(one.name, apart.get(one.name, one.dataType), True, one.metadata) for one in merged]
+        rows = read(T.StructType(fields))
+        if len(writes) < len(schemas):
+            rows = rows.where(_write_id("_metadata.file_path").isin(writes))
+        casts = {n: named(n).cast(merged[n].dataType).alias(n, metadata=merged[n].metadata) for n in apart}
+        parts.append(rows.select([casts.get(name, named(name)) for name in rows.columns]) if casts else rows)
+    return reduce(DataFrame.union, parts) if parts else read(merged)
 
 
 def merge_schemas(schemas: Iterable[T.StructType], parent: str = "") -> T.StructType:
-    """Align schemas by column name, taking the wider type where they differ."""
-    types: dict[str, T.DataType] = {}
+    """Align schemas by column name, ignoring case, and take the wider type where they differ.
+
+    A column whose type was inferred per delivery gets the type that inference over all of them gives.
+    """
+    fields: dict[str, T.StructField] = {}
     for schema in schemas:
         for field in schema:
-            types[field.name] = _wider(parent + field.name, types.get(field.name, field.dataType), field.dataType)
-    return T.StructType([T.StructField(name, data_type) for name, data_type in types.items()])
+            fields[field.name.lower()] = _merged(parent, fields.get(field.name.lower(), field), field)
+    return T.StructType(list(fields.values()))
+
+
+def _merged(parent: str, one: T.StructField, other: T.StructField) -> T.StructField:
+    inferred = [field for field in (one, other) if INFERRED in field.metadata]
+    types = {field.dataType for field in (one, other) if field not in inferred or field.dataType != NO_VALUES}
+    if len(types) < 2:
+        data_type = types.pop() if types else NO_VALUES
+    elif inferred and all(isinstance(kind, T.AtomicType) for kind in types):
+        are_numbers = all(isinstance(kind, T.NumericType) for kind in types)
+        data_type = _on_one_ladder(*types) or (T.DoubleType() if are_numbers else T.StringType())
+    else:
+        data_type = _wider(parent + one.name, one.dataType, other.dataType)
+    return T.StructField(one.name, data_type, True, one.metadata | other.metadata)
+
+
+def _readable(stored: T.DataType | None, wanted: T.DataType) -> T.DataType:
+    """``wanted`` if the reader can widen a stored column to it, and else the stored type."""
+    return wanted if stored is None or type(stored) is type(wanted) or _on_one_ladder(stored, wanted) else stored
 
 
 def _wider(column: str, one: T.DataType, other: T.DataType) -> T.DataType:
@@ -81,7 +115,15 @@ def _wider(column: str, one: T.DataType, other: T.DataType) -> T.DataType:
         precision = max(one.precision - one.scale, other.precision - other.scale) + scale
         if precision <= 38:
             return T.DecimalType(precision, scale)
-    for ladder in _WIDENINGS:
-        if one in ladder and other in ladder:
-            return max(one, other, key=ladder.index)
+    if wider := _on_one_ladder(one, other):
+        return wider
     raise SchemaConflictError(f"column '{column}' is stored as both {one.simpleString()} and {other.simpleString()}")
+
+
+def _on_one_ladder(one: T.DataType, other: T.DataType) -> T.DataType | None:
+    return next((max(one, other, key=ladder.index) for ladder in _WIDENINGS if one in ladder and other in ladder), None)
+
+
+def _write_id(path: str) -> Column:
+    """The id in the name of a file that Spark wrote. Any other file stands for itself."""
+    return F.regexp_replace(path, r".*/part-\d+-([0-9a-f-]{36})[^/]*$", "$1")

@@ -1,6 +1,7 @@
 """A durable, ordered record of the steps that a job has completed."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import quote, unquote
 
@@ -18,21 +19,36 @@ class CommitLog:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
+        self._known: list[str] | None = None
+
+    @contextmanager
+    def as_writer(self) -> Iterator[None]:
+        """List the log once for a whole block. Its only writer sees every commit that is made meanwhile."""
+        outer, self._known = self._known, self._names()
+        try:
+            yield
+        finally:
+            self._known = outer
 
     def append(self, label: str, document: Mapping[str, Any]) -> None:
         """Add a commit."""
-        names = self._folder.names()
+        names = self._names()
         number = int(names[-1].partition("-")[0]) + 1 if names else 1
-        self._folder.commit_json(f"{number:010d}-{quote(label, safe='')}.json", document)
+        name = f"{number:010d}-{quote(label, safe='')}.json"
+        self._folder.commit_json(name, document)
+        names.append(name)
 
     def labels(self) -> list[str]:
         """The labels of all commits, oldest first."""
-        return [_label_of(name) for name in self._folder.names()]
+        return [_label_of(name) for name in self._names()]
 
     def latest(self, label: str | None = None) -> dict[str, Any] | None:
         """The newest commit, or the newest with ``label``; ``None`` if there is none."""
-        names = [name for name in self._folder.names() if label in (None, _label_of(name))]
-        return self._folder.read_json(names[-1]) if names else None
+        name = next((name for name in reversed(self._names()) if label in (None, _label_of(name))), None)
+        return name and self._folder.read_json(name)
+
+    def _names(self) -> list[str]:
+        return self._folder.names() if self._known is None else self._known
 
 
 def _label_of(file_name: str) -> str:

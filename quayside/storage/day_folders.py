@@ -8,7 +8,7 @@ from collections.abc import Collection
 from datetime import date
 from posixpath import dirname
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -19,6 +19,8 @@ LANDED_ON = "landed_on"
 DAY_COLUMNS = ("year", "month", "day")
 _DAY_FOLDER = "year=%04d/month=%02d/day=%02d"
 _DAY_IN_PATH = r".*/year=(\d+)/month=(\d+)/day=(\d+)/"
+# A frequent-items sketch counts exactly while it has room for all values: here, the days of 2,700 years.
+_DAYS_COUNTED = 1_000_000
 
 
 def day_folder(day: Column) -> Column:
@@ -32,14 +34,14 @@ def day_of_path(path: Column) -> Column:
     return F.concat_ws("-", *parts).try_cast("date")
 
 
-def by_day(rows: DataFrame) -> DataFrameWriter:
-    """A Parquet writer that files ``rows`` under their ``landed_on``."""
+def with_day_labels(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``landed_on`` replaced by the zero-padded ``DAY_COLUMNS`` that name its folder."""
     landed_on = F.coalesce(LANDED_ON, F.raise_error(f"a row has no {LANDED_ON}"))
     year, month, day = (part(landed_on).cast("string") for part in (F.year, F.month, F.dayofmonth))
     labels = {"year": F.lpad(year, 4, "0"), "month": F.lpad(month, 2, "0"), "day": F.lpad(day, 2, "0")}
     if clashes := [name for name in rows.columns if name.lower() in labels]:
         raise ValueError(f"rename the columns {clashes}: the day folders use those names")
-    return rows.withColumns(labels).drop(LANDED_ON).write.format("parquet").partitionBy(*DAY_COLUMNS)
+    return rows.withColumns(labels).drop(LANDED_ON)
 
 
 class DayFolders:
@@ -63,6 +65,11 @@ class DayFolders:
         folders = {day: self.folder_of(day) for day in existing if day in wanted}
         return sorted({path if (day.year, day.month) in partial else dirname(path) for day, path in folders.items()})
 
+    def sizes_of(self, days: Collection[date]) -> dict[date, int]:
+        """The bytes stored for each of ``days``, from a listing."""
+        root = Folder(self.spark, self.path)
+        return {day: root.size_of(_DAY_FOLDER % (day.year, day.month, day.day)) for day in days}
+
     def days(self, first: date = date.min, last: date = date.max) -> list[date]:
         """The days from ``first`` to ``last`` that have a folder. Other months are not listed."""
         root = Folder(self.spark, self.path)
@@ -89,21 +96,23 @@ class DayFolders:
             paths = [self.path] if days is None else self.folders_of(days)
         return reader.parquet(*paths).withColumn(LANDED_ON, F.make_date(*DAY_COLUMNS)).drop(*DAY_COLUMNS)
 
-    def replace(self, rows: DataFrame, days: Collection[date] = ()) -> list[date]:
-        """Replace the days that ``rows`` fall on, empty the other ``days``, and return them all.
+    def replace(self, rows: DataFrame, days: Collection[date] = (), keep_others: bool = True) -> dict[date, int]:
+        """Replace the days that ``rows`` fall on, empty the other ``days``, and return each one's number of rows.
 
         Rows of several days are brought together first, or every task would write a file for
-        every day. Spark splits the large days again, so no day has to fit into one task.
+        every day. Spark splits the large days again, so no day has to fit into one task. The
+        writing tasks count the rows, and Spark takes each one's count once, however often it is retried.
         """
         arranged = rows if len(days) == 1 else rows.hint("rebalance", LANDED_ON)
         observation = Observation()
-        observed = arranged.observe(observation, F.collect_set(LANDED_ON).alias("days"))
-        by_day(observed).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
-        filled = set(observation.get["days"])
-        for folder in map(self.folder_of, set(days) - filled):
+        per_day = F.call_function("approx_top_k", F.col(LANDED_ON), F.lit(_DAYS_COUNTED), F.lit(_DAYS_COUNTED))
+        writer = with_day_labels(arranged.observe(observation, per_day.alias("counts"))).write.partitionBy(*DAY_COLUMNS)
+        writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").parquet(self.path, "overwrite")
+        counts = dict(observation.get["counts"])
+        for folder in map(self.folder_of, set(days) - counts.keys()):
             if Folder(self.spark, folder).exists():
                 rows.drop(LANDED_ON).limit(0).write.parquet(folder, "overwrite")
-        return sorted(filled | set(days))
+        return {day: counts.get(day, 0) for day in sorted({*counts, *days})}
 
 
 def _numbered(root: Folder, subfolder: str) -> list[int]:

@@ -2,12 +2,15 @@
 
 import json
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_MOVES_AT_ONCE = 16
+
 
 def to_json(document: Any) -> str:
     """Indented JSON, with dates and times in ISO form and decimals as exact text."""
@@ -42,6 +45,10 @@ class Folder:
         names = (path.rpartition("/")[2] for path in listing.split("\0"))
         return sorted(name for name in names if name and not name.startswith((".", "_")))
 
+    def size_of(self, name: str) -> int:
+        """The bytes in the entry ``name`` and all below it; 0 if it does not exist."""
+        return self._file_system.getContentSummary(self._at(name)).getLength() if self.exists(name) else 0
+
     def create(self, subfolder: str = "") -> None:
         """Create the folder, or a subfolder, if it is missing."""
         self._file_system.mkdirs(self._at(subfolder))
@@ -80,15 +87,20 @@ class Folder:
         if not self._file_system.rename(self._at(name), target):
             raise OSError(f"could not move {self.path}/{name} to {destination}")
 
-    def move_contents(self, destination: str, subfolder: str = "") -> None:
-        """Move the folder's entries into ``destination``, merging subfolders that both have."""
+    def move_contents(self, destination: str) -> None:
+        """Move the folder's entries into ``destination``, many at a time, merging subfolders that both have."""
+
+        def move_or_list(entry: str) -> list[str]:
+            if self._file_system.isDirectory(self._hadoop_path(f"{destination}/{entry}")):
+                return [f"{entry}/{name}" for name in self.names(entry)]
+            self.move(entry, f"{destination}/{entry}")
+            return []
+
         self._file_system.mkdirs(self._hadoop_path(destination))
-        for name in self.names(subfolder):
-            entry, target = f"{subfolder}/{name}", f"{destination}/{name}"
-            if self._file_system.isDirectory(self._hadoop_path(target)):
-                self.move_contents(target, entry)
-            else:
-                self.move(entry, target)
+        entries = self.names()
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            while entries:
+                entries = [inner for listed in pool.map(move_or_list, entries) for inner in listed]
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

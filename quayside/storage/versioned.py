@@ -1,6 +1,7 @@
-"""Parquet tables that can be replaced or merged into without ever being seen half written."""
+"""Parquet tables that can be replaced or added to without ever being seen half written."""
 
 from collections.abc import Callable, Collection, Mapping
+from contextlib import AbstractContextManager
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -11,9 +12,11 @@ from pyspark.sql.types import StructType
 
 from quayside.storage.commits import CommitLog
 from quayside.storage.files import Folder
-from quayside.storage.scratch import materialize_and_measure, scratch_scope
+
+FOLD = "fold"
 
 _PARTITION = "table_partition"
+_MOST_LAYERS = 64
 
 
 class VersionedTable:
@@ -22,8 +25,8 @@ class VersionedTable:
     A stop at any moment leaves the previous version intact. A write carries a label, such as a
     landing day or a batch number, so that a job can tell what it has already applied.
 
-    ``partition`` maps a row to one of a bounded set of names, such as its week. An update then
-    rewrites only the partitions it touches and shares the others with the previous version.
+    ``partition`` maps a row to one of a bounded set of names, such as its week. A write can
+    then replace some partitions and share the others with the previous version.
     With ``rebalance``, rows are shuffled by partition so that the files are few and of even size.
     """
 
@@ -35,6 +38,10 @@ class VersionedTable:
         self._folder = Folder(spark, path)
         self._log = CommitLog(spark, f"{path}/_commits")
 
+    def as_writer(self) -> AbstractContextManager[None]:
+        """A block of reads and writes, such as one batch, for which the commits are listed only once."""
+        return self._log.as_writer()
+
     def labels(self) -> list[str]:
         """The labels of all completed writes, oldest first."""
         return self._log.labels()
@@ -44,14 +51,15 @@ class VersionedTable:
         return self._log.latest(label)["notes"]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of those named. Later writes don't affect them."""
+        """The stored rows, of all partitions or of those named. Later writes don't affect them."""
         commit = self._log.latest()
         if commit is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         folders = [
             f"{self.path}/{folder}"
-            for name, folder in commit["folders"].items()
+            for name, layers in commit["layers"].items()
             if partitions is None or name in partitions
+            for folder in layers
         ]
         return self.spark.read.schema(StructType.fromJson(commit["schema"])).parquet(*folders)
 
@@ -63,39 +71,34 @@ class VersionedTable:
         notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Replace the whole table with ``rows``, or only the named partitions."""
-        previous = self._log.latest() if partitions is not None else None
-        folders = previous["folders"] if previous else {}
-        untouched = {name: folder for name, folder in folders.items() if name not in partitions}
+        earlier = {} if partitions is None else self._layers()
+        untouched = {name: layers for name, layers in earlier.items() if name not in partitions}
         written = self._write_files(rows)
         if overlap := sorted(written.keys() & untouched.keys()):
             raise ValueError(f"rows fall into partitions that are not being replaced: {overlap}")
-        commit = {"schema": rows.schema.jsonValue(), "folders": untouched | written, "notes": notes or {}}
-        self._log.append(label, commit)
-
-    def merge(self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str) -> None:
-        """Fold ``updates`` into the table, once per label.
-
-        ``combine`` reduces any rows to one per key, and the key must determine the partition.
-        """
-        applied = self.labels()
-        if label in applied:
-            return
-        if not applied:
-            self.write(combine(updates), label)
-            return
-        touched = F.collect_set(partition_name(self._partition))
-        with scratch_scope(self.spark):
-            updates, partitions = materialize_and_measure(combine(updates), "updates", touched)
-            self.write(combine(self.read(partitions).unionByName(updates)), label, partitions)
+        self._commit(label, rows.schema, untouched, written, notes)
+
+    def append(self, rows: DataFrame, label: str, notes: Mapping[str, Any] | None = None) -> None:
+        """Add ``rows`` as a new layer of their partitions. Nothing stored is read or rewritten."""
+        self._commit(label, rows.schema, self._layers(), self._write_files(rows), notes)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version no longer uses, for a retention policy to expire."""
-        in_use = set((self._log.latest() or {"folders": {}})["folders"].values())
+        in_use = {folder for layers in self._layers().values() for folder in layers}
         partly_used = {folder.partition("/")[0] for folder in in_use} - in_use
         folders = [f"{version}/{name}" for version in partly_used for name in self._folder.names(version)]
         folders += [version for version in self._folder.names() if version not in partly_used]
         return sorted(f"{self.path}/{folder}" for folder in folders if folder not in in_use)
 
+    def _layers(self) -> dict[str, list[str]]:
+        return (self._log.latest() or {"layers": {}})["layers"]
+
+    def _commit(
+        self, label: str, schema: StructType, kept: dict, written: dict[str, str], notes: Mapping[str, Any] | None
+    ) -> None:
+        layers = kept | {name: [*kept.get(name, ()), folder] for name, folder in written.items()}
+        self._log.append(label, {"schema": schema.jsonValue(), "layers": layers, "notes": notes or {}})
+
     def _write_files(self, rows: DataFrame) -> dict[str, str]:
         version = f"version-{uuid4().hex[:16]}"
         if self._partition is None:
@@ -107,6 +110,44 @@ class VersionedTable:
         return {unquote(name.partition("=")[2]): f"{version}/{name}" for name in self._folder.names(version)}
 
 
+class LayeredTable(VersionedTable):
+    """A table whose updates are appended, so that a batch costs what it holds, and combined on reading.
+
+    ``combine`` reduces any rows to one per key, and the key must determine the partition.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition: Column, combine: Callable[[DataFrame], DataFrame]):
+        super().__init__(spark, path, partition)
+        self._combine = combine
+
+    def merge(self, updates: DataFrame, label: str) -> None:
+        """Add ``updates``, once per label."""
+        with self.as_writer():
+            if label not in self.labels():
+                self.append(self._combine(updates), label)
+
+    def append(self, rows: DataFrame, label: str, notes: Mapping[str, Any] | None = None) -> None:
+        """Add a layer. So that an endless stream stays readable, a partition is folded when it has very many."""
+        super().append(rows, label, notes)
+        self.fold(_MOST_LAYERS)
+
+    def current(self) -> DataFrame:
+        """One row per key. Only the partitions that have several layers are shuffled for it."""
+        with self.as_writer():
+            layered = self._partitions_with(2)
+            settled = self.read(self._layers().keys() - layered)
+            return settled.unionByName(self._combine(self.read(layered))) if layered else settled
+
+    def fold(self, min_layers: int = 2) -> list[str]:
+        """Rewrite each partition that has ``min_layers`` or more as one layer, and return their names."""
+        if due := self._partitions_with(min_layers):
+            self.write(self._combine(self.read(due)), FOLD, due)
+        return due
+
+    def _partitions_with(self, min_layers: int) -> list[str]:
+        return sorted(name for name, layers in self._layers().items() if len(layers) >= min_layers)
+
+
 def partition_name(partition: Column | None) -> Column:
     """The name under which a :class:`VersionedTable` knows a partition value."""
     return F.coalesce(F.nullif(F.lit(partition).cast("string"), F.lit("")), F.lit("none"))

@@ -1,5 +1,7 @@
 """A table of current customers, kept up to date from a stream of API responses."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +11,7 @@ from quayside.retail.tables import CUSTOMER_API_FIELDS
 from quayside.sinks.parquet import write_parquet
 from quayside.sources.json_responses import split_records
 from quayside.storage.scratch import materialize, scratch_scope
-from quayside.storage.versioned import VersionedTable
+from quayside.storage.versioned import LayeredTable
 from quayside.streaming.runner import Progress
 
 _RECENCY = ["fetched_at", "response_id", "position"]
@@ -19,14 +21,15 @@ class CustomerStore:
     """The most recently fetched record of each customer, in whatever order responses arrive.
 
     Pages list neighbouring ids, so runs of ``ids_per_run`` ids share one of the ``partitions``
-    and a batch rewrites few of them.
+    and a batch adds to few of them.
     """
 
     def __init__(self, spark: SparkSession, path: str, partitions: int = 256, ids_per_run: int = 65_536):
         self.spark = spark
         self.path = path
         partition = F.pmod(F.floor(F.col("customer_id") / ids_per_run), F.lit(partitions))
-        self._table = VersionedTable(spark, f"{path}/current", partition)
+        latest = partial(keep_latest, keys=["customer_id"], order_by=_RECENCY)
+        self.table = LayeredTable(spark, f"{path}/current", partition, latest)
 
     def follow(self, responses: DataFrame, progress: Progress) -> StreamingQuery:
         """Apply each batch of the stream ``responses``."""
@@ -41,11 +44,11 @@ class CustomerStore:
             rejects = parsed.where(F.col("reason").isNotNull()).select("response_id", "fetched_at", *evidence)
             write_parquet(rejects, f"{self.path}/rejected/batch={label}")
             records = parsed.dropna(subset="customer_id").drop(*evidence)
-            self._table.merge(records, lambda rows: keep_latest(rows, ["customer_id"], _RECENCY), label)
+            self.table.merge(records, label)
 
     def read(self) -> DataFrame:
         """The current customers, each with the response that it came from."""
-        return self._table.read().drop("position")
+        return self.table.current().drop("position")
 
     def read_rejects(self) -> DataFrame:
         """The refused and unreadable responses, with the reasons."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.plans.refresh import daily_revenue_store
+from quayside.plans.refresh import daily_revenue_store, fact_store
 from quayside.plans.run import Run
 from quayside.retail.tables import SCHEMAS, Feeds
 from quayside.storage.versioned import VersionedTable
@@ -33,9 +33,21 @@ def start_job(run: Run, job: str, inbox: str, every: str | None = None) -> Strea
             periods = VersionedTable(run.spark, run.path("reports", "quality_periods"))
             return watch_quality(arriving(), periods, progress)
         case "customers":
-            customers = CustomerStore(run.spark, run.path("state", "customers"))
-            return customers.follow(arriving("customer_api_responses"), progress)
+            return _customers(run).follow(arriving("customer_api_responses"), progress)
         case "confirm-loads":
-            confirmation = LoadConfirmation(run.spark, run.path("reports", "load_confirmation"))
-            return confirmation.follow(arriving(), arriving("warehouse_transactions"), progress)
+            return _confirmation(run).follow(arriving(), arriving("warehouse_transactions"), progress)
     raise ValueError(f"the job must be one of {', '.join(STREAMING_JOBS)}, not '{job}'")
+
+
+def fold_stores(run: Run) -> dict[str, list[str]]:
+    """Fold the layers that refreshes and streams have appended, and return the partitions rewritten per store."""
+    stores = {"facts": fact_store(run), "customers": _customers(run), "load_confirmation": _confirmation(run)}
+    return {name: store.table.fold() for name, store in stores.items()}
+
+
+def _customers(run: Run) -> CustomerStore:
+    return CustomerStore(run.spark, run.path("state", "customers"))
+
+
+def _confirmation(run: Run) -> LoadConfirmation:
+    return LoadConfirmation(run.spark, run.path("reports", "load_confirmation"))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.functions.dates import hours, week_start
 from quayside.retail.model import AMOUNT_ALLOWED
 from quayside.session import session_settings
-from quayside.storage.versioned import VersionedTable
+from quayside.storage.versioned import LayeredTable, VersionedTable
 from quayside.streaming.runner import Progress
 
 _SLIDE_HOURS = 6
@@ -59,18 +59,18 @@ class LoadConfirmation:
 
     def __init__(self, spark: SparkSession, path: str, deadline_hours: int = 48):
         self.deadline_hours = deadline_hours
-        self._table = VersionedTable(spark, path, week_start("updated_at"))
+        self.table = LayeredTable(spark, path, week_start("updated_at"), self._judge)
 
     def follow(self, landings: DataFrame, loads: DataFrame, progress: Progress) -> StreamingQuery:
         """Update the stored outcomes whenever either stream advances."""
         landed = landings.select(*_VERSION, F.col("landed_on").alias("first_landed_on"))
         loaded = loads.select(*_VERSION, F.col("loaded_at").alias("first_loaded_at"))
         events = landed.unionByName(loaded, allowMissingColumns=True).dropna(subset=_VERSION)
-        return progress.for_each_batch(events, lambda batch, label: self._table.merge(batch, self._judge, label))
+        return progress.for_each_batch(events, self.table.merge)
 
     def read(self) -> DataFrame:
         """The ``outcome`` of each landed version: on_time, late or not_loaded."""
-        return self._table.read().dropna(subset="first_landed_on")
+        return self.table.current().dropna(subset="first_landed_on")
 
     def _judge(self, events: DataFrame) -> DataFrame:
         landed, loaded = F.min("first_landed_on"), F.min("first_loaded_at")

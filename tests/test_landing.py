@@ -7,11 +7,13 @@ from pathlib import Path
 import pytest
 
 from quayside.queries import ingestion
-from quayside.sinks import compaction
+from quayside.session import session_settings
+from quayside.sinks.landing import LandingZone
 from quayside.sources.delivery import Delivery
 from quayside.sources.parquet_files import SchemaConflictError
 from quayside.storage.day_folders import DayFolders
 from quayside.storage.files import Folder
+from quayside.storage.rewrites import PartitionRewrite
 from tests.support import Stop, assert_rows, files_below, run_sql, stop
 
 EVE, FIRST, SECOND = date(2023, 12, 31), date(2024, 1, 1), date(2024, 1, 2)
@@ -91,12 +93,12 @@ def test_compaction_survives_a_stop_and_leaves_compact_days_alone(run, table, de
     zone.append("feed", Delivery("test", table("id int, note string, landed_on date", (1, "x", FIRST))), "b", run.time)
     untouched = files_below(folders.folder_of(SECOND))
 
-    def lose_the_day_and_stop(rows):
+    def lose_the_day_and_stop(*_):
         table("id int").write.parquet(folders.folder_of(FIRST), "overwrite")
         raise Stop
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(compaction, "by_day", lose_the_day_and_stop)
+        patch.setattr(PartitionRewrite, "_overwrite", lose_the_day_and_stop)
         zone.compaction("feed").run()
     with pytest.raises(RuntimeError, match="compaction was stopped"):
         zone.read("feed")
@@ -112,7 +114,26 @@ def test_a_large_day_is_compacted_into_several_files(run):
     assert run.landing.compaction("feed").run(target_bytes=200_000) == [FIRST]
     assert len(files_below(run.path("landing/feed"))) == 3
     assert run.landing.read("feed").distinct().count() == 60_000
-    assert not files_below(run.path("compaction"))
+    assert not files_below(run.path("rewrites"))
+
+
+def test_tiny_files_beside_a_large_one_are_compacted(run):
+    def rows(count):
+        return run.spark.range(count, numPartitions=1).selectExpr("xxhash64(id) AS id")
+
+    day = DayFolders(run.spark, run.path("landing/feed")).folder_of(FIRST)
+    rows(100_000).write.parquet(day)
+    rows(6).write.option("maxRecordsPerFile", 1).parquet(day, "append")
+    assert run.landing.compaction("feed").run(target_bytes=150_000) == [FIRST]
+    assert all(100_000 < file.stat().st_size < 160_000 for file in Path(day).glob("part-*"))
+    assert run.landing.compaction("feed").run(target_bytes=150_000) == []
+    assert run.landing.read("feed").count() == 100_006
+
+
+def test_schemas_are_merged_on_storage_that_only_the_session_can_reach(spark, run, delivery):
+    run.landing.land("a feed", delivery((1, FIRST)), run.time)
+    with session_settings(spark, {"fs.viewfs.mounttable.lake.link./zone": f"file://{run.path()}"}):
+        assert_rows(LandingZone(spark, "viewfs://lake/zone").read("a feed"), [(1, FIRST)])
 
 
 def test_the_inventory_covers_every_landed_day(spark, folder):

@@ -20,7 +20,7 @@ from quayside.storage.commits import CommitLog
 from quayside.storage.database import Database
 from quayside.storage.files import Folder
 from quayside.storage.scratch import materialize, scratch_path, scratch_scope
-from quayside.storage.versioned import VersionedTable
+from quayside.storage.versioned import LayeredTable, VersionedTable
 from tests.odd_tables import BEFORE_1970, BIGGEST, REPEATED, SKIPPED, SMALLEST
 from tests.support import Stop, assert_rows, plan_of, stop
 
@@ -31,19 +31,32 @@ def database():
     return Database(f"jdbc:derby:memory:{uuid4().hex};create=true", {"password": "made-up-secret"})
 
 
-def test_a_merge_rewrites_only_its_partitions_and_only_once(spark, table, tmp_path):
-    stored = VersionedTable(spark, str(tmp_path), F.col("shop"))
+@pytest.fixture
+def totals(spark, tmp_path):
+    return LayeredTable(spark, str(tmp_path), F.col("shop"), lambda df: df.groupBy("shop").agg(F.sum("n").alias("n")))
+
 
+def test_a_merge_only_appends_once_and_a_fold_rewrites_only_layered_partitions(totals, table):
     def add(label, *rows):
-        updates = table("shop string, n bigint", *rows)
-        stored.merge(updates, lambda df: df.groupBy("shop").agg(F.sum("n").alias("n")), label)
+        totals.merge(table("shop string, n bigint", *rows), label)
 
     add("first", ("a/b", 1), ("c", 1), (None, 1))
-    untouched = stored.read(["c"]).inputFiles()
+    first_files, untouched = set(totals.read().inputFiles()), totals.read(["c"]).inputFiles()
     add("second", ("a/b", 2), (None, 2))
     add("second", ("a/b", 2), (None, 2))
-    assert_rows(stored.read(), [("a/b", 3), ("c", 1), (None, 3)])
-    assert untouched and stored.read(["c"]).inputFiles() == untouched
+    assert_rows(totals.current(), [("a/b", 3), ("c", 1), (None, 3)])
+    assert first_files < set(totals.read().inputFiles())
+    assert totals.fold() == ["a/b", "none"] and totals.fold() == []
+    assert_rows(totals.read(), [("a/b", 3), ("c", 1), (None, 3)])
+    assert untouched and totals.read(["c"]).inputFiles() == untouched
+
+
+def test_a_batch_lists_the_commits_once(totals, table, monkeypatch):
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda self, *below: listed.append(self.path) or names(self, *below))
+    for label in ("first", "second"):
+        totals.merge(table("shop string, n bigint", ("a", 1)), label)
+    assert sum(path.endswith("_commits") for path in listed) == 2
 
 
 def test_a_write_that_stops_before_its_commit_is_invisible(spark, table, tmp_path, monkeypatch):
