@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 # Whole field values that stand for a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
+_INSIDE = r'(?:[^"]++|"")*+'
+_QUOTED = f'"{_INSIDE}"'
 _BARE = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = rf"(?:{_QUOTED})?+{_BARE}"
 _RECORD = rf"(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
@@ -27,6 +28,18 @@ def records_of(text: Column) -> Column:
     return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
 
 
+def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
+    """Whether a quoted field is open at the end of a line. A quote opens one only at the start of a field."""
+    text = F.concat(F.lit('"'), line) if starts_inside else line
+    is_open = text.rlike(rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"{_INSIDE}\z')
+    return F.when(line.contains('"'), is_open).otherwise(starts_inside)
+
+
+def has_closing_quote(line: Column) -> Column:
+    """Whether the line would close a quoted field that is open at its start."""
+    return line.contains('"') & ~line.rlike(rf"\A{_INSIDE}\z")
+
+
 def fields_of(record: Column) -> Column:
     """The fields of a record, without their quotes."""
     return F.when(record.contains('"'), F.transform(_raw_fields(record), _unquoted)).otherwise(F.split(record, ","))

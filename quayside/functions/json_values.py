@@ -1,5 +1,7 @@
 """JSON of unknown shape, held in Spark's variant type."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,9 +20,19 @@ _VARIANT_TYPES = {
     "VOID": ("null", None),
 }
 
+# Standard JSON only, at any depth and length.
+_STRICT_AND_UNLIMITED = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
+}
+_UP_TO_A_BRACKET = r'\G(?:"(?:[^"\\]++|\\.)*+"|[^"\[\]{}]++)*+[\[\]{}]'
+
 
 def parse_document(text: Column) -> Column:
-    """``text`` as a variant; null unless it is exactly one valid JSON value.
+    """``text`` as a variant; null unless it is exactly one JSON value that a variant can hold.
+
+    A variant cannot hold an object that repeats a key, nor about a thousand levels of nesting.
 
     Spark stops reading after the first value and would accept ``[1] junk``. So the text is
     parsed inside an array that ends with the text's own hash, which trailing content displaces.
@@ -32,7 +44,45 @@ def parse_document(text: Column) -> Column:
         intact = (F.size(parts) == 2) & (F.get(parts, 1).try_cast("string") == seal)
         return F.when(intact, F.get(parts, 0))
 
-    return F.get(F.transform(F.array(elements_of(sealed)), first_if_sealed), 0)
+    return _given(elements_of(sealed), first_if_sealed)
+
+
+def is_valid_json(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value, even if no variant can hold it.
+
+    Only such a text can stand both as an object's member and within an array.
+    """
+    seal = F.xxhash64(text).cast("string")
+
+    def fits(before: str, after: str) -> Column:
+        sealed = F.concat(F.lit(f'{{"skipped":{before}'), text, F.lit(f'{after},"seal":'), seal, F.lit("}"))
+        return F.from_json(sealed, "seal string", _STRICT_AND_UNLIMITED)["seal"].eqNullSafe(seal)
+
+    return fits("", "") & fits("[", "]")
+
+
+def object_texts(array: Column) -> Column:
+    """For the text of a valid JSON array, the texts of its elements that are objects, found by counting brackets."""
+
+    def step(state: Column, piece: Column) -> Column:
+        bracket, place = F.right(piece, F.lit(1)), state["place"] + 1
+        depth = state["depth"] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        is_edge = ((bracket == "{") & (depth == 2)) | ((bracket == "}") & (depth == 1))
+        edges = F.when(is_edge, F.array_append(state["edges"], place)).otherwise(state["edges"])
+        return F.struct(place.alias("place"), depth.alias("depth"), edges.alias("edges"))
+
+    def objects(pieces: Column) -> Column:
+        def between(edges: Column) -> Column:
+            def text_from(opening: Column, number: Column) -> Column:
+                inside = F.slice(pieces, opening + 1, F.get(edges, number + 1) - opening)
+                return F.when(number % 2 == 0, F.concat_ws("", F.lit("{"), inside))
+
+            return F.array_compact(F.transform(edges, text_from))
+
+        start = F.expr("named_struct('place', 0, 'depth', 0, 'edges', cast(array() AS array<int>))")
+        return F.aggregate(pieces, start, step, lambda state: between(state["edges"]))
+
+    return _given(F.regexp_extract_all(array, F.lit(_UP_TO_A_BRACKET), 0), objects)
 
 
 def elements_of(value: Column) -> Column:
@@ -73,6 +123,11 @@ def member(record: Column, path: str, data_type: T.DataType) -> Column:
     return F.when(is_integer, text.try_cast(data_type))
 
 
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def _by_variant_type(value: Column, answers: dict[str, str | None]) -> Column:
     table = F.create_map(*[F.lit(item) for pair in answers.items() for item in pair])
     return F.try_element_at(table, F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0))

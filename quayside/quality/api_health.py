@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.json_values import elements_of, is_object, kind_of, members_of
+from quayside.functions.json_values import is_object, kind_of, members_of
 from quayside.functions.numbers import sum_or_zero
-from quayside.sources.json_responses import with_documents
+from quayside.sources.json_responses import page_elements, with_documents
 from quayside.storage.scratch import materialize
 
 
@@ -57,7 +57,7 @@ def _field_counts(responses: DataFrame) -> DataFrame:
     element = F.col("element")
     return (
         with_documents(responses)
-        .withColumn("element", F.explode(elements_of(F.col("document"))))
+        .withColumn("element", F.explode(page_elements()))
         .where(is_object(element))
         .select("fetched_at", F.posexplode_outer(members_of(element)).alias("position", "field_name", "value"))
         .groupBy(F.to_date("fetched_at").alias("fetch_date"), "field_name", kind_of(F.col("value")).alias("kind"))

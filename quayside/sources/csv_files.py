@@ -1,5 +1,6 @@
 """CSV deliveries in which every file has a header of its own."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,10 +19,10 @@ from quayside.storage.scratch import materialize_and_measure
 
 
 def store_as_files(texts: DataFrame, folder: str) -> None:
-    """Write each ``csv_text`` to its own file, below ``delivered_on=DAY/file_id=ID``."""
+    """Write each ``csv_text`` to its own file, below ``delivered_on=DAY``."""
     without_last_line_feed = F.regexp_replace("csv_text", r"\n\z", "")
-    files = texts.select(F.to_date("delivered_at").alias("delivered_on"), "file_id", without_last_line_feed)
-    use_all_cores(files).write.partitionBy("delivered_on", "file_id").text(folder)
+    files = texts.select(F.to_date("delivered_at").alias("delivered_on"), without_last_line_feed)
+    use_all_cores(files).write.partitionBy("delivered_on").option("maxRecordsPerFile", 1).text(folder)
 
 
 def csv_delivery(spark: SparkSession, path: str, day: date, schema: StructType | str | None = None) -> Delivery:
@@ -33,11 +34,23 @@ def csv_delivery(spark: SparkSession, path: str, day: date, schema: StructType |
     """
     records = read_records(spark, path)
     landed_on = F.col("delivered_on").cast("date") if "delivered_on" in records.columns else F.lit(day)
-    checked = _check(records.withColumn(LANDED_ON, landed_on), as_struct(schema or StructType()))
-    checked, days = materialize_and_measure(checked, "csv-rows", F.collect_set(LANDED_ON))
+    checked, days = check_records(records.withColumn(LANDED_ON, landed_on), schema, ["file", LANDED_ON])
+    return delivery_of(checked, path, days)
+
+
+def check_records(
+    records: DataFrame, schema: StructType | str | None, origin: Sequence[str]
+) -> tuple[DataFrame, list[date]]:
+    """Store each record's ``origin`` with its typed ``row`` or the ``reason`` against it; also return their days."""
+    checked = _check(records, as_struct(schema or StructType())).select(*origin, "reason", "record", "row")
+    return materialize_and_measure(checked, "csv-rows", F.collect_set(LANDED_ON))
+
+
+def delivery_of(checked: DataFrame, source: str, days: Sequence[date]) -> Delivery:
+    """The rows and rejects among the results of :func:`check_records`."""
     accepted = checked.where(F.col("row").isNotNull()).select("row.*", LANDED_ON)
     rejects = checked.where(F.col("reason").isNotNull()).select("file", "record", "reason", LANDED_ON)
-    return Delivery(path, spread_fields(accepted, "_undeclared", DAY_COLUMNS), days, rejects)
+    return Delivery(source, spread_fields(accepted, "_undeclared", DAY_COLUMNS), days, rejects)
 
 
 def infer_file_schemas(files: DataFrame, file_key: str, text: str) -> DataFrame:
@@ -83,7 +96,6 @@ def _check(records: DataFrame, schema: StructType) -> DataFrame:
         .withColumn("row", F.when(is_record & ~is_rejected, row))
         .withColumn("reason", F.coalesce("reason", *unconverted))
         .withColumns({"record": F.when(is_rejected, F.col("record")), "row": F.when(~is_rejected, F.col("row"))})
-        .select("file", LANDED_ON, "reason", "record", "row")
     )
 
 

@@ -2,18 +2,24 @@
 
 A quoted field may hold line breaks, which is why Spark reads such a file in a single task. Here
 only small files are read whole. Large ones are read in parallel blocks and stitched together.
+Both ways follow one grammar: a quote opens a field only at its start, and only if it is ever closed.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quayside.functions.csv_text import fields_of, records_of, without_byte_order_mark
+from quayside.functions.csv_text import (
+    ends_inside_quotes,
+    fields_of,
+    has_closing_quote,
+    records_of,
+    without_byte_order_mark,
+)
 from quayside.operators.lookup import join_groups
 from quayside.operators.sizing import estimated_bytes
 from quayside.storage.scratch import materialize
 
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
-_MOST_LINES_IN_A_RECORD = 1_000_000
 
 
 def read_records(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
@@ -28,7 +34,20 @@ def read_records(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_F
     if estimated_bytes(texts) <= whole_file_bytes:
         return records
     lines = spark.read.text(path, lineSep="\n").where(~is_small)
-    return records.unionByName(_stitch(lines.withColumns({"file": file, "block": F.col("_metadata.file_block_start")})))
+    place = {"file": file, "block": F.col("_metadata.file_block_start"), "line": F.monotonically_increasing_id()}
+    return records.unionByName(_stitch(lines.withColumns(place)))
+
+
+def records_of_blocks(blocks: DataFrame, has_long_files: bool) -> DataFrame:
+    """As :func:`read_records`, for blocks of whole lines: ``file``, ``block`` from 0, ``is_last``, ``value``."""
+    is_first = F.col("block") == 0
+    is_whole = is_first & F.col("is_last")
+    records = split_records(blocks.where(is_whole).drop("block", "is_last"), "value")
+    if not has_long_files:
+        return records
+    text = F.when(is_first, without_byte_order_mark(F.col("value"))).otherwise(F.col("value"))
+    lines = F.posexplode(F.split(F.regexp_replace(text, r"\n\z", ""), "\n")).alias("line", "value")
+    return records.unionByName(_stitch(blocks.where(~is_whole).select(*blocks.drop("is_last", "value").columns, lines)))
 
 
 def split_records(files: DataFrame, text: str) -> DataFrame:
@@ -46,45 +65,89 @@ def split_records(files: DataFrame, text: str) -> DataFrame:
 
 
 def _stitch(lines: DataFrame) -> DataFrame:
-    """Records from lines. A line continues a record if an odd number of quotes precedes it in its file."""
-    file_columns = [name for name in lines.columns if name not in ("value", "block")]
-    lines, place = _mark_continuations(lines), F.col("place")
-    is_whole = ~F.col("continues") & (F.col("quotes") % 2 == 0)
+    """Records from the ``value`` of each ``line`` of each ``block``. No window spans more than a block's lines."""
+    file_columns = [name for name in lines.columns if name not in ("value", "block", "line")]
+    lines = _mark_continuations(lines)
+    is_whole = ~F.col("continues") & ~F.col("is_continued")
     joined = _join_lines(lines.where(~is_whole), file_columns)
     texts = lines.where(is_whole).select(*joined.columns).union(joined)
     record = F.explode(records_of(F.concat("value", F.lit("\n"))))
-    records = materialize(texts.select(*file_columns, place, record.alias("record")), "csv-records")
-    header = fields_of(F.min_by("record", place))
-    headers = materialize(records.groupBy("file").agg(F.min(place).alias("first"), header.alias("header")), "headers")
-    return join_groups(records, headers, ["file"]).select(
-        *file_columns, "header", F.when(place != F.col("first"), F.col("record")).alias("record")
+    records = texts.select(*file_columns, "is_header", record.alias("record"))
+    headers = records.where("is_header").select("file", fields_of(F.col("record")).alias("header"))
+    return join_groups(records, materialize(headers, "csv-headers"), ["file"]).select(
+        *file_columns, "header", F.when(~F.col("is_header"), F.col("record")).alias("record")
     )
 
 
 def _mark_continuations(lines: DataFrame) -> DataFrame:
-    """Count quotes within each block, then add those of the file's earlier blocks."""
-    before = Window.unboundedPreceding, -1
-    in_block = Window.partitionBy("file", "block").orderBy("line").rowsBetween(*before)
-    in_file = Window.partitionBy("file").orderBy("block").rowsBetween(*before)
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    counted = lines.withColumns({"line": F.monotonically_increasing_id(), "quotes": quotes})
-    counted = materialize(counted.withColumn("in_block", F.sum("quotes").over(in_block)), "csv-lines")
-    blocks = counted.groupBy("file", "block").agg(F.sum(F.sum("quotes")).over(in_file).alias("in_earlier_blocks"))
-    continues = (F.zeroifnull("in_block") + F.zeroifnull("in_earlier_blocks")) % 2 == 1
-    return join_groups(counted, materialize(blocks, "csv-blocks"), ["file", "block"]).withColumns(
-        {"place": F.struct("block", "line"), "continues": continues}
+    """Tell for each line whether it ``continues`` a record, ``is_continued`` and ``is_header``.
+
+    Every block is followed through twice, as if it began outside and inside quotes. The blocks'
+    outcomes, one row each, then tell which of the two holds.
+    """
+    value, place = F.col("value"), F.struct("block", "line")
+    in_block = Window.partitionBy("file", "block").orderBy("line")
+    effects = {"if_outside": ends_inside_quotes(value, False), "if_inside": ends_inside_quotes(value, True)}
+    steps = lines.withColumns(effects).withColumn("after", _states_after(in_block))
+    steps = steps.withColumn("before", F.coalesce(F.lag("after").over(in_block), F.lit([False, True])))
+    steps = materialize(steps.drop("if_outside", "if_inside"), "csv-lines")
+
+    whole_file, outcome = Window.partitionBy("file"), F.max_by("after", "line")
+    in_file = whole_file.orderBy("block")
+    blocks = steps.groupBy("file", "block").agg(
+        outcome[0].alias("if_outside"),
+        outcome[1].alias("if_inside"),
+        F.min(F.when(~value.isin("", "\r"), place)).alias("first_text"),
+        F.max(F.when(has_closing_quote(value), place)).alias("last_closing"),
+    )
+    blocks = blocks.withColumn("after", _states_after(in_file)).select(
+        "file",
+        "block",
+        F.lag(F.col("after")[0], default=False).over(in_file).cast("int").alias("entered"),
+        F.min("first_text").over(whole_file).alias("first_text"),
+        F.max("last_closing").over(whole_file).alias("last_closing"),
     )
 
+    def is_open(states: str, gets_closed: Column) -> Column:
+        return F.coalesce(F.get(states, F.col("entered")) & gets_closed, F.lit(False))
 
-def _join_lines(parts: DataFrame, file_columns: list[str]) -> DataFrame:
-    """Put records of several lines together. An unclosed quote fails the job before it exhausts a task."""
-    place = F.col("place")
-    start = F.max(F.when(~F.col("continues"), place)).over(Window.partitionBy("file").orderBy(place))
-    runs_away = F.row_number().over(Window.partitionBy("file", "start").orderBy(place)) > _MOST_LINES_IN_A_RECORD
-    never_closed = F.raise_error(F.concat(F.lit("a quote is never closed in "), "file"))
-    return (
-        parts.withColumn("start", start)
-        .withColumn("value", F.when(runs_away, never_closed).otherwise(F.col("value")))
-        .groupBy(*file_columns, F.col("start").alias("place"))
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct(place, "value")))["value"], "\n").alias("value"))
+    return join_groups(steps, materialize(blocks, "csv-blocks"), ["file", "block"]).withColumns(
+        {
+            "continues": is_open("before", place <= F.col("last_closing")),
+            "is_continued": is_open("after", place < F.col("last_closing")),
+            "is_header": place.eqNullSafe(F.col("first_text")),
+        }
     )
+
+
+def _states_after(in_order: WindowSpec) -> Column:
+    """Whether quotes are open after each row, for a start outside and for a start inside them.
+
+    A row's ``if_outside`` and ``if_inside`` say that for itself. So it keeps the state, flips it or
+    sets it, and the state is the last one set, flipped as often as it has been since.
+    """
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    if_outside, if_inside = F.col("if_outside"), F.col("if_inside")
+    flipped = F.count_if(if_outside & ~if_inside).over(so_far) % 2 == 1
+    last_set = F.last(F.when(if_outside == if_inside, if_outside != flipped), ignorenulls=True).over(so_far)
+    return F.array(*[F.coalesce(last_set, F.lit(start)) != flipped for start in (False, True)])
+
+
+def _join_lines(parts: DataFrame, file_columns: list[str]) -> DataFrame:
+    """Join lines within each block, and then the at most two fragments per block that reach beyond it."""
+
+    def joined(rows: DataFrame, *within: str) -> DataFrame:
+        number = F.count_if(~F.col("continues")).over(Window.partitionBy("file", *within).orderBy("place"))
+        in_order = F.sort_array(F.collect_list(F.struct("place", "value")))
+        return rows.withColumn("number", number).groupBy(*file_columns, *within, "number").agg(
+            F.min("place").alias("place"),
+            F.bool_or("is_header").alias("is_header"),
+            F.array_join(in_order["value"], "\n").alias("value"),
+            F.bool_and("continues").alias("continues"),
+            F.bool_and("is_continued").alias("is_continued"),
+        )
+
+    fragments = joined(parts.withColumn("place", F.struct("block", "line")), "block")
+    crosses = F.col("continues") | F.col("is_continued")
+    records = fragments.where(~crosses).drop("block").union(joined(fragments.where(crosses)))
+    return records.select(*file_columns, "is_header", "value")

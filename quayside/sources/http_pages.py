@@ -5,12 +5,13 @@ the API again for every action.
 """
 
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import suppress
 from datetime import datetime
 from http.client import HTTPException
 from typing import Any
 from urllib.error import HTTPError
+from urllib.parse import urlsplit
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
@@ -22,6 +23,7 @@ from quayside.sources.json_responses import succeeded
 from quayside.storage.versioned import VersionedTable
 
 TIMEOUT_SECONDS = 30
+_ANSWERS_PER_BATCH = 32
 
 # Takes a request row and a timeout. Returns status and body, or raises OSError without an answer.
 type Transport = Callable[[Mapping[str, Any], float], tuple[int, str | None]]
@@ -70,6 +72,12 @@ def with_retries(transport: Transport, attempts: int = 3, pause_seconds: float =
     return get
 
 
+def without_secrets(url: str) -> str:
+    """``url`` without its user information and its query, fit for manifests and logs."""
+    parts = urlsplit(url)
+    return parts._replace(netloc=parts.netloc.rpartition("@")[2], query="", fragment="").geturl()
+
+
 def page_requests(
     spark: SparkSession, endpoint: str, params: Mapping[str, str] | None = None, pages: int | None = None
 ) -> DataFrame:
@@ -99,6 +107,7 @@ def fetch_pages(
     transport: Transport | None = None,
     connections: int = 8,
     timeout: float = TIMEOUT_SECONDS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Fetch ``requests`` into the table at ``path`` and return it: one answer per request.
 
@@ -107,19 +116,24 @@ def fetch_pages(
     running again repeats only the requests that have not succeeded.
 
     ``connections`` is the number of tasks, and so the most requests that the API sees at once.
+    ``keep`` names columns of the requests to store with their answers.
     """
     transport = transport or with_retries(http_transport())
+    stored = ["request_id", "url", *keep]
+
+    def answer(request: Mapping[str, Any]) -> tuple[int | None, str | None]:
+        try:
+            return transport(request, timeout)
+        except (OSError, HTTPException):
+            return None, None
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, request in enumerate(batch.to_pylist(maps_as_pydicts="strict")):
-                try:
-                    status, body = transport(request, timeout)
-                except (OSError, HTTPException):
-                    status, body = None, None
-                answer = batch.slice(row, 1).select(["request_id", "url"])
-                answer = answer.append_column("http_status", pa.array([status], pa.int32()))
-                yield answer.append_column("payload", pa.array([body], pa.string()))
+            for start in range(0, len(batch), _ANSWERS_PER_BATCH):
+                asked = batch.slice(start, _ANSWERS_PER_BATCH)
+                statuses, bodies = zip(*map(answer, asked.to_pylist(maps_as_pydicts="strict")), strict=True)
+                answered = asked.select(stored).append_column("http_status", pa.array(statuses, pa.int32()))
+                yield answered.append_column("payload", pa.array(bodies, pa.string()))
 
     attempt = f"attempt-{len(VersionedTable(requests.sparkSession, path).labels()) + 1}"
     has_succeeded = succeeded(F.col("http_status"))
@@ -129,10 +143,10 @@ def fetch_pages(
     if store.labels():
         done = store.read().where(has_succeeded).select(F.col("response_id").alias("request_id"))
         requests = requests.join(done, "request_id", "left_anti")
+    requests = requests.withColumn("url", request_url(F.col("endpoint"), F.col("params")))
     answers = (
-        requests.withColumn("url", request_url(F.col("endpoint"), F.col("params")))
-        .repartition(connections, "request_id")
-        .mapInArrow(fetch, "request_id bigint, url string, http_status int, payload string")
+        requests.repartition(connections, "request_id")
+        .mapInArrow(fetch, f"{requests.select(stored).schema.toDDL()}, http_status int, payload string")
         .withColumnRenamed("request_id", "response_id")
         .withColumn("fetched_at", time_literal(fetched_at))
     )

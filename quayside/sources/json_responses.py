@@ -15,18 +15,23 @@ from quayside.functions.json_values import (
     column_type_of,
     elements_of,
     is_object,
+    is_valid_json,
     kind_of,
     member,
     members_of,
+    object_texts,
     parse_document,
 )
 from quayside.operators.fields import spread_fields, typed_text
 from quayside.operators.lookup import lookup
 from quayside.operators.sizing import use_all_cores
+from quayside.session import side_by_side
 from quayside.sources.delivery import Delivery
 from quayside.storage.day_folders import DAY_COLUMNS, LANDED_ON
 from quayside.storage.scratch import materialize, materialize_and_measure
 
+BEYOND_THE_PARSER = "valid JSON, but a record repeats a key or is too deep or too large to parse"
+
 _LEVELS_PER_PASS = 4
 
 
@@ -48,34 +53,57 @@ def succeeded(status: Column) -> Column:
 
 
 def with_documents(responses: DataFrame) -> DataFrame:
-    """Add the parsed ``document`` of each successful response, and the ``reason`` if it is unusable."""
-    document, status = F.col("document"), F.col("http_status")
+    """Add the parsed ``document`` of each successful response, and the ``reason`` if it is unusable.
+
+    A page that is valid but cannot be parsed whole is usable. It has no document, and instead the
+    texts of its objects in ``loose_records``.
+    """
+    document, status, payload = F.col("document"), F.col("http_status"), F.col("payload")
+    is_page = payload.rlike(r"\A\s*\[")
     reason = (
         F.when(status.isNull(), "no answer")
         .when(~succeeded(status), F.concat(F.lit("refused with status "), status.cast("string")))
-        .when(document.isNull(), "not valid JSON")
-        .when(~F.col("payload").rlike(r"\A\s*[\[{]"), "neither an array nor an object")
+        .when(document.isNull() & ~is_valid_json(payload), "not valid JSON")
+        .when(~payload.rlike(r"\A\s*[\[{]"), "neither an array nor an object")
+        .when(document.isNull() & ~is_page, BEYOND_THE_PARSER)
     )
-    # Spark copies a plain column's expression into every filter on it, but not a generator's.
-    parsed_once = F.explode(F.array(F.when(succeeded(status), parse_document(F.col("payload")))))
-    return use_all_cores(responses).withColumn("document", parsed_once).withColumn("reason", reason)
+    return (
+        use_all_cores(responses)
+        .withColumn("document", _evaluated_once(F.when(succeeded(status), parse_document(payload))))
+        .withColumn("reason", _evaluated_once(reason))
+        .withColumn("loose_records", F.when(document.isNull() & F.col("reason").isNull(), object_texts(payload)))
+    )
+
+
+def page_elements() -> Column:
+    """After :func:`with_documents`, the elements of a page; null stands for one that cannot be parsed."""
+    return F.coalesce(elements_of(F.col("document")), F.transform("loose_records", F.try_parse_json))
 
 
 def split_records(responses: DataFrame) -> DataFrame:
-    """One row per JSON ``record`` with its ``position``, or one ``reason`` per unusable response.
+    """One row per JSON ``record`` with its ``position``, or one ``reason`` per unusable response or record.
 
     An array gives its object elements. An object is one record, even if it only wraps an array.
     Rows with neither record nor reason stand for empty pages and for elements of other kinds.
-    Only rows with a reason keep their ``payload``.
+    Only rows with a reason have a ``payload``: the text that could not be used.
     """
-    document = F.col("document")
-    elements = F.when(is_object(document), F.array(document)).otherwise(elements_of(document))
+    document, element = F.col("document"), F.col("element")
+    elements = F.arrays_zip(
+        F.when(is_object(document), F.array(document)).otherwise(page_elements()).alias("value"),
+        F.coalesce("loose_records", F.array()).alias("text"),
+    )
+    unparsed = F.when(element["value"].isNull(), element["text"])
+    outcome = {
+        "record": F.when(is_object(element["value"]), element["value"]),
+        "reason": F.when(unparsed.isNotNull(), BEYOND_THE_PARSER).otherwise(F.col("reason")),
+        "payload": F.coalesce(unparsed, "payload"),
+    }
     return (
         with_documents(responses)
         .withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
         .select("*", F.posexplode_outer(elements).alias("position", "element"))
-        .withColumn("record", F.when(is_object(F.col("element")), F.col("element")))
-        .drop("document", "element")
+        .withColumns(outcome)
+        .drop("document", "loose_records", "element")
     )
 
 
@@ -83,8 +111,9 @@ def api_delivery(responses: DataFrame, source: str, fields: Sequence[JsonField]
     """The records of ``responses``, each under the day it was fetched and with its ``response_id``.
 
     Besides the declared ``fields``, every top-level key becomes a column. Nested objects and
-    arrays are kept as JSON text. Unusable responses are the delivery's rejects, and a day with
-    nothing else leaves what was landed for it earlier in place.
+    arrays are kept as JSON text. A response that is one object also gets a column for each nested
+    leaf, such as ``geo.lat``. Unusable responses and records are the delivery's rejects, and a day
+    with nothing else leaves what was landed for it earlier in place.
     """
     record = F.col("record")
     declared_keys = [field.name for field in fields if field.path is None]
@@ -102,8 +131,17 @@ def api_delivery(responses: DataFrame, source: str, fields: Sequence[JsonField]
         F.to_date("fetched_at").alias(LANDED_ON),
     )
     answered_days = F.collect_set(F.when(F.col("reason").isNull(), F.col(LANDED_ON)))
-    parsed, days = materialize_and_measure(parsed, "api-records", answered_days)
+    (parsed, days), leaves = side_by_side(
+        responses.sparkSession,
+        [
+            lambda: materialize_and_measure(parsed, "api-records", answered_days),
+            lambda: _leaf_maps(flatten_objects(responses).where(F.col("path").contains("."))),
+        ],
+    )
     records = parsed.where(F.col("values").isNotNull()).select("response_id", "values.*", LANDED_ON)
+    dotted = F.map_filter("_leaves", lambda path, _: ~F.array_contains(F.map_keys("_undeclared"), path))
+    all_fields = F.coalesce(F.map_concat("_undeclared", dotted), "_undeclared")
+    records = lookup(records, leaves, "response_id").withColumn("_undeclared", all_fields).drop("_leaves")
     rejects = parsed.where(F.col("reason").isNotNull()).drop("values")
     return Delivery(source, spread_fields(records, "_undeclared", DAY_COLUMNS), days, rejects)
 
@@ -135,26 +173,28 @@ def flatten_objects(responses: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, passes)
 
 
-def widen_leaves(leaves: DataFrame, reserved: Sequence[str] = ()) -> DataFrame:
+def widen_leaves(leaves: DataFrame) -> DataFrame:
     """The leaves of :func:`flatten_objects` as one row per response and one column per path.
 
     Where the paths of two leaves of a response coincide, the greater text fills the column.
     """
-    leaf = F.max(typed_text(F.col("text"), F.col("column_type")))
+    return spread_fields(_leaf_maps(leaves), "_leaves")
+
+
+def _leaf_maps(leaves: DataFrame) -> DataFrame:
     maps = (
         leaves.repartition("response_id")
         .groupBy("response_id", "path")
-        .agg(leaf.alias("leaf"))
+        .agg(F.max(typed_text(F.col("text"), F.col("column_type"))).alias("leaf"))
         .groupBy("response_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("path", "leaf"))).alias("leaves"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("path", "leaf"))).alias("_leaves"))
     )
-    return spread_fields(materialize(maps, "json-objects"), "leaves", reserved)
+    return materialize(maps, "json-objects")
 
 
-def with_dotted_columns(records: DataFrame, responses: DataFrame) -> DataFrame:
-    """Give the records of single-object responses a column for each nested leaf, such as ``geo.lat``."""
-    nested = flatten_objects(responses).where(F.col("path").contains("."))
-    return lookup(records, widen_leaves(nested, records.columns), "response_id")
+def _evaluated_once(value: Column) -> Column:
+    """Spark copies a plain column's expression into every filter on it, but not a generator's."""
+    return F.explode(F.array(value))
 
 
 def _open_objects(nodes: DataFrame) -> DataFrame:

@@ -9,20 +9,24 @@ from urllib.response import addinfourl
 
 import pytest
 
-from quayside.operators.fields import spread_fields
 from quayside.plans.ingest import ApiSource, ingest_api, ingest_responses
 from quayside.quality.api_health import troubled_pages
 from quayside.queries import ingestion
 from quayside.retail.tables import SCHEMAS
 from quayside.sources import http_pages
 from quayside.sources.http_pages import FetchError, fetch_pages, page_requests, with_retries
-from quayside.sources.json_responses import flatten_objects, widen_leaves
+from quayside.sources.json_responses import BEYOND_THE_PARSER, flatten_objects, widen_leaves
 from tests.brute_force import json_leaves
 from tests.support import assert_rows, run_sql
 
 RESPONSES = "response_id bigint, fetched_at timestamp_ntz, http_status int, payload string"
 
 
+def land_payloads(table, run, payloads):
+    responses = table(RESPONSES, *[(number, run.time, 200, payload) for number, payload in enumerate(payloads)])
+    ingest_responses(run, responses, "crm", "all")
+
+
 def test_leaves_match_a_plain_json_reader(spark, folder):
     answers = "SELECT response_id, payload FROM customer_api_responses WHERE http_status BETWEEN 200 AND 399"
     expected = [(number, *leaf) for number, payload in run_sql(answers, folder) for leaf in json_leaves(payload or "")]
@@ -38,21 +42,29 @@ def test_the_wide_form_has_a_typed_column_per_path(table, run):
     ]
 
 
-def test_fields_beyond_the_column_limit_stay_in_a_map(table):
-    one = {"text": "1", "type": "bigint"}
-    rows = table("fields map<string, struct<text: string, type: string>>", ({"a": one, "b": one},), ({"a": one},))
-    spread = spread_fields(rows, "fields", max_columns=1)
-    assert [row.asDict() for row in spread.collect()] == [
-        {"a": 1, "_other_fields": {"b": "1"}},
-        {"a": 1, "_other_fields": {}},
-    ]
+def test_every_key_gets_a_typed_column_however_many_and_rare_they_are(table, run):
+    page = json.dumps([{"common": True}] * 200 + [{f"rare{number}": number for number in range(1500)}])
+    ingest_responses(run, table(RESPONSES, (0, run.time, 200, page)), "crm", "people")
+    landed = run.landing.read("people")
+    assert [kind for name, kind in landed.dtypes if name.startswith("rare")] == ["bigint"] * 1500
+    assert_rows(landed.where("common IS NULL").select("rare0", "rare1499"), [(0, 1499)])
+
+
+def test_a_record_beyond_the_parser_costs_its_page_no_other_record(table, run):
+    repeats, deep = '{"id":2,"geo":{"lat":1,"lat":2}}', '{"a":' * 1001 + "1" + "}" * 1001
+    page = f'[{{"id": 1}}, {repeats}, "{{}}", 7, {deep}, {{"id": 3}}]'
+    payloads = [page, deep, f"{page} junk", "[{'id': 4}]"]
+    land_payloads(table, run, payloads)
+    assert_rows(run.landing.read("all").select("response_id", "id"), [(0, 1), (0, 3)])
+    rejects = run.landing.read_rejects("all").select("response_id", "payload", "reason")
+    too_odd = [(0, repeats, BEYOND_THE_PARSER), (0, deep, BEYOND_THE_PARSER), (1, deep, BEYOND_THE_PARSER)]
+    assert_rows(rejects, [*too_odd, (2, payloads[2], "not valid JSON"), (3, payloads[3], "not valid JSON")])
 
 
-def test_one_record_with_very_many_keys_does_not_widen_all_the_others(table):
-    one = {"text": "1", "type": "bigint"}
-    maps = [({"common": one},)] * 200 + [({f"rare{number}": one for number in range(150)},)]
-    spread = spread_fields(table("fields map<string, struct<text: string, type: string>>", *maps), "fields")
-    assert len(spread.columns) == 101 and len(spread.where("common IS NULL").first()["_other_fields"]) == 51
+def test_stored_responses_land_the_same_dotted_columns_as_fetched_ones(table, run):
+    payloads = ['{"id": 1, "geo": {"lat": 6}}', '[{"id": 2, "geo.lat": 0.5}]']
+    land_payloads(table, run, payloads)
+    assert_rows(run.landing.read("all").select("id", "geo", "`geo.lat`"), [(1, '{"lat":6}', 6.0), (2, None, 0.5)])
 
 
 def test_all_keys_are_landed_and_unusable_responses_reported(table, run):

@@ -2,22 +2,31 @@
 
 import csv
 import io
+import random
 import re
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime
 from pathlib import Path
+from urllib.error import HTTPError
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quayside.functions.csv_text import fields_of, records_of
-from quayside.plans.ingest import ingest_csv
+from quayside.plans import ingest
+from quayside.plans.ingest import ingest_csv, ingest_downloads
 from quayside.queries import ingestion
 from quayside.session import session_settings, small_table
+from quayside.sources.csv_files import csv_delivery
 from quayside.sources.csv_records import read_records
+from quayside.sources.http_pages import FetchError
+from quayside.sources.remote_csv import remote_csv_delivery
 from tests.brute_force import csv_records, delivered_products, is_bigint
 from tests.support import assert_rows, run_sql
 
+_REQUESTS = "file_id bigint, address string, landed_on date"
 _RECORDS = st.lists(st.lists(st.text('a,"\r\n \N{SNOWMAN}', max_size=4), min_size=1, max_size=3), max_size=4)
 
 
@@ -43,6 +52,77 @@ def test_large_files_read_in_blocks_give_the_same_records_as_read_whole(spark, t
     assert {row.record for row in in_blocks} == {None, *records} and len({row.file for row in in_blocks}) == 2
 
 
+def test_stray_and_unclosed_quotes_give_the_same_records_at_every_file_size(spark, tmp_path):
+    # Deliberately malformed for the test.
+    texts = ['id,name\n1,27" monitor\n2,"two\nlines"\n3,c\n', 'id,name\n1,"never closed\n2,""\n3,c', '"a\nb",c\n1,2']
+    chance = random.Random(0)
+    texts += ["h" + "".join(chance.choices(['"', '"', ",", "a", "\n", "\r\n"], k=70)) for _ in range(14)]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "25"}):
+        in_blocks, whole = (read_records(spark, str(tmp_path), limit).collect() for limit in (0, 10_000))
+    assert_rows([row for row in in_blocks if row.record], [row for row in whole if row.record])
+    inch_mark_records = {row.record for row in in_blocks if row.file.endswith("/0.csv") and row.record}
+    assert inch_mark_records == {'1,27" monitor', '2,"two\nlines"', "3,c"}
+
+
+def test_every_header_name_gets_a_typed_column(run, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox/usual.csv").write_text("id\n" + "1\n" * 200)
+    (tmp_path / "inbox/wide.csv").write_text("\n".join(",".join(f"{c}{n}" for n in range(1500)) for c in ("c", "0.")))
+    ingest_csv(run, str(tmp_path / "inbox"), "items")
+    landed = run.landing.read("items")
+    assert [kind for name, kind in landed.dtypes if name.startswith("c")] == ["double"] * 1500
+    assert_rows(landed.where("id IS NULL").select("c1499"), [(0.1499,)])
+
+
+def test_a_column_whose_inferred_type_drifts_can_be_read_and_compacted(spark, run, tmp_path):
+    zone, days = run.landing, [date(2024, 4, day) for day in (1, 2, 3)]
+    for day, text in zip(days, ("weight,code\n,1", "Weight,code\n2,true", "weight,code\n2.5,x"), strict=True):
+        (tmp_path / f"{day}.csv").write_text(text)
+        ingest_csv(replace(run, time=datetime(2024, 4, day.day)), str(tmp_path / f"{day}.csv"), "items")
+    assert_rows(zone.read("items", days[:2]).select("weight"), [(None,), (2,)])
+    zone.append("items", csv_delivery(spark, str(tmp_path / f"{days[1]}.csv"), days[2]), "late", run.time)
+    expected = [(None, "1", days[0]), (2.0, "true", days[1]), (2.5, "x", days[2]), (2.0, "true", days[2])]
+    assert_rows(zone.read("items"), expected)
+    assert zone.compaction("items").run() == [days[2]]
+    assert_rows(zone.read("items"), expected)
+
+
+@pytest.mark.parametrize("block_bytes", [8, 1 << 20])
+def test_a_download_gives_the_records_of_its_local_copy_and_accounts_for_them(spark, run, table, block_bytes):
+    # The addresses are made up for the test, and no socket is opened.
+    text = '\N{BYTE ORDER MARK}id,name\r\n1,"a\nlong\n\nname"\nx,b\n2,5" \N{SNOWMAN}'
+    bodies = {1: text.encode(), 2: b"", 3: b"id\n"}
+    requests = table(_REQUESTS, *[(key, f"https://files.test/{key}.csv?sig=made-up", run.day) for key in bodies])
+    delivery = remote_csv_delivery(
+        requests, "site", "id bigint", lambda request, _: io.BytesIO(bodies[request["file_id"]]), 2, block_bytes
+    )
+    assert_rows(delivery.rows.select("id", "name"), [(1, "a\nlong\n\nname"), (2, '5" \N{SNOWMAN}')])
+    assert_rows(delivery.rejects.select("file", "record"), [("https://files.test/1.csv", "x,b")])
+    assert_rows(delivery.files.drop("source", "landed_on"), [(1, len(bodies[1]), 2, 1), (2, 0, 0, 0), (3, 3, 0, 0)])
+
+
+def test_a_refused_or_cut_off_download_leaves_the_landing_day_as_it_was(run, table, monkeypatch):
+    class CutOff(io.BytesIO):
+        length = 5
+
+    def open_address(request, timeout):
+        if "missing" in request["address"]:
+            raise HTTPError(request["address"], 404, "Not Found", None, None)
+        return (CutOff if "cut" in request["address"] else io.BytesIO)(b"id\n1\n")
+
+    monkeypatch.setattr(ingest, "open_address", open_address)
+    # The address and its password are made up for the test.
+    entry = ingest_csv(run, "https://user:made-up@files.test/items.csv", "items").first()
+    assert (entry.source, entry.record_count) == ("https://files.test/items.csv", 1)
+    for name, message in (("missing", "status 404"), ("cut", "IncompleteRead")):
+        requests = table(_REQUESTS, (1, "https://files.test/fine", run.day), (2, f"https://files.test/{name}", run.day))
+        with pytest.raises(FetchError, match=f"{name}: {message}"):
+            ingest_downloads(run, requests, "site", "items", opener=open_address)
+    assert_rows(run.landing.read("items"), [(1, run.day)])
+
+
 def test_landed_products_match_a_plain_csv_reader(spark, folder):
     assert_rows(ingestion.ingest_products_csv(spark, folder), delivered_products(folder))
 
