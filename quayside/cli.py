@@ -2,7 +2,8 @@
 
 Arguments may be kept in a file per environment and given as @FILE. Credentials come from
 environment variables: QUAYSIDE_NAME_USER and QUAYSIDE_NAME_PASSWORD for the database called NAME,
-which is SOURCE for the source system, and QUAYSIDE_API_AUTHORIZATION for an API.
+which is SOURCE for the source system and CONNECTOR for a warehouse connector, and
+QUAYSIDE_API_AUTHORIZATION for an API.
 """
 
 import logging
@@ -11,7 +12,7 @@ import shlex
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 from importlib import import_module
 from typing import Any, NamedTuple
@@ -21,22 +22,24 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.functions.dates import utc_now
 from quayside.plans.curate import curate
 from quayside.plans.daily import STAGES, DailyRun
-from quayside.plans.ingest import ApiSource, ingest_api, ingest_csv, ingest_database
+from quayside.plans.erase import erase_departed
+from quayside.plans.ingest import ApiSource, csv_source, ingest_api, ingest_csv, ingest_database
+from quayside.plans.load import LOAD_MODES, append_new_sales, merge_sales
 from quayside.plans.refresh import refresh_daily_revenue
 from quayside.plans.run import ENVIRONMENTS, Run
 from quayside.plans.verify import reconcile, validate_dataset, validate_suites
 from quayside.quality.gate import QualityGateError, QualityReport
 from quayside.retail.model import GATE_RULES
-from quayside.retail.tables import CUSTOMER_API_FIELDS, PRODUCT, Feeds
+from quayside.retail.tables import CUSTOMER_API_FIELDS, PRODUCT, TRANSACTION, Feeds
 from quayside.session import build_session
 from quayside.sinks.parquet import write_parquet
-from quayside.sinks.warehouse import Warehouse, warehouse_at
-from quayside.sources.csv_files import csv_delivery
+from quayside.sinks.warehouse import ConnectorWarehouse, Warehouse, warehouse_at
 from quayside.sources.extracts import database_delivery
 from quayside.sources.http_pages import FetchError, Transport, http_transport, with_retries
 from quayside.storage.database import Database
 from quayside.storage.files import to_json
-from quayside.streaming.jobs import STREAMING_JOBS, start_job
+from quayside.storage.versioned import VersionedTable
+from quayside.streaming.jobs import STREAMING_JOBS, fold_stores, start_job
 
 
 class Outcome(NamedTuple):
@@ -109,12 +112,21 @@ def _pairs(flag: str, form: str, meaning: str) -> Option:
 
 _TARGET_KEY = _required("--target-key", "the feed's folder in the landing zone")
 _PAGES = _optional("--pages", "fetch page=1 to page=PAGES", type=int)
-_WAREHOUSES = _pairs("--warehouse", "NAME=LOCATION", "a JDBC URL or a folder")
+_CSV_SOURCE = "a file, a folder, a pattern or an HTTP(S) address"
+_WAREHOUSES = (
+    _pairs("--warehouse", "NAME=LOCATION", "a JDBC URL or a folder"),
+    _optional("--connector", "the Spark format of a warehouse's own connector"),
+    _pairs("--connector-option", "NAME=VALUE", "such as its address, database, schema, warehouse or role"),
+    _pairs("--connector-secret", "NAME=VARIABLE", "an option whose value is in that environment variable"),
+    _optional("--table-option", "the connector's option that names a table", default="dbtable"),
+    _optional("--table-prefix", "what the connector needs before a table's name", default=""),
+    _optional("--load-mode", "what a load does to the tables", choices=LOAD_MODES, default="replace"),
+)
 
 
 @_command(
     "ingest-csv",
-    _required("--source", "a file, a folder or a pattern"),
+    _required("--source", _CSV_SOURCE),
     _TARGET_KEY,
     _optional("--schema", "columns to convert strictly, such as 'id bigint'; those of products are known"),
 )
@@ -155,12 +167,12 @@ def _ingest_db(run: Run, options: Namespace) -> Outcome:
 @_command(
     "curate",
     _optional("--tables", "a folder of landed_FEED.parquet tables to read instead of the landing zone"),
-    _WAREHOUSES,
+    *_WAREHOUSES,
 )
 def _curate(run: Run, options: Namespace) -> Outcome:
     """Rebuild the curated fact and daily revenue. In prod, load them too."""
     feeds = Feeds.in_folder(run.spark, options.tables) if options.tables else Feeds.in_zone(run.landing)
-    tables = curate(run, feeds, _warehouses(options))
+    tables = curate(run, feeds, _warehouses(options), options.load_mode)
     return Outcome({name: {"path": run.path("curated", name), "rows": rows.count()} for name, rows in tables.items()})
 
 
@@ -205,8 +217,8 @@ def _reconcile(run: Run, options: Namespace) -> Outcome:
     _optional("--transactions-query", "the SQL that extracts transactions", default="SELECT * FROM transactions"),
     _optional("--customers-api", "the URL of the customer list"),
     _PAGES,
-    _optional("--products-csv", "a file, a folder or a pattern"),
-    _WAREHOUSES,
+    _optional("--products-csv", _CSV_SOURCE),
+    *_WAREHOUSES,
     _optional("--stop-after", "the last stage to do", choices=STAGES, default=STAGES[-1]),
 )
 def _daily(run: Run, options: Namespace) -> Outcome:
@@ -220,17 +232,50 @@ def _daily(run: Run, options: Namespace) -> Outcome:
         api = ApiSource(options.customers_api, {}, options.pages, CUSTOMER_API_FIELDS, _transport())
         sources["customers"] = lambda run: api.delivery(run, "customers")
     if options.products_csv:
-        sources["products"] = lambda run: csv_delivery(run.spark, options.products_csv, run.day, PRODUCT)
-    release = DailyRun(sources, _warehouses(options)).execute(run, options.run_id or str(run.day), options.stop_after)
+        sources["products"] = lambda run: csv_source(run, options.products_csv, PRODUCT)
+    job = DailyRun(sources, _warehouses(options), load_mode=options.load_mode)
+    release = job.execute(run, options.run_id or str(run.day), options.stop_after)
     return Outcome({"release": release.path, "stages": release.ledger.outcomes()})
 
 
 @_command("refresh")
 def _refresh(run: Run, options: Namespace) -> Outcome:
-    """Apply new landing days to the stored fact and daily revenue."""
+    """Apply new and changed landing days to the stored fact and daily revenue."""
     return Outcome({"applied_days": refresh_daily_revenue(run)})
 
 
+@_command("fold")
+def _fold(run: Run, options: Namespace) -> Outcome:
+    """Rewrite the updates that refreshes and streams have appended, so that reading is cheap again."""
+    return Outcome({"folded_partitions": fold_stores(run)})
+
+
+@_command("append-sales", _required("--connection", "a JDBC URL"), _required("--table", "the table of sales"))
+def _append_sales(run: Run, options: Namespace) -> Outcome:
+    """Append the sales that have landed since a SQL table was last loaded. The database is called WAREHOUSE."""
+    warehouse = Database(options.connection, _credentials("warehouse"))
+    append_new_sales(warehouse, options.table, run.landing.read("transactions", schema=TRANSACTION), run.time)
+    return Outcome({"last_loaded_at": warehouse.greatest(run.spark, options.table, "loaded_at")})
+
+
+@_command("merge-sales", _required("--table", "the folder of a table in a Parquet warehouse"))
+def _merge_sales(run: Run, options: Namespace) -> Outcome:
+    """Merge the current sales into a table by id."""
+    table = VersionedTable(run.spark, options.table)
+    merge_sales(table, run.landing.read("transactions", schema=TRANSACTION), run.time)
+    return Outcome(dict(table.read().groupBy("action").count().collect()))
+
+
+@_command(
+    "erase",
+    _required("--cutoff", "a customer whose last snapshot is before this day has departed", type=date.fromisoformat),
+    _optional("--also", "further personal columns, besides name, email and phone", nargs="*", default=[]),
+)
+def _erase(run: Run, options: Namespace) -> Outcome:
+    """Erase departed customers' details from the landed snapshots and the curated fact. Repeat it to resume."""
+    return Outcome({"rewritten": erase_departed(run, options.cutoff, options.also)})
+
+
 @_command("compact", _TARGET_KEY)
 def _compact(run: Run, options: Namespace) -> Outcome:
     """Merge the small files of a landed feed."""
@@ -272,7 +317,13 @@ def _credentials(name: str) -> dict[str, str]:
 
 
 def _warehouses(options: Namespace) -> dict[str, Warehouse]:
-    return {name: warehouse_at(location, _credentials(name)) for name, location in options.warehouse}
+    warehouses = {name: warehouse_at(location, _credentials(name)) for name, location in options.warehouse}
+    if options.connector:
+        secrets = {name: os.environ[variable] for name, variable in options.connector_secret}
+        settings = dict(options.connector_option) | _credentials("connector") | secrets
+        naming = options.table_option, options.table_prefix
+        warehouses["connector"] = ConnectorWarehouse(options.connector, settings, *naming)
+    return warehouses
 
 
 def _transport() -> Transport:

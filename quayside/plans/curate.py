@@ -1,26 +1,50 @@
 """The transform job: from landed feeds to the curated fact and daily revenue."""
 
 from collections.abc import Mapping
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType
 
+from quayside.plans.ledger import StageLedger
+from quayside.plans.load import load_snapshot
 from quayside.plans.run import Run
 from quayside.retail.model import DAILY_REVENUE_TABLE, FACT_TABLE, curated_daily_revenue, curated_fact
 from quayside.retail.tables import Feeds
 from quayside.sinks.parquet import write_parquet
 from quayside.sinks.warehouse import Warehouse
+from quayside.sources.parquet_files import merge_schemas, stored_schemas
+from quayside.storage.files import Folder
+from quayside.storage.rewrites import PartitionRewrite
 
 
 def curate_fact(run: Run, feeds: Feeds) -> DataFrame:
     """Replace ``curated/fact_transactions``, partitioned by region, and return it as stored."""
+    fact_rewrite(run).recover()
     return write_parquet(curated_fact(feeds, run.time), run.path("curated", FACT_TABLE), ["region"])
 
 
-def curate(run: Run, feeds: Feeds, warehouses: Mapping[str, Warehouse] | None = None) -> dict[str, DataFrame]:
+def read_curated_fact(run: Run) -> DataFrame:
+    """The curated fact with all its stored columns. If none is stored, it has no rows and only ``region``."""
+    paths = [path for path in [run.path("curated", FACT_TABLE)] if Folder(run.spark, path).exists()]
+    schema = merge_schemas(stored_schemas(run.spark, *paths).values())
+    return run.spark.read.schema(schema.add("region", StringType())).parquet(*paths)
+
+
+def fact_rewrite(run: Run) -> PartitionRewrite:
+    """The way to change regions of the curated fact in place."""
+    return PartitionRewrite(run.spark, run.path("curated", FACT_TABLE), ["region"], run.path("rewrites", FACT_TABLE))
+
+
+def curate(
+    run: Run, feeds: Feeds, warehouses: Mapping[str, Warehouse] | None = None, load_mode: str = "replace"
+) -> dict[str, DataFrame]:
     """Replace both curated tables and return them by name. Only prod loads ``warehouses`` too.
 
     The aggregate is computed from the stored fact, so the two always agree and the costly part
     runs once. Nothing is validated here; the daily run does that before it publishes.
+
+    The ``load_mode`` append adds both tables to what earlier runs loaded, once per run time.
     """
     if run.environment == "prod" and not warehouses:
         raise ValueError("a prod run needs a warehouse to load")
@@ -28,7 +52,6 @@ def curate(run: Run, feeds: Feeds, warehouses: Mapping[str, Warehouse] | None =
     daily = write_parquet(curated_daily_revenue(fact, run.time), run.path("curated", DAILY_REVENUE_TABLE))
     tables = {FACT_TABLE: fact, DAILY_REVENUE_TABLE: daily}
     if run.environment == "prod":
-        for warehouse in warehouses.values():
-            for name, rows in tables.items():
-                warehouse.replace(rows, name)
+        load_id = run.stamp if load_mode == "append" else f"{run.stamp}-{uuid4().hex[:8]}"
+        load_snapshot(tables, warehouses, StageLedger(run.spark, run.path("loads", load_id)), load_mode)
     return tables

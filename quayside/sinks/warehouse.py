@@ -6,9 +6,12 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.session import session_settings
 from quayside.storage.database import Database
 from quayside.storage.versioned import VersionedTable
 
+_HIDDEN_OPTIONS = "spark.sql.redaction.options.regex"
+
 
 class Warehouse(Protocol):
     """A set of named tables."""
@@ -16,6 +19,9 @@ class Warehouse(Protocol):
     def replace(self, rows: DataFrame, table: str) -> None:
         """Make ``rows`` the content of ``table``. Doing so twice doubles nothing."""
 
+    def append(self, rows: DataFrame, table: str) -> None:
+        """Add ``rows`` to ``table``, which is created if it is missing."""
+
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The content of ``table``."""
 
@@ -30,6 +36,10 @@ class ParquetWarehouse:
         """Make ``rows`` the content of ``table``."""
         VersionedTable(rows.sparkSession, f"{self.path}/{table}").write(rows, "load")
 
+    def append(self, rows: DataFrame, table: str) -> None:
+        """Add ``rows`` to ``table``."""
+        VersionedTable(rows.sparkSession, f"{self.path}/{table}").append(rows, "load")
+
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The content of ``table``."""
         return VersionedTable(spark, f"{self.path}/{table}").read()
@@ -39,7 +49,8 @@ class ParquetWarehouse:
 class ConnectorWarehouse:
     """Tables behind any Spark connector, such as the bulk loader of a cloud warehouse.
 
-    ``table_option`` is the connector's option that names the table, after ``table_prefix``.
+    ``table_option`` is the connector's option that names the table, in upper case and after
+    ``table_prefix``. All ``options`` are passed on; Spark's plans and logs hide the credentials among them.
     """
 
     format: str
@@ -49,18 +60,23 @@ class ConnectorWarehouse:
 
     def replace(self, rows: DataFrame, table: str) -> None:
         """Make ``rows`` the content of ``table``."""
-        rows.write.format(self.format).options(**self._options_for(table)).mode("overwrite").save()
+        self._save(rows, table, "overwrite")
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Add ``rows`` to ``table``."""
-        rows.write.format(self.format).options(**self._options_for(table)).mode("append").save()
+        self._save(rows, table, "append")
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The content of ``table``."""
         return spark.read.format(self.format).options(**self._options_for(table)).load()
 
+    def _save(self, rows: DataFrame, table: str, mode: str) -> None:
+        hidden = f"{rows.sparkSession.conf.get(_HIDDEN_OPTIONS)}|(?i:user|passw|private_?key)"
+        with session_settings(rows.sparkSession, {_HIDDEN_OPTIONS: hidden}):
+            rows.write.format(self.format).options(**self._options_for(table)).mode(mode).save()
+
     def _options_for(self, table: str) -> dict[str, str]:
-        return {**self.options, self.table_option: self.table_prefix + table}
+        return {**self.options, self.table_option: self.table_prefix + table.upper()}
 
 
 def warehouse_at(location: str, options: Mapping[str, str] | None = None) -> Warehouse:

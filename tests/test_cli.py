@@ -10,6 +10,7 @@ from quayside.cli import main
 from quayside.plans.ingest import land_all
 from quayside.plans.run import Run
 from quayside.retail.tables import SCHEMAS
+from quayside.sinks.warehouse import ConnectorWarehouse
 from quayside.sources.delivery import Delivery
 from quayside.storage.database import Database
 from quayside.storage.versioned import VersionedTable
@@ -68,9 +69,45 @@ def test_refreshes_take_in_new_sales_and_products_once(spark, quayside, tmp_path
     quayside("ingest-csv", "--source", tmp_path / "products.csv", "--target-key", "products")
     assert refresh() == (["products"], [("Garden", 20)])
     assert refresh() == ([], [("Garden", 20)])
+    assert quayside("fold")[1]["folded_partitions"]["facts"] == ["2024-01-01"]
+    assert quayside("erase", "--cutoff", "2024-03-01")[1]["rewritten"]["customers"] == ["2024-02-01"]
     assert quayside("compact", "--target-key", "products") == (0, {"compacted_days": []})
 
 
+def test_prod_appends_each_run_once_through_a_connector_and_prints_no_secret(spark, quayside, tmp_path, monkeypatch):
+    for feed, rows in feeds_with(spark, sale(1))._asdict().items():
+        rows.write.parquet(str(tmp_path / f"landed_{feed}.parquet"))
+    passed_on, append = [], ConnectorWarehouse.append
+    monkeypatch.setattr(ConnectorWarehouse, "append", lambda *load: passed_on.append(load[0].options) or append(*load))
+    # The credentials are made up for the test.
+    monkeypatch.setenv("QUAYSIDE_CONNECTOR_USER", "made-up-user")
+    monkeypatch.setenv("LOADER_SECRET", "made-up-secret")
+    connector = ["--connector", "parquet", "--table-option", "path", "--table-prefix", f"{tmp_path}/warehouse/"]
+    settings = ["--connector-option", "role=LOADER", "--connector-secret", "password=LOADER_SECRET"]
+    for env, day in (("prod", 1), ("prod", 1), ("dev", 2), ("prod", 3)):
+        when = ["--env", env, "--run-time", f"2024-04-0{day}"]
+        status, report = quayside("curate", "--tables", tmp_path, *when, *connector, *settings, "--load-mode", "append")
+        assert status == 0 and "made-up" not in str(report)
+    loaded = spark.read.parquet(str(tmp_path / "warehouse/FACT_TRANSACTIONS"))
+    assert_rows(loaded.select("transaction_id", "_ingestion_ts"), [(1, datetime(2024, 4, day)) for day in (1, 3)])
+    assert passed_on[0].items() >= {"role": "LOADER", "user": "made-up-user", "password": "made-up-secret"}.items()
+
+
+def test_new_sales_are_appended_to_a_database_once_or_merged_by_id(spark, quayside, table, tmp_path):
+    loaded = table(SCHEMAS["warehouse_transactions"], (*sale(1)[:7], datetime(2024, 1, 31)))
+    sales = feeds_with(spark, sale(1, "20", version=1), sale(2)).transactions
+    land_all(Run(spark, str(tmp_path), "staging"), {"transactions": Delivery("test", sales)})
+    url = f"jdbc:derby:memory:{uuid4().hex};create=true"
+    Database(url).append(loaded, "sales")
+    for _ in range(2):
+        _, report = quayside("append-sales", "--connection", url, "--table", "sales")
+    assert report == {"last_loaded_at": "2024-04-05T06:00:00"}
+    appended = Database(url).read(spark, "sales").select("transaction_id", "transaction_amount")
+    assert_rows(appended, [(1, 10), (1, 20), (2, 10)])
+    VersionedTable(spark, str(tmp_path / "sales")).write(loaded, "load")
+    assert quayside("merge-sales", "--table", tmp_path / "sales") == (0, {"updated": 1, "inserted": 1})
+
+
 def test_the_transform_and_a_ready_made_query_agree(quayside, folder):
     _, curated = quayside("curate", "--tables", folder)
     _, queried = quayside("query", "--name", "revenue.daily_revenue", "--tables", folder)

@@ -10,19 +10,24 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from quayside.plans.curate import curate
+from quayside.plans.curate import curate, curate_fact, read_curated_fact
 from quayside.plans.daily import DailyRun
-from quayside.plans.refresh import daily_revenue_store
+from quayside.plans.erase import erase_departed
+from quayside.plans.ingest import land_all
+from quayside.plans.refresh import daily_revenue_store, refresh_daily_revenue
 from quayside.plans.release import Release
 from quayside.plans.text_feed import cleanse_uploads
 from quayside.quality.gate import QualityGateError
 from quayside.queries import curation, revenue, streams
+from quayside.queries.common import deliveries_of
 from quayside.queries.statements import statement, with_shared_views
-from quayside.retail.model import DAILY_REVENUE_TABLE, FACT_TABLE
-from quayside.retail.tables import SCHEMAS
+from quayside.retail.model import DAILY_REVENUE_TABLE, FACT_TABLE, SALES, sales_facts
+from quayside.retail.tables import SCHEMAS, Feeds
 from quayside.sinks.warehouse import ParquetWarehouse
+from quayside.sources.delivery import Delivery
+from quayside.storage.rewrites import PartitionRewrite
 from tests.brute_force import delivered_products
-from tests.shop import feeds_with, sale
+from tests.shop import LANDED, feeds_with, sale
 from tests.support import Stop, assert_rows, files_below, run_sql, stop
 
 
@@ -125,6 +130,78 @@ def test_a_refresh_moves_a_sale_between_days_and_recovers_from_a_stop(spark, run
     assert untouched and store.facts.table.read(["2024-01-15"]).inputFiles() == untouched
 
 
+def test_a_small_batch_over_five_weeks_writes_only_its_own_facts(spark, run):
+    history = [sale(key, day=1 + key % 31) for key in range(3100)]
+    batch = [sale(key, "99", day=1 + key, version=1) for key in range(0, 31, 7)] + [sale(1, day=20, version=1)]
+    store = daily_revenue_store(run, feeds_with(spark))
+    store.apply(feeds_with(spark, *history).transactions, "history")
+    before = set(store.facts.table.read().inputFiles())
+    store.apply(feeds_with(spark, *batch).transactions, "batch")
+    after = set(store.facts.table.read().inputFiles())
+    assert before < after and spark.read.parquet(*after - before).count() == len(batch) + 1
+
+    rebuilt = sales_facts(feeds_with(spark, *history, *batch))
+    assert_rows(store.facts.read(), rebuilt.collect())
+    assert_rows(store.read(), SALES.daily_revenue(rebuilt).collect())
+    assert len(store.facts.table.fold()) == 5 and store.facts.table.read().count() == len(history)
+    assert_rows(store.facts.read(), rebuilt.collect())
+
+
+def test_a_refresh_follows_days_that_are_completed_replaced_and_withdrawn(spark, run):
+    def later(*sales):
+        return Delivery("test", feeds_with(spark, *[(*one[:-1], run.day) for one in sales]).transactions, [run.day])
+
+    def refreshed_revenue():
+        assert refresh_daily_revenue(run)["transactions"] == [run.day]
+        stored = daily_revenue_store(run).read().collect()
+        assert_rows(stored, SALES.daily_revenue(sales_facts(Feeds.in_zone(run.landing))).collect())
+        return {row.date.day: row.daily_revenue for row in stored}
+
+    land_all(run, deliveries_of(feeds_with(spark, sale(1, day=1))))
+    refresh_daily_revenue(run)
+    run.landing.land("transactions", later(sale(1, "50", day=9, version=1)), run.time)
+    assert refreshed_revenue() == {9: 100}
+    run.landing.append("transactions", later(sale(None, day=2)), "late", run.time)
+    assert refreshed_revenue() == {9: 100, 2: 20}
+    run.landing.land("transactions", later(sale(None, "1", day=2)), run.time)
+    assert refreshed_revenue() == {1: 20, 2: 2}
+    run.landing.land("transactions", later(), run.time)
+    assert refreshed_revenue() == {1: 20}
+    settled = files_below(run.path())
+    assert not any(refresh_daily_revenue(run).values()) and files_below(run.path()) == settled
+
+
+def test_a_stopped_erasure_is_completed_and_leaves_no_file_with_the_details(spark, run, table, monkeypatch):
+    # The people are made up for the test.
+    gone, here = (1, "Ada", "007", "ada@shop.test", "555", 9, LANDED), (2, "Bo", "007", "", None, None, LANDED)
+    customers = table(SCHEMAS["landed_customers"], gone, gone, here, (*here[:-1], run.day), (None, *here[1:]))
+    run.landing.land("customers", Delivery("test", customers), run.time)
+    curate_fact(run, feeds_with(spark, sale(1), sale(2, customer=2))._replace(customers=customers))
+
+    def lose_everything_and_stop(rewrite, rows, file_count):
+        rows.limit(0).write.parquet(f"{rewrite.path}/year=2024/month=02/day=01", "overwrite")
+        raise Stop
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(PartitionRewrite, "_overwrite", lose_everything_and_stop)
+        erase_departed(run, date(2024, 3, 1))
+    assert erase_departed(run, date(2024, 3, 1)) == {"customers": [], FACT_TABLE: ["007"]}
+    erased = (1, None, "007", None, None, 9, LANDED)
+    assert_rows(run.landing.read("customers"), [erased, erased, here, (*here[:-1], run.day), (None, *here[1:])])
+    facts = read_curated_fact(run).select("customer_name", "region", "total_revenue")
+    assert_rows(facts, [(None, "007", 20), ("Bo", "007", 20)])
+    settled = files_below(run.path())
+    assert not any("ada" in str(pq.ParquetFile(run.path(file)).read().to_pydict().values()).lower() for file in settled)
+    assert not any(erase_departed(run, date(2024, 3, 1)).values()) and files_below(run.path()) == settled
+
+
+def test_registering_the_fact_again_replaces_the_one_catalog_table(spark, folder):
+    first = curation.catalog_table(spark, folder).collect()
+    assert_rows(curation.catalog_table(spark, folder), first)
+    assert [database.name for database in spark.catalog.listDatabases("curated*")] == ["curated"]
+    assert spark.table("curated.fact_transactions").count() == sum(row.fact_rows for row in first)
+
+
 def test_every_uploaded_row_is_accounted_for(spark, table, tmp_path):
     texts = [("7", "1.5"), ("007", "2.5"), ("8", "$3")]
     rows = [(n, key, None, None, amount, None, "2024-01-01", None, date.min) for n, (key, amount) in enumerate(texts)]

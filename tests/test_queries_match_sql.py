@@ -37,6 +37,8 @@ STATED_QUERIES = [
     (curation.curate_daily_revenue, "curated_daily_revenue"),
     (curation.catalog_table, "totals_by_region_and_category"),
     (curation.multi_sink_load, "loaded_table_totals"),
+    (curation.prod_connector_load, "appended_loads"),
+    (curation.erase_departed_customers, "erased_details"),
     (curation.gated_publish, "publication_outcomes"),
     (curation.daily_run_resume, "published_totals_by_region"),
     (curation.upsert_warehouse, "merged_warehouse"),
