@@ -51,13 +51,13 @@ class QualityRanker:
     def cutoff(self, strengths: DataFrame, drop_share: float | None = None) -> float:
         """The quantile of all values of ``strength`` below which ``drop_share`` of them lie.
 
-        Documents that tie at the quantile all stay. By default the share is that of the documents
-        expected to be poor, so a clean corpus loses nothing.
+        Documents that tie at the quantile go together, if most of them lie below it. By default the
+        share is that of the documents expected to be poor, so a clean corpus loses next to nothing.
         """
         histogram = strengths.groupBy("strength").count().toArrow().sort_by("strength")
         values, counts = histogram["strength"].to_numpy(), histogram["count"].to_numpy()
         chances = sigmoid(-(self.slope * values + self.intercept)) if drop_share is None else drop_share
-        first_kept = np.searchsorted(np.cumsum(counts), np.rint(np.sum(chances * counts)), side="right")
+        first_kept = np.searchsorted(np.cumsum(counts) - counts / 2, np.sum(chances * counts))
         padded = np.concatenate([values[:1] - 2, values, values[-1:] + 2])
         return float(padded[first_kept : first_kept + 2].sum() / 2)
 

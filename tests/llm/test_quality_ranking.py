@@ -33,8 +33,8 @@ def test_preferences_alone_order_documents(corpus, table):
     assert [row.doc_id for row in ranked.collect()] == [2, 1, 0]
 
 
-@pytest.mark.parametrize(("share", "kept"), [(0, 10), (0.2, 8), (0.3, 8), (0.6, 4), (1, 0)])
-def test_the_cutoff_is_a_quantile_and_ties_stay(ranker, table, share, kept):
+@pytest.mark.parametrize(("share", "kept"), [(0, 10), (0.2, 8), (0.3, 8), (0.5, 4), (1, 0)])
+def test_the_cutoff_is_a_quantile_and_never_parts_ties(ranker, table, share, kept):
     strengths = [0.0, 1.0, 2.0, 2.0, 2.0, 2.0, 3.0, 4.0, 5.0, 6.0]
     cutoff = ranker.cutoff(table("strength double", *zip(strengths)), share)
     assert sum(strength >= cutoff for strength in strengths) == kept
