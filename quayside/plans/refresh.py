@@ -73,7 +73,7 @@ class FactStore:
         self._update(label, self._outdated_facts)
 
     def _update(self, label: str, find_changes: Callable[[], DataFrame], first_load: DataFrame | None = None) -> None:
-        with self.table.as_writer(), scratch_scope(self.table.spark):
+        with self.table.listed_once(), scratch_scope(self.table.spark):
             applied = self.table.labels()
             if not applied and first_load is not None:
                 self.table.write(_marked(current_facts(first_load, self.dimensions), 0, is_gone=False), label)
@@ -160,7 +160,7 @@ class DailyRevenueStore:
         Distinct counts and maxima cannot be adjusted by differences, so those dates are
         aggregated afresh. A stop between the two tables is made good by the next call.
         """
-        with self.facts.table.as_writer(), self.table.as_writer():
+        with self.facts.table.listed_once(), self.table.listed_once():
             update_facts()
             settled = {FOLD, *self.table.labels()}
             for pending in self.facts.table.labels():
@@ -189,7 +189,7 @@ def refresh_daily_revenue(run: Run) -> dict[str, list[date]]:
     """Apply the landing days whose manifest entries have changed since the last refresh; return them per feed."""
     log = CommitLog(run.spark, run.path("state", "applied_manifests"))
     applied = log.latest() or {}
-    landed = {feed: run.landing.manifest(feed).day_versions() for feed in Feeds._fields}
+    landed = {feed: run.landing.day_versions(feed) for feed in Feeds._fields}
     changed = {
         feed: sorted(day for day, version in days.items() if applied.get(feed, {}).get(str(day)) != version)
         for feed, days in landed.items()

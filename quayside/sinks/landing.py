@@ -34,12 +34,12 @@ class LandingZone:
 
     def land(self, feed: str, delivery: Delivery, run_time: datetime) -> DataFrame:
         """Replace the days that ``delivery`` covers, and no others. Returns their manifest entries."""
-        self.rewrite(feed).recover()
+        manifest = self.manifest(feed)
+        self._recover(manifest)
         days = self._data(feed).replace(delivery.rows, delivery.days)
         for report, rows in ((self._rejects(feed), delivery.rejects), (self._source_files(feed), delivery.files)):
             if rows is not None:
                 report.replace(rows, days)
-        manifest = self.manifest(feed)
         manifest.record(self._data(feed), days, delivery.source, run_time)
         log.info("landed %d day(s) of %s from %s", len(days), feed, delivery.source)
         return manifest.read(days)
@@ -48,16 +48,15 @@ class LandingZone:
         """Add the rows of ``delivery`` to their days, exactly once per ``delivery_id``.
 
         The files are staged, entered in the manifest and then moved into place. A repeated call
-        finds the entry and moves only what a stop left behind.
+        finds the entry, and the feed's next write moves whatever a stop left behind.
         """
-        self.rewrite(feed).recover()
-        data, manifest = self._data(feed), self.manifest(feed)
-        staged = DayFolders(self.spark, f"{self.root}/incoming/{feed}/{quote(delivery_id, safe='')}")
-        with manifest.table.as_writer():
-            if not manifest.has_delivery(delivery_id):
+        manifest, staged = self.manifest(feed), self._staged(feed, delivery_id)
+        with manifest.table.listed_once():
+            self._recover(manifest)
+            if delivery_id not in manifest.labels():
                 counts = staged.replace(delivery.rows, keep_others=False)
                 manifest.record(staged, counts, delivery.source, run_time, delivery_id)
-        Folder(self.spark, staged.path).move_contents(data.path)
+                self._move_in(feed, delivery_id)
 
     def has_landed(self, feed: str) -> bool:
         """Whether ``feed`` has ever been delivered, even without rows."""
@@ -67,6 +66,16 @@ class LandingZone:
         """The days on which ``feed`` has landed, from ``first`` to ``last``."""
         return self._data(feed).days(first, last)
 
+    def day_versions(self, feed: str) -> dict[date, int]:
+        """For each day, a number that changes whenever the day is appended to, replaced or emptied.
+
+        An appended delivery counts only once all its files are in place.
+        """
+        manifest = self.manifest(feed)
+        with manifest.table.listed_once():
+            entries = manifest.read().where(~F.col("delivery_id").isin(self._unmoved(manifest)))
+        return dict(entries.groupBy(LANDED_ON).agg(F.bit_xor(F.xxhash64("delivery_id"))).collect())
+
     def read(
         self, feed: str, days: Collection[date] | None = None, schema: StructType | str | None = None
     ) -> DataFrame:
@@ -120,6 +129,23 @@ class LandingZone:
             )
         )
 
+    def _recover(self, manifest: Manifest) -> None:
+        """Finish what a stopped writer of the feed left half done."""
+        self.rewrite(manifest.feed).recover()
+        for delivery_id in self._unmoved(manifest):
+            self._move_in(manifest.feed, delivery_id)
+
+    def _unmoved(self, manifest: Manifest) -> list[str]:
+        """The last delivery, if some of its files are still staged. No earlier one can have any."""
+        last = {delivery_id: self._staged(manifest.feed, delivery_id) for delivery_id in manifest.labels()[-1:]}
+        return [delivery_id for delivery_id, staged in last.items() if any(staged.sizes_of(staged.days()).values())]
+
+    def _move_in(self, feed: str, delivery_id: str) -> None:
+        Folder(self.spark, self._staged(feed, delivery_id).path).move_contents(self._data(feed).path)
+
+    def _staged(self, feed: str, delivery_id: str) -> DayFolders:
+        return DayFolders(self.spark, f"{self.root}/incoming/{feed}/{quote(delivery_id, safe='')}")
+
     def _read_merged(self, data: DayFolders, days: Collection[date] | None = None) -> DataFrame:
         schemas = stored_schemas(self.spark, *([data.path] if days is None else data.folders_of(days)))
         return read_merged(lambda schema: data.read(schema, days), schemas)

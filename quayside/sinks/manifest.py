@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quayside.functions.dates import is_one_of, time_literal
 from quayside.session import small_table
 from quayside.storage.day_folders import LANDED_ON, DayFolders, day_folder
-from quayside.storage.versioned import LayeredTable
+from quayside.storage.versioned import FOLD, LayeredTable
 
 ENTRY = (
     "feed string, landed_on date, delivery_id string, source string, target string, record_count bigint,"
@@ -35,13 +35,9 @@ class Manifest:
         entries = self._entries_of_years(None)
         return entries if days is None else entries.where(is_one_of(F.col(LANDED_ON), days))
 
-    def has_delivery(self, delivery_id: str) -> bool:
-        """Whether that appended delivery has been recorded."""
-        return delivery_id in self.table.labels()
-
-    def day_versions(self) -> dict[date, int]:
-        """For each day, a number that changes whenever the day is appended to, replaced or emptied."""
-        return dict(self.read().groupBy(LANDED_ON).agg(F.bit_xor(F.xxhash64("delivery_id"))).collect())
+    def labels(self) -> list[str]:
+        """The id of each appended delivery, or the word replacement, in the order in which they were recorded."""
+        return [label for label in self.table.labels() if label != FOLD]
 
     def record(
         self, files: DayFolders, counts: Mapping[date, int], source: str, at: datetime, delivery_id: str | None = None

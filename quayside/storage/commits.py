@@ -22,8 +22,8 @@ class CommitLog:
         self._known: list[str] | None = None
 
     @contextmanager
-    def as_writer(self) -> Iterator[None]:
-        """List the log once for a whole block. Its only writer sees every commit that is made meanwhile."""
+    def listed_once(self) -> Iterator[None]:
+        """List the log once for a whole block, which then sees only the commits that it adds itself."""
         outer, self._known = self._known, self._names()
         try:
             yield

@@ -38,9 +38,9 @@ class VersionedTable:
         self._folder = Folder(spark, path)
         self._log = CommitLog(spark, f"{path}/_commits")
 
-    def as_writer(self) -> AbstractContextManager[None]:
+    def listed_once(self) -> AbstractContextManager[None]:
         """A block of reads and writes, such as one batch, for which the commits are listed only once."""
-        return self._log.as_writer()
+        return self._log.listed_once()
 
     def labels(self) -> list[str]:
         """The labels of all completed writes, oldest first."""
@@ -122,7 +122,7 @@ class LayeredTable(VersionedTable):
 
     def merge(self, updates: DataFrame, label: str) -> None:
         """Add ``updates``, once per label."""
-        with self.as_writer():
+        with self.listed_once():
             if label not in self.labels():
                 self.append(self._combine(updates), label)
 
@@ -133,7 +133,7 @@ class LayeredTable(VersionedTable):
 
     def current(self) -> DataFrame:
         """One row per key. Only the partitions that have several layers are shuffled for it."""
-        with self.as_writer():
+        with self.listed_once():
             layered = self._partitions_with(2)
             settled = self.read(self._layers().keys() - layered)
             return settled.unionByName(self._combine(self.read(layered))) if layered else settled

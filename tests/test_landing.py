@@ -56,11 +56,14 @@ def test_a_range_read_opens_no_file_outside_the_range(run, delivery):
 def test_a_delivery_is_appended_once_even_if_stopped_and_repeated(run, delivery, monkeypatch):
     zone = run.landing
     zone.append("feed", delivery((1, FIRST)), "a", run.time)
+    versions = zone.day_versions("feed")
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(Folder, "move_contents", stop)
         zone.append("feed", delivery((1, FIRST), (2, SECOND)), "b", run.time)
+    assert zone.day_versions("feed") == versions
     for _ in range(2):
         zone.append("feed", delivery((1, FIRST), (2, SECOND)), "b", run.time)
+    assert zone.day_versions("feed")[FIRST] != versions[FIRST]
     assert_rows(zone.read("feed", schema="id int"), [(1, FIRST), (1, FIRST), (2, SECOND)])
     entries = zone.manifest("feed").read().select("delivery_id", "landed_on", "record_count")
     assert_rows(entries, [("a", FIRST, 1), ("b", FIRST, 1), ("b", SECOND, 1)])
