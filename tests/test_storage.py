@@ -128,6 +128,18 @@ def test_values_survive_a_database_however_many_readers_share_it(run, table, dat
         assert_rows(run.landing.read("sales"), [(*row, date(2024, 4, 5)) for row in rows])
 
 
+def test_an_outlying_key_does_not_put_all_rows_on_one_reader(spark, table, database):
+    database.append(table("id bigint", *zip([*range(400), BIGGEST, None])), "sales")
+    rows = database.query(spark, "SELECT * FROM sales", "id", readers=4)
+    shares = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(shares) == 4 and sum(shares) == 402 and max(shares) < 110
+
+
+def test_a_rebalanced_write_has_one_file_per_small_partition(spark, tmp_path):
+    rows = spark.range(100, numPartitions=5).selectExpr("id", "id % 2 AS region")
+    assert len(write_parquet(rows, str(tmp_path / "out"), ["region"], rebalance=True).inputFiles()) == 2
+
+
 def test_a_database_load_is_all_or_nothing(spark, table, database):
     database.execute(spark, "CREATE TABLE stock (N INTEGER CHECK (N > 0))")
     database.replace(table("n int", (1,)), "stock")
