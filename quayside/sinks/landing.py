@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Collection
 from datetime import date, datetime
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.functions.dates import month_start
+from quayside.session import side_by_side
 from quayside.sinks.compaction import Compaction
 from quayside.sinks.manifest import Manifest
 from quayside.sources.delivery import SOURCE_FILE, Delivery
@@ -37,10 +39,9 @@ class LandingZone:
         manifest = self.manifest(feed)
         self._recover(manifest)
         days = self._data(feed).replace(delivery.rows, delivery.days)
-        for report, rows in ((self._rejects(feed), delivery.rejects), (self._source_files(feed), delivery.files)):
-            if rows is not None:
-                report.replace(rows, days)
-        manifest.record(self._data(feed), days, delivery.source, run_time)
+        reports = {self._rejects(feed): delivery.rejects, self._source_files(feed): delivery.files}
+        writes = [partial(report.replace, rows, days) for report, rows in reports.items() if rows is not None]
+        side_by_side(self.spark, [*writes, partial(manifest.record, self._data(feed), days, delivery.source, run_time)])
         log.info("landed %d day(s) of %s from %s", len(days), feed, delivery.source)
         return manifest.read(days)
 

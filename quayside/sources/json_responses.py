@@ -5,7 +5,7 @@ A table of responses has ``response_id``, ``fetched_at``, ``http_status`` and ``
 
 from collections.abc import Sequence
 from functools import reduce
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +23,7 @@ from quayside.functions.json_values import (
     parse_document,
 )
 from quayside.operators.fields import spread_fields, typed_text
-from quayside.operators.lookup import lookup
 from quayside.operators.sizing import use_all_cores
-from quayside.session import side_by_side
 from quayside.sources.delivery import Delivery
 from quayside.storage.day_folders import DAY_COLUMNS, LANDED_ON
 from quayside.storage.scratch import materialize, materialize_and_measure
@@ -85,7 +83,8 @@ def split_records(responses: DataFrame) -> DataFrame:
 
     An array gives its object elements. An object is one record, even if it only wraps an array.
     Rows with neither record nor reason stand for empty pages and for elements of other kinds.
-    Only rows with a reason have a ``payload``: the text that could not be used.
+    Only rows with a reason have a ``payload``: the text that could not be used. ``is_single`` marks
+    the record of a response that is one object.
     """
     document, element = F.col("document"), F.col("element")
     elements = F.arrays_zip(
@@ -101,6 +100,7 @@ def split_records(responses: DataFrame) -> DataFrame:
     return (
         with_documents(responses)
         .withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+        .withColumn("is_single", is_object(document))
         .select("*", F.posexplode_outer(elements).alias("position", "element"))
         .withColumns(outcome)
         .drop("document", "loose_records", "element")
@@ -128,49 +128,25 @@ def api_delivery(responses: DataFrame, source: str, fields: Sequence[JsonField]
         "payload",
         "reason",
         F.when(record.isNotNull(), values).alias("values"),
+        F.when(F.col("is_single"), _leaves_of(record)).alias("_leaves"),
         F.to_date("fetched_at").alias(LANDED_ON),
     )
     answered_days = F.collect_set(F.when(F.col("reason").isNull(), F.col(LANDED_ON)))
-    (parsed, days), leaves = side_by_side(
-        responses.sparkSession,
-        [
-            lambda: materialize_and_measure(parsed, "api-records", answered_days),
-            lambda: _leaf_maps(flatten_objects(responses).where(F.col("path").contains("."))),
-        ],
-    )
-    records = parsed.where(F.col("values").isNotNull()).select("response_id", "values.*", LANDED_ON)
-    dotted = F.map_filter("_leaves", lambda path, _: ~F.array_contains(F.map_keys("_undeclared"), path))
-    all_fields = F.coalesce(F.map_concat("_undeclared", dotted), "_undeclared")
-    records = lookup(records, leaves, "response_id").withColumn("_undeclared", all_fields).drop("_leaves")
-    rejects = parsed.where(F.col("reason").isNotNull()).drop("values")
-    return Delivery(source, spread_fields(records, "_undeclared", DAY_COLUMNS), days, rejects)
+    parsed, days = _store_flattened(parsed, answered_days)
+    records = parsed.dropna(subset="values").select("response_id", "values.*", "_leaves", LANDED_ON)
+    rejects = parsed.dropna(subset="reason").drop("values", "_leaves")
+    return Delivery(source, spread_fields(_with_dotted_fields(records), "_undeclared", DAY_COLUMNS), days, rejects)
 
 
 def flatten_objects(responses: DataFrame) -> DataFrame:
     """One row per leaf of each payload that is a JSON object, under its dotted ``path``.
 
     Arrays are leaves. A leaf has its ``kind``, its ``text`` and the ``column_type`` that fits it.
-    Each pass opens a few levels and stores the outcome, until no nested object is left.
     """
-    value, kind = F.col("value"), F.col("kind")
-    no_path = F.lit(None).cast("string").alias("path")
-    objects = with_documents(responses.where(F.col("payload").rlike(r"\A\s*\{")))
-    nodes = objects.select("response_id", no_path, F.col("document").alias("value"))
-    nodes, passes, deeper = nodes.where(is_object(value)), [], True
-    while deeper:
-        for _ in range(_LEVELS_PER_PASS):
-            nodes = _open_objects(nodes)
-        described = nodes.select(
-            "response_id",
-            "path",
-            kind_of(value).alias("kind"),
-            value.try_cast("string").alias("text"),
-            column_type_of(value).alias("column_type"),
-        )
-        described, deeper = materialize_and_measure(described, "json-leaves", F.bool_or(kind == "object"))
-        passes.append(described.where(kind != "object"))
-        nodes = described.where(kind == "object").select("response_id", "path", F.parse_json("text").alias("value"))
-    return reduce(DataFrame.unionByName, passes)
+    document = F.col("document")
+    objects = with_documents(responses.where(F.col("payload").rlike(r"\A\s*\{"))).where(is_object(document))
+    flattened, _ = _store_flattened(objects.select("response_id", _leaves_of(document).alias("_leaves")))
+    return flattened.select("response_id", F.inline("_leaves"))
 
 
 def widen_leaves(leaves: DataFrame) -> DataFrame:
@@ -178,10 +154,6 @@ def widen_leaves(leaves: DataFrame) -> DataFrame:
 
     Where the paths of two leaves of a response coincide, the greater text fills the column.
     """
-    return spread_fields(_leaf_maps(leaves), "_leaves")
-
-
-def _leaf_maps(leaves: DataFrame) -> DataFrame:
     maps = (
         leaves.repartition("response_id")
         .groupBy("response_id", "path")
@@ -189,7 +161,62 @@ def _leaf_maps(leaves: DataFrame) -> DataFrame:
         .groupBy("response_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("path", "leaf"))).alias("_leaves"))
     )
-    return materialize(maps, "json-objects")
+    return spread_fields(materialize(maps, "json-objects"), "_leaves")
+
+
+def _leaves_of(value: Column, path: Column | None = None) -> Column:
+    """The leaves within the first few levels of a JSON object, and the objects that lie below those."""
+
+    def node(node_path: Column, node_value: Column) -> Column:
+        return F.struct(node_path.alias("path"), node_value.alias("value"))
+
+    def children(parent: Column) -> Column:
+        members = F.map_entries(members_of(parent["value"]))
+        below = F.transform(members, lambda one: node(F.concat_ws(".", parent["path"], one["key"]), one["value"]))
+        return F.coalesce(below, F.array(parent))
+
+    def described(leaf: Column) -> Column:
+        found = leaf["value"]
+        details = {"kind": kind_of(found), "text": found.try_cast("string"), "column_type": column_type_of(found)}
+        return F.struct(leaf["path"].alias("path"), *[detail.alias(name) for name, detail in details.items()])
+
+    nodes = F.array(node(F.lit(path).cast("string"), value))
+    for _ in range(_LEVELS_PER_PASS):
+        nodes = F.flatten(F.transform(nodes, children))
+    return F.transform(nodes, described)
+
+
+def _store_flattened(rows: DataFrame, measure: Column | None = None) -> tuple[DataFrame, Any]:
+    """Store and measure ``rows``. Those whose ``_leaves`` still hold objects go through further passes."""
+    is_deep = F.array_contains("_leaves.kind", "object").eqNullSafe(True)
+    outcome, finished, measures = F.struct(F.bool_or(is_deep), F.lit(measure)), [], []
+
+    def opened(leaf: Column) -> Column:
+        below = _leaves_of(F.parse_json(leaf["text"]), leaf["path"])
+        return F.when(leaf["kind"] == "object", below).otherwise(F.array(leaf))
+
+    while True:
+        rows, (any_deep, measured) = materialize_and_measure(rows, "json-rows", outcome)
+        measures.append(measured)
+        if not any_deep:
+            return reduce(DataFrame.unionByName, finished, rows), measures[0]
+        finished.append(rows.where(~is_deep))
+        rows = rows.where(is_deep).withColumn("_leaves", F.flatten(F.transform("_leaves", opened)))
+
+
+def _with_dotted_fields(records: DataFrame) -> DataFrame:
+    """Move the nested ``_leaves`` into the map ``_undeclared``. Of coinciding names, a top-level key wins."""
+
+    def is_wanted(leaf: Column, place: Column) -> Column:
+        is_repeated = leaf["path"].eqNullSafe(F.get("_leaves", place + 1)["path"])
+        return leaf["path"].contains(".") & ~is_repeated & ~F.map_contains_key("_undeclared", leaf["path"])
+
+    def entry(leaf: Column) -> Column:
+        return F.struct(leaf["path"], typed_text(leaf["text"], leaf["column_type"]))
+
+    dotted = F.map_from_entries(F.transform(F.filter("_leaves", is_wanted), entry))
+    all_fields = F.coalesce(F.map_concat("_undeclared", dotted), "_undeclared")
+    return records.withColumn("_leaves", F.sort_array("_leaves")).withColumn("_undeclared", all_fields).drop("_leaves")
 
 
 def _evaluated_once(value: Column) -> Column:
@@ -197,12 +224,5 @@ def _evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _open_objects(nodes: DataFrame) -> DataFrame:
-    itself = F.array(F.struct(F.lit(None).cast("string").alias("key"), "value"))
-    children = F.coalesce(F.map_entries(members_of(F.col("value"))), itself)
-    opened = nodes.select("response_id", "path", F.inline(children))
-    return opened.select("response_id", F.concat_ws(".", "path", "key").alias("path"), "value")
-
-
 def _as_typed_text(value: Column) -> Column:
     return typed_text(value.try_cast("string"), column_type_of(value))

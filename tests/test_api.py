@@ -62,9 +62,10 @@ def test_a_record_beyond_the_parser_costs_its_page_no_other_record(table, run):
 
 
 def test_stored_responses_land_the_same_dotted_columns_as_fetched_ones(table, run):
-    payloads = ['{"id": 1, "geo": {"lat": 6}}', '[{"id": 2, "geo.lat": 0.5}]']
-    land_payloads(table, run, payloads)
-    assert_rows(run.landing.read("all").select("id", "geo", "`geo.lat`"), [(1, '{"lat":6}', 6.0), (2, None, 0.5)])
+    deep = '{"a":' * 6 + "true" + "}" * 6
+    land_payloads(table, run, ['{"geo": {"lat": 6}}', '[{"geo.lat": 0.5}]', deep])
+    landed = run.landing.read("all").select("geo", "`geo.lat`", "`a.a.a.a.a.a`")
+    assert_rows(landed, [('{"lat":6}', 6.0, None), (None, 0.5, None), (None, None, True)])
 
 
 def test_all_keys_are_landed_and_unusable_responses_reported(table, run):
