@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.batches import as_texts, batched
 from quayside.llm.licence_templates import FRAMES, LICENCES, LOOKALIKES, Licence
-from quayside.llm.training import Adam, softmax
+from quayside.llm.training import Adam, softmax, texts_of, uniform_sample
 from quayside.llm.words import blocks, buckets, windows
 
 UNKNOWN = "unknown"
@@ -29,6 +29,7 @@ _LONGEST_NGRAM = 2
 _SCREEN_BITS = 16
 _WINDOW, _OVERLAP = 1 << 16, 1 << 8
 _EXAMPLES_PER_FAMILY = 240
+_LONGEST_PROSE = 4000
 _MIN_OVERLAP = 0.8
 _WORD = re.compile(r"[^\W_]+")
 # A line break ends a paragraph after the end of a sentence or before a blank line, so wrapped text stays whole.
@@ -155,11 +156,10 @@ def _terms(text: str) -> set:
 
 def _prose(docs: DataFrame, licences: Sequence[Licence], count: int) -> list[str]:
     """A line from each of ``count`` documents, unless it is overlong or holds a known wording."""
-    share = min(2 * count / max(docs.count(), 1), 1)
-    draw, lines = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)), F.split("text", "\n")
-    line = F.get(lines, F.pmod(draw, F.size(lines)).cast("int"))
-    drawn = docs.where(draw < share * (1 << 40)).select(draw.alias("draw"), line.alias("line"))
-    rows = drawn.where(F.length("line") <= 4000).orderBy("draw", "line").limit(count).collect()
+    lines = F.split("text", "\n")
+    line = F.get(lines, F.pmod(F.xxhash64("text"), F.size(lines)).cast("int")).alias("line")
+    drawn = texts_of(docs, uniform_sample(docs.select("doc_id"), ["doc_id"], count)).select("doc_id", line)
+    rows = sorted(drawn.where(F.length("line") <= _LONGEST_PROSE).collect())
     templates = [template for licence in licences for template in _templates(licence)]
     return [row.line for row in rows if not any(map(_terms(row.line).issuperset, templates))]
 

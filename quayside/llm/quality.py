@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.batches import as_lists, as_matrix, as_texts, batched
-from quayside.llm.training import balanced_sample, binary_labels, fit_logistic, sigmoid, texts_of
+from quayside.llm.training import balanced_sample, binary_labels, fit_logistic, sigmoid, texts_of, uniform_sample
 from quayside.llm.words import Block, Kind, blocks, buckets, windows
 from quayside.session import small_table
 from quayside.storage.scratch import materialize
@@ -71,7 +71,7 @@ def fit_ranker(
     unknown id are ignored. Without any pair all documents are equally strong, and all are good.
     """
     ids = ["better_id", "worse_id"]
-    pairs = preferences.select(ids).dropna().orderBy(F.xxhash64(*ids), *ids).limit(max_pairs).collect()
+    pairs = uniform_sample(preferences.select(ids).dropna(), ids, max_pairs).collect()
     wanted = small_table(docs.sparkSession, [(one,) for one in {one for pair in pairs for one in pair}], "doc_id long")
     signals = batched(lambda values: as_lists(text_signals(as_texts(values))), "text", "array<double>")
     found = texts_of(docs, wanted).select("doc_id", signals.alias("signals")).toArrow().sort_by("doc_id")

@@ -22,8 +22,8 @@ TOXIC_SCORE = 0.5
 
 # One label in so many is never trained on, so that even a small corpus has some to calibrate with.
 _RESERVED_EVERY = 5
-# Logits are counted on this grid, so their histogram has at most 1,025 rows per language and label.
-_LOGIT_LIMIT, _LOGIT_STEP = 32, 1 / 16
+# Logits are counted on this grid, so their histogram has at most 257 rows per language and label.
+_LOGIT_LIMIT, _LOGIT_STEP = 32, 1 / 4
 
 
 @dataclass(frozen=True)

@@ -23,13 +23,22 @@ def balanced_sample(rows: DataFrame, label: str, size: int) -> DataFrame:
 def texts_of(docs: DataFrame, sample: DataFrame) -> DataFrame:
     """Add the ``text`` of its ``doc_id`` to each distinct row of a bounded sample.
 
-    The sample is broadcast, so only its own texts are shuffled. Of documents that share an id, the
-    greatest text counts.
+    The ids are pushed down to the scan, which skips the files without any, and only the sample's
+    own texts are shuffled. Of documents that share an id, the greatest text counts.
     """
-    found = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    rows = sample.toArrow()
+    listed = ", ".join(f"{doc_id:d}L" for doc_id in rows["doc_id"].drop_null().to_pylist())
+    wanted = docs.select("doc_id", "text").where(f"doc_id IN ({listed or 'NULL'})")
+    found = wanted.join(F.broadcast(docs.sparkSession.createDataFrame(rows)), "doc_id")
     return found.groupBy(*sample.columns).agg(F.max("text").alias("text"))
 
 
+def uniform_sample(rows: DataFrame, keys: list[str], size: int) -> DataFrame:
+    """At most ``size`` rows, drawn by the hash of their ``keys``. Only about twice as many are ever sorted."""
+    turn = (F.xxhash64(*keys) / 2.0**64 + 0.5) * rows.count()
+    return rows.where(turn <= 2 * size + 100).orderBy(turn, *keys).limit(size)
+
+
 def binary_labels(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     """``doc_id`` and ``label`` for the labels that are 0 or 1 and belong to one of the documents."""
     usable = labels.select("doc_id", F.col(label).try_cast("int").alias("label")).where(F.col("label").isin(0, 1))
