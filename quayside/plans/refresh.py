@@ -13,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.dates import is_one_of, week_start
+from quayside.functions.dates import is_one_of, month_start, week_start
 from quayside.operators.lookup import join_groups
 from quayside.operators.star import Dimension
 from quayside.operators.versions import keep_latest
@@ -32,7 +32,7 @@ from quayside.retail.tables import SALE_COLUMNS, SALE_CONTENT, Feeds
 from quayside.session import side_by_side
 from quayside.storage.commits import CommitLog
 from quayside.storage.scratch import materialize, materialize_and_measure, scratch_scope
-from quayside.storage.versioned import FOLD, LayeredTable, VersionedTable, partition_name
+from quayside.storage.versioned import FOLD, NO_PARTITION, LayeredTable, VersionedTable, partition_name
 
 _KEY = ["transaction_id"]
 
@@ -132,11 +132,11 @@ class FactStore:
 
 
 class DailyRevenueStore:
-    """The stored daily aggregate of a :class:`FactStore`. It always equals a full recomputation."""
+    """The stored daily aggregate of a :class:`FactStore`, by month. It always equals a full recomputation."""
 
     def __init__(self, facts: FactStore, path: str):
         self.facts = facts
-        self.table = VersionedTable(facts.table.spark, path)
+        self.table = VersionedTable(facts.table.spark, path, month_start("date"))
 
     def read(self) -> DataFrame:
         """The current aggregate."""
@@ -165,14 +165,17 @@ class DailyRevenueStore:
             settled = {FOLD, *self.table.labels()}
             for pending in self.facts.table.labels():
                 if pending not in settled:
-                    self.table.write(self._refreshed(self.facts.table.notes(pending)), pending)
+                    self._recompute(self.facts.table.notes(pending), pending)
 
-    def _refreshed(self, touched: dict) -> DataFrame:
+    def _recompute(self, touched: dict, label: str) -> None:
         if not touched:
-            return SALES.daily_revenue(self.facts.read())
+            self.table.write(SALES.daily_revenue(self.facts.read()), label)
+            return
         dates = [day and date.fromisoformat(day) for day in touched["dates"]]
+        months = {str(day.replace(day=1)) if day else NO_PARTITION for day in dates}
+        other_dates = self.table.read(months).where(~is_one_of(F.col("date"), dates))
         afresh = SALES.daily_revenue(self.facts.read_dates(dates, touched["weeks"]))
-        return self.read().where(~is_one_of(F.col("date"), dates)).unionByName(afresh)
+        self.table.write(other_dates.unionByName(afresh), label, months)
 
 
 def fact_store(run: Run, feeds: Feeds | None = None) -> FactStore:

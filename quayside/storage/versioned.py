@@ -14,6 +14,7 @@ from quayside.storage.commits import CommitLog
 from quayside.storage.files import Folder
 
 FOLD = "fold"
+NO_PARTITION = "none"
 
 _PARTITION = "table_partition"
 _MOST_LAYERS = 64
@@ -103,7 +104,7 @@ class VersionedTable:
         version = f"version-{uuid4().hex[:16]}"
         if self._partition is None:
             rows.write.parquet(f"{self.path}/{version}")
-            return {"none": version}
+            return {NO_PARTITION: version}
         labelled = rows.withColumn(_PARTITION, partition_name(self._partition))
         arranged = labelled.hint("rebalance", _PARTITION) if self._rebalance else labelled
         arranged.write.partitionBy(_PARTITION).parquet(f"{self.path}/{version}")
@@ -150,4 +151,4 @@ class LayeredTable(VersionedTable):
 
 def partition_name(partition: Column | None) -> Column:
     """The name under which a :class:`VersionedTable` knows a partition value."""
-    return F.coalesce(F.nullif(F.lit(partition).cast("string"), F.lit("")), F.lit("none"))
+    return F.coalesce(F.nullif(F.lit(partition).cast("string"), F.lit("")), F.lit(NO_PARTITION))

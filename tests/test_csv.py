@@ -20,7 +20,7 @@ from quayside.plans.ingest import ingest_csv, ingest_downloads
 from quayside.queries import ingestion
 from quayside.session import session_settings, small_table
 from quayside.sources.csv_files import csv_delivery
-from quayside.sources.csv_records import read_records
+from quayside.sources.csv_records import WHOLE_FILE_BYTES, read_records
 from quayside.sources.http_pages import FetchError
 from quayside.sources.remote_csv import remote_csv_delivery
 from tests.brute_force import csv_records, delivered_products, is_bigint
@@ -66,6 +66,13 @@ def test_stray_and_unclosed_quotes_give_the_same_records_at_every_file_size(spar
     assert inch_mark_records == {'1,27" monitor', '2,"two\nlines"', "3,c"}
 
 
+def test_an_inch_mark_harms_no_later_record_of_a_file_too_large_to_read_whole(run, tmp_path):
+    filler = f"3,{'x' * 1000}\n" * (WHOLE_FILE_BYTES // 1000)
+    (tmp_path / "large.csv").write_text(f'id,name\n1,27" monitor\n2,"two\nlines"\n{filler}')
+    assert ingest_csv(run, str(tmp_path / "large.csv"), "items").first().record_count == 2 + WHOLE_FILE_BYTES // 1000
+    assert_rows(run.landing.read("items").where("id < 3").select("name"), [('27" monitor',), ("two\nlines",)])
+
+
 def test_every_header_name_gets_a_typed_column(run, tmp_path):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox/usual.csv").write_text("id\n" + "1\n" * 200)
