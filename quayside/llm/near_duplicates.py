@@ -14,7 +14,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.batches import runs
@@ -74,13 +74,16 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
 
     All null and blank texts form one group, and of repeated rows one stays.
     """
+
+    def identity(text_hash: Column) -> Column:
+        """Text rather than a struct: both sides then have one type, and the join reuses the window's shuffle."""
+        return F.concat_ws(":", "doc_id", text_hash).alias("identity")
+
     firsts = near_duplicate_groups(docs, shingle_words, max_distance).where("is_first")
-    identity = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
+    rows = docs.select(identity(F.xxhash64("text")), F.struct("*").alias("row"))
     copy_number = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
     unrepeated = rows.withColumn("copy", copy_number).where(F.col("copy") == 1)
-    wanted = firsts.select(F.struct("doc_id", "text_hash").alias("identity"))
-    return unrepeated.join(wanted, "identity", "left_semi").select("row.*")
+    return unrepeated.join(firsts.select(identity(F.col("text_hash"))), "identity").select("row.*")
 
 
 def spanning_links(fingerprints: DataFrame, radius: int, shard_size: int = 250_000) -> DataFrame:

@@ -9,9 +9,10 @@ from quayside.llm import queries
 from quayside.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, spanning_links
 from quayside.llm.vantage_trees import build_tree, descend, forest_metrics, near_pairs
 from quayside.operators.graph import connected_components
+from quayside.session import session_settings
 from tests.llm.brute_force import shingle_fingerprint, smallest_reachable
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 NOBODY = np.empty(0, np.uint64)
 
@@ -73,3 +74,9 @@ def test_odd_rows_are_grouped_and_one_row_of_each_group_stays(odd):
 
 def test_no_documents_give_no_groups(odd):
     assert drop_near_duplicates(odd.limit(0)).collect() == []
+
+
+def test_dropping_shuffles_the_texts_once(spark, corpus):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(drop_near_duplicates(corpus("a", "b")))
+    assert plan.count("Exchange hashpartitioning(identity") == 2, "one for the texts, one for the ids that stay"
