@@ -4,11 +4,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.lookup import join_groups
-
 
 def balanced_sample(rows: DataFrame, label: str, size: int) -> DataFrame:
-    """At most ``size`` rows, in which the values of ``label`` take turns until they run out.
+    """At most ``size`` rows, in which the non-null values of ``label`` take turns until they run out.
 
     Rows are drawn by their hash, so neither partitioning nor retries change the sample. It gains
     the columns ``population``, the number of all rows with that label, and ``turn``, the order of
@@ -16,7 +14,9 @@ def balanced_sample(rows: DataFrame, label: str, size: int) -> DataFrame:
     """
     draw = F.xxhash64(*rows.columns) / 2.0**64 + 0.5
     populations = rows.groupBy(label).agg(F.count("*").alias("population"))
-    drawn = join_groups(rows, populations, [label]).withColumn("turn", draw * F.col("population"))
+    # The sample cannot hold more labels than rows, which bounds the broadcast.
+    commonest = F.broadcast(populations.orderBy(F.desc("population"), label).limit(size))
+    drawn = rows.join(commonest, label).withColumn("turn", draw * F.col("population"))
     return drawn.where(F.col("turn") <= 2 * size + 100).orderBy("turn", *rows.columns).limit(size)
 
 
