@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from quayside.llm.batches import as_bytes, runs, slices
 from quayside.llm.bpe import BytePairCodec
 from quayside.llm.bpe_prefixes import ID_BYTES
+from quayside.operators.sizing import shuffle_partitions
 from quayside.workers import ship_package
 
 _NUMBERS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens")
@@ -42,6 +43,7 @@ def pack_documents(
     and its ``offset`` there, and with ``keep_ids`` the ``ids`` themselves. Other columns are left
     out. A null or empty text is just the end id, repeated rows are each packed, and no rows give no
     rows. Equal lengths are placed in the order of a hash, so partitioning never changes the result.
+    ``docs`` is counted first and should be a stored table.
     """
     ship_package(docs.sparkSession)
     groups = max(ceil(docs.count() / group_size), 1)
@@ -49,8 +51,9 @@ def pack_documents(
     cut = partial(_cut, codec, capacity, end_id, keep_ids)
     pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
     lot = F.xxhash64("doc_id", "start", "ids_crc32")
-    dealt = pieces.withColumn("group", F.pmod(lot, F.lit(groups))).repartition("group")
-    in_order = dealt.sortWithinPartitions("group", lot, *_NUMBERS)
+    dealt = pieces.withColumn("group", F.pmod(lot, F.lit(groups)).cast("int"))
+    tasks = min(groups, shuffle_partitions(docs))
+    in_order = dealt.repartitionById(tasks, "group").sortWithinPartitions("group", lot, *_NUMBERS)
     place = partial(_place, capacity, groups, 3 * group_size // 2)
     placed = in_order.mapInArrow(place, f"{schema}, sequence_id long, offset long")
     return placed.select(*_NUMBERS, "sequence_id", "offset", *["ids"] * keep_ids)
