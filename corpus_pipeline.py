@@ -7,6 +7,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 """
 
 import argparse
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,8 +20,11 @@ from quayside.llm.personal_data import fit_span_classifier, redact
 from quayside.llm.quality import keep_good
 from quayside.llm.queries import language_model, quality_ranker, read_documents
 from quayside.operators.sizing import use_all_cores
+from quayside.plans.ledger import StageLedger
 from quayside.session import build_session
-from quayside.storage.scratch import materialize, scratch_scope
+from quayside.storage.scratch import scratch_path, scratch_scope
+
+type Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,23 +61,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to the shared folder and read back."""
-    docs = read_documents(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, and return the result of the last.
+
+    Each stage is written to ``output/NAME`` and read back. Running again with the same ``output``
+    skips the stages that have finished; by default it is a new folder below the shared checkpoint folder.
+    """
+    output = output or scratch_path(spark, "corpus")
+    ledger, docs = StageLedger(spark, f"{output}/progress"), read_documents(spark, sf_dir)
+
+    def store(stage: Stage, kept: DataFrame, path: str) -> None:
+        with scratch_scope(spark):
+            stage(spark, kept, sf_dir).write.parquet(path, "overwrite")
+
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        ledger.once(name, partial(store, stage, docs, f"{output}/{name}"))
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
 
 
 def main() -> None:
-    """Run the pipeline from the command line, and remove its intermediate tables once it has succeeded."""
+    """Run or resume the pipeline from the command line."""
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
-    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="new folder for the packed pieces")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder that gets a subfolder for each stage")
     arguments = parser.parse_args()
-    spark = build_session("corpus-pipeline")
-    with scratch_scope(spark):
-        run(spark, arguments.tables).write.parquet(arguments.output)
+    run(build_session("corpus-pipeline"), arguments.tables, arguments.output)
 
 
 if __name__ == "__main__":
