@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.bpe import BytePairCodec
 from quayside.llm.bpe_prefixes import ID_BYTES
+from quayside.llm.fingerprints import count_neighbours, fingerprint_documents
 from quayside.llm.language import LanguageModel, fit_language_model
 from quayside.llm.licences import fit_licence_classifier, scan_licences
 from quayside.llm.near_duplicates import near_duplicate_groups
@@ -21,6 +22,7 @@ from quayside.llm.quality import PASS_SCORE, QualityRanker, fit_ranker_to_labels
 from quayside.llm.simhash import as_hex
 from quayside.llm.toxicity import TOXIC_SCORE, fit_and_score
 from quayside.operators.sizing import use_all_cores
+from quayside.storage.scratch import materialize
 
 
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,6 +32,12 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("doc_id", "held_out", "found.*")
 
 
+def fingerprint_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, and the number of other documents within three bits of it."""
+    counted = count_neighbours(materialize(fingerprint_documents(_all_documents(spark, folder)), "fingerprints"))
+    return counted.select("doc_id", as_hex("fingerprint").alias("fingerprint"), "n_near")
+
+
 def find_licences(spark: SparkSession, folder: str) -> DataFrame:
     """The licence family of every document, with the paragraphs that state a licence."""
     return scan_licences(_all_documents(spark, folder), fit_licence_classifier(read_documents(spark, folder)))

@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from quayside.llm.__main__ import main
 from quayside.llm.fingerprints import count_neighbours, fingerprint_documents, near_fingerprints, table_masks
 from tests.llm.brute_force import simhash, word_runs
 from tests.llm.corpus import ODD_TEXTS
@@ -55,3 +56,9 @@ def test_any_three_differing_bits_spare_some_table(count):
     masks = table_masks(3, count)
     assert all(any(sum(1 << bit for bit in bits) & mask == 0 for mask in masks) for bits in combinations(range(64), 3))
     assert min(distance(mask, 0) for mask in masks) >= count.bit_length() - 3
+
+
+def test_the_command_line_stores_fingerprints_and_counts_copies(spark, corpus, tmp_path):
+    corpus("a b c", "A  b C", "x y z").write.parquet(str(tmp_path / "documents.parquet"))
+    main(["fingerprint-corpus", str(tmp_path), str(tmp_path / "result")], spark)
+    assert_rows(spark.read.parquet(str(tmp_path / "result")).drop("fingerprint"), [(0, 1), (1, 1), (2, 0)])

@@ -6,17 +6,21 @@ import pytest
 import corpus_pipeline
 from quayside.llm.personal_patterns import base_spans
 from quayside.llm.queries import read_documents
-from quayside.storage.scratch import materialize
 from tests.llm.brute_force import library_ids, shingle_fingerprint, smallest_reachable
+from tests.support import files_below
 
 
 @pytest.fixture(scope="module")
-def outputs(spark, small_dir, documents):
-    """What each stage returned in one whole run."""
-    stored = {}
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(corpus_pipeline, "materialize", lambda df, name: stored.setdefault(name, materialize(df, name)))
-        assert corpus_pipeline.run(spark, small_dir) is stored["packing"]
+def output_dir(spark, small_dir, tmp_path_factory):
+    """Where one whole run has stored its stages."""
+    folder = str(tmp_path_factory.mktemp("stages"))
+    corpus_pipeline.run(spark, small_dir, folder)
+    return folder
+
+
+@pytest.fixture(scope="module")
+def outputs(spark, documents, output_dir):
+    stored = {name: spark.read.parquet(f"{output_dir}/{name}") for name, _ in corpus_pipeline.STAGES}
     assert all(output.dtypes == documents.dtypes for output in list(stored.values())[:-1])
     return stored
 
@@ -49,6 +53,12 @@ def test_the_redacted_texts_are_what_is_packed(outputs):
     assert list(unpacked.values()) == [[*ids, 2] for ids in library_ids(redacted.values())]
 
 
+def test_a_repeated_run_redoes_no_finished_stage(spark, small_dir, output_dir, outputs):
+    before = files_below(output_dir)
+    assert corpus_pipeline.run(spark, small_dir, output_dir).count() == outputs["packing"].count()
+    assert files_below(output_dir) == before
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
 def test_a_stage_takes_odd_rows(spark, data_dir, odd, name, stage):
     result = stage(spark, odd, f"{data_dir}/sf0.001")
