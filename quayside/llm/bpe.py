@@ -7,13 +7,13 @@ megabytes every distinct word is encoded once, by :mod:`quayside.llm.bpe_prefixe
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
@@ -21,6 +21,8 @@ from quayside.llm.batches import as_bytes, as_structs, as_texts, batched
 from quayside.llm.bpe_prefixes import ID_BYTES, PrefixEncoder, raw_bytes
 
 _SUPPORTED_STEPS = ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"]
+# Latin-1 without its two spaces beyond ASCII. It is composed already, and classed alike in every Unicode version.
+_PLAIN_CHUNK = r"^[\x00-\x84\x86-\x9f\xa1-\xff]*$"
 
 
 class BytePairCodec:
@@ -69,15 +71,13 @@ class Vocabulary:
             raise ValueError("the tokenizer must be a lower-casing byte-level BPE with word ends")
         self._encoder = PrefixEncoder(model["vocab"], model["merges"], model["end_of_word_suffix"])
         self._steps = Tokenizer.from_str(json.dumps(settings | {"model": {"type": "BPE", "vocab": {}, "merges": []}}))
-        self._word_pattern = regex.compile(splitters[0]["pattern"]["Regex"])
+        self._word_pattern = splitters[0]["pattern"]["Regex"]
 
         specials = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        alternatives = "|".join(map(re.escape, sorted(specials, key=len, reverse=True))) or "(?!)"
-        self._special_pattern = re.compile(f"({alternatives})")
-        self._unusual_pattern = re.compile(rf"[^\x00-\xff]|{alternatives}")
-        # No word holds a space, so a leading one tells special tokens from words.
-        self._special_words = pa.array([f" {content}" for content in specials], pa.string())
-        self._special_ids = pa.array([one.to_bytes(ID_BYTES, "little") for one in specials.values()], pa.binary())
+        self._special_pattern = "|".join(map(re.escape, sorted(specials, key=len, reverse=True))) or " "
+        # A leading line feed, which no word holds, marks a special token. The empty word has no ids.
+        fixed = {"": b""} | {f"\n{content}": one.to_bytes(ID_BYTES, "little") for content, one in specials.items()}
+        self._fixed_words, self._fixed_ids = pa.array(fixed.keys()), pa.array(fixed.values())
         ids = model["vocab"] | specials
         self._names = pa.array(sorted(ids, key=ids.get))
 
@@ -85,10 +85,11 @@ class Vocabulary:
         """The ids of each text. White space only separates, so the chunks between it are independent."""
         chunks = pc.ascii_split_whitespace(texts.cast(pa.string()).fill_null(""))
         distinct_chunks = chunks.values.dictionary_encode()
-        words = pa.array(map(self._words, as_texts(distinct_chunks.dictionary)), pa.list_(pa.string()))
+        words = self._words_of(distinct_chunks.dictionary)
         distinct_words = words.values.dictionary_encode()
-        specials = self._special_ids.take(pc.index_in(distinct_words.dictionary, self._special_words))
-        word_ids = pc.coalesce(specials, self._encoder.encode(distinct_words.dictionary))
+        fixed = self._fixed_ids.take(pc.index_in(distinct_words.dictionary, self._fixed_words))
+        encoded = self._encoder.encode(distinct_words.dictionary.filter(fixed.is_null()))
+        word_ids = pc.replace_with_mask(fixed, fixed.is_null(), encoded)
         chunk_ids = _joined(word_ids.take(distinct_words.indices), words.offsets, b"")
         return _joined(chunk_ids.take(distinct_chunks.indices), chunks.offsets, b"")
 
@@ -98,21 +99,24 @@ class Vocabulary:
         offsets = np.cumsum([0, *map(len, values)]) // ID_BYTES
         return _joined(self._names.take(np.frombuffer(b"".join(values), "<u4")), offsets.astype(np.int32), " ")
 
-    def _words(self, chunk: str) -> list[str]:
-        """Latin-1 is composed already and classed alike in every Unicode version, so Python can split it.
-
-        Other text goes through the definition's own normalizer and splitter.
-        """
-        if not self._unusual_pattern.search(chunk):
-            return self._word_pattern.findall(chunk.lower())
-        words = []
-        for place, part in enumerate(self._special_pattern.split(chunk)):
+    def _words_of(self, chunks: pa.Array) -> pa.Array:
+        """Arrow splits the plain chunks. The others go through the definition's own normalizer and splitter."""
+        has_special = pc.match_substring_regex(chunks, self._special_pattern)
+        is_plain = pc.and_not(pc.match_substring_regex(chunks, _PLAIN_CHUNK), has_special)
+        spaced = pc.utf8_lower(pc.if_else(is_plain, chunks, ""))
+        is_mixed = pc.invert(pc.utf8_is_alpha(spaced))
+        parted = pc.replace_substring_regex(spaced.filter(is_mixed), self._word_pattern, r"\0 ")
+        spaced = pc.replace_with_mask(spaced, is_mixed, pc.ascii_rtrim(parted, " "))
+        others = [" ".join(self._normalized_words(chunk)) for chunk in as_texts(chunks.filter(pc.invert(is_plain)))]
+        return pc.split_pattern(pc.replace_with_mask(spaced, pc.invert(is_plain), pa.array(others, pa.string())), " ")
+
+    def _normalized_words(self, chunk: str) -> Iterator[str]:
+        for place, part in enumerate(re.split(f"({self._special_pattern})", chunk)):
             if place % 2:
-                words.append(f" {part}")
+                yield f"\n{part}"
             else:
                 spelled = self._steps.pre_tokenizer.pre_tokenize_str(self._steps.normalizer.normalize_str(part))
-                words.extend(raw_bytes(word).decode() for word, _ in spelled)
-        return words
+                yield from (raw_bytes(word).decode() for word, _ in spelled)
 
 
 def _joined(values: pa.Array, offsets: pa.Array | np.ndarray, separator: str | bytes) -> pa.Array:
