@@ -42,7 +42,9 @@ def scan(
         rows, columns = surviving_pairs(blocks, asking.rotated, bounds, deviations)
         scores = exact_scores(asking.original, members.original, rows, columns)
         wanted = (scores >= bounds[rows]) & (asking.ids[rows] != members.ids[columns])
-        found.append(best_per_query(asking.ids[rows[wanted]], members.ids[columns[wanted]], scores[wanted], k))
+        entries = asking.ids[rows[wanted]], members.ids[columns[wanted]], scores[wanted]
+        best = best_per_query(*entries, k)
+        found.append([column[best] for column in entries])
     return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
@@ -78,13 +80,10 @@ def exact_scores(queries: np.ndarray, members: np.ndarray, rows: np.ndarray, col
     return scores
 
 
-def best_per_query(
-    query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``k`` best entries of each query."""
+def best_per_query(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """The places of each query's ``k`` best entries."""
     order = np.lexsort((ids, -scores, query_ids))
-    kept = order[_places_in_runs(query_ids[order]) < k]
-    return query_ids[kept], ids[kept], scores[kept]
+    return order[_places_in_runs(query_ids[order]) < k]
 
 
 def _without_surplus_copies(members: Vectors, copies: int) -> Vectors:

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.batches import as_lists, as_matrix
-from quayside.llm.dimension_scan import Vectors, scan
+from quayside.llm.dimension_scan import Vectors, best_per_query, scan
+from quayside.llm.training import uniform_sample
 from quayside.operators.ordering import top_per_group
 from quayside.session import small_table
 from quayside.storage.scratch import materialize
@@ -25,7 +26,7 @@ from quayside.workers import ship_package
 
 _PLACED = "vec_id long, vector array<double>, rotated array<float>, lists array<int>"
 _FOUND = "query_id long, vec_id long, score double"
-_PART_SIZE = 2048
+_LARGEST_PART = 8192
 _SAMPLE_PER_LIST = 64
 _FIRST_PROBES_SHARE = 1 / 16
 _ROWS_PER_PRODUCT = 1024
@@ -33,11 +34,15 @@ _ROWS_PER_PRODUCT = 1024
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Stored ``entries`` of ``vec_id``, ``vector``, ``rotated`` and ``list_id``, with what placed them."""
+    """Stored ``entries`` of ``vec_id``, ``vector``, ``rotated`` and ``list_id``, with what placed them.
+
+    A list is scanned in parts of ``part_size``, about that of a usual list.
+    """
 
     entries: DataFrame
     centroids: np.ndarray
     rotation: np.ndarray
+    part_size: int = _LARGEST_PART
 
     def search(self, queries: DataFrame, k: int, probes: int | None = None, deviations: float = 3.0) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score`` of each query's ``k`` nearest found.
@@ -70,7 +75,7 @@ class VectorIndex:
 
         The true neighbours are found by brute force, in one pass over all entries.
         """
-        sample = _drawn(_usable(queries, len(self.rotation)), sample_size)
+        sample = uniform_sample(_usable(queries, len(self.rotation)), ["vec_id"], sample_size).toArrow()
         ids, vectors = sample["vec_id"].to_numpy(), as_matrix(sample["vector"], len(self.rotation))
         exact = self.entries.drop("rotated").mapInArrow(partial(_exhaustive, ids, vectors, k), f"{_FOUND}, list_id int")
         truth = top_per_group(exact, ["query_id"], [F.desc("score"), "vec_id"], k).toArrow()
@@ -81,8 +86,9 @@ class VectorIndex:
     def _probe(self, queries: DataFrame, lists: Column, k: int, deviations: float) -> DataFrame:
         """Each part of a list meets each batch of the queries that probe it."""
         visits = queries.select("vec_id", "vector", "rotated", "to_beat", F.explode(lists).alias("list_id"))
+        parts, batches = _tiles(self.entries, "parts", self.part_size), _tiles(visits, "batches", _LARGEST_PART)
         # One row for each list, of which there are no more than centroids.
-        tiling = F.broadcast(_tiles(self.entries, "parts").join(_tiles(visits, "batches"), "list_id"))
+        tiling = F.broadcast(parts.join(batches, "list_id"))
 
         def tiled(rows: DataFrame, own: str, opposite: str):
             dealt = rows.join(tiling, "list_id").withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(own)))
@@ -116,12 +122,14 @@ def build_index(embeddings: DataFrame, sample_size: int = 65_536) -> VectorIndex
     if not total:
         return VectorIndex(vectors, np.empty((0, 0)), np.empty((0, 0)))
     list_count = min(ceil(sqrt(total) / 2), max(sample_size // 8, 1))
-    sample = _drawn(vectors, min(sample_size, list_count * _SAMPLE_PER_LIST))
+    sample_size = min(sample_size, list_count * _SAMPLE_PER_LIST)
+    sample = uniform_sample(_finite(embeddings).where(F.size("vector") == width), ["vec_id"], sample_size).toArrow()
     centroids = _spherical_means(as_matrix(sample["vector"], width), list_count)
     rotation = np.linalg.qr(np.random.default_rng(0).normal(size=(width, width))).Q
     placed = vectors.mapInArrow(partial(_placed, centroids, rotation, 1), _PLACED)
     entries = placed.withColumn("list_id", F.col("lists")[0]).drop("lists")
-    return VectorIndex(materialize(entries, "vector-index"), centroids, rotation)
+    part_size = min(ceil(1.5 * total / list_count), _LARGEST_PART)
+    return VectorIndex(materialize(entries, "vector-index"), centroids, rotation, part_size)
 
 
 def _finite(embeddings: DataFrame) -> DataFrame:
@@ -135,10 +143,6 @@ def _usable(embeddings: DataFrame, width: int) -> DataFrame:
     return _finite(embeddings).where(F.size("vector") == width).groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
 
-def _drawn(vectors: DataFrame, size: int) -> pa.Table:
-    return vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(size).toArrow()
-
-
 def _spherical_means(sample: np.ndarray, count: int) -> np.ndarray:
     directions = sample / np.abs(sample).max(axis=1, keepdims=True)
     directions = (directions / np.linalg.norm(directions, axis=1, keepdims=True)).astype(np.float32)
@@ -173,6 +177,8 @@ def _exhaustive(
         if len(batch) >= k:
             to_beat = np.maximum(to_beat, np.partition(scores, -k, axis=1)[:, [-k]])
         rows, columns = np.nonzero((scores >= to_beat) & (scores > -np.inf))
+        best = best_per_query(rows, batch["vec_id"].to_numpy()[columns], scores[rows, columns], k)
+        rows, columns = rows[best], columns[best]
         found, lists = batch["vec_id"].take(columns), batch["list_id"].take(columns)
         yield pa.record_batch({"query_id": rows, "vec_id": found, "score": scores[rows, columns], "list_id": lists})
 
@@ -184,8 +190,8 @@ def _in_small_batches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator
             yield part, as_matrix(part["vector"], width)
 
 
-def _tiles(rows: DataFrame, name: str) -> DataFrame:
-    return rows.groupBy("list_id").agg(F.ceil(F.count("*") / _PART_SIZE).alias(name))
+def _tiles(rows: DataFrame, name: str, size: int) -> DataFrame:
+    return rows.groupBy("list_id").agg(F.ceil(F.count("*") / size).alias(name))
 
 
 def _vectors(rows: pa.Table, width: int) -> Vectors:
