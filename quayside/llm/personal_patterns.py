@@ -22,6 +22,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _NUMBER = re.compile(r"[0-9(](?<![^\W_].)(?:[0-9]{8,}+|[0-9]{0,7}+(?:(?:\) ?|[ .-])[0-9]{1,8}+(?![0-9]))*)(?![^\W_])")
 _CODE = re.compile(r"[A-Za-z0-9_+/-]{20,}+")
+_ASSIGNED = re.compile(r"""(?:=|:(?= ?["']?[^\s"'0-9]{0,40}+[0-9])) ?["']?(?P<value>[^\s"',;]{6,}+)""")
 _NAME = re.compile(r"[A-ZÀ-Þ](?<!\w.)[a-zß-ÿ]{1,20}+(?: [A-ZÀ-Þ][a-zß-ÿ]{1,20}+){1,3}(?!\w)")
 _GROUPED_LIKE_AN_ID = re.compile(r"\(?\d{3}\)?[ .-]?\d{3}[ .-]\d{4}|\d{3}-\d{2}-\d{4}|0\d(?:[ .]\d{2}){4}")
 _GROUPED_LIKE_A_CARD = re.compile(r"\d{15,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}")
@@ -54,7 +55,7 @@ _CUES = {
     "ip": "address client host ip login",
     "card": "amex card carte karte mastercard tarjeta visa",
     "phone": "call fax mobile phone tel telefon teléfono téléphone",
-    "secret": "apikey auth bearer credential key passwd password secret token",
+    "secret": "apikey auth bearer credential key passwd password pwd secret token",
     "name": "am dear dr frau herr madame monsieur mr mrs ms name named patient prof regards señor señora signed",
 }
 _CUES["number"] = f"{_CUES['card']} {_CUES['phone']} account compte cuenta iban konto passport security ssn"
@@ -104,13 +105,14 @@ def base_spans(text: str) -> list[Span]:
 
 
 def candidates(text: str) -> Iterator[Candidate]:
-    """The base spans, and outside them every long number, long code and run of capitalized words."""
+    """The base spans, and beside them every code, assigned value, long number and run of capitalized words."""
     spans = base_spans(text)
-    rest = _blanked(text, spans)
+    secrets = _secrets(text, _blanked(text, spans))
+    rest = _blanked(text, spans + secrets)
     if _DIGIT.search(rest):
-        codes = [Span("secret", *match.span()) for match in _CODE.finditer(rest) if _is_code(match[0])]
-        numbers = _NUMBER.finditer(_blanked(rest, codes))
-        spans += [Span("number", *match.span()) for match in numbers if 7 <= len(_digits(match[0])) <= 34] + codes
+        numbers = _NUMBER.finditer(rest)
+        spans += [Span("number", *match.span()) for match in numbers if 7 <= len(_digits(match[0])) <= 34]
+    spans += secrets
     spans += [Span("name", *match.span()) for match in _NAME.finditer(rest)]
     for span in spans:
         before = _WORD.findall(text[max(span.start - 40, 0) : span.start].lower())
@@ -198,6 +200,15 @@ def _emails(text: str) -> Iterator[Span]:
             yield Span("email", mailbox.start(), taken)
 
 
+def _secrets(text: str, without_base: str) -> list[Span]:
+    """Assigned values and long codes, unless base spans cover them whole."""
+    spans = [Span("secret", *match.span("value")) for match in _ASSIGNED.finditer(text)]
+    if _DIGIT.search(text):
+        codes = _CODE.finditer(_blanked(text, spans))
+        spans += [Span("secret", *match.span()) for match in codes if _is_code(match[0])]
+    return sorted(span for span in spans if without_base[span.start : span.end].strip())
+
+
 def _blanked(text: str, spans: list[Span]) -> str:
     parts, done = [], 0
     for start, end in sorted((span.start, span.end) for span in spans):
