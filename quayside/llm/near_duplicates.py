@@ -59,7 +59,7 @@ def near_duplicate_groups(
     prints = materialize(shingle_fingerprints(docs, shingle_words), "fingerprints")
     identity = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "text_hash")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(identity).alias("first")), "distinct-fingerprints")
-    links = spanning_links(distinct.select("fingerprint"), max_distance, shard_size)
+    links = materialize(spanning_links(distinct.select("fingerprint"), max_distance, shard_size), "links")
     linked = distinct.join(connected_components(links).withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     grouped = linked.withColumn("component", F.coalesce("component", "fingerprint"))
     firsts = grouped.groupBy("component").agg(F.min("first").alias("first"))
