@@ -129,5 +129,5 @@ def _given(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _by_variant_type(value: Column, answers: dict[str, str | None]) -> Column:
-    table = F.create_map(*[F.lit(item) for pair in answers.items() for item in pair])
+    table = F.str_to_map(F.lit(",".join(f"{name}:{answer}" for name, answer in answers.items() if answer)))
     return F.try_element_at(table, F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0))

@@ -28,7 +28,7 @@ class Manifest:
         self.spark = spark
         self.feed = feed
         self.target = target
-        self.table = LayeredTable(spark, path, F.year(LANDED_ON), combine=lambda entries: entries)
+        self.table = LayeredTable(spark, path, F.year(LANDED_ON), _in_one_file, rebalance=False)
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """All entries, or those of ``days``."""
@@ -58,11 +58,16 @@ class Manifest:
             F.lit("SUCCESS").alias("status"),
         )
         if delivery_id is not None:
-            self.table.append(entries, delivery_id)
+            self.table.append(_in_one_file(entries), delivery_id)
             return
         years = {str(each.year) for each in counts}
         other_days = self._entries_of_years(years).where(~is_one_of(day, counts))
-        self.table.write(other_days.unionByName(entries), "replacement", years)
+        self.table.write(_in_one_file(other_days.unionByName(entries)), "replacement", years)
 
     def _entries_of_years(self, years: Collection[str] | None) -> DataFrame:
         return self.table.read(years) if self.table.labels() else small_table(self.spark, [], ENTRY)
+
+
+def _in_one_file(entries: DataFrame) -> DataFrame:
+    """Entries grow with days and deliveries, not with rows, so writing them needs no shuffle."""
+    return entries.coalesce(1)

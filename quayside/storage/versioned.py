@@ -117,8 +117,15 @@ class LayeredTable(VersionedTable):
     ``combine`` reduces any rows to one per key, and the key must determine the partition.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column, combine: Callable[[DataFrame], DataFrame]):
-        super().__init__(spark, path, partition)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition: Column,
+        combine: Callable[[DataFrame], DataFrame],
+        rebalance: bool = True,
+    ):
+        super().__init__(spark, path, partition, rebalance)
         self._combine = combine
 
     def merge(self, updates: DataFrame, label: str) -> None:
