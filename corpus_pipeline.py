@@ -9,6 +9,7 @@ Each stage takes a session, the documents that the stage before it kept, and the
 import argparse
 from collections.abc import Callable
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,19 +65,21 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents, and return the result of the last.
 
-    Each stage is written to ``output/NAME`` and read back. Running again with the same ``output``
-    skips the stages that have finished; by default it is a new folder below the shared checkpoint folder.
+    Each stage is written to a new folder in ``output``, which ``output/progress`` names once it is
+    complete, and read back. Running again with the same ``output`` skips the finished stages. By
+    default it is a new folder below the shared checkpoint folder.
     """
     output = output or scratch_path(spark, "corpus")
     ledger, docs = StageLedger(spark, f"{output}/progress"), read_documents(spark, sf_dir)
 
-    def store(stage: Stage, kept: DataFrame, path: str) -> None:
+    def store(name: str, stage: Stage, kept: DataFrame) -> str:
+        path = f"{output}/{name}-{uuid4().hex[:8]}"
         with scratch_scope(spark):
-            stage(spark, kept, sf_dir).write.parquet(path, "overwrite")
+            stage(spark, kept, sf_dir).write.parquet(path)
+        return path
 
     for name, stage in STAGES:
-        ledger.once(name, partial(store, stage, docs, f"{output}/{name}"))
-        docs = spark.read.parquet(f"{output}/{name}")
+        docs = spark.read.parquet(ledger.once(name, partial(store, name, stage, docs)))
     return docs
 
 
