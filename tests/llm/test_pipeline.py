@@ -20,7 +20,7 @@ def output_dir(spark, small_dir, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def outputs(spark, documents, output_dir):
-    stored = {name: spark.read.parquet(f"{output_dir}/{name}") for name, _ in corpus_pipeline.STAGES}
+    stored = {name: spark.read.parquet(f"{output_dir}/{name}-*") for name, _ in corpus_pipeline.STAGES}
     assert all(output.dtypes == documents.dtypes for output in list(stored.values())[:-1])
     return stored
 
