@@ -1,8 +1,9 @@
 """A convolutional classifier of whole texts (Kim, 2014), small enough to train in numpy.
 
 A word's embedding is the sum of hashed embeddings of the word and of its stems, so that an unseen
-inflection resembles a seen one. Filters of several widths slide over the words, each keeps its
-strongest response, and a linear layer turns those into a logit.
+inflection resembles a seen one. Filters of several widths slide over the words, max pooling keeps
+the few strongest responses of each (Kalchbrenner et al., 2014), and a linear layer turns those into
+a logit. The runners-up tell several insults from the one chance match that any long text holds.
 """
 
 from collections.abc import Sequence
@@ -15,9 +16,10 @@ from quayside.llm.words import Block, blocks, buckets, mixed, windows
 
 _BUCKET_BITS = 19
 _DIMENSIONS = 8
-_STEMS = (3, 5, 7)
+_STEMS = range(3, 9)
 _WIDTHS = (1, 2, 3)
 _FILTERS_PER_WIDTH = 8
+_PEAKS = 3
 _REACH = max(_WIDTHS)
 _WINDOW, _OVERLAP = 1 << 16, 1 << 10
 _DENSE_RATE, _EMBEDDING_RATE = 0.01, 0.1
@@ -26,7 +28,10 @@ _SMOOTHING = 2
 
 @dataclass(frozen=True)
 class TextCnn:
-    """The network's parameters. A filter has ``_REACH`` taps, of which those beyond its width are zero."""
+    """The network's parameters.
+
+    A filter has ``_REACH`` taps, of which those beyond its width are zero, and an ``output`` weight for each peak.
+    """
 
     embeddings: np.ndarray
     filters: np.ndarray
@@ -36,32 +41,38 @@ class TextCnn:
 
     def logits(self, texts: Sequence[str]) -> np.ndarray:
         """The logit of each text. A long one is pooled over overlapping windows; one without words is all padding."""
-        pooled = np.full((len(texts), len(self.filters)), -np.inf)
+        pooled = np.full((len(texts), _PEAKS, len(self.filters)), -np.inf)
         for block in blocks(windows(texts, _WINDOW, _OVERLAP)):
             patches, starts, _ = self._patches(_word_buckets(block), block.word_counts)
-            np.maximum.at(pooled, block.owners, np.maximum.reduceat(self.filters @ patches.T, starts, axis=1).T)
-        return (np.maximum(pooled + self.filter_bias, 0) * self.output).sum(axis=1) + self.output_bias
+            owners, first_windows = np.unique(block.owners, return_index=True)
+            # Only the first text can have begun in an earlier block. Its peaks so far compete again.
+            responses = np.hstack([pooled[owners[0]].T.astype(self.filters.dtype), self.filters @ patches.T])
+            pooled[owners] = _peaks(responses, np.append(0, starts[first_windows[1:]] + _PEAKS))
+        return (np.maximum(pooled + self.filter_bias, 0) * self.output).sum(axis=(1, 2)) + self.output_bias
 
     def gradients(self, texts: Sequence[np.ndarray], targets: np.ndarray) -> tuple[np.ndarray, "TextCnn"]:
         """The gradient of the mean logistic loss over encoded texts.
 
-        It reaches only the words under each filter's maximum, so its ``embeddings`` are rows for
+        It reaches only the words under each filter's peaks, so its ``embeddings`` are rows for
         the buckets that are returned with it.
         """
         words = np.concatenate(texts)
         patches, starts, places = self._patches(words, np.array([len(text) for text in texts]))
         responses = self.filters @ patches.T
-        peaks = np.array([part.argmax(axis=1) for part in np.split(responses, starts[1:], axis=1)]) + starts[:, None]
-        hidden = np.maximum(responses[np.arange(len(self.filters)), peaks] + self.filter_bias, 0)
-        errors = (sigmoid(hidden @ self.output + self.output_bias) - targets) / len(texts)
-        by_hidden = errors[:, None] * self.output * (hidden > 0)
-        by_tap = (by_hidden[:, :, None] * self.filters).reshape(-1, _DIMENSIONS)
+        pooled = _peaks(responses.copy(), starts)
+        parts = zip(starts, np.split(responses, starts[1:], axis=1), pooled, strict=True)
+        peaks = np.array([start + (part == tops[..., None]).argmax(axis=2) for start, part, tops in parts])
+        hidden = np.maximum(pooled + self.filter_bias, 0)
+        errors = (sigmoid(np.tensordot(hidden, self.output) + self.output_bias) - targets) / len(texts)
+        by_hidden = errors[:, None, None] * self.output * (hidden > 0)
+        by_tap = (by_hidden[..., None] * self.filters).reshape(-1, _DIMENSIONS)
         word_at = np.full(len(patches) + _REACH, -1)
         word_at[places] = np.arange(len(words))
-        tapped = word_at[(peaks[:, :, None] + np.arange(_REACH)).ravel()]
-        by_filter = np.einsum("tf,tfd->fd", by_hidden, patches[peaks]) * _live_taps()
+        tapped = word_at[(peaks[..., None] + np.arange(_REACH)).ravel()]
+        by_filter = np.einsum("tpf,tpfd->fd", by_hidden, patches[peaks]) * _live_taps()
         by_bucket = np.repeat(by_tap[tapped >= 0], words.shape[1], axis=0)
-        gradient = TextCnn(by_bucket, by_filter, by_hidden.sum(axis=0), errors @ hidden, errors.sum(keepdims=True))
+        by_output = np.tensordot(errors, hidden, 1)
+        gradient = TextCnn(by_bucket, by_filter, by_hidden.sum(axis=(0, 1)), by_output, errors.sum(keepdims=True))
         return words[tapped[tapped >= 0]].ravel(), gradient
 
     def _patches(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -117,7 +128,20 @@ def _initial_network(encoded: Sequence[np.ndarray], targets: np.ndarray, random:
     embeddings[:, 0] = np.log(positive / negative).clip(0) / 2
     filters = random.normal(0, 0.1, _live_taps().shape).astype(np.float32) * _live_taps()
     filters[:, 0] += 0.5
-    return TextCnn(embeddings, filters, np.full(len(filters), 0.1), np.full(len(filters), 0.1), np.array([-2.0]))
+    output = np.full((_PEAKS, len(filters)), 0.1 / _PEAKS)
+    return TextCnn(embeddings, filters, np.full(len(filters), 0.1), output, np.array([-2.0]))
+
+
+def _peaks(responses: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The greatest distinct ``responses``, which are overwritten, by text, rank and filter.
+
+    Equal ones count once, so neither repeated lines nor the overlap of windows add evidence.
+    """
+    lengths, tops = np.diff(starts, append=responses.shape[1]), [np.maximum.reduceat(responses, starts, axis=1)]
+    while len(tops) < _PEAKS:
+        responses[responses == np.repeat(tops[-1], lengths, axis=1)] = -np.inf
+        tops.append(np.maximum.reduceat(responses, starts, axis=1))
+    return np.transpose(tops, (2, 0, 1))
 
 
 def _live_taps() -> np.ndarray:

@@ -29,7 +29,7 @@ def test_held_out_labels_are_predicted(spark, data_dir):
     rows = queries.score_toxicity(spark, folder).join(labels, "doc_id").collect()
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
     clean, toxic = ([row.predicted for row in rows if row.held_out and row.toxic == label] for label in (0, 1))
-    assert np.mean(clean) < 0.02 and np.mean(toxic) > 0.85
+    assert np.mean(clean) < 0.01 and np.mean(toxic) > 0.9
 
 
 def test_filters_learn_word_order_and_reach_the_end_of_a_long_text(network):
@@ -38,6 +38,12 @@ def test_filters_learn_word_order_and_reach_the_end_of_a_long_text(network):
     assert network.logits(texts).tolist() == [network.logits([text])[0] for text in texts]
 
 
+def test_peaks_are_pooled_over_all_windows_and_repeats_add_nothing(network):
+    first, second, gap = "the the stale fish the the", "the the stale crew fish the the", " the " * 60_000
+    near, far, repeated = network.logits([f"{first} the {second}", first + gap + second, gap.join([first, second] * 2)])
+    assert near == far == repeated
+
+
 @pytest.mark.parametrize("name", ["filters", "filter_bias", "output", "output_bias"])
 def test_gradients_match_finite_differences(network, name):
     texts, targets = ["the stale fish", "fish stale crew", "noon"], np.array([0, 1, 1])
