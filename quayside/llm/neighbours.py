@@ -1,9 +1,12 @@
 """Approximate search for the largest inner products, in an inverted file with an adaptive scan.
 
-Every vector is rotated and filed in the list of its nearest centroid. A query first scans its
-closest lists, which gives it a score to beat. With that score, the scan of its further lists
-abandons most candidates after a few dimensions. Lists and their queries are cut into parts of
-bounded size, so a crowded list spreads over many tasks.
+Every vector is filed in the list of its nearest centroid. A query first scans its closest lists,
+which gives it a score to beat. With that score, the scan of its further lists abandons most
+candidates after a few rotated dimensions. Vectors are shuffled as they were given, and only the
+scanning task widens and rotates them.
+
+Several lists share a shelf, to which a query travels once however many of them it probes. Shelves
+and their queries are cut into parts of bounded size, so a crowded list spreads over many tasks.
 """
 
 from collections.abc import Iterator
@@ -13,8 +16,10 @@ from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from quayside.llm.batches import as_lists, as_matrix
 from quayside.llm.dimension_scan import Vectors, best_per_query, scan
@@ -24,9 +29,8 @@ from quayside.session import small_table
 from quayside.storage.scratch import materialize
 from quayside.workers import ship_package
 
-_PLACED = "vec_id long, vector array<double>, rotated array<float>, lists array<int>"
 _FOUND = "query_id long, vec_id long, score double"
-_LARGEST_PART = 8192
+_NUMBERS_PER_PART = 1 << 21
 _SAMPLE_PER_LIST = 64
 _FIRST_PROBES_SHARE = 1 / 16
 _ROWS_PER_PRODUCT = 1024
@@ -34,15 +38,16 @@ _ROWS_PER_PRODUCT = 1024
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Stored ``entries`` of ``vec_id``, ``vector``, ``rotated`` and ``list_id``, with what placed them.
+    """Stored ``entries`` of ``vec_id``, ``vector`` and ``list_id``, the lists' ``centroids`` and the ``rotation``.
 
-    A list is scanned in parts of ``part_size``, about that of a usual list.
+    A shelf of ``lists_per_shelf`` lists is scanned in parts of ``part_size``, about that of a usual shelf.
     """
 
     entries: DataFrame
     centroids: np.ndarray
     rotation: np.ndarray
-    part_size: int = _LARGEST_PART
+    lists_per_shelf: int = 1
+    part_size: int = 1
 
     def search(self, queries: DataFrame, k: int, probes: int | None = None, deviations: float = 3.0) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score`` of each query's ``k`` nearest found.
@@ -55,10 +60,8 @@ class VectorIndex:
         spark = self.entries.sparkSession
         if not len(self.centroids):
             return small_table(spark, [], "query_id long, rank int, vec_id long, score double")
-        asking = _usable(queries, len(self.rotation))
         probes = probes or self.probes_for(queries, k)
-        rank_lists = partial(_placed, self.centroids, self.rotation, probes)
-        asking = materialize(asking.mapInArrow(rank_lists, _PLACED), "queries")
+        asking = materialize(_with_lists(_usable(queries, len(self.rotation)), self.centroids, probes), "queries")
         first = ceil(probes * _FIRST_PROBES_SHARE)
         unbounded = asking.withColumn("to_beat", F.lit(float("-inf")))
         nearest = materialize(self._probe(unbounded, F.slice("lists", 1, first), k, deviations), "first-neighbours")
@@ -76,36 +79,48 @@ class VectorIndex:
         The true neighbours are found by brute force, in one pass over all entries.
         """
         sample = uniform_sample(_usable(queries, len(self.rotation)), ["vec_id"], sample_size).toArrow()
-        ids, vectors = sample["vec_id"].to_numpy(), as_matrix(sample["vector"], len(self.rotation))
-        exact = self.entries.drop("rotated").mapInArrow(partial(_exhaustive, ids, vectors, k), f"{_FOUND}, list_id int")
+        ids, vectors = sample["vec_id"].to_numpy(), _in_doubles(sample, len(self.rotation))
+        exact = self.entries.mapInArrow(partial(_exhaustive, ids, vectors, k), f"{_FOUND}, list_id int")
         truth = top_per_group(exact, ["query_id"], [F.desc("score"), "vec_id"], k).toArrow()
         turn_of_list = np.argsort(np.argsort(-vectors @ self.centroids.T, axis=1), axis=1)
         turns = turn_of_list[truth["query_id"].to_numpy(), truth["list_id"].to_numpy()]
         return int(np.quantile(turns, recall, method="higher")) + 1 if len(turns) else 1
 
     def _probe(self, queries: DataFrame, lists: Column, k: int, deviations: float) -> DataFrame:
-        """Each part of a list meets each batch of the queries that probe it."""
-        visits = queries.select("vec_id", "vector", "rotated", "to_beat", F.explode(lists).alias("list_id"))
-        parts, batches = _tiles(self.entries, "parts", self.part_size), _tiles(visits, "batches", _LARGEST_PART)
-        # One row for each list, of which there are no more than centroids.
-        tiling = F.broadcast(parts.join(batches, "list_id"))
+        """Each part of a shelf meets each batch of the queries that probe any of its lists."""
+        rotation, width = self.rotation, len(self.rotation)
+        shelved = self.entries.withColumn("shelf", self._shelf_of(F.col("list_id")))
+        visits = self._visits(queries, lists)
+        parts, batches = _tiles(shelved, "parts", self.part_size), _tiles(visits, "batches", _largest_part(width))
+        # One row for each shelf, of which there are no more than centroids.
+        tiling = F.broadcast(parts.join(batches, "shelf"))
 
         def tiled(rows: DataFrame, own: str, opposite: str):
-            dealt = rows.join(tiling, "list_id").withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(own)))
+            dealt = rows.join(tiling, "shelf").withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(own)))
             copied = dealt.withColumn(opposite, F.explode(F.sequence(F.lit(0), F.col(opposite) - 1)))
-            return copied.groupBy("list_id", "parts", "batches")
+            return copied.groupBy("shelf", "parts", "batches")
+
+        pairs = tiled(shelved, "parts", "batches").cogroup(tiled(visits, "batches", "parts"))
+        return pairs.applyInArrow(lambda members, asking: _scan_shelf(members, asking, rotation, k, deviations), _FOUND)
+
+    def _visits(self, queries: DataFrame, lists: Column) -> DataFrame:
+        """One row per query and ``shelf``, whose ``lists`` include all that it probes there."""
 
-        width = len(self.rotation)
+        def place_if_first(list_id: Column, place: Column) -> Column:
+            return F.when(~self._shelf_of(list_id).eqNullSafe(self._shelf_of(F.get("lists", place - 1))), place)
 
-        def scan_tile(members: pa.Table, asking: pa.Table) -> pa.Table:
-            found = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-            if len(members) and len(asking):
-                to_beat = asking["to_beat"].fill_null(-np.inf).to_numpy()
-                found = scan(_vectors(members, width), _vectors(asking, width), to_beat, k, deviations)
-            return pa.table(list(found), ["query_id", "vec_id", "score"])
+        # For a plain explode Spark would infer a filter, in which the lists are sorted anew for each of their places.
+        return (
+            queries.withColumn("lists", F.sort_array(lists))
+            .withColumn("firsts", F.array_compact(F.transform("lists", place_if_first)))
+            .withColumn("first", F.explode_outer("firsts"))
+            .dropna(subset="first")
+            .withColumn("lists", F.slice("lists", F.col("first") + 1, self.lists_per_shelf))
+            .select("vec_id", "vector", "to_beat", "lists", self._shelf_of(F.get("lists", 0)).alias("shelf"))
+        )
 
-        pairs = tiled(self.entries, "parts", "batches").cogroup(tiled(visits, "batches", "parts"))
-        return pairs.applyInArrow(scan_tile, _FOUND)
+    def _shelf_of(self, list_id: Column) -> Column:
+        return F.floor(list_id / self.lists_per_shelf)
 
 
 def build_index(embeddings: DataFrame, sample_size: int = 65_536) -> VectorIndex:
@@ -124,16 +139,24 @@ def build_index(embeddings: DataFrame, sample_size: int = 65_536) -> VectorIndex
     list_count = min(ceil(sqrt(total) / 2), max(sample_size // 8, 1))
     sample_size = min(sample_size, list_count * _SAMPLE_PER_LIST)
     sample = uniform_sample(_finite(embeddings).where(F.size("vector") == width), ["vec_id"], sample_size).toArrow()
-    centroids = _spherical_means(as_matrix(sample["vector"], width), list_count)
+    centroids = _spherical_means(_in_doubles(sample, width), list_count)
     rotation = np.linalg.qr(np.random.default_rng(0).normal(size=(width, width))).Q
-    placed = vectors.mapInArrow(partial(_placed, centroids, rotation, 1), _PLACED)
-    entries = placed.withColumn("list_id", F.col("lists")[0]).drop("lists")
-    part_size = min(ceil(1.5 * total / list_count), _LARGEST_PART)
-    return VectorIndex(materialize(entries, "vector-index"), centroids, rotation, part_size)
+    entries = _with_lists(vectors, centroids, 1).withColumn("list_id", F.col("lists")[0]).drop("lists")
+    shelves = max(1.5 * total / _largest_part(width), 2 * embeddings.sparkSession.sparkContext.defaultParallelism)
+    lists_per_shelf = max(int(list_count / shelves), 1)
+    part_size = min(ceil(1.5 * total * lists_per_shelf / list_count), _largest_part(width))
+    return VectorIndex(materialize(entries, "vector-index"), centroids, rotation, lists_per_shelf, part_size)
+
+
+def _largest_part(width: int) -> int:
+    """The most vectors that a task should hold of either side, so that wide ones need no more memory."""
+    return ceil(_NUMBERS_PER_PART / width)
 
 
 def _finite(embeddings: DataFrame) -> DataFrame:
-    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
+    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
+    if ("vector", "array<float>") not in rows.dtypes:
+        rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
     largest = F.greatest(F.abs(F.array_max("vector")), F.abs(F.array_min("vector")))
     has_no_null = F.array_contains("vector", float("inf")).isNotNull()
     return rows.where(F.col("vec_id").isNotNull() & has_no_null & (largest > 0) & (largest < float("inf")))
@@ -156,15 +179,16 @@ def _spherical_means(sample: np.ndarray, count: int) -> np.ndarray:
     return centroids
 
 
-def _placed(
-    centroids: np.ndarray, rotation: np.ndarray, count: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Add each vector's rotation and its ``count`` nearest lists."""
-    for batch, vectors in _in_small_batches(batches, len(rotation)):
-        closeness = vectors @ centroids.T
-        lists = closeness.argmax(axis=1)[:, None] if count == 1 else np.argsort(-closeness, axis=1)[:, :count]
-        rotated = batch.append_column("rotated", as_lists((vectors @ rotation).astype(np.float32)))
-        yield rotated.append_column("lists", as_lists(lists.astype(np.int32)))
+def _with_lists(rows: DataFrame, centroids: np.ndarray, count: int) -> DataFrame:
+    """Add each vector's ``count`` nearest ``lists``."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, vectors in _in_small_batches(batches, centroids.shape[1]):
+            closeness = vectors @ centroids.T
+            lists = closeness.argmax(axis=1)[:, None] if count == 1 else np.argsort(-closeness, axis=1)[:, :count]
+            yield batch.append_column("lists", as_lists(lists.astype(np.int32)))
+
+    return rows.mapInArrow(place, StructType([*rows.schema, StructField("lists", ArrayType(IntegerType()))]))
 
 
 def _exhaustive(
@@ -187,15 +211,37 @@ def _in_small_batches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator
     for batch in batches:
         for start in range(0, len(batch), _ROWS_PER_PRODUCT):
             part = batch.slice(start, _ROWS_PER_PRODUCT)
-            yield part, as_matrix(part["vector"], width)
+            yield part, _in_doubles(part, width)
 
 
-def _tiles(rows: DataFrame, name: str, size: int) -> DataFrame:
-    return rows.groupBy("list_id").agg(F.ceil(F.count("*") / size).alias(name))
+def _in_doubles(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
+    return as_matrix(rows["vector"], width).astype(np.float64, copy=False)
 
 
-def _vectors(rows: pa.Table, width: int) -> Vectors:
-    return Vectors(rows["vec_id"].to_numpy(), as_matrix(rows["vector"], width), as_matrix(rows["rotated"], width))
+def _tiles(rows: DataFrame, name: str, size: int) -> DataFrame:
+    return rows.groupBy("shelf").agg(F.ceil(F.count("*") / size).alias(name))
+
+
+def _scan_shelf(entries: pa.Table, visits: pa.Table, rotation: np.ndarray, k: int, deviations: float) -> pa.Table:
+    """Each visiting query's best ``k`` among the entries of the lists that it probes."""
+    found = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
+    if len(entries) and len(visits):
+        members, queries = _vectors(entries, rotation), _vectors(visits, rotation)
+        homes, to_beat = entries["list_id"].to_numpy(), visits["to_beat"].fill_null(-np.inf).to_numpy()
+        lists = visits["lists"].combine_chunks()
+        probed, probers = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
+        for list_id in np.intersect1d(homes, probed):
+            asking = probers[probed == list_id]
+            more = scan(members.rows(homes == list_id), queries.rows(asking), to_beat[asking], k, deviations)
+            found = [np.concatenate(column) for column in zip(found, more, strict=True)]
+            best = best_per_query(*found, k)
+            found = [column[best] for column in found]
+    return pa.table(found, ["query_id", "vec_id", "score"])
+
+
+def _vectors(rows: pa.Table, rotation: np.ndarray) -> Vectors:
+    original = _in_doubles(rows, len(rotation))
+    return Vectors(rows["vec_id"].to_numpy(), original, (original @ rotation).astype(np.float32))
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:

@@ -1,5 +1,7 @@
 """The search for largest inner products."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -39,6 +41,14 @@ def test_clusters_need_few_probes_and_a_crowd_of_copies_is_split_without_loss(ta
     assert recall_of(index.search(asking, 5), vectors, range(0, 8000, 61), 5) >= 0.93
 
 
+def test_shelves_and_parts_never_change_what_is_found(table):
+    rows = table(VECTORS, *enumerate(np.random.default_rng(0).normal(size=(900, 40)).tolist()))
+    index, asking = build_index(rows), rows.where("vec_id % 9 = 0")
+    apart = replace(index, lists_per_shelf=1, part_size=900).search(asking, 5, probes=6).collect()
+    assert len(apart) == 500
+    assert_rows(replace(index, lists_per_shelf=4, part_size=100).search(asking, 5, probes=6), apart)
+
+
 def test_the_scan_abandons_far_candidates_and_hardly_any_near_one():
     members, asking = np.split(np.random.default_rng(0).normal(size=(2100, 64)).astype(np.float32), [2000])
     scores = asking @ members.T
@@ -47,6 +57,13 @@ def test_the_scan_abandons_far_candidates_and_hardly_any_near_one():
     assert len(rows) < 0.02 * scores.size and np.sum(scores[rows, columns] >= to_beat[rows]) > 0.98 * 20 * len(asking)
 
 
+def test_single_precision_vectors_are_scored_in_double_precision(table):
+    vectors = dict(enumerate(np.random.default_rng(0).normal(size=(12, 5)).astype(np.float32).tolist()))
+    unusable = [[value, 1.0, 1.0, 1.0, 1.0] for value in (None, np.nan, np.inf, -np.inf)]
+    rows = table("vec_id long, embedding array<float>", *vectors.items(), *enumerate(unusable, start=20))
+    assert recall_of(build_index(rows).search(rows, 20), vectors, list(vectors), 11) == 1
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(table):
     usable = [(1, [1.0, 0.0]), (3, [2.0, 0.0]), (2, [2.0, 5.0]), (2, [2.0, 5.0]), (4, [-1e30, 0.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [np.nan, 1.0], [1.0, np.inf], [-np.inf, 1.0], [1.0, 1.0, 1.0]]
