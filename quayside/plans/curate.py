@@ -11,7 +11,7 @@ from quayside.plans.load import load_snapshot
 from quayside.plans.run import Run
 from quayside.retail.model import DAILY_REVENUE_TABLE, FACT_TABLE, curated_daily_revenue, curated_fact
 from quayside.retail.tables import Feeds
-from quayside.sinks.parquet import write_parquet
+from quayside.sinks.parquet import COMPACT, write_parquet
 from quayside.sinks.warehouse import Warehouse
 from quayside.sources.parquet_files import merge_schemas, stored_schemas
 from quayside.storage.files import Folder
@@ -21,7 +21,7 @@ from quayside.storage.rewrites import PartitionRewrite
 def curate_fact(run: Run, feeds: Feeds) -> DataFrame:
     """Replace ``curated/fact_transactions``, partitioned by region, and return it as stored."""
     fact_rewrite(run).recover()
-    return write_parquet(curated_fact(feeds, run.time), run.path("curated", FACT_TABLE), ["region"])
+    return write_parquet(curated_fact(feeds, run.time), run.path("curated", FACT_TABLE), ["region"], options=COMPACT)
 
 
 def read_curated_fact(run: Run) -> DataFrame:
