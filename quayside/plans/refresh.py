@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import is_one_of, month_start, week_start
-from quayside.operators.lookup import join_groups
+from quayside.operators.lookup import flag_candidates, join_groups
+from quayside.operators.sizing import is_broadcastable
 from quayside.operators.star import Dimension
 from quayside.operators.versions import keep_latest
 from quayside.plans.run import Run
@@ -24,12 +25,13 @@ from quayside.retail.model import (
     FACT_TABLE,
     SALES,
     VERSION_ORDER,
-    current_facts,
+    current_sales,
     dimensions_of,
     sale_versions,
 )
 from quayside.retail.tables import SALE_COLUMNS, SALE_CONTENT, Feeds
 from quayside.session import side_by_side
+from quayside.sinks.parquet import COMPACT
 from quayside.storage.commits import CommitLog
 from quayside.storage.scratch import materialize, materialize_and_measure, scratch_scope
 from quayside.storage.versioned import FOLD, NO_PARTITION, LayeredTable, VersionedTable, partition_name
@@ -42,12 +44,13 @@ class FactStore:
 
     An update writes only the facts that it changes, as a new layer with a higher ``update_no``.
     A sale that leaves a date leaves a row there that ``is_gone``. So the facts of any date, or of
-    any id, can be resolved from its own rows alone.
+    any id, can be resolved from its own rows alone. A row that replaces nothing ``is_new``, and
+    ids that have no other rows are read without a shuffle.
     """
 
     def __init__(self, spark: SparkSession, path: str, dimensions: Sequence[Dimension] = ()):
         self.dimensions = dimensions
-        self.table = LayeredTable(spark, path, week_start("transaction_date"), _resolved)
+        self.table = LayeredTable(spark, path, week_start("transaction_date"), _resolved, options=COMPACT)
 
     def read(self) -> DataFrame:
         """The current facts."""
@@ -76,7 +79,7 @@ class FactStore:
         with self.table.listed_once(), scratch_scope(self.table.spark):
             applied = self.table.labels()
             if not applied and first_load is not None:
-                self.table.write(_marked(current_facts(first_load, self.dimensions), 0, is_gone=False), label)
+                self._store(_marked(current_sales(first_load), 0, is_gone=False, is_new=True), first_load, label)
             elif label not in applied:
                 self._append(find_changes(), len(applied), label)
 
@@ -85,14 +88,20 @@ class FactStore:
         touched = F.array_union(_places("latest"), _places("stored"))
         changes, places = materialize_and_measure(changes, "fact-changes", touched)
         latest, stored = F.col("latest"), F.col("stored")
-        sales = changes.where(latest.isNotNull()).select(*_KEY, "latest.*")
+        sales = changes.where(latest.isNotNull()).select(*_KEY, "latest.*", stored)
         old_time, new_time = (version["transaction_date"] for version in (stored, latest))
         stays = latest.isNotNull() & F.to_date(new_time).eqNullSafe(F.to_date(old_time))
         gone = changes.where(stored.isNotNull() & ~stays).select(*_KEY, old_time.alias("transaction_date"))
-        facts = _marked(SALES.facts(sales, self.dimensions, source=sales), number, is_gone=False)
-        rows = facts.unionByName(_marked(gone, number, is_gone=True), allowMissingColumns=True)
+        sales = _marked(sales, number, is_gone=False, is_new=stored.isNull()).drop("stored")
+        rows = sales.unionByName(_marked(gone, number, is_gone=True, is_new=False), allowMissingColumns=True)
         notes = {"weeks": sorted({place.week for place in places}), "dates": [place.date for place in places]}
-        self.table.append(rows, label, notes)
+        self._store(rows, changes.select(*_KEY, "latest.*", stored), label, notes)
+
+    def _store(self, sales: DataFrame, source: DataFrame, label: str, notes: dict | None = None) -> None:
+        """Append ``sales`` as facts. They are spread evenly before names widen them: by week, or else by the joins."""
+        if all(is_broadcastable(dimension.table) for dimension in self.dimensions):
+            sales = self.table.arrange(sales)
+        self.table.append(SALES.facts(sales, self.dimensions, source), label, notes, arranged=True)
 
     def _winners(self, offers: DataFrame, relanded: Collection[date] = ()) -> DataFrame:
         """The changes that the offered versions make. Stored versions from ``relanded`` days no longer compete.
@@ -219,12 +228,17 @@ def _pinned(dimensions: Sequence[Dimension]) -> list[Dimension]:
 
 
 def _resolved(layers: DataFrame) -> DataFrame:
-    dated = layers.withColumn("_date", F.to_date("transaction_date"))
-    return keep_latest(dated, [*_KEY, "_date"], ["update_no"], ()).where(~F.col("is_gone")).drop("_date")
+    """The current row of each id. Any row that was stored without ``is_new`` may replace another."""
+    replacing = layers.where(~F.col("is_new").eqNullSafe(True)) if "is_new" in layers.columns else layers
+    flagged = flag_candidates(layers.drop("is_new"), replacing, *_KEY, "_contested")
+    dated = flagged.where("_contested").drop("_contested").withColumn("_date", F.to_date("transaction_date"))
+    winners = keep_latest(dated, [*_KEY, "_date"], ["update_no"], ()).where(~F.col("is_gone")).drop("_date")
+    current = flagged.where("NOT _contested").drop("_contested").unionByName(winners)
+    return current.withColumn("is_new", F.lit(True)).select(*layers.columns)
 
 
-def _marked(rows: DataFrame, update_no: int, is_gone: bool) -> DataFrame:
-    return rows.withColumns({"update_no": F.lit(update_no), "is_gone": F.lit(is_gone)})
+def _marked(rows: DataFrame, update_no: int, is_gone: bool, is_new: Column | bool) -> DataFrame:
+    return rows.withColumns({"update_no": F.lit(update_no), "is_gone": F.lit(is_gone), "is_new": F.lit(is_new)})
 
 
 def _version() -> Column:

@@ -4,10 +4,12 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from quayside.operators.star import Dimension
 from quayside.plans.curate import curate_fact
+from quayside.plans.refresh import daily_revenue_store, fact_store
 from quayside.retail.model import SALES, dimensions_of, sales_facts
 from quayside.retail.tables import Feeds
 from quayside.session import session_settings
@@ -42,6 +44,35 @@ def feeds(spark):
     return Feeds(transactions, customers, repeated(shop.products, 300, product_id="id", product_name="'Lamp ' || id"))
 
 
+@pytest.fixture
+def shuffled_by(monkeypatch):
+    """Do an action, and add up the :func:`shuffled_rows` of everything that it writes."""
+
+    def measure(action, holding):
+        counts, write = [], DataFrameWriter.parquet
+
+        def counted(writer, *arguments, **options):
+            write(writer, *arguments, **options)
+            counts.append(shuffled_rows(writer._df, holding))
+
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameWriter, "parquet", counted)
+            action()
+        return sum(counts)
+
+    return measure
+
+
+def corrections(feeds):
+    """Later versions of every hundredth sale and of the one without an id. Half of them move to another day."""
+    later = {name: F.col(name) + F.expr("INTERVAL 12 HOURS") for name in ("updated_at", "transaction_date")}
+    return feeds.transactions.where("coalesce(transaction_id, 0) % 100 = 0").withColumns(later)
+
+
+def corrected_facts(feeds):
+    return sales_facts(feeds._replace(transactions=feeds.transactions.union(corrections(feeds))))
+
+
 def shuffled_rows(df, holding=""):
     """Run ``df``, and count the rows of its shuffles whose schema mentions ``holding``."""
 
@@ -95,3 +126,25 @@ def test_the_curated_fact_is_compact_and_its_customers_are_counted_in_sets(run,
     daily = SALES.daily_revenue(facts)
     assert shuffled_rows(daily) < 200
     assert_rows(daily, expected.collect())
+
+
+def test_daily_revenue_follows_a_batch_without_shuffling_unchanged_facts(run, feeds, shuffled_by):
+    store = daily_revenue_store(run, feeds)
+    assert shuffled_by(lambda: store.apply(feeds.transactions, "history"), "product_name") == 0
+    assert shuffled_by(lambda: store.apply(corrections(feeds), "batch"), "product_name") < 200
+    assert_rows(store.read(), SALES.daily_revenue(corrected_facts(feeds)).collect())
+
+
+def test_layers_that_do_not_tell_new_rows_apart_are_resolved_in_full(spark, run):
+    def apply(label, *sales):
+        store.apply(feeds_with(spark, *sales).transactions, label)
+
+    store = fact_store(run, feeds_with(spark))
+    apply("first", sale(1))
+    apply("second", sale(1, "20", version=1))
+    unmarked = store.table.read().drop("is_new")
+    store.table.write(unmarked.where("update_no = 0"), "first-unmarked")
+    store.table.append(unmarked.where("update_no = 1"), "second-unmarked")
+    assert_rows(store.read().select("transaction_id", "total_revenue"), [(1, 40)])
+    apply("third", sale(2))
+    assert_rows(store.read().select("transaction_id", "total_revenue"), [(1, 40), (2, 20)])
