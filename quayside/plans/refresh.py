@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import is_one_of, month_start, week_start
-from quayside.operators.lookup import flag_candidates, join_groups
+from quayside.operators.lookup import flag_candidates, join_groups, lookup
 from quayside.operators.sizing import is_broadcastable
 from quayside.operators.star import Dimension
 from quayside.operators.versions import keep_latest
@@ -133,9 +133,15 @@ class FactStore:
         return self._winners(offers, days)
 
     def _outdated_facts(self) -> DataFrame:
+        """The facts that differ from their dimensions. Only those that may have an outdated key are joined again."""
+        current = self.table.current()
+        flagged, flags = current, [f"_suspect_{number}" for number in range(len(self.dimensions))]
+        for dimension, flag in zip(self.dimensions, flags, strict=True):
+            flagged = flag_candidates(flagged, _outdated_keys(current, dimension), dimension.foreign_key, flag)
+        suspects = materialize(flagged.where(" OR ".join(flags)).drop(*flags), "suspect-facts")
         derived = [name for name in FACT_COLUMNS if name not in SALE_COLUMNS]
-        sales = self.table.current().withColumn("before", F.struct(*derived)).drop(*derived)
-        facts = SALES.facts(sales, self.dimensions, source=self.table.read())
+        sales = suspects.withColumn("before", F.struct(*derived)).drop(*derived)
+        facts = SALES.facts(sales, self.dimensions, source=suspects)
         outdated = facts.where(F.struct(*derived) != F.col("before"))
         return outdated.select(*_KEY, _version().alias("latest"), _version().alias("stored"))
 
@@ -227,6 +233,14 @@ def _pinned(dimensions: Sequence[Dimension]) -> list[Dimension]:
     return [replace(dimension, table=table) for dimension, table in zip(dimensions, tables, strict=True)]
 
 
+def _outdated_keys(facts: DataFrame, dimension: Dimension) -> DataFrame:
+    """The keys for which some fact holds other attributes than ``dimension`` gives now."""
+    table, key = dimension.keyed(), dimension.foreign_key
+    attributes = F.struct(*table.drop(key).columns)
+    held = facts.select(*table.columns).distinct().select(key, attributes.alias("before"))
+    return lookup(held, table, key).where(attributes != F.col("before")).select(key)
+
+
 def _resolved(layers: DataFrame) -> DataFrame:
     """The current row of each id. Any row that was stored without ``is_new`` may replace another."""
     replacing = layers.where(~F.col("is_new").eqNullSafe(True)) if "is_new" in layers.columns else layers

@@ -148,3 +148,15 @@ def test_layers_that_do_not_tell_new_rows_apart_are_resolved_in_full(spark, run)
     assert_rows(store.read().select("transaction_id", "total_revenue"), [(1, 40)])
     apply("third", sale(2))
     assert_rows(store.read().select("transaction_id", "total_revenue"), [(1, 40), (2, 20)])
+
+
+def test_changed_dimensions_shuffle_only_the_facts_that_refer_to_them(spark, run, feeds, shuffled_by):
+    earlier = feeds._replace(products=feeds.products.where("product_id != 9"))
+    daily_revenue_store(run, earlier).apply(feeds.transactions, "history")
+    moved = feeds.customers.withColumn("region", F.when(F.col("customer_id") != 7, F.col("region")))
+    later = feeds._replace(customers=moved.where("customer_id != 8"))
+    store = daily_revenue_store(run, later)
+    with session_settings(spark, LARGE_DIMENSIONS):
+        assert shuffled_by(lambda: store.apply_dimensions("later"), "transaction_id") < 500
+    assert_rows(store.facts.read(), sales_facts(later).collect())
+    assert_rows(store.read(), SALES.daily_revenue(sales_facts(later)).collect())
