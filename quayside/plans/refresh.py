@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import is_one_of, month_start, week_start
-from quayside.operators.lookup import flag_candidates, join_groups, lookup
+from quayside.operators.lookup import flag_candidates, join_groups, keep_candidates, lookup
 from quayside.operators.sizing import is_broadcastable
 from quayside.operators.star import Dimension
 from quayside.operators.versions import keep_latest
@@ -27,7 +27,6 @@ from quayside.retail.model import (
     VERSION_ORDER,
     current_sales,
     dimensions_of,
-    sale_versions,
 )
 from quayside.retail.tables import SALE_COLUMNS, SALE_CONTENT, Feeds
 from quayside.session import side_by_side
@@ -106,19 +105,25 @@ class FactStore:
     def _winners(self, offers: DataFrame, relanded: Collection[date] = ()) -> DataFrame:
         """The changes that the offered versions make. Stored versions from ``relanded`` days no longer compete.
 
-        Stored files outside the batch's range of ids are skipped, and a small batch is broadcast.
+        Stored files outside the batch's range of ids are skipped, and so are most rows of other ids.
+        The rest meet the batch in one shuffle, where an id's last row tells its stored version.
         """
         key = F.col("transaction_id")
         offers, (lowest, highest) = materialize_and_measure(offers, "incoming", F.struct(F.min(key), F.max(key)))
         in_range = self.table.read().where(key.isNull() | key.between(F.lit(lowest), F.lit(highest)))
-        versions = in_range.select(*sale_versions(in_range).columns, "update_no", "is_gone")
-        rivals = _resolved(join_groups(versions, offers.select(key).distinct(), _KEY, "left_semi"))
-        still_offered = F.when(~is_one_of(F.col("landed_on"), relanded), _version())
+        row = F.struct("update_no", F.when(~F.col("is_gone"), _version()).alias("version"))
+        rivals = keep_candidates(in_range, offers, *_KEY).select(key, row.alias("row"))
+        still_offered = F.when(~is_one_of(F.col("stored.landed_on"), relanded), F.col("stored"))
         return (
-            rivals.select(key, still_offered.alias("offered"), _version().alias("stored"))
-            .unionByName(offers, allowMissingColumns=True)
+            rivals.unionByName(offers, allowMissingColumns=True)
             .groupBy(key)
-            .agg(F.max("offered").alias("latest"), F.max("stored").alias("stored"))
+            .agg(
+                F.max("offered").alias("offered"),
+                F.max("row")["version"].alias("stored"),
+                F.bool_or(F.col("row").isNull()).alias("is_in_batch"),
+            )
+            .where("is_in_batch")
+            .select(key, F.greatest("offered", still_offered).alias("latest"), "stored")
             .where(~F.col("latest").eqNullSafe(F.col("stored")))
         )
 

@@ -20,6 +20,7 @@ from tests.support import assert_rows
 SALE_COUNT = 6000
 # Neither dimension can be broadcast, but a slice of each fits in a task.
 LARGE_DIMENSIONS = {"spark.sql.autoBroadcastJoinThreshold": "1000"}
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture(scope="module")
@@ -160,3 +161,21 @@ def test_changed_dimensions_shuffle_only_the_facts_that_refer_to_them(spark, run
         assert shuffled_by(lambda: store.apply_dimensions("later"), "transaction_id") < 500
     assert_rows(store.facts.read(), sales_facts(later).collect())
     assert_rows(store.read(), SALES.daily_revenue(sales_facts(later)).collect())
+
+
+def test_a_batch_too_large_to_broadcast_shuffles_only_its_rivals(spark, run, feeds, shuffled_by):
+    store = fact_store(run, feeds)
+    store.apply(feeds.transactions, "history")
+    with session_settings(spark, NO_BROADCASTS):
+        assert shuffled_by(lambda: store.apply(corrections(feeds), "batch"), "transaction_id") < 500
+        assert shuffled_rows(store.read(), "transaction_id") < 200
+    assert_rows(store.read(), corrected_facts(feeds).collect())
+
+
+def test_a_filter_that_flags_other_ids_too_changes_no_fact(run, feeds, monkeypatch):
+    monkeypatch.setattr("quayside.operators.lookup._FILTER_WORDS", 1)
+    store = fact_store(run, feeds)
+    store.apply(feeds.transactions, "history")
+    store.apply(corrections(feeds), "batch")
+    assert store.table.read().where("update_no > 0 AND NOT is_gone").count() == SALE_COUNT // 100
+    assert_rows(store.read(), corrected_facts(feeds).collect())
