@@ -133,7 +133,8 @@ class FactStore:
         lost = _offered(self.table.read().where(in_days)).subtract(offers).select(*_KEY).distinct()
         lost, any_lost = materialize_and_measure(lost, "withdrawn-ids", F.count("*") > 0)
         if any_lost:
-            displaced = _offered(join_groups(landed.where(~in_days), lost, _KEY, "left_semi"))
+            candidates = keep_candidates(landed.where(~in_days), lost, *_KEY)
+            displaced = _offered(join_groups(candidates, lost, _KEY, "left_semi"))
             offers = offers.union(displaced).unionByName(lost, allowMissingColumns=True)
         return self._winners(offers, days)
 

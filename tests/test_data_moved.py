@@ -179,3 +179,12 @@ def test_a_filter_that_flags_other_ids_too_changes_no_fact(run, feeds, monkeypat
     store.apply(corrections(feeds), "batch")
     assert store.table.read().where("update_no > 0 AND NOT is_gone").count() == SALE_COUNT // 100
     assert_rows(store.read(), corrected_facts(feeds).collect())
+
+
+def test_a_withdrawn_day_shuffles_only_the_versions_that_it_had_displaced(spark, run, feeds, shuffled_by):
+    store = daily_revenue_store(run, feeds)
+    store.apply(feeds.transactions.union(corrections(feeds).withColumn("landed_on", F.lit(run.day))), "history")
+    with session_settings(spark, NO_BROADCASTS):
+        assert shuffled_by(lambda: store.apply_days(feeds.transactions, [run.day], "gone"), "transaction_id") < 1000
+    assert_rows(store.facts.read(), sales_facts(feeds).collect())
+    assert_rows(store.read(), SALES.daily_revenue(sales_facts(feeds)).collect())
