@@ -202,13 +202,23 @@ def _emails(text: str) -> Iterator[Span]:
 
 def _secrets(text: str, without_base: str) -> list[Span]:
     """Assigned values and long codes, unless base spans cover them whole."""
-    spans = [Span("secret", *match.span("value")) for match in _ASSIGNED.finditer(text)]
+    assigned = [match for match in _ASSIGNED.finditer(text) if not _is_labelled_number(text, match)]
+    spans = [Span("secret", *match.span("value")) for match in assigned]
     if _DIGIT.search(text):
         codes = _CODE.finditer(_blanked(text, spans))
         spans += [Span("secret", *match.span()) for match in codes if _is_code(match[0])]
     return sorted(span for span in spans if without_base[span.start : span.end].strip())
 
 
+def _is_labelled_number(text: str, assigned: re.Match) -> bool:
+    """Whether a word such as phone or account introduces a long number, which is then no secret but a number."""
+    value = assigned["value"].rstrip(".")
+    if not (_NUMBER.fullmatch(value) and 7 <= len(_digits(value)) <= 34):
+        return False
+    label = _WORD.findall(text[max(assigned.start() - 40, 0) : assigned.start()].lower())[-1:]
+    return not _CUE_WORDS["number"].isdisjoint(label)
+
+
 def _blanked(text: str, spans: list[Span]) -> str:
     parts, done = [], 0
     for start, end in sorted((span.start, span.end) for span in spans):
